@@ -60,6 +60,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_wide(rows: DataFrame) -> DataFrame:
+    """`materialize` as Parquet, which is slower to start but several times smaller for wide rows."""
+    path = new_folder(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python tasks, unless it was submitted as an archive."""
     package = Path(__file__).parent
@@ -90,12 +97,10 @@ def task_count(spark: SparkSession, n_rows: int, fewest_rows: int, most_rows: in
     return max(1, math.ceil(n_rows / most_rows), min(cores(spark), n_rows // fewest_rows))
 
 
-def spread(patients: DataFrame) -> DataFrame:
+def spread(rows: DataFrame) -> DataFrame:
     """Repartition a stored table that has too few partitions to keep the cores busy."""
-    n_cores = cores(patients.sparkSession)
-    if 2 * patients.rdd.getNumPartitions() > n_cores:
-        return patients
-    return patients.repartition(n_cores, "id")
+    n_cores = cores(rows.sparkSession)
+    return rows if 2 * rows.rdd.getNumPartitions() > n_cores else rows.repartition(n_cores)
 
 
 def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:

@@ -15,7 +15,7 @@ import gc
 import math
 import pickle
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from functools import partial
 from itertools import chain
 from typing import Any
@@ -107,6 +107,11 @@ class RiskSets:
         return self.hazard + np.cumsum(placed[:0:-1])[::-1]
 
 
+def gather(values: np.ndarray, indexes: np.ndarray) -> np.ndarray:
+    """`values[indexes]` for valid indexes; twice as fast for skipping the bounds check."""
+    return values.take(indexes, mode="wrap")
+
+
 def before_each(totals: np.ndarray) -> np.ndarray:
     """From sums by slice, those of the slices with later times."""
     return np.cumulative_sum(totals[:-1], axis=0, include_initial=True)
@@ -199,14 +204,24 @@ def _from_rows(rows: pa.Table) -> dict[Hashable, Sums]:
     return _add_up(pickle.loads(value.as_buffer()) for value in rows["value"])
 
 
-@dataclass(frozen=True)
+@dataclass
 class Blocks:
-    """A checkpointed table of blocks, with one partition per slice and lane."""
+    """A checkpointed table of blocks, with one partition per slice and lane.
+
+    Inside a `with` statement, the executors also keep their partitions cached.
+    """
 
     table: DataFrame
     n_slices: int
     n_lanes: int
 
+    def __enter__(self) -> Blocks:
+        self.table.persist()
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.table.unpersist()
+
     @classmethod
     def pack(
         cls,
@@ -281,12 +296,14 @@ class Blocks:
         zeros = [np.zeros_like(part) for part in next(filter(None, found), ())]
         return tuple(np.stack(parts) for parts in zip(*(parts or zeros for parts in found)))
 
-    def rewrite(self, change: Callable[[Slice], Iterable[Block]]) -> Blocks:
-        """A new checkpoint of the blocks as `change` returns them."""
+    def rewrite(self, change: Callable[[Slice], Iterable[Block]]) -> None:
+        """Move on to a new checkpoint of the blocks as `change` returns them."""
         n_lanes = self.n_lanes
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if part := _open_slice(batches, n_lanes):
                 yield from (_block_row(part.number, part.lane, block) for block in change(part))
 
-        return replace(self, table=materialize(self.table.mapInArrow(scan, _BLOCKS)))
+        changed = materialize(self.table.mapInArrow(scan, _BLOCKS))
+        self.table.unpersist()
+        self.table = changed.persist()

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from hemarisk.cluster import small_table
 from hemarisk.models.blocks import Blocks, RiskSets, Slice, before_each
-from hemarisk.models.cox import SparseMatrix
+from hemarisk.models.sparse import SparseMatrix
 from hemarisk.operators.statistics import NO_FOLD
 
 # The models of this many genes share their passes.
@@ -75,7 +75,8 @@ def carrier_hazard_ratios(patients: DataFrame, n_genes: int, penalty: float = 1.
         genes = np.arange(start, min(start + GENES_PER_BATCH, n_genes)) + 1
         if n_patients:
             blocks = Blocks.pack(patients, n_patients, genes, [NO_FOLD], SparseMatrix.of, 10_000)
-            rows += zip(genes, *_fit_batch(blocks, penalty))
+            with blocks:
+                rows += zip(genes, *_fit_batch(blocks, penalty))
         else:
             rows += [(gene, 0, 0, 1.0, penalty**-0.5) for gene in genes]
     return small_table(patients.sparkSession, rows, _SCHEMA)

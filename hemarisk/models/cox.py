@@ -6,17 +6,18 @@ two try several step lengths at once, and the third sums the derivatives at the
 
 from __future__ import annotations
 
+import itertools
 import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hemarisk.models.blocks import Block, Blocks, RiskSets, Slice, before_each, from_each
+from hemarisk.models.sparse import SparseMatrix, Standardized
 from hemarisk.models.training import FitError, Fits, TrainingSet
 from hemarisk.operators.ordered import Ordered
 from hemarisk.operators.statistics import Scaling
@@ -27,7 +28,7 @@ log = logging.getLogger(__name__)
 MAX_FEATURES = 4096
 
 # The full Newton step comes first and wins unless another is clearly better.
-STEP_LENGTHS = np.array([1, 2, 1.4, 0.7, 0.5, 0.25, 0.1, 0.01, 1e-4])
+STEP_LENGTHS = np.array([1, 1.5, 0.5, 0.2, 0.02, 1e-4, 0])
 
 # Overshooting steps are clipped to this log hazard, so they lose without overflowing.
 _MAX_LOG_HAZARD = 250.0
@@ -52,38 +53,6 @@ class LinearModel:
         return replace(self, scaling=replace(self.scaling, mean=np.zeros_like(self.scaling.mean)))
 
 
-class SparseMatrix(NamedTuple):
-    """The non-zero and missing cells of a matrix, row by row."""
-
-    width: int
-    row_lengths: np.ndarray
-    columns: np.ndarray
-    values: np.ndarray
-
-    @classmethod
-    def of(cls, matrix: np.ndarray) -> SparseMatrix:
-        stored = matrix != 0
-        columns = np.nonzero(stored)[1].astype(np.min_scalar_type(matrix.shape[1]))
-        return cls(matrix.shape[1], stored.sum(axis=1), columns, matrix[stored])
-
-    def rows(self) -> np.ndarray:
-        return np.repeat(np.arange(len(self.row_lengths)), self.row_lengths)
-
-    def dense(self) -> np.ndarray:
-        matrix = np.zeros((len(self.row_lengths), self.width))
-        matrix[self.rows(), self.columns] = self.values
-        return matrix
-
-    def times(self, scaling: Scaling, *vectors: np.ndarray) -> list[np.ndarray]:
-        """The standardized matrix times each vector, without spelling the matrix out."""
-        rows, columns = self.rows(), self.columns.astype(np.intp)
-        filled = np.where(np.isnan(self.values), scaling.median[columns], self.values)
-        return [
-            np.bincount(rows, filled * raw[columns], len(self.row_lengths)) - raw @ scaling.mean
-            for raw in (vector / scaling.scale for vector in vectors)
-        ]
-
-
 @dataclass
 class _Search:
     """One fit in progress. `later` and `hazard` hold each slice's risk-set offsets."""
@@ -93,10 +62,12 @@ class _Search:
     direction: np.ndarray
     later: np.ndarray | None = None
     hazard: np.ndarray | None = None
+    stalled: bool = False
 
     def log_hazards(self, block: Block) -> np.ndarray:
         """Each patient's log hazard after each of the step lengths."""
-        here, slope = block.features.times(self.scaling, self.coefficients, self.direction)
+        features = Standardized(block.features, self.scaling)
+        here, slope = features.times(self.coefficients), features.times(self.direction)
         stepped = here[:, None] + slope[:, None] * STEP_LENGTHS
         return stepped.clip(-_MAX_LOG_HAZARD, _MAX_LOG_HAZARD)
 
@@ -121,7 +92,7 @@ def _sum_likelihood(searches: dict[int, _Search], part: Slice) -> Iterator:
 
 
 def _sum_derivatives(searches: dict[int, _Search], part: Slice) -> Iterator:
-    """Sums for the gradient and the information matrix.
+    """Sums for the gradient and the lower triangle of the information matrix.
 
     The feature totals of the risk sets cover this slice only; `_derivatives` adds the later slices.
     """
@@ -129,34 +100,38 @@ def _sum_derivatives(searches: dict[int, _Search], part: Slice) -> Iterator:
         fold: RiskSets(search.later[part.number], search.hazard[part.number])
         for fold, search in searches.items()
     }
-    feature_sets = {fold: RiskSets() for fold in searches}
+    earlier_blocks = dict.fromkeys(searches, 0.0)
     for block in part.blocks:
-        matrix = block.features.dense()
         for fold, search in searches.items():
-            trained, deaths = block.fold != fold, block.deaths[fold]
-            features = search.scaling.standardize(matrix)
-            log_hazards = (features @ search.coefficients).clip(-_MAX_LOG_HAZARD, _MAX_LOG_HAZARD)
-            hazards = np.exp(log_hazards) * trained
+            features, trained = Standardized(block.features, search.scaling), block.fold != fold
+            log_hazards = features.times(search.coefficients)
+            hazards = np.exp(log_hazards.clip(-_MAX_LOG_HAZARD, _MAX_LOG_HAZARD)) * trained
             steps = risk_sets[fold].hazard_steps(block, fold, hazards)
             expected = hazards * risk_sets[fold].cumulative_hazard(block, steps)
-            gradient = ((trained & block.event) - expected) @ features
 
-            root_weights = steps / np.sqrt(np.maximum(deaths, 1))
-            means = feature_sets[fold].totals(block, features * hazards[:, None])
-            means *= root_weights[:, None]
-            by_slice = (hazards @ features, root_weights @ root_weights, root_weights @ means)
-            yield (fold, part.number), by_slice
-            features *= np.sqrt(expected)[:, None]
-            yield fold, (gradient, features.T @ features, means.T @ means)
+            own = block.deaths[fold] > 0
+            roots = steps[own] / np.sqrt(block.deaths[fold][own])
+            totals = features.leading_sums(hazards, np.append(block.n_at_risk[own], len(hazards)))
+            means = (totals[:-1] + earlier_blocks[fold]) * roots[:, None]
+            earlier_blocks[fold] += totals[-1]
+            yield (fold, part.number), (totals[-1], roots @ roots, roots @ means)
+
+            [gradient] = features.leading_sums((trained & block.event) - expected, [len(hazards)])
+            moments = features.second_moments(expected)
+            information = (moments - means.T @ means)[np.tri(len(moments), dtype=bool)]
+            yield fold, (gradient, information, np.diag(moments))
 
 
 def _derivatives(blocks: Blocks, sums: dict, fold: int) -> tuple[np.ndarray, ...]:
     """The gradient, the information matrix and the second moments that it was taken from."""
-    gradient, moments, mean_products = sums[fold]
+    gradient, triangle, moments = sums[fold]
+    lower = np.zeros((len(gradient), len(gradient)))
+    lower[np.tri(len(gradient), dtype=bool)] = triangle
+    lower[np.diag_indices_from(lower)] /= 2
     feature_totals, weights, weighted_means = blocks.by_slice(sums, fold)
     later = before_each(feature_totals)
-    mixed = later.T @ (weighted_means + later * weights[:, None] / 2)
-    return gradient, moments - mean_products - mixed - mixed.T, np.diag(moments)
+    half = lower - later.T @ (weighted_means + later * weights[:, None] / 2)
+    return gradient, half + half.T, moments
 
 
 @dataclass(frozen=True)
@@ -164,51 +139,58 @@ class CoxRegression:
     """Maximizes the log partial likelihood minus `penalty` times half the squared coefficients.
 
     The penalty applies to standardized features. Without one, a fit fails if it has no single
-    finite optimum; constant features always get 0.
+    finite optimum; constant features always get 0. A fit has converged once a Newton step moves no
+    coefficient by `tolerance`, which leaves an error of about its square.
     """
 
     penalty: float = 1.0
     max_iterations: int = 100
-    tolerance: float = 1e-5
+    tolerance: float = 1e-4
 
     def fit(self, training: TrainingSet, folds: Sequence[int]) -> Fits:
         width = len(training.positions)
         if width > MAX_FEATURES:
             raise FitError(f"{width} features are too many for Newton steps")
-        blocks = Blocks.pack(
-            training.patients,
-            training.n_patients,
-            training.positions,
-            folds,
-            SparseMatrix.of,
-            fewest_rows=max(1000, 1_000_000 // (len(folds) * (width + 20))),
-        )
-        fits = Fits()
-        searches = {fold: _Search(training.scalings[fold], *np.zeros((2, width))) for fold in folds}
-        for iteration in range(1, self.max_iterations + 1):
+        fits, searches = Fits(), {}
+        for fold in folds:
+            scaling = training.scalings[fold]
+            if scaling.variance.any():
+                searches[fold] = _Search(scaling, np.zeros(width), np.zeros(width))
+            else:
+                fits.models[fold] = LinearModel(scaling, np.zeros(width))
+        if searches:
+            with training.blocks(list(searches), SparseMatrix.of, fewest_rows=5000) as blocks:
+                self._iterate(blocks, searches, fits)
+        return fits
+
+    def _iterate(self, blocks: Blocks, searches: dict[int, _Search], fits: Fits) -> None:
+        """Take Newton steps until every search has added a model or an error to `fits`."""
+        for iteration in itertools.count(1):
             self._take_best_steps(blocks, searches)
             sums = blocks.run(partial(_sum_derivatives, searches))
-            for fold, search in list(searches.items()):
+            for fold, search in searches.items():
                 try:
                     search.direction = self._direction(search, *_derivatives(blocks, sums, fold))
+                    if model := self._outcome(search, iteration):
+                        fits.models[fold] = model
                 except (FitError, np.linalg.LinAlgError) as error:
                     fits.errors[fold] = str(error)
-                    del searches[fold]
-                    continue
-                if np.abs(search.direction).max(initial=0) < self.tolerance:
-                    log.info("fit without fold %d converged in %d steps", fold, iteration)
-                    coefficients = search.coefficients + search.direction
-                    fits.models[fold] = LinearModel(search.scaling, coefficients)
-                    del searches[fold]
+            ended = fits.models.keys() | fits.errors.keys()
+            searches = {fold: search for fold, search in searches.items() if fold not in ended}
             if not searches:
-                break
-        for fold, search in searches.items():
-            log.warning("fit without fold %d did not converge", fold)
-            if self.penalty > 0:
-                fits.models[fold] = LinearModel(search.scaling, search.coefficients, False)
-            else:
-                fits.errors[fold] = f"no finite optimum within {self.max_iterations} steps"
-        return fits
+                return
+
+    def _outcome(self, search: _Search, iteration: int) -> LinearModel | None:
+        """The model if the search has ended."""
+        if np.abs(search.direction).max(initial=0) < self.tolerance:
+            log.info("a proportional hazards fit converged in %d steps", iteration)
+            return LinearModel(search.scaling, search.coefficients + search.direction)
+        if iteration < self.max_iterations and not search.stalled:
+            return None
+        if self.penalty <= 0:
+            raise FitError(f"no finite optimum after {iteration} steps")
+        log.warning("a proportional hazards fit did not converge in %d steps", iteration)
+        return LinearModel(search.scaling, search.coefficients, converged=False)
 
     def _take_best_steps(self, blocks: Blocks, searches: dict[int, _Search]) -> None:
         sums = blocks.run(partial(_sum_hazards, searches))
@@ -221,7 +203,7 @@ class CoxRegression:
             objective = likelihood.sum(axis=0) - self.penalty * (candidates**2).sum(axis=1) / 2
             objective[0] += 1e-12 * abs(objective[0])
             best = objective.argmax()
-            search.coefficients = candidates[best]
+            search.coefficients, search.stalled = candidates[best], not STEP_LENGTHS[best]
             search.later, search.hazard = search.later[:, best], from_each(hazard[:, best])
 
     def _direction(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Protocol
 
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from hemarisk.cluster import ship_package
 from hemarisk.functions.vectors import to_matrix
+from hemarisk.models.blocks import Blocks
 from hemarisk.operators.statistics import NO_FOLD, Buckets, FeatureStatistics, Scaling
 
 
@@ -61,6 +62,14 @@ class TrainingSet:
     def positions(self) -> np.ndarray:
         return self.scalings[NO_FOLD].positions
 
+    def blocks(
+        self, folds: Sequence[int], encode: Callable, fewest_rows: int, most_lanes: int = 1
+    ) -> Blocks:
+        """The patients packed for the passes of the fits that hold out `folds`."""
+        return Blocks.pack(
+            self.patients, self.n_patients, self.positions, folds, encode, fewest_rows, most_lanes
+        )
+
     def restrict(self, positions: Sequence[int]) -> TrainingSet:
         """The same patients with only some of the features."""
         wanted = np.isin(self.positions, positions)
@@ -83,6 +92,12 @@ class Fits:
     models: dict[int, RiskModel] = field(default_factory=dict)
     errors: dict[int, str] = field(default_factory=dict)
 
+    def complete(self) -> Fits:
+        """These fits, provided that none failed."""
+        if self.errors:
+            raise FitError("; ".join(sorted(set(self.errors.values()))))
+        return self
+
     def predict(self, patients: DataFrame) -> DataFrame:
         """Replace `features` by the `risk` from the model that held out the patient's `fold`.
 
@@ -110,17 +125,14 @@ class Learner(Protocol):
     """A kind of model with its settings."""
 
     def fit(self, training: TrainingSet, folds: Sequence[int]) -> Fits:
-        """Fit one model for each held-out fold; every one of them has training patients."""
+        """Fit one model for each held-out fold. Most learners need training patients for each."""
 
 
 def fit_one(learner: Learner, training: TrainingSet, fold: int = NO_FOLD) -> RiskModel:
     """Fit a single model, raising `FitError` if that is impossible."""
     if not training.sizes[fold]:
         raise FitError("there are no training patients")
-    fits = learner.fit(training, [fold])
-    if fits.errors:
-        raise FitError(fits.errors[fold])
-    return fits.models[fold]
+    return learner.fit(training, [fold]).complete().models[fold]
 
 
 def predict(model: RiskModel, patients: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 
+from hemarisk.models.blocks import gather
 from hemarisk.operators.statistics import Buckets, Scaling
 
 MAX_BINS = 32
@@ -178,7 +179,7 @@ class TreeEnsemble:
         codes = self.cuts.encode(self.scaling.fill(matrix))
         risks = np.full(len(matrix), self.intercept)
         for values, leaves in zip(self.leaf_values, self.cuts.route(codes, self.trees, self.depth)):
-            risks += values[leaves]
+            risks += gather(values, leaves)
         return risks
 
     def splits(self) -> list[tuple]:

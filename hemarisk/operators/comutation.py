@@ -17,23 +17,30 @@ from pyspark.sql import functions as F
 from hemarisk.cluster import broadcast_if_small, ship_package
 
 
-def candidate_pair_support(terms: DataFrame, genes: Sequence[str]) -> dict[tuple[str, str], int]:
+def candidate_pair_support(
+    mutations: DataFrame, genes: Sequence[str]
+) -> dict[tuple[str, str], int]:
     """For a short list of genes, the patients shared by each pair, in name order."""
     if len(genes) < 2:
         return {}
-    carried = (
-        terms.where((F.col("kind") == "gene") & F.col("term").isin(*genes))
+    places = range(1, len(genes) + 1)
+    flags = (
+        mutations.where(F.col("gene").isin(*genes))
+        .select("id", F.array_position(F.lit(list(genes)), F.col("gene")).alias("place"))
         .groupBy("id")
-        .agg(F.collect_list("term").alias("genes"))
-        .where("size(genes) > 1")
+        .agg(F.expr(f"array({', '.join(f'bool_or(place = {i})' for i in places)}) AS flags"))
+    )
+    matrix = (
+        flags.selectExpr("flags", "posexplode(flags) AS (index, carried)")
+        .where("carried")
+        .groupBy("index")
+        .agg(F.expr(f"array({', '.join(f'count_if(flags[{i - 1}])' for i in places)})"))
     )
-    shared = F.array(*(F.count_if(F.array_contains("genes", gene)) for gene in genes))
-    matrix = carried.select(F.explode("genes").alias("gene"), "genes").groupBy("gene").agg(shared)
     return {
-        (gene, other): support
-        for gene, supports in matrix.collect()
+        (genes[index], other): support
+        for index, supports in matrix.collect()
         for other, support in zip(genes, supports)
-        if gene < other
+        if genes[index] < other
     }
 
 

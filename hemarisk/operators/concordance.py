@@ -8,7 +8,7 @@ index (1982) is the mean score. The headline index weights each pair by the deat
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 import numpy as np
@@ -16,10 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hemarisk.cluster import broadcast_if_small, materialize, union_all
+from hemarisk.cluster import broadcast_if_small, materialize, small_table, union_all
 from hemarisk.functions.draws import bootstrap_counts
 from hemarisk.operators.curves import HORIZON_YEARS, censoring_weights
 from hemarisk.operators.dominance import Points, pair_sums
+from hemarisk.operators.lookup import look_up
 from hemarisk.operators.ordered import Ordered
 from hemarisk.operators.splits import SEED
 
@@ -83,7 +84,7 @@ def _moved_from_zero(rows: pa.Table) -> list[Points]:
 def _pair_rows(scored: DataFrame, *extra: str) -> DataFrame:
     columns = ("os_years", "NOT os_status AS censored", "weight", "xxhash64(id) AS hash")
     risk = "if(abs(risk) < double('inf'), double(risk), NULL) AS risk"
-    return materialize(scored.selectExpr(*extra, *columns, risk))
+    return scored.selectExpr(*extra, *columns, risk)
 
 
 def concordance(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -92,7 +93,7 @@ def concordance(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     `cindex` is the headline value and `method` says which index it is; `harrell` and the pair
     counts are unweighted. Patients without a finite risk only count in `n_unscored`.
     """
-    rows = _pair_rows(scored, *by)
+    rows = materialize(_pair_rows(scored, *by))
     pairs = pair_sums(rows.where("risk IS NOT NULL"), by, _ORDER, _plain_and_weighted, _SUMS)
 
     def of_channel(channel: int, value: str, name: str) -> str:
@@ -166,24 +167,26 @@ def bootstrap_concordance(
 def _pair_weight_by_time(patients: DataFrame) -> DataFrame:
     """Per time: the patients at risk, and the weight of all deaths so far and of its own pairs."""
     times = patients.groupBy("os_years").agg(
-        F.expr("count(*) AS n"), F.expr("count_if(os_status) AS deaths"), F.expr("sum(weight) AS w")
+        F.expr("count(*) AS n_uses"),
+        F.expr("count_if(os_status) AS deaths"),
+        F.expr("sum(weight) AS w"),
     )
     return materialize(
         Ordered.by(times, "os_years")
-        .running_sums({"at_risk": "n"}, reverse=True)
+        .running_sums({"at_risk": "n_uses"}, reverse=True)
         .running_sums({"weight_so_far": "w"})
-        .rows.selectExpr("os_years", "at_risk", "weight_so_far", "w * (at_risk - deaths) AS pairs")
+        .rows.withColumn("pairs", F.expr("w * (at_risk - deaths)"))
     )
 
 
-def sparse_concordance(patients: DataFrame, positions: DataFrame) -> DataFrame:
-    """Add `method` and `cindex` to `positions`, using each feature on its own as the risk.
+def sparse_concordance(patients: DataFrame, fills: Mapping[int, float]) -> DataFrame:
+    """Per `position` in `fills`, the `method` and `cindex` of that feature, filled, as the risk.
 
-    `patients` have a label, a censoring `weight` and `features` without missing values. The work
-    follows the non-zero values: if all risks were 0 every pair would tie, and moving a patient away
-    from 0 changes the score by the balance of their pairs, corrected for pairs of moved patients.
+    `patients` is a stored table with a label, a censoring `weight` and `features`. The work follows
+    the non-zero values: if all risks were 0 every pair would tie, and moving a patient away from 0
+    changes the score by the balance of their pairs, corrected for pairs of moved patients.
     """
-    patients = materialize(patients)
+    positions = small_table(patients.sparkSession, fills.items(), "position int, fill double")
     n_unweighted, first_weighted, last = patients.selectExpr(
         "count_if(weight IS NULL)",
         "min(if(weight > 0, os_years, NULL))",
@@ -194,10 +197,12 @@ def sparse_concordance(patients: DataFrame, positions: DataFrame) -> DataFrame:
         patients = patients.withColumn("weight", F.col("os_status").cast("double"))
 
     times = _pair_weight_by_time(patients)
-    n_times, all_pairs = times.agg(F.count("*"), F.sum("pairs")).collect()[0]
+    [all_pairs] = times.agg(F.sum("pairs")).collect()[0]
     moved = (
-        patients.join(broadcast_if_small(times, n_times), "os_years")
-        .select("*", F.explode("features").alias("position", "risk"))
+        look_up(patients, times, ["os_years"])
+        .select("*", F.explode("features").alias("position", "value"))
+        .join(broadcast_if_small(positions, len(fills)), "position")
+        .withColumn("risk", F.coalesce("value", "fill"))
         .where("risk != 0")
     )
     rows = _pair_rows(moved, "position", "weight * at_risk - weight_so_far AS balance")
@@ -209,7 +214,7 @@ def sparse_concordance(patients: DataFrame, positions: DataFrame) -> DataFrame:
     ).selectExpr("position", "lower + lower_or_tied - comparable AS lead")
     leads = against_zero.union(among_moved).groupBy("position").agg(F.sum("lead").alias("lead"))
     return positions.join(leads, "position", "left").select(
-        *positions.columns,
+        "position",
         F.lit("ipcw" if weighted else "harrell").alias("method"),
         F.expr(f"0.5D + try_divide(coalesce(lead, 0), 2 * {all_pairs or 0.0}D) AS cindex"),
     )

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hemarisk.cluster import union_all
+from hemarisk.operators.lookup import look_up
 from hemarisk.operators.ordered import Ordered
 
 # The headline metric looks this many years ahead.
@@ -31,36 +32,38 @@ LOG_UNCENSORED = _log_share_left("n_censored", "n_at_risk - n_deaths")
 _LIFE_TABLE = ("os_years", "n_at_risk", "n_deaths", "n_censored")
 
 
-def _exits(patients: DataFrame, by: Sequence[str]) -> DataFrame:
-    return patients.groupBy(*by, "os_years").agg(
-        F.expr("count_if(os_status) AS n_deaths"), F.expr("count_if(NOT os_status) AS n_censored")
+def _exits(patients: DataFrame, by: Sequence[str]) -> Ordered:
+    """Counts by group and time. Rows without a status only ask for the curve, as `n_uses`."""
+    counts = patients.groupBy(*by, "os_years").agg(
+        F.expr("count_if(os_status) AS n_deaths"),
+        F.expr("count_if(NOT os_status) AS n_censored"),
+        F.expr("count_if(os_status IS NULL) AS n_uses"),
     )
+    return Ordered.by(counts, *by, "os_years")
 
 
-def _accumulate(ordered: Ordered, by: Sequence[str], sums: Mapping[str, str]) -> DataFrame:
-    at_risk = ordered.running_sums({"n_at_risk": "n_deaths + n_censored"}, by, reverse=True)
+def _accumulate(exits: Ordered, by: Sequence[str], sums: Mapping[str, str]) -> DataFrame:
+    at_risk = exits.running_sums({"n_at_risk": "n_deaths + n_censored"}, by, reverse=True)
     return at_risk.running_sums(sums, by).rows
 
 
 def life_table(patients: DataFrame, sums: Mapping[str, str], by: Sequence[str] = ()) -> DataFrame:
     """Each group's life table, with running sums of the given expressions over it."""
-    return _accumulate(Ordered.by(_exits(patients, by), *by, "os_years"), by, sums)
+    return _accumulate(_exits(patients, by), by, sums)
 
 
 def at_patient_times(
     patients: DataFrame, population: DataFrame, sums: Mapping[str, str], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Give each patient the population's running sums as of their own time, and `n_later`.
+    """Give each patient the population's `n_at_risk` and running sums as of their own time.
 
-    This as-of join sorts the patients in among the rows of the life table instead of matching on
-    time. Patients with equal times are ordered by id, so a popular time is spread over many tasks.
+    The patients' times become empty rows of the life table, which turns this as-of join into a
+    join on equal times.
     """
-    together = Ordered.by(union_all([patients, _exits(population, by)]), *by, "os_years", "id")
-    return (
-        _accumulate(together, by, sums)
-        .where("n_deaths IS NULL")
-        .select(*patients.columns, *sums, F.col("n_at_risk").alias("n_later"))
-    )
+    keys = [*by, "os_years"]
+    exits = _exits(union_all([population.select(*keys, "os_status"), patients.select(keys)]), by)
+    table = _accumulate(exits, by, sums).select(*keys, "n_uses", "n_at_risk", *sums)
+    return look_up(patients, table, keys, usage=exits.rows)
 
 
 def survival_curves(patients: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -97,20 +100,14 @@ def censoring_weights(
     A death before the horizon weighs the inverse square of that chance (Uno et al. 2011) and
     everyone else 0. The weight is null for such a death where the curve is 0 or has ended.
     """
-    sums = {
-        "log_uncensored": LOG_UNCENSORED,
-        "n_ended": "n_deaths + n_censored",
-        "last_time": "if(n_at_risk = n_deaths + n_censored, os_years, 0D)",
-    }
-    followed = "n_later > 0 OR (n_ended > 0 AND os_years = last_time)"
     weight = f"""
         CASE
             WHEN NOT os_status OR os_years >= double('{horizon}') THEN 0D
-            WHEN uncensored_prob > 0 AND ({followed}) THEN pow(uncensored_prob, -2)
+            WHEN uncensored_prob > 0 AND n_at_risk > 0 THEN pow(uncensored_prob, -2)
         END
     """
     return (
-        at_patient_times(patients, population, sums, by)
+        at_patient_times(patients, population, {"log_uncensored": LOG_UNCENSORED}, by)
         .withColumn("uncensored_prob", F.exp("log_uncensored"))
         .select(*patients.columns, "uncensored_prob", F.expr(weight).alias("weight"))
     )

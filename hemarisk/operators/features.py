@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 from itertools import accumulate
 
@@ -13,10 +14,10 @@ from hemarisk.cluster import broadcast_if_small, small_table
 from hemarisk.functions.karyotype import KARYOTYPE_FEATURES, karyotype_features
 from hemarisk.functions.labs import LAB_FEATURES, lab_features
 from hemarisk.functions.numbers import zero_if_undefined
-from hemarisk.functions.vectors import dense_array, feature_map
+from hemarisk.functions.vectors import dense_array
 from hemarisk.operators.mutations import SUMMARY_FEATURES, summary_aggregates, summary_features
 from hemarisk.operators.terms import patient_terms
-from hemarisk.operators.vocabulary import Vocabulary
+from hemarisk.operators.vocabulary import Thresholds, Vocabulary, fit_vocabulary
 from hemarisk.sources.store import Store
 
 # The blocks of a vector, in order.
@@ -45,6 +46,8 @@ TERM_BLOCKS = {
     "chromosome": ("chromosome", "chr_%s_muts"),
 }
 
+MAX_COLUMNS = 20_000
+
 
 class FeatureLayout:
     """Names, positions and values of the features that a vocabulary defines.
@@ -60,6 +63,13 @@ class FeatureLayout:
         *offsets, self.width = accumulate((widths[block] for block in BLOCKS), initial=0)
         self.offsets = dict(zip(BLOCKS, offsets))
 
+    @classmethod
+    def fit(
+        cls, clinical: DataFrame, mutations: DataFrame, thresholds: Thresholds = Thresholds()
+    ) -> FeatureLayout:
+        """Learn the layout from a training cohort."""
+        return cls(fit_vocabulary(patient_terms(clinical, mutations), thresholds, mutations))
+
     def save(self, store: Store) -> None:
         """Store the vocabulary, from which the layout follows, and the feature names."""
         self.vocabulary.save(store)
@@ -90,50 +100,56 @@ class FeatureLayout:
 
     def build_from_terms(self, clinical: DataFrame, terms: DataFrame) -> DataFrame:
         """Like `build`, for a cohort whose `patient_terms` are already at hand."""
-        return clinical.join(self._term_features(terms), "id", "left").select("id", self._vector)
+        at, n_genes = self.offsets, self.vocabulary.sizes["gene"]
+        is_gene = f"found.key - {at['gene_cnt']} BETWEEN 1 AND {n_genes}"
+        return (
+            clinical.join(self._gather_terms(terms), "id", "left")
+            .withColumn("counted", F.expr("coalesce(counted, array())"))
+            .withColumn("carried", F.expr(f"filter(counted, found -> {is_gene})"))
+            .withColumn("genes", F.expr(f"transform(carried.key, key -> key - {at['gene_cnt']})"))
+            .withColumn("pairs", self.vocabulary.pair_positions("genes"))
+            .select("id", self._vector)
+        )
 
-    def _term_features(self, terms: DataFrame) -> DataFrame:
-        """Per id, the mutation totals and the `entries` of all blocks that follow the vocabulary.
+    def _gather_terms(self, terms: DataFrame) -> DataFrame:
+        """Per id: the mutation totals, and its `counted` terms keyed by the feature for their rows.
 
         Only vocabulary terms are gathered, so a patient's list is never longer than the vector.
         """
-        at = self.offsets
-        entries = f"""
-            CASE kind
-                WHEN 'token' THEN array(({at["token"]} + position, 1D))
-                WHEN 'gene' THEN array(
-                    ({at["gene_has"]} + position, 1D),
-                    ({at["gene_cnt"]} + position, double(n_rows)),
-                    ({at["gene_vaf"]} + position, double(gene_vaf))
-                )
-                WHEN 'effect' THEN array(({at["effect"]} + position, double(n_rows)))
-                WHEN 'chromosome' THEN array(({at["chromosome"]} + position, double(n_rows)))
-            END
-        """
-        pairs = F.transform(
-            self.vocabulary.pair_positions("top_genes"),
-            lambda pair: F.struct((pair + at["pair"]).alias("col1"), F.lit(1.0).alias("col2")),
+        offset = " ".join(
+            f"WHEN '{TERM_BLOCKS[block][0]}' THEN {self.offsets[block]}"
+            for block in ("token", "gene_cnt", "effect", "chromosome")
         )
-        return (
-            self.vocabulary.locate(terms, "left")
-            .withColumn("gene_vaf", zero_if_undefined(F.col("max_vaf")))
-            .groupBy("id")
-            .agg(
-                *summary_aggregates(),
-                F.expr(f"flatten(collect_list(if(position > 0, {entries}, NULL))) AS entries"),
-                self.vocabulary.top_genes().alias("top_genes"),
-            )
-            .withColumn("entries", F.concat("entries", pairs))
-            .drop("top_genes")
+        entry = F.struct(
+            F.expr(f"position + CASE kind {offset} END AS key"),
+            F.expr("double(coalesce(n_rows, 1)) AS n_rows"),
+            zero_if_undefined(F.col("max_vaf")).alias("vaf"),
         )
+        counted = F.collect_list(F.when(F.isnotnull("position"), entry)).alias("counted")
+        located = self.vocabulary.locate(terms, "left")
+        return located.groupBy("id").agg(*summary_aggregates(), counted)
 
     @cached_property
     def _vector(self) -> Column:
-        return F.map_concat(
-            feature_map([*lab_features(), *karyotype_features(F.col("cytogenetics"))]),
-            feature_map(summary_features(), self.offsets["summary"]),
-            F.expr("map_from_entries(coalesce(entries, array()))"),
-        ).alias("features")
+        def fixed(block: str, values: Sequence[Column]) -> tuple[Column, Column]:
+            first = self.offsets[block] + 1
+            positions = F.expr(f"sequence({first}, {first + len(values) - 1})")
+            return positions, F.array(*values).cast("array<double>")
+
+        def listed(block: str, places: str, values: str | None = None) -> tuple[Column, Column]:
+            positions = F.expr(f"transform({places}, place -> place + {self.offsets[block]})")
+            return positions, F.expr(values or f"array_repeat(1D, size({places}))")
+
+        positions, values = zip(
+            fixed("labs", lab_features()),
+            fixed("karyotype", karyotype_features(F.col("cytogenetics"))),
+            fixed("summary", summary_features()),
+            (F.col("counted.key"), F.col("counted.n_rows")),
+            listed("gene_has", "genes"),
+            listed("gene_vaf", "genes", "carried.vaf"),
+            listed("pair", "pairs"),
+        )
+        return F.map_from_arrays(F.concat(*positions), F.concat(*values)).alias("features")
 
 
 def nonzero_values(table: DataFrame) -> DataFrame:
@@ -161,6 +177,21 @@ def without_zeros(table: DataFrame) -> DataFrame:
     return kept.withColumn("position", F.col("position") + 1)
 
 
+def as_columns(table: DataFrame, layout: FeatureLayout) -> DataFrame:
+    """Turn `features` into one column each.
+
+    Spark ignores case in column names, so names that would clash get `#` and their position.
+    """
+    if layout.width > MAX_COLUMNS:
+        raise ValueError(f"{layout.width} features are too many for columns; keep them as vectors")
+    names = [row.feature for row in sorted(layout.names().collect())]
+    uses = Counter(name.lower() for name in names)
+    names = [n if uses[n.lower()] == 1 else f"{n}#{i}" for i, n in enumerate(names, 1)]
+    others = table.drop("features").columns
+    elements = (f"features[{index}]" for index in range(layout.width))
+    return with_zeros(table, layout.width).selectExpr(*others, *elements).toDF(*others, *names)
+
+
 def pivot_terms(
     patients: DataFrame, located: DataFrame, width: int, values: Mapping[str, Column]
 ) -> DataFrame:

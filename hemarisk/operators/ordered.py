@@ -22,6 +22,8 @@ class Ordered:
     ranged: DataFrame
     order: tuple[str, ...]
     n_ranges: int
+    # Whether Spark already knows that each partition holds one range.
+    placed: bool = False
 
     @classmethod
     def by(cls, rows: DataFrame, *order: str) -> Ordered:
@@ -29,7 +31,7 @@ class Ordered:
         ranged = materialize(
             rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
         )
-        return cls(ranged, order, ranged.rdd.getNumPartitions())
+        return cls(ranged, order, max(1, ranged.rdd.getNumPartitions()))
 
     @property
     def rows(self) -> DataFrame:
@@ -52,9 +54,10 @@ class Ordered:
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
         )
         totals = {name: F.expr(f"sum(coalesce({term}, 0))") for name, term in sums.items()}
-        summed = self.ranged.withColumns({name: total.over(window) for name, total in totals.items()})
-        if self.n_ranges <= 1:
-            return replace(self, ranged=summed)
+        placed = self.ranged if self.placed else self.ranged.repartitionById(self.n_ranges, "_range")
+        summed = placed.withColumns({name: total.over(window) for name, total in totals.items()})
+        if self.n_ranges == 1:
+            return replace(self, ranged=summed, placed=True)
 
         earlier_ranges = (
             Window.partitionBy(*within)
@@ -78,7 +81,7 @@ class Ordered:
         carried = summed.join(F.broadcast(carries), part == F.col("_part"), "left").withColumns(
             {name: F.expr(f"{name} + coalesce(_carry.{name}, 0)") for name in sums}
         )
-        return replace(self, ranged=carried.drop("_part", "_carry"))
+        return replace(self, ranged=carried.drop("_part", "_carry"), placed=True)
 
     def numbered(self, name: str, within: Sequence[str] = ()) -> DataFrame:
         """The rows with their place in the order, counted from 1."""

@@ -23,6 +23,12 @@ TOTAL = "total"
 CLONAL_VAF = 0.3
 
 
+def term_columns(mutations: DataFrame) -> DataFrame:
+    """Only the columns that terms come from."""
+    wanted = ("id", "gene", "effect", "chr", "vaf")
+    return mutations.select(*(name for name in wanted if name in mutations.columns))
+
+
 def term_mentions(mutations: DataFrame, kinds: Sequence[str] = MUTATION_KINDS) -> DataFrame:
     """One row `(id, kind, term, vaf)` per mutation and kind. An absent column gives no terms."""
     present = mutations.columns

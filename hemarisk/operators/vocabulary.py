@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import json
+from collections import Counter
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from hemarisk.cluster import broadcast_if_small, materialize, small_table, union_all
@@ -16,6 +20,8 @@ from hemarisk.sources.store import Store
 KINDS = ("gene", "effect", "token", "pair", "chromosome")
 SCHEMA = "kind string, position int, term string, term2 string, support bigint"
 
+MAX_COLLECTED_TERMS = 50_000
+
 
 @dataclass(frozen=True)
 class Thresholds:
@@ -59,33 +65,29 @@ class Vocabulary:
         known = broadcast_if_small(known, sum(self.sizes.values()))
         return terms.join(known, ["kind", "term"], how)
 
-    def top_genes(self) -> Column:
-        """An aggregate over one patient's located terms: the positions of their top genes."""
-        is_top = f"kind = 'gene' AND position <= {self.thresholds.top_genes}"
-        return F.expr(f"collect_list(if({is_top}, position, NULL))")
-
-    def pair_positions(self, top_genes: str) -> Column:
-        """The positions of the pairs whose genes are both in a column of `top_genes`."""
-        if not self.pairs:
-            return F.array().cast("array<int>")
-        partners: dict[int, list[str]] = {}
+    def pair_positions(self, genes: str) -> Column:
+        """The positions of the pairs whose genes are both in a column of gene positions."""
+        partners = [[] for _ in range(max((first for first, _ in self.pairs), default=0) + 1)]
         for position, (first, second) in enumerate(self.pairs, 1):
-            partners.setdefault(first, []).append(f"({second} AS gene, {position} AS position)")
-        lookup = ", ".join(f"{gene}, array({', '.join(found)})" for gene, found in partners.items())
+            partners[first].append({"gene": second, "position": position})
+        by_gene = json.dumps(partners)
+        # One JSON text folds to a constant sooner than hundreds of struct literals do.
+        lookup = f"from_json('{by_gene}', 'array<array<struct<gene: int, position: int>>>')"
         return F.expr(f"""
             filter(
-                flatten(transform({top_genes}, gene -> coalesce(map({lookup})[gene], array()))),
-                pair -> array_contains({top_genes}, pair.gene)
+                flatten(transform({genes}, gene -> coalesce(get({lookup}, gene), array()))),
+                pair -> array_contains({genes}, pair.gene)
             ).position
         """)
 
     def locate_pairs(self, terms: DataFrame) -> DataFrame:
         """One row `(id, kind, position)` for each vocabulary pair that an id has both genes of."""
-        genes = self.locate(terms.where("kind = 'gene'"))
-        position = F.explode_outer(self.pair_positions("top_genes")).alias("position")
+        position = F.explode_outer(self.pair_positions("genes")).alias("position")
         return (
-            genes.groupBy("id")
-            .agg(self.top_genes().alias("top_genes"))
+            self.locate(terms.where("kind = 'gene'"))
+            .where(f"position <= {self.thresholds.top_genes}")
+            .groupBy("id")
+            .agg(F.collect_list("position").alias("genes"))
             .select("id", F.lit("pair").alias("kind"), position)
             .dropna()
         )
@@ -114,39 +116,58 @@ class Vocabulary:
         return cls(terms, saved["sizes"], pairs, Thresholds(**saved["thresholds"]))
 
 
-def frequent_terms(terms: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
-    """The terms with enough support, numbered within kind: genes commonest first, others by name."""
-    kept = (
-        term_support(terms)
-        .where(thresholds.is_reached())
-        .withColumn("rarity", F.expr("if(kind = 'gene', -support, 0)"))
-    )
-    return (
+class _Numbered(NamedTuple):
+    terms: DataFrame
+    sizes: Mapping[str, int]
+    top_genes: list[str]
+
+
+def _number_few(spark: SparkSession, kept: list[Row], n_top: int) -> _Numbered:
+    rows, sizes = [], Counter()
+    for kind, _, term, support in sorted(kept):
+        sizes[kind] += 1
+        rows.append((kind, sizes[kind], term, None, support))
+    genes = [term for kind, _, term, _, _ in rows if kind == "gene"]
+    return _Numbered(small_table(spark, rows, SCHEMA), sizes, genes[:n_top])
+
+
+def _number_many(kept: DataFrame, n_top: int) -> _Numbered:
+    terms = materialize(
         Ordered.by(kept, "kind", "rarity", "term")
         .numbered("place", within=["kind"])
         .selectExpr("kind", "int(place) AS position", "term", "string(NULL) AS term2", "support")
     )
+    top = terms.where("kind = 'gene'").orderBy("position").limit(n_top).collect()
+    return _Numbered(terms, dict(terms.groupBy("kind").count().collect()), [r.term for r in top])
+
 
+def fit_vocabulary(
+    terms: DataFrame, thresholds: Thresholds = Thresholds(), mutations: DataFrame | None = None
+) -> Vocabulary:
+    """Keep the terms with enough support. Genes are numbered commonest first, others by name.
 
-def fit_vocabulary(terms: DataFrame, thresholds: Thresholds = Thresholds()) -> Vocabulary:
-    """Learn the vocabulary from a cohort's terms, which are read twice."""
-    singles = materialize(frequent_terms(terms, thresholds))
-    is_top = f"kind = 'gene' AND position <= {thresholds.top_genes}"
-    by_kind = singles.groupBy("kind").agg(
-        F.count("*"), F.expr(f"collect_list((term, position)) FILTER (WHERE {is_top})")
+    A vocabulary of the usual size is collected and numbered in one step, and a larger one on the
+    cluster. Gene pairs are mined from `mutations`, if given.
+    """
+    spark = terms.sparkSession
+    kept = (
+        term_support(terms)
+        .where(thresholds.is_reached())
+        .selectExpr("kind", "if(kind = 'gene', -support, 0) AS rarity", "term", "support")
     )
-    sizes, top = dict.fromkeys(KINDS, 0), {}
-    for kind, size, top_genes in by_kind.collect():
-        sizes[kind] = size
-        top.update(top_genes)
-
-    support = candidate_pair_support(terms, list(top))
-    kept = sorted(pair for pair, count in support.items() if count >= thresholds.min_pair_patients)
-    rows = [("pair", position, *pair, support[pair]) for position, pair in enumerate(kept, 1)]
+    head = kept.take(MAX_COLLECTED_TERMS + 1)
+    if len(head) <= MAX_COLLECTED_TERMS:
+        singles, sizes, top = _number_few(spark, head, thresholds.top_genes)
+    else:
+        singles, sizes, top = _number_many(kept, thresholds.top_genes)
+
+    support = {} if mutations is None else candidate_pair_support(mutations, top)
+    pairs = sorted(pair for pair, count in support.items() if count >= thresholds.min_pair_patients)
+    rows = [("pair", position, *pair, support[pair]) for position, pair in enumerate(pairs, 1)]
     return Vocabulary(
-        terms=singles.unionByName(small_table(terms.sparkSession, rows, SCHEMA)),
-        sizes=sizes | {"pair": len(kept)},
-        pairs=[(top[first], top[second]) for first, second in kept],
+        terms=singles.union(small_table(spark, rows, SCHEMA)) if rows else singles,
+        sizes={kind: sizes.get(kind, 0) for kind in KINDS} | {"pair": len(pairs)},
+        pairs=[(top.index(first) + 1, top.index(second) + 1) for first, second in pairs],
         thresholds=thresholds,
     )
 

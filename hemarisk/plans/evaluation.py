@@ -85,8 +85,7 @@ def feature_concordance_screen(
     study = Study(spark, data_dir, thresholds)
     training = study.training_set(lambda _: study.weighted.withColumn("fold", F.lit(0)))
     scaling = training.scalings[NO_FOLD]
-    medians = small_table(spark, zip(scaling.positions, scaling.median), "position int, fill double")
-    scores = sparse_concordance(training.patients, medians)
+    scores = sparse_concordance(training.patients, dict(zip(scaling.positions, scaling.median)))
     return study.layout.names().join(scores, "position")
 
 

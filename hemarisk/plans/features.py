@@ -7,13 +7,14 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hemarisk.cluster import broadcast_if_small, concurrently, materialize, spread
+from hemarisk.cluster import concurrently, materialize, materialize_wide
 from hemarisk.functions import labs
 from hemarisk.functions.karyotype import karyotype_features
 from hemarisk.functions.numbers import zero_if_undefined
 from hemarisk.operators import mutations
 from hemarisk.operators.features import (
     FeatureLayout,
+    as_columns,
     describe_features,
     nonzero_values,
     pivot_terms,
@@ -21,10 +22,9 @@ from hemarisk.operators.features import (
     with_zeros,
 )
 from hemarisk.operators.upserts import DELIVERY_ORDER, newest_per_patient
-from hemarisk.operators.vocabulary import Thresholds, Vocabulary, fit_vocabulary, frequent_terms
+from hemarisk.operators.vocabulary import Thresholds, Vocabulary
 from hemarisk.plans.ingest import delivered_lines
 from hemarisk.plans.study import Study
-from hemarisk.plans.vocabulary import terms_of_kind
 from hemarisk.sources.deliveries import accepted_lines
 from hemarisk.sources.folder import DataFolder, for_both_cohorts
 from hemarisk.sources.schemas import COHORTS
@@ -33,14 +33,13 @@ from hemarisk.sources.store import Store
 
 def lab_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive every patient's labs, their logarithms, and their pairwise ratios and products."""
-    data = DataFolder(spark, data_dir)
-    patients = for_both_cohorts(data.clinical)
+    patients = for_both_cohorts(DataFolder(spark, data_dir).clinical)
     return patients.select("cohort", "id", *labs.lab_features())
 
 
 def karyotype_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the distinct chromosome abnormalities of each training patient."""
-    return terms_of_kind(DataFolder(spark, data_dir), "token").selectExpr("id", "term AS token")
+    return Study(spark, data_dir).terms_of_kind("token").selectExpr("id", "term AS token")
 
 
 def karyotype_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,16 +56,13 @@ def mutation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _pivot(
-    data: DataFolder, kind: str, thresholds: Thresholds, values: Mapping[str, Column]
-) -> DataFrame:
+def _pivot(study: Study, kind: str, values: Mapping[str, Column]) -> DataFrame:
     """Arrays with an element per training term of one kind, for the patients of both cohorts."""
-    known = frequent_terms(terms_of_kind(data, kind), thresholds).select("term", "position")
-    width = known.count()
+    known = study.vocabulary_of_kind(kind)
 
     def build(cohort: str) -> DataFrame:
-        located = terms_of_kind(data, kind, cohort).join(broadcast_if_small(known, width), "term")
-        return pivot_terms(data.clinical(cohort), located, width, values)
+        located = known.locate(study.terms_of_kind(kind, cohort))
+        return pivot_terms(study.data.clinical(cohort), located, known.sizes[kind], values)
 
     return for_both_cohorts(build)
 
@@ -75,7 +71,7 @@ def karyotype_token_flags(
     spark: SparkSession, data_dir: str, thresholds: Thresholds = Thresholds()
 ) -> DataFrame:
     """Flag which of the vocabulary's karyotype abnormalities each patient has."""
-    return _pivot(DataFolder(spark, data_dir), "token", thresholds, {"flags": F.lit(1)})
+    return _pivot(Study(spark, data_dir, thresholds), "token", {"flags": F.lit(1)})
 
 
 def gene_features(
@@ -87,36 +83,34 @@ def gene_features(
         "gene_cnt": F.col("n_rows"),
         "gene_vaf": zero_if_undefined(F.col("max_vaf")),
     }
-    return _pivot(DataFolder(spark, data_dir), "gene", thresholds, values)
+    return _pivot(Study(spark, data_dir, thresholds), "gene", values)
 
 
 def effect_counts(
     spark: SparkSession, data_dir: str, thresholds: Thresholds = Thresholds()
 ) -> DataFrame:
     """Count each patient's mutations by vocabulary effect."""
-    return _pivot(DataFolder(spark, data_dir), "effect", thresholds, {"counts": F.col("n_rows")})
+    return _pivot(Study(spark, data_dir, thresholds), "effect", {"counts": F.col("n_rows")})
 
 
 def chromosome_counts(
     spark: SparkSession, data_dir: str, thresholds: Thresholds = Thresholds()
 ) -> DataFrame:
     """Count each patient's mutations by vocabulary chromosome."""
-    data = DataFolder(spark, data_dir)
-    return _pivot(data, "chromosome", thresholds, {"counts": F.col("n_rows")})
+    return _pivot(Study(spark, data_dir, thresholds), "chromosome", {"counts": F.col("n_rows")})
 
 
 def comutation_flags(
     spark: SparkSession, data_dir: str, thresholds: Thresholds = Thresholds()
 ) -> DataFrame:
     """Flag which of the vocabulary's gene pairs each patient has both genes of."""
-    data = DataFolder(spark, data_dir)
-    genes = {cohort: terms_of_kind(data, "gene", cohort) for cohort in COHORTS}
-    genes["train"] = materialize(genes["train"].select("id", "kind", "term"))
-    known = fit_vocabulary(genes["train"], thresholds)
+    study = Study(spark, data_dir, thresholds)
+    known = study.vocabulary_of_kind("pair")
 
     def build(cohort: str) -> DataFrame:
-        carried = known.locate_pairs(genes[cohort])
-        return pivot_terms(data.clinical(cohort), carried, len(known.pairs), {"flags": F.lit(1)})
+        carried = known.locate_pairs(study.terms_of_kind("gene", cohort))
+        patients = study.data.clinical(cohort)
+        return pivot_terms(patients, carried, known.sizes["pair"], {"flags": F.lit(1)})
 
     return for_both_cohorts(build)
 
@@ -136,7 +130,7 @@ def train_test_features(
     study.layout.save(store)
 
     def build(cohort: str) -> DataFrame:
-        table = materialize(study.features(cohort))
+        table = materialize_wide(study.features(cohort))
         store.table(f"features_{cohort}").replace(with_zeros(table, study.layout.width))
         return table
 
@@ -144,6 +138,14 @@ def train_test_features(
     return with_names(nonzero_values(for_both_cohorts(tables.get)), study.layout)
 
 
+def named_feature_table(
+    spark: SparkSession, data_dir: str, thresholds: Thresholds = Thresholds()
+) -> DataFrame:
+    """Give the patients of both cohorts one named column per feature, for use in other tools."""
+    study = Study(spark, data_dir, thresholds)
+    return as_columns(for_both_cohorts(study.features), study.layout)
+
+
 def delivered_cohort_features(
     spark: SparkSession,
     data_dir: str,
@@ -162,7 +164,7 @@ def delivered_cohort_features(
     lines = accepted_lines(delivered_lines(study.data, "clinical"))
     patients = materialize(newest_per_patient(lines, DELIVERY_ORDER))
     reported = accepted_lines(delivered_lines(study.data, "molecular"))
-    table = materialize(layout.build(patients, reported))
+    table = materialize_wide(layout.build(patients, reported))
     store.table("features_delivered").replace(with_zeros(table, layout.width))
     return with_names(nonzero_values(table), layout)
 

@@ -8,15 +8,15 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hemarisk.cluster import materialize, side_by_side, spread
+from hemarisk.cluster import materialize, materialize_wide, side_by_side, spread
 from hemarisk.functions.vectors import feature_map
 from hemarisk.models.training import TrainingSet
 from hemarisk.operators.curves import censoring_weights
 from hemarisk.operators.features import FeatureLayout
 from hemarisk.operators.outcomes import LABEL, labelled_cohort, with_labels
-from hemarisk.operators.splits import N_FOLDS, holdout_split, stratified_folds
+from hemarisk.operators.splits import N_FOLDS, holdout_split
 from hemarisk.operators.statistics import MIN_VARIANCE
-from hemarisk.operators.terms import patient_terms
+from hemarisk.operators.terms import mutation_terms, patient_terms, term_columns, token_terms
 from hemarisk.operators.vocabulary import Thresholds, Vocabulary, fit_vocabulary
 from hemarisk.sources.folder import DataFolder
 
@@ -61,29 +61,41 @@ class Study:
         return censoring_weights(labelled, labelled)
 
     def terms(self, cohort: str = "train") -> DataFrame:
-        return patient_terms(spread(self.data.clinical(cohort)), self.data.mutations(cohort))
+        return patient_terms(self._karyotypes(cohort), self._mutations(cohort))
 
-    @cached_property
-    def training_terms(self) -> DataFrame:
-        return materialize(self.terms())
+    def terms_of_kind(self, kind: str, cohort: str = "train") -> DataFrame:
+        if kind == "token":
+            return token_terms(self._karyotypes(cohort))
+        return mutation_terms(self.data.mutations(cohort), [kind])
+
+    def vocabulary_of_kind(self, kind: str) -> Vocabulary:
+        """A vocabulary for one kind of term, which reads fewer columns than the whole."""
+        if kind == "pair":
+            return fit_vocabulary(self.terms_of_kind("gene"), self.thresholds, self.data.mutations())
+        return fit_vocabulary(self.terms_of_kind(kind), self.thresholds)
+
+    def _karyotypes(self, cohort: str) -> DataFrame:
+        return spread(self.data.clinical(cohort).select("id", "cytogenetics"))
+
+    def _mutations(self, cohort: str) -> DataFrame:
+        return spread(term_columns(self.data.mutations(cohort)))
 
     @cached_property
     def vocabulary(self) -> Vocabulary:
-        return fit_vocabulary(self.training_terms, self.thresholds)
+        return fit_vocabulary(self.terms(), self.thresholds, self.data.mutations())
 
     @cached_property
     def layout(self) -> FeatureLayout:
         return FeatureLayout(self.vocabulary)
 
     def features(self, cohort: str = "train") -> DataFrame:
-        terms = self.training_terms if cohort == "train" else self.terms(cohort)
-        return self.layout.build_from_terms(self.data.clinical(cohort), terms)
+        return self.layout.build_from_terms(self.data.clinical(cohort), self.terms(cohort))
 
     def labelled_features(self, split: Split = one_fold) -> DataFrame:
         """The labelled patients with their fold and all features, stored."""
         labelled = self.labelled()
         features, folded = side_by_side(self.spark, self.features, lambda: split(labelled))
-        return materialize(folded.join(features, "id"))
+        return materialize_wide(folded.join(features, "id"))
 
     def training_set(self, split: Split = one_fold, folds: Sequence[int] = ()) -> TrainingSet:
         """All features but the near-constant ones, prepared for the fits that hold out `folds`."""

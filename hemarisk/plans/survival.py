@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hemarisk.cluster import broadcast_if_small, materialize, union_all
+from hemarisk.cluster import materialize, union_all
 from hemarisk.functions.karyotype import karyotype_group
 from hemarisk.functions.labs import LABS, finite_labs
 from hemarisk.models.carriers import carrier_hazard_ratios
@@ -13,9 +13,8 @@ from hemarisk.operators import curves
 from hemarisk.operators.logrank import MIN_SIDE, best_cutpoints, logrank_tests
 from hemarisk.operators.outcomes import LABEL
 from hemarisk.operators.splits import holdout_split
-from hemarisk.operators.vocabulary import Thresholds, frequent_terms
+from hemarisk.operators.vocabulary import Thresholds
 from hemarisk.plans.study import Study
-from hemarisk.plans.vocabulary import terms_of_kind
 
 
 def censoring_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,22 +31,14 @@ def ipcw_weights(
     return weighted.select("id", "side", *LABEL, "uncensored_prob", "weight")
 
 
-def _vocabulary_genes(study: Study) -> tuple[DataFrame, int, DataFrame]:
-    """The vocabulary's genes, their number, and a row for each id that carries one."""
-    carried = materialize(terms_of_kind(study.data, "gene").select("id", "kind", "term"))
-    genes = frequent_terms(carried, study.thresholds).selectExpr("term AS gene", "position")
-    n_genes = genes.count()
-    carried = carried.selectExpr("id", "term AS gene")
-    return genes, n_genes, carried.join(broadcast_if_small(genes, n_genes), "gene")
-
-
 def gene_survival_curves(
     spark: SparkSession, data_dir: str, thresholds: Thresholds = Thresholds()
 ) -> DataFrame:
     """Estimate the survival curve and cumulative hazard of each vocabulary gene's carriers."""
     study = Study(spark, data_dir, thresholds)
-    _, _, carriers = _vocabulary_genes(study)
-    return curves.survival_curves(carriers.join(study.labelled(), "id"), ["gene"])
+    carried = study.vocabulary_of_kind("gene").locate(study.terms_of_kind("gene"))
+    carriers = carried.selectExpr("id", "term AS gene").join(study.labelled(), "id")
+    return curves.survival_curves(carriers, ["gene"])
 
 
 def gene_hazard_ratios(
@@ -55,12 +46,14 @@ def gene_hazard_ratios(
 ) -> DataFrame:
     """Size each vocabulary gene's effect on survival by its own proportional hazards model."""
     study = Study(spark, data_dir, thresholds)
-    genes, n_genes, carriers = _vocabulary_genes(study)
+    genes = study.vocabulary_of_kind("gene")
+    carriers = genes.locate(study.terms_of_kind("gene"))
     carried = carriers.groupBy("id").agg(F.expr("collect_list((position, 1D)) AS entries"))
     vector = "map_from_entries(coalesce(entries, array())) AS features"
     patients = study.labelled().join(carried, "id", "left").selectExpr("id", *LABEL, vector)
-    ratios = carrier_hazard_ratios(materialize(patients), n_genes, penalty)
-    return genes.join(ratios, "position").drop("position")
+    ratios = carrier_hazard_ratios(materialize(patients), genes.sizes["gene"], penalty)
+    names = genes.terms.selectExpr("position", "term AS gene")
+    return names.join(ratios, "position").drop("position")
 
 
 def karyotype_group_survival(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,9 +69,10 @@ def term_logrank_screen(
 ) -> DataFrame:
     """Test every vocabulary gene, gene pair and karyotype token for a survival difference."""
     study = Study(spark, data_dir, thresholds)
-    known, terms, key = study.vocabulary, study.training_terms, ["kind", "position"]
+    known, key = study.vocabulary, ["kind", "position"]
+    genes, tokens = study.terms_of_kind("gene"), study.terms_of_kind("token")
     tested = F.col("kind").isin("gene", "pair", "token")
-    carriers = union_all([known.locate(terms.where(tested)), known.locate_pairs(terms)])
+    carriers = union_all([known.locate(union_all([genes, tokens])), known.locate_pairs(genes)])
     tests = logrank_tests(study.labelled(), carriers.select("id", *key), key)
     return (
         known.terms.where(tested)

@@ -4,25 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hemarisk.cluster import materialize, spread
+from hemarisk.cluster import materialize
 from hemarisk.operators import approximate, vocabulary
 from hemarisk.operators.comutation import pair_enrichment
-from hemarisk.operators.terms import TOTAL, mutation_terms, token_terms
-from hemarisk.operators.vocabulary import Thresholds, Vocabulary, frequent_terms
+from hemarisk.operators.terms import TOTAL, mutation_terms
+from hemarisk.operators.vocabulary import Thresholds, Vocabulary
 from hemarisk.plans.study import Study
 from hemarisk.sources.folder import DataFolder
 from hemarisk.sources.store import Store
 
 
-def terms_of_kind(data: DataFolder, kind: str, cohort: str = "train") -> DataFrame:
-    """One kind of a cohort's terms, reading only the columns that it needs."""
-    if kind == "token":
-        return token_terms(spread(data.clinical(cohort)))
-    return mutation_terms(data.mutations(cohort), [kind])
-
-
 def _frequent(spark: SparkSession, data_dir: str, kind: str, thresholds: Thresholds) -> DataFrame:
-    kept = frequent_terms(terms_of_kind(DataFolder(spark, data_dir), kind), thresholds)
+    kept = Study(spark, data_dir, thresholds).vocabulary_of_kind(kind).terms
     return kept.selectExpr(f"term AS {kind}", "support", "position")
 
 
@@ -71,8 +64,7 @@ def comutation_pairs(
     spark: SparkSession, data_dir: str, thresholds: Thresholds = Thresholds()
 ) -> DataFrame:
     """List the pairs of top genes that are mutated together in enough patients."""
-    genes = materialize(terms_of_kind(DataFolder(spark, data_dir), "gene").select("id", "kind", "term"))
-    pairs = vocabulary.fit_vocabulary(genes, thresholds).of_kind("pair")
+    pairs = Study(spark, data_dir, thresholds).vocabulary_of_kind("pair").of_kind("pair")
     return pairs.selectExpr("term AS gene1", "term2 AS gene2", "support", "position")
 
 
@@ -82,8 +74,9 @@ def comutation_enrichment(
     """Show for every pair of vocabulary genes how much more often than by chance they co-occur."""
     terms = mutation_terms(DataFolder(spark, data_dir).mutations(), [TOTAL, "gene"])
     terms = materialize(terms.select("id", "kind", "term"))
-    genes = materialize(frequent_terms(terms, thresholds))
-    return pair_enrichment(terms, genes, genes.count(), terms.where(f"kind = '{TOTAL}'").count())
+    genes = vocabulary.fit_vocabulary(terms, thresholds)
+    n_patients = terms.where(f"kind = '{TOTAL}'").count()
+    return pair_enrichment(terms, genes.terms, genes.sizes["gene"], n_patients)
 
 
 def feature_layout(

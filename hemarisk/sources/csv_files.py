@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemarisk.functions.numbers import DECIMAL_PATTERN
 from hemarisk.functions.text import null_if_missing
+from hemarisk.sources import files
 from hemarisk.sources.schemas import Field, require_columns
 from hemarisk.sources.store import CsvExport
 
+HEADER_BYTES = 2**16
 INFINITY_PATTERN = r"\A *[+-]?(?i:inf|infinity) *\z"
 
 
@@ -24,6 +27,27 @@ def _typed(text: Column, field: Field) -> Column:
     return F.when(text.rlike(f"{DECIMAL_PATTERN}|{INFINITY_PATTERN}"), text.try_cast("double"))
 
 
+def _read_text(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
+    """A file's headers in capitals, and its cells as text.
+
+    Left to detect CRLF line ends, Spark would also rewrite them inside quoted fields. So records
+    always end at LF here, and in a CRLF file the last cell of each then loses its CR.
+    """
+    options = {"header": True, "multiLine": True, "escape": '"', "enforceSchema": False}
+    text = spark.read.options(**options, lineSep="\n").csv(path)
+    headers = [header.removesuffix("\r").upper() for header in text.columns]
+    text = text.toDF(*(f"column{index}" for index in range(len(headers))))
+    if headers and _has_crlf(spark, text.inputFiles()[0]):
+        first, last = text.columns[0], text.columns[-1]
+        text = text.where(~F.col(first).eqNullSafe("\r"))
+        text = text.withColumn(last, F.regexp_replace(last, r"\r\z", ""))
+    return headers, text
+
+
+def _has_crlf(spark: SparkSession, file: str) -> bool:
+    return files.read_bytes(spark, unquote(file), HEADER_BYTES).split(b"\n")[0].endswith(b"\r")
+
+
 def read_csv(spark: SparkSession, path: str, fields: Sequence[Field]) -> DataFrame:
     """Read a CSV file, or a folder of files with one header, into the declared fields.
 
@@ -31,9 +55,7 @@ def read_csv(spark: SparkSession, path: str, fields: Sequence[Field]) -> DataFra
     are left out, unreadable numbers become null and text keeps its padding. Quoted fields may span
     lines, which keeps Spark from splitting a file, so a large table should come in many files.
     """
-    text = spark.read.csv(path, header=True, multiLine=True, escape='"', enforceSchema=False)
-    headers = [header.upper() for header in text.columns]
-    text = text.toDF(*(f"column{index}" for index in range(len(headers))))
+    headers, text = _read_text(spark, path)
     columns = {}
     for field in fields:
         spellings = (field.header, field.name.upper())
