@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import inspect
+from collections.abc import Callable, Iterator
+from types import ModuleType
 
 from hemarisk.plans import (
     baselines,
@@ -39,11 +41,13 @@ MODULES = (
 )
 
 
-def _is_job(name: str, member: object) -> bool:
-    """Jobs are the public functions whose arguments start with a session and a data folder."""
-    if name.startswith("_") or not inspect.isfunction(member):
-        return False
-    return list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
+def _jobs(module: ModuleType) -> Iterator[Callable]:
+    """A module's own public functions whose arguments start with a session and a data folder."""
+    for name, member in vars(module).items():
+        own = inspect.isfunction(member) and member.__module__ == module.__name__
+        if own and not name.startswith("_"):
+            if list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]:
+                yield member
 
 
-JOBS = {name: job for module in MODULES for name, job in vars(module).items() if _is_job(name, job)}
+JOBS = {job.__name__: job for module in MODULES for job in _jobs(module)}

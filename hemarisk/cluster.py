@@ -61,7 +61,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_wide(rows: DataFrame) -> DataFrame:
-    """`materialize` as Parquet, which is slower to start but several times smaller for wide rows."""
+    """`materialize` as Parquet: slower to start, but several times smaller for wide rows."""
     path = new_folder(rows.sparkSession, "table")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -50,7 +50,7 @@ class SparseMatrix:
 
 
 class Standardized:
-    """A sparse matrix after filling and scaling. Its mean is taken off the results, not the cells."""
+    """A filled and scaled sparse matrix. Its mean is taken off the results, not the cells."""
 
     def __init__(self, matrix: SparseMatrix, scaling: Scaling):
         self._matrix = matrix

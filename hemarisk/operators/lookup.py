@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from hemarisk import cluster
 
-# A key that more patients share is split into parts of about this size.
+# A key that more patients share is split into parts of about this size. Parts grow where needed
+# to keep the list of such keys short.
 PATIENTS_PER_KEY = 100_000
+MAX_POPULAR_KEYS = 100_000
 
 
 def look_up(
@@ -25,11 +27,12 @@ def look_up(
     key = F.struct(*keys).alias("_key")
     usage = (table if usage is None else usage).where("n_uses > 0").select(key, "n_uses")
     n_keys, n_patients = usage.agg(F.count("*"), F.sum("n_uses")).collect()[0]
-    patients, table = patients.select("*", key), table.where("n_uses > 0").select("*", key).drop(*keys)
+    patients = patients.select("*", key)
+    table = table.where("n_uses > 0").select("*", key).drop(*keys)
     if n_keys <= cluster.BROADCAST_ROWS:
         return patients.join(F.broadcast(table), "_key").drop("_key", "n_uses")
 
-    part_size = max(PATIENTS_PER_KEY, n_patients // 100_000)
+    part_size = max(PATIENTS_PER_KEY, n_patients // MAX_POPULAR_KEYS)
     n_parts = F.expr(f"ceil(n_uses / {part_size})")
     popular = usage.where(n_parts > 1).select("_key", n_parts.alias("_parts"))
     salted = patients.join(

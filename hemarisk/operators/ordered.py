@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hemarisk.cluster import materialize
@@ -54,34 +54,32 @@ class Ordered:
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
         )
         totals = {name: F.expr(f"sum(coalesce({term}, 0))") for name, term in sums.items()}
-        placed = self.ranged if self.placed else self.ranged.repartitionById(self.n_ranges, "_range")
-        summed = placed.withColumns({name: total.over(window) for name, total in totals.items()})
-        if self.n_ranges == 1:
-            return replace(self, ranged=summed, placed=True)
-
-        earlier_ranges = (
-            Window.partitionBy(*within)
-            .orderBy(direction("_range"))
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
-        part = F.struct("_range", *within)
-        # Only one group can run on from each range into the next, so there are fewer carries
-        # than ranges.
-        carries = (
+        rows = self.ranged if self.placed else self.ranged.repartitionById(self.n_ranges, "_range")
+        rows = rows.withColumns({name: total.over(window) for name, total in totals.items()})
+        if self.n_ranges > 1:
+            carries = F.broadcast(self._carries(totals, within, direction("_range")))
+            carried = {name: F.expr(f"{name} + coalesce(_carry.{name}, 0)") for name in sums}
+            rows = rows.join(carries, F.struct("_range", *within) == F.col("_part"), "left")
+            rows = rows.withColumns(carried).drop("_part", "_carry")
+        return replace(self, ranged=rows, placed=True)
+
+    def _carries(
+        self, totals: Mapping[str, Column], within: Sequence[str], order: Column
+    ) -> DataFrame:
+        """What a group brings into a range from the ranges before it.
+
+        Only one group can run on from each range into the next, so this has fewer rows than there
+        are ranges.
+        """
+        ranges = Window.partitionBy(*within).orderBy(order)
+        before = ranges.rowsBetween(Window.unboundedPreceding, -1)
+        carry = F.struct(*(F.sum(name).over(before).alias(name) for name in totals))
+        return (
             self.ranged.groupBy("_range", *within)
             .agg(*(total.alias(name) for name, total in totals.items()))
-            .select(
-                part.alias("_part"),
-                F.struct(*(F.sum(name).over(earlier_ranges).alias(name) for name in sums)).alias(
-                    "_carry"
-                ),
-            )
-            .where(F.isnotnull(f"_carry.{next(iter(sums))}"))
-        )
-        carried = summed.join(F.broadcast(carries), part == F.col("_part"), "left").withColumns(
-            {name: F.expr(f"{name} + coalesce(_carry.{name}, 0)") for name in sums}
+            .select(F.struct("_range", *within).alias("_part"), carry.alias("_carry"))
+            .where(F.isnotnull(f"_carry.{next(iter(totals))}"))
         )
-        return replace(self, ranged=carried.drop("_part", "_carry"), placed=True)
 
     def numbered(self, name: str, within: Sequence[str] = ()) -> DataFrame:
         """The rows with their place in the order, counted from 1."""

@@ -67,8 +67,8 @@ def mutation_terms(
     This is one partial aggregation, so an id with a large share of all mutations shrinks to its
     distinct terms before the shuffle and is spread by term after it. It also works on a stream.
     """
-    mentions = term_mentions(mutations, kinds)
-    return mentions.groupBy("id", "kind", "term").agg(F.count("*").alias("n_rows"), *vaf_statistics())
+    by_term = term_mentions(mutations, kinds).groupBy("id", "kind", "term")
+    return by_term.agg(F.count("*").alias("n_rows"), *vaf_statistics())
 
 
 @cache

@@ -54,7 +54,9 @@ def concordance_harrell(spark: SparkSession, data_dir: str) -> DataFrame:
     return _one_row_each(scores, "marker", MARKERS, *counts, "harrell AS cindex")
 
 
-def concordance_ipcw(spark: SparkSession, data_dir: str, horizon: float = HORIZON_YEARS) -> DataFrame:
+def concordance_ipcw(
+    spark: SparkSession, data_dir: str, horizon: float = HORIZON_YEARS
+) -> DataFrame:
     """Score each lab and the mutation burden as a risk, by censoring-weighted concordance."""
     scores = concordance(_weighted_markers(Study(spark, data_dir), horizon), ["marker"])
     return _one_row_each(scores, "marker", MARKERS, "method", "cindex")

@@ -58,19 +58,23 @@ def merge_clinical_deliveries(
     """Upsert delivered patients into a stored copy of the test cohort; the latest sent line wins.
 
     The stored table remembers where each row came from, so late or repeated deliveries change
-    nothing.
+    nothing. With the data folder as the output folder, later jobs score the merged cohort.
     """
     data = DataFolder(spark, data_dir)
     initial = data.clinical("test").select("id", "center", *finite_labs(), "cytogenetics")
     lines = accepted_lines(delivered_lines(data, "clinical"))
     table = Store(spark, output_dir).keyed_table("current_patients")
-    return merge_newer(table, initial, lines, DELIVERY_ORDER).select(*initial.columns, "delivery_id")
+    merged = merge_newer(table, initial, lines, DELIVERY_ORDER)
+    return merged.select(*initial.columns, "delivery_id")
 
 
 def merge_outcome_updates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Upsert follow-up reports into the stored outcomes; the latest usable report wins."""
+    """Upsert follow-up reports into the stored outcomes; the latest usable report wins.
+
+    With the data folder as the output folder, later jobs train on the merged outcomes.
+    """
     data, store = DataFolder(spark, data_dir), Store(spark, output_dir)
     reports = data.table("outcome_updates")
     store.table("report_quarantine").replace(unusable_outcomes(reports))

@@ -71,7 +71,8 @@ class Study:
     def vocabulary_of_kind(self, kind: str) -> Vocabulary:
         """A vocabulary for one kind of term, which reads fewer columns than the whole."""
         if kind == "pair":
-            return fit_vocabulary(self.terms_of_kind("gene"), self.thresholds, self.data.mutations())
+            genes = self.terms_of_kind("gene")
+            return fit_vocabulary(genes, self.thresholds, self.data.mutations())
         return fit_vocabulary(self.terms_of_kind(kind), self.thresholds)
 
     def _karyotypes(self, cohort: str) -> DataFrame:

@@ -82,7 +82,9 @@ def term_logrank_screen(
     )
 
 
-def lab_logrank_cutpoints(spark: SparkSession, data_dir: str, min_side: int = MIN_SIDE) -> DataFrame:
+def lab_logrank_cutpoints(
+    spark: SparkSession, data_dir: str, min_side: int = MIN_SIDE
+) -> DataFrame:
     """Find the threshold of each lab that best separates survival, by the log-rank statistic."""
     labs = Study(spark, data_dir).labelled(*finite_labs())
     measured = labs.unpivot(["id", *LABEL], list(LABS), "marker", "value").dropna()

@@ -12,11 +12,20 @@ from hemarisk.functions.numbers import DECIMAL_PATTERN
 from hemarisk.functions.text import null_if_missing
 from hemarisk.sources import files
 from hemarisk.sources.schemas import Field, require_columns
-from hemarisk.sources.store import CsvExport
+from hemarisk.sources.store import CSV_OPTIONS, CsvExport
 
 HEADER_BYTES = 2**16
 INFINITY_PATTERN = r"\A *[+-]?(?i:inf|infinity) *\z"
 
+_OPTIONS = {
+    **CSV_OPTIONS,
+    "multiLine": True,
+    "lineSep": "\n",
+    "enforceSchema": False,
+    # The default is NUL, which the parser would then drop from quoted text.
+    "charToEscapeQuoteEscaping": "\uffff",
+}
+
 
 def _typed(text: Column, field: Field) -> Column:
     if field.type == "string":
@@ -33,8 +42,7 @@ def _read_text(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
     Left to detect CRLF line ends, Spark would also rewrite them inside quoted fields. So records
     always end at LF here, and in a CRLF file the last cell of each then loses its CR.
     """
-    options = {"header": True, "multiLine": True, "escape": '"', "enforceSchema": False}
-    text = spark.read.options(**options, lineSep="\n").csv(path)
+    text = spark.read.options(**_OPTIONS).csv(path)
     headers = [header.removesuffix("\r").upper() for header in text.columns]
     text = text.toDF(*(f"column{index}" for index in range(len(headers))))
     if headers and _has_crlf(spark, text.inputFiles()[0]):

@@ -1,7 +1,7 @@
 """CSV files that centers deliver, held as one `csv_text` per row.
 
 Every file has its own header, so Spark's CSV reader, which applies one header to all, does not fit.
-Fields are separated by commas, may be double-quoted with inner quotes doubled, and never span lines.
+Fields are comma-separated, may be double-quoted with inner quotes doubled, and never span lines.
 """
 
 from __future__ import annotations
@@ -26,8 +26,8 @@ def _cells(line: Column) -> Column:
     """The unquoted cells of a line; null if a quote is unclosed or misplaced."""
 
     def unquote(cell: Column) -> Column:
-        inner = cell.substr(F.lit(2), F.length(cell) - 2)
-        return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
+        inner = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
+        return F.when(cell.startswith('"'), inner).otherwise(cell)
 
     quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({CELL}),"), 1)
     return F.when(~line.contains('"'), F.split(line, ",")).when(

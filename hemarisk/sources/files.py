@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -15,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def first_existing(spark: SparkSession, folder: str, names: Iterable[str]) -> str | None:
+    """The path of the first name that exists under the folder."""
+    system, location = _locate(spark, folder)
+    return next((f"{folder}/{n}" for n in names if system.exists(location.suffix(f"/{n}"))), None)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme spelled out."""
     system, location = _locate(spark, path)

@@ -4,19 +4,26 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hemarisk import __version__
 from hemarisk.cluster import union_all
 from hemarisk.sources import files
 from hemarisk.sources.csv_files import read_csv
 from hemarisk.sources.schemas import COHORT_TABLES, COHORTS, require_columns
-from hemarisk.sources.store import Table
+from hemarisk.sources.store import KeyedTable, Table
 
-# Where cohort exports put their files, and the other name that the outcome table goes by.
+# Where cohort exports put their files.
 SUBFOLDERS = ("", "data/", "X_train/", "X_test/")
-OTHER_NAMES = {"target_train": ("Y_train",)}
+
+# The names that a table goes by, best first; the first is the copy that a merge job keeps current.
+NAMES = {
+    "target_train": ("current_outcomes", "target_train", "Y_train"),
+    "clinical_test": ("current_patients", "clinical_test"),
+}
 
 
 class DataFolder:
@@ -28,13 +35,8 @@ class DataFolder:
         self._tables: dict[str, DataFrame] = {}
 
     def find(self, name: str) -> str | None:
-        candidates = (
-            f"{self.folder}/{subfolder}{stem}{extension}"
-            for subfolder in SUBFOLDERS
-            for stem in (name, *OTHER_NAMES.get(name, ()))
-            for extension in (".parquet", "", ".csv")
-        )
-        return next((path for path in candidates if files.exists(self.spark, path)), None)
+        spellings = product(SUBFOLDERS, NAMES.get(name, [name]), (".parquet", "", ".csv"))
+        return files.first_existing(self.spark, self.folder, map("".join, spellings))
 
     def locate(self, name: str) -> str:
         path = self.find(name)
@@ -60,18 +62,22 @@ class DataFolder:
         return self.table("target_train")
 
     def fingerprint(self) -> str:
-        """Changes whenever a cohort table does, so that a resumed run never mixes inputs."""
+        """Changes with the cohort tables and the library, so a resumed run never mixes them."""
         paths = filter(None, map(self.find, COHORT_TABLES))
         state = [(path, files.size_and_time(self.spark, path)) for path in paths]
-        return hashlib.sha256(repr(state).encode()).hexdigest()[:16]
+        return hashlib.sha256(repr((__version__, state)).encode()).hexdigest()[:16]
 
     def _read(self, name: str) -> DataFrame:
         path = self.locate(name)
         fields = COHORT_TABLES.get(name, ())
         if path.endswith(".csv"):
             return read_csv(self.spark, path, fields)
-        stored = not path.endswith(".parquet")
-        rows = Table(self.spark, path).read() if stored else self.spark.read.parquet(path)
+        if path.endswith(".parquet"):
+            rows = self.spark.read.parquet(path)
+        elif path.rpartition("/")[2].startswith("current_"):
+            rows = KeyedTable(self.spark, path, ["id"]).read().select([f.name for f in fields])
+        else:
+            rows = Table(self.spark, path).read()
         require_columns(rows.columns, fields, path)
         return rows
 

@@ -42,5 +42,6 @@ def stream_vocabulary(
     """Track the support of genes, effects and chromosomes, and which have enough to be features."""
     mentions = term_mentions(mutation_stream(spark, data_dir, "train")).drop("vaf")
     store = Store(spark, output_dir).child("vocabulary_stream")
-    support = maintain(term_support(first_occurrences(mentions)), store, "support", ["kind", "term"])
-    return support.withColumn("kept", thresholds.is_reached())
+    support = term_support(first_occurrences(mentions))
+    stored = maintain(support, store, "support", ["kind", "term"])
+    return stored.withColumn("kept", thresholds.is_reached())

@@ -11,9 +11,11 @@ from tests.support.partitioning import tiny_tasks
 @pytest.fixture(scope="session")
 def spark():
     # Short jobs run sooner without the JVM's optimizing compiler.
-    os.environ.setdefault("SPARK_SUBMIT_OPTS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+    options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    os.environ.setdefault("SPARK_SUBMIT_OPTS", options)
+    # As on a cluster, a failed task gets another attempt.
     session = build_session(
-        "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
+        "local[8,2]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
     )
     session.sparkContext.setLogLevel("ERROR")
     return session

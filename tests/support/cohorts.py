@@ -46,16 +46,17 @@ EFFECTS = ["stop", "stop", "Stop", "frame shift", "100%s", None]
 CHROMOSOMES = ["1", "\t1\xa0", "10", "2", "X", "x", "7.0", "nan", " ", None]
 VAFS = [0.3, 0.1, 0.1, 0.0, 45.0, nan, None]
 ODD_LABS = [None, None, nan, inf, -inf, -1.0, -0.01, 0.0]
-ODD_YEARS = [None, "", "NA", "nan", "1,5", ">10", "30d", "1e999", "2\n", " 2.5 ", "1.2e-01", "-0.0", "7"]
+UNUSABLE_YEARS = [None, "", "NA", "nan", "1,5", ">10", "30d", "1e999", "2\n"]
+ODD_YEARS = [*UNUSABLE_YEARS, " 2.5 ", "1.2e-01", "-0.0", "7"]
 START = datetime(2024, 1, 1)
 
 CLINICAL_HEADER = "ID,CENTER,BM_BLAST,WBC,ANC,MONOCYTES,HB,PLT,CYTOGENETICS"
 # Deliberately corrupted deliveries.
 CLINICAL_FILES = [
     (START, f'{CLINICAL_HEADER}\nN1,A,1,2,3,4,5,6,"46,xx"\n\nT1, B ,NA,"7", 8 ,<0.1,inf,1e2,\n'),
-    (None, f'\N{BYTE ORDER MARK}{CLINICAL_HEADER}\r\nN1,old,9,9,9,9,9,9,-7\r\nN2,"say ""hi""",3f\r\nT2,C,+.5'),
+    (None, f'\ufeff{CLINICAL_HEADER}\r\nN1,old,9,9,9,9,9,9,-7\r\nN2,"say ""hi""",3f\r\nT2,C,+.5'),
     (START, f'{CLINICAL_HEADER},ID\nN1,tie,0,0,0,0,0,0,+8,other\nN1,last,1,1,1,1,1,1,"null"'),
-    (START, f'{CLINICAL_HEADER}\nN3,"open\nN4,mid"dle\nN5,"a"b\nN6,A,1,2,3,4,5,6,46,xx\n,A\nNA\n \n'),
+    (START, f'{CLINICAL_HEADER}\nN3,"open\nN4,mid"dle\nN5,"a"b\nN6,,,,,,,,46,xx\n,A\nNA\n \n'),
     (START, '"PLT",HB,NOTE,MONOCYTES,ANC,WBC,BM_BLAST,CYTOGENETICS,ID\n1,2,x,3,4,5,6,"45,x,-y",N7'),
     (START, "ID,CENTER,BM_BLAST\nN8,A,1\n"),
     (START, f"\n{CLINICAL_HEADER}\nN9,A,1,2,3,4,5,6,x"),
@@ -111,7 +112,8 @@ def write_awkward_cohort(folder: Path) -> str:
         return years, random.choice([0.0, 1.0] * 12 + [2.0, nan, None])
 
     times = [None, *(START + timedelta(days=day) for day in range(3))]
-    reports = [(i, random.choice([*train[:40], "NEW"]), *label(), random.choice(times)) for i in range(120)]
+    followed = [*train[:40], "NEW"]
+    reports = [(i, random.choice(followed), *label(), random.choice(times)) for i in range(120)]
     return write_tables(
         folder,
         clinical_train=[patient(key) for key in train],

@@ -59,7 +59,7 @@ def assert_same_rows(actual: pa.Table, wanted: pa.Table) -> None:
 
 
 def run_jobs(spark, jobs: dict, data_dir: str) -> dict:
-    """Finished futures with the result of each job. Small jobs leave room to run several at once."""
+    """Finished futures with each job's result. Small jobs leave room to run several at once."""
     with ThreadPoolExecutor(max_workers=4) as pool:
         return {
             name: pool.submit(lambda job: job(spark, data_dir).toArrow(), job)

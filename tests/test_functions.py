@@ -49,7 +49,8 @@ def test_karyotypes(spark):
 
 def test_only_finite_decimal_numbers_are_read(spark):
     cases = {" 2.5 ": 2.5, "1.2e-01": 0.12, "-.5": -0.5, "+3.": 3.0}
-    cases |= dict.fromkeys([None, "", ".", "nan", "inf", "1e999", "1,5", "30d", "0x1p3", "\t1", "1\n"])
+    unreadable = [None, "", ".", "nan", "inf", "1e999", "1,5", "30d", "0x1p3", "\t1", "1\n"]
+    cases |= dict.fromkeys(unreadable)
     assert apply(spark, cases, parse_decimal) == cases
 
 
@@ -68,7 +69,8 @@ def test_lab_arithmetic_on_odd_values(spark):
     schema = ", ".join(f"{lab} double" for lab in LABS)
     row = small_table(spark, labs, schema).select(*lab_features()).first()
     assert len(row) == 42
-    assert (row.ratio_bm_blast_wbc, row.ratio_bm_blast_anc, row.prod_bm_blast_anc) == (None, 0, None)
+    assert row.ratio_bm_blast_wbc is None
+    assert (row.ratio_bm_blast_anc, row.prod_bm_blast_anc) == (0, None)
     assert (row.anc, row.monocytes_log, row.hb_log, row.plt_log) == (None, None, None, 0)
     assert row.bm_blast_log == pytest.approx(math.log(2))
 

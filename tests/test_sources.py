@@ -1,3 +1,4 @@
+import shutil
 from math import inf
 
 import pytest
@@ -5,13 +6,14 @@ from pyspark.errors import PySparkException
 
 from hemarisk.cluster import small_table
 from hemarisk.operators.upserts import merge_newer
-from hemarisk.plans.cohort import labelled_cohort
-from hemarisk.plans.ingest import clinical_csv_ingest, load_cohort
+from hemarisk.plans.cohort import clean_outcomes, labelled_cohort
+from hemarisk.plans.ingest import clinical_csv_ingest, load_cohort, merge_outcome_updates
 from hemarisk.sources import store as storage
 from hemarisk.sources.csv_files import read_csv
 from hemarisk.sources.schemas import MOLECULAR
 from hemarisk.sources.store import Store
 from tests.support.cohorts import CLINICAL_HEADER
+from tests.support.compare import assert_same_rows, expected
 
 # A made-up export, laid out in subfolders and with the outcome file's other name.
 EXPORT = {
@@ -54,8 +56,8 @@ def test_what_is_missing_is_named(spark, export, tmp_path):
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_any_text_survives_csv(spark, tmp_path, line_end):
-    texts = ['"', '""a', "a,b", " a ", "\ta\t", "a\nb", "a\r\nb", "a\rb", "\\", 'a\\"', "#a", "a\0b", "é"]
-    texts += [" ", "x" * 100_000]
+    texts = ['"', '""a', "a,b", " a ", "\ta\t", "a\nb", "a\r\nb", "a\rb", "\\", 'a\\"']
+    texts += ["#a", "a\0b", "é", " ", "x" * 100_000]
     quoted = ['"' + text.replace('"', '""') + '"' for text in texts]
     lines = ["ID,GENE", *(f"{text},{text}" for text in quoted)]
     (tmp_path / "m.csv").write_bytes(line_end.join(lines).encode())
@@ -71,7 +73,7 @@ def test_rejected_lines_are_kept_with_their_reason(spark, awkward_dir, tmp_path)
         (3, 2, 'N3,"open', "unclosed or misplaced quote"),
         (3, 3, 'N4,mid"dle', "unclosed or misplaced quote"),
         (3, 4, 'N5,"a"b', "unclosed or misplaced quote"),
-        (3, 5, "N6,A,1,2,3,4,5,6,46,xx", "more fields than the header"),
+        (3, 5, "N6,,,,,,,,46,xx", "more fields than the header"),
         (3, 6, ",A", "no ID"),
         (3, 7, "NA", "no ID"),
         (5, 1, "ID,CENTER,BM_BLAST", "header lacks WBC, ANC, MONOCYTES, HB, PLT, CYTOGENETICS"),
@@ -104,3 +106,11 @@ def test_a_failed_merge_changes_nothing_and_late_rows_never_win(spark, tmp_path)
         failing = spark.range(1).selectExpr("'a' AS id", "int(raise_error('stopped')) AS version")
         Store(spark, tmp_path).keyed_table("table").upsert(failing)
     assert merge(versions(spark, ("a", 3), ("c", 1), ("c", 2))) == {"a": 5, "b": None, "c": 2}
+
+
+def test_outcomes_merged_into_the_data_folder_are_used_by_later_jobs(spark, awkward_dir, tmp_path):
+    data = shutil.copytree(awkward_dir, tmp_path / "data")
+    wanted = expected("merge_outcome_updates", awkward_dir)
+    for _ in range(2):
+        assert_same_rows(merge_outcome_updates(spark, data, data).toArrow(), wanted)
+    assert_same_rows(clean_outcomes(spark, data).toArrow(), wanted.drop_columns("update_id"))

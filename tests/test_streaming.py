@@ -26,7 +26,8 @@ STREAMED = {
 
 
 def batch_scores(spark, data_dir, output):
-    data, scorer = DataFolder(spark, data_dir), Scorer.load(Store(spark, output / "risk_stream/cox"))
+    data = DataFolder(spark, data_dir)
+    scorer = Scorer.load(Store(spark, output / "risk_stream/cox"))
     scores = scorer.score(data.clinical("test"), data.mutations("test"))
     scores = with_mutation_burden(scores, data.mutations("test"))
     return scores.select("id", "n_mutations", "risk").toArrow()
