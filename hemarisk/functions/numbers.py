@@ -23,6 +23,12 @@ def zero_if_undefined(statistic: Column) -> Column:
     return finite_or_null(F.nanvl(F.coalesce(statistic, zero), zero))
 
 
+def without_last_bits(value: Column) -> Column:
+    """Keep about 11 significant digits (Veltkamp's splitting), which hides the order of a sum."""
+    scaled = value * float(2**16 + 1)
+    return F.nanvl(scaled - (scaled - value), value)
+
+
 def parse_decimal(text: Column) -> Column:
     """The finite decimal number in the text, ignoring surrounding spaces, or null."""
     return F.when(text.rlike(DECIMAL_PATTERN), finite_or_null(text.try_cast("double")))

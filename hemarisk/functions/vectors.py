@@ -6,17 +6,20 @@ counted from 1, to value. An absent position stands for 0 and a null value for a
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The most values that a task spells out at a time.
+MATRIX_CELLS = 2**23
 
-def feature_map(values: Sequence[Column | str], offset: int = 0) -> Column:
-    """A vector with the given columns at the positions after `offset`."""
-    positions = F.sequence(F.lit(offset + 1), F.lit(offset + len(values)))
+
+def feature_map(values: Sequence[Column | str]) -> Column:
+    """A vector of the given columns, in order."""
+    positions = F.sequence(F.lit(1), F.lit(len(values)))
     return F.map_from_arrays(positions, F.array(*values).cast("array<double>"))
 
 
@@ -36,6 +39,23 @@ def dense_array(entries: str, width: int, value: str = "value") -> Column:
     """)
 
 
+def gather(values: np.ndarray, indexes: np.ndarray, axis: int | None = None) -> np.ndarray:
+    """`values.take(indexes)` for valid indexes; twice as fast for skipping the bounds check."""
+    return values.take(indexes, axis, mode="wrap")
+
+
+def rebatched(batches: Iterable[pa.RecordBatch], width: int, most_rows: int = 2**14) -> Iterator:
+    """Regroup batches to an equal size at which a matrix of `width` columns stays small."""
+    size = max(1, min(most_rows, MATRIX_CELLS // max(width, 1)))
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        rows = pa.concat_batches([*waiting, batch])
+        whole = len(rows) - len(rows) % size
+        yield from (rows[start : start + size] for start in range(0, whole, size))
+        waiting = [rows[whole:]]
+    yield from (rows for rows in waiting if len(rows))
+
+
 def to_matrix(vectors: pa.MapArray, positions: np.ndarray) -> np.ndarray:
     """A batch of vectors as a matrix with one column per given position and NaN for missing."""
     offsets = vectors.offsets.to_numpy()

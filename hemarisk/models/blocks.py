@@ -22,14 +22,13 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemarisk.cluster import cores, materialize, ship_package, task_count, union_all
-from hemarisk.functions.vectors import to_matrix
+from hemarisk.functions.vectors import rebatched, to_matrix
 
 BLOCK_ROWS = 2**14
-BLOCK_CELLS = 2**23
 SLICE_ROWS = 500_000
 # Passes collect a few sums per slice. Beyond this many slices, each takes more blocks instead.
 MAX_SLICES = 4096
@@ -71,7 +70,9 @@ class Slice:
     blocks: Iterator[Block]
 
     def share(self, items: Iterable) -> list:
-        return list(items)[self.lane :: self.n_lanes]
+        """This lane's part of a list of fits or trees."""
+        items = list(items)
+        return [item for i, item in enumerate(items) if i * self.n_lanes // len(items) == self.lane]
 
 
 Task = Callable[[Slice], Iterable[tuple[Hashable, Sums]]]
@@ -107,11 +108,6 @@ class RiskSets:
         return self.hazard + np.cumsum(placed[:0:-1])[::-1]
 
 
-def gather(values: np.ndarray, indexes: np.ndarray) -> np.ndarray:
-    """`values[indexes]` for valid indexes; twice as fast for skipping the bounds check."""
-    return values.take(indexes, mode="wrap")
-
-
 def before_each(totals: np.ndarray) -> np.ndarray:
     """From sums by slice, those of the slices with later times."""
     return np.cumulative_sum(totals[:-1], axis=0, include_initial=True)
@@ -122,15 +118,14 @@ def from_each(totals: np.ndarray) -> np.ndarray:
     return np.cumsum(totals[::-1], axis=0)[::-1]
 
 
-def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Regroup batches so that all but the last have `size` rows."""
-    waiting: list[pa.RecordBatch] = []
-    for batch in batches:
-        rows = pa.concat_batches([*waiting, batch])
-        whole = len(rows) - len(rows) % size
-        yield from (rows[start : start + size] for start in range(0, whole, size))
-        waiting = [rows[whole:]]
-    yield from (rows for rows in waiting if len(rows))
+def _slice_count(spark: SparkSession, n_patients: int, fewest_rows: int) -> int:
+    """At least two slices, and a few more of `fewest_rows` while their sums can be collected.
+
+    Further slices are kept large, so that merging their sums costs less than computing them.
+    """
+    few = min(MAX_COLLECTED, cores(spark), n_patients // fewest_rows)
+    many = task_count(spark, n_patients, SLICE_ROWS // 5, SLICE_ROWS)
+    return min(max(2, few, many), MAX_SLICES)
 
 
 def _block_row(number: int, lane: int, block: Block) -> pa.RecordBatch:
@@ -142,10 +137,10 @@ def _pack(
     positions: np.ndarray,
     folds: Sequence[int],
     encode: Callable[[np.ndarray], Any],
-    size: int,
+    most_rows: int,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    for rows in _chunks(batches, size):
+    for rows in rebatched(batches, len(positions), most_rows):
         closing = rows.column("deaths").is_valid().to_numpy(zero_copy_only=False)
         patients = rows.filter(~closing)
         deaths = rows.column("deaths").flatten().to_numpy().reshape(-1, len(folds))
@@ -235,12 +230,11 @@ class Blocks:
     ) -> Blocks:
         """Pack patients for the fits that hold out `folds`; `encode` compacts the feature matrix.
 
-        Slices are only made smaller than `fewest_rows` to have at least two. Cores that are left
-        over go to at most `most_lanes` copies of them.
+        Cores that the slices leave idle go to at most `most_lanes` copies of them.
         """
         spark = patients.sparkSession
         ship_package(spark)
-        n_slices = min(max(2, task_count(spark, n_patients, fewest_rows, SLICE_ROWS)), MAX_SLICES)
+        n_slices = _slice_count(spark, n_patients, fewest_rows)
         n_lanes = max(1, min(most_lanes, cores(spark) // n_slices))
         if len(folds) == 1:
             patients = patients.where(f"fold != {folds[0]}")
@@ -248,13 +242,12 @@ class Blocks:
         closings = patients.where("os_status").groupBy("os_years").agg(deaths.alias("deaths"))
         columns = ("xxhash64(id) AS hash", "os_years", "os_status", "fold", "features")
         order = (F.desc("os_years"), F.asc_nulls_last("hash"))
-        size = min(BLOCK_ROWS, BLOCK_CELLS // max(len(positions), 1))
         table = materialize(
             union_all([patients.selectExpr(*columns), closings])
             .repartitionByRange(n_slices, *order)
             .sortWithinPartitions(*order)
             .withColumn("slice", F.spark_partition_id())
-            .mapInArrow(partial(_pack, positions, list(folds), encode, size), _BLOCKS)
+            .mapInArrow(partial(_pack, positions, list(folds), encode, BLOCK_ROWS), _BLOCKS)
         )
         if n_lanes > 1:
             lanes = (table.withColumn("lane", F.lit(lane)) for lane in range(n_lanes))

@@ -22,7 +22,7 @@ _SCHEMA = "position int, n_carriers bigint, n_deaths bigint, hazard_ratio double
 
 def _count_carriers(part: Slice) -> Iterator:
     for block in part.blocks:
-        carried = block.features.dense() > 0
+        carried = block.features.dense(1) > 0
         counts = (len(carried), carried.sum(axis=0), carried[block.event].sum(axis=0))
         yield ("counts", part.number), counts
 
@@ -35,7 +35,7 @@ def _sum_expected(
     carriers = RiskSets(later_carriers[part.number])
     for block in part.blocks:
         at_risk = patients.totals(block, np.ones(len(block.time)))[:, None]
-        carrying = carriers.totals(block, block.features.dense())
+        carrying = carriers.totals(block, block.features.dense(1))
         hazard = carrying * np.exp(coefficients)
         share = hazard / (at_risk - carrying + hazard)
         deaths = block.deaths[NO_FOLD]

@@ -8,9 +8,12 @@ from functools import cached_property
 
 import numpy as np
 
-from hemarisk.models.blocks import gather
+from hemarisk.functions.vectors import gather
 from hemarisk.operators.statistics import Scaling
 
+# A column with fewer stored cells than this is multiplied through those rows alone.
+RARE_SHARE = 0.03
+
 
 @dataclass(frozen=True)
 class SparseMatrix:
@@ -43,9 +46,10 @@ class SparseMatrix:
     def gaps(self) -> np.ndarray:
         return np.flatnonzero(np.isnan(self.values))
 
-    def dense(self) -> np.ndarray:
-        matrix = np.zeros((self.n_rows, self.width), order="F")
-        matrix[self.rows, self.columns] = self.values
+    def dense(self, values: np.ndarray | float) -> np.ndarray:
+        """The full matrix with the given values in the stored cells."""
+        matrix = np.zeros((self.n_rows, self.width))
+        matrix.ravel()[self.rows * self.width + self.columns] = values
         return matrix
 
 
@@ -76,7 +80,18 @@ class Standardized:
     def second_moments(self, weights: np.ndarray) -> np.ndarray:
         """The weighted sum of each row's product with itself; weights are not negative."""
         matrix, roots = self._matrix, np.sqrt(weights)
-        scaled = np.outer(-self._mean, roots)
-        cells = matrix.columns * matrix.n_rows + matrix.rows
-        np.add.at(scaled.ravel(), cells, self._values * gather(roots, matrix.rows))
-        return scaled @ scaled.T
+        values = self._values * gather(roots, matrix.rows)
+        scaled = matrix.dense(values)
+        products = np.empty((matrix.width, matrix.width))
+        ends = np.cumsum(matrix.column_lengths)
+        rare = matrix.column_lengths < RARE_SHARE * matrix.n_rows
+        for column in np.flatnonzero(rare):
+            cells = slice(ends[column] - matrix.column_lengths[column], ends[column])
+            products[column] = values[cells] @ scaled[matrix.rows[cells]]
+        products[:, rare] = products[rare].T
+        common = scaled.compress(~rare, axis=1)
+        products[np.ix_(~rare, ~rare)] = common.T @ common
+
+        totals = np.bincount(matrix.columns, values * gather(roots, matrix.rows), matrix.width)
+        centering = np.outer(totals - self._mean * weights.sum() / 2, self._mean)
+        return products - centering - centering.T

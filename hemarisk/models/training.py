@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hemarisk.cluster import ship_package
-from hemarisk.functions.vectors import to_matrix
+from hemarisk.functions.vectors import rebatched, to_matrix
 from hemarisk.models.blocks import Blocks
 from hemarisk.operators.statistics import NO_FOLD, Buckets, FeatureStatistics, Scaling
 
@@ -106,10 +106,11 @@ class Fits:
         ship_package(patients.sparkSession)
         passed = patients.drop("features", "fold")
         names, models = passed.columns, self.models
+        width = max((len(model.scaling.positions) for model in models.values()), default=0)
         schema = passed.selectExpr("*", "int(NULL) AS fold", "double(NULL) AS risk").schema
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in rebatched(batches, width):
                 for fold, model in models.items():
                     own = batch.filter(pc.equal(batch.column("fold").fill_null(fold), fold))
                     if len(own):

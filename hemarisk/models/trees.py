@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from hemarisk.models.blocks import gather
+from hemarisk.functions.vectors import gather
 from hemarisk.operators.statistics import Buckets, Scaling
 
 MAX_BINS = 32

@@ -73,6 +73,7 @@ def rank_blend(risks: DataFrame, weights: Mapping[str, float]) -> DataFrame:
 
 def _bounds(cells: pa.Table) -> pa.Table:
     """Bound one feature's concordance by giving every cell its worst, then its best, extremes."""
+    cells = cells.sort_by([("time_low", "descending")])
     column = {name: cells[name].to_numpy() for name in cells.column_names if name != "feature"}
     censored, n = ~column["os_status"], column["n"].astype(float)
     weight = n if column["n_unweighted"].any() else column["weight"]
@@ -83,7 +84,7 @@ def _bounds(cells: pa.Table) -> pa.Table:
         masses = Points(outlived, column[f"risk_{death}"], n[:, None])
         deaths = Points(column[f"time_{death}"], column[f"risk_{survivor}"], weight[:, None])
         queries = pair_queries(deaths.where(~censored))
-        lower, lower_or_tied, pairs = (pair_sum(masses, part)[0] for part in queries)
+        [lower], [lower_or_tied], [pairs] = pair_sum(masses, queries)
         return (lower + lower_or_tied) / 2, pairs
 
     least_score, fewest_pairs = sums(death="high", survivor="low")

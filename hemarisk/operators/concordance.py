@@ -58,7 +58,9 @@ def outlived_until(time: np.ndarray, censored: np.ndarray) -> np.ndarray:
 def _points(rows: pa.Table, risk: np.ndarray, mass: np.ndarray, weight: np.ndarray) -> list[Points]:
     """Every patient as a mass, and every death as one query for each of the three sums."""
     time, censored = rows["os_years"].to_numpy(), rows["censored"].to_numpy()
-    deaths = Points(time, risk, weight).where(~censored)
+    # Queries in time order read the masses in sequence, which is much faster.
+    died = np.flatnonzero(~censored)
+    deaths = Points(time, risk, weight).where(died[np.argsort(-time[died])])
     return [Points(outlived_until(time, censored), risk, mass), *pair_queries(deaths)]
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hemarisk.cluster import materialize, ship_package, task_count, union_all
-from hemarisk.functions.vectors import to_lists
+from hemarisk.functions.vectors import gather, to_lists
 
 # A group of up to this many rows is summed by one task. Slices may be `SLICE_GROWTH` times larger
 # once all cores are busy.
@@ -56,35 +56,50 @@ class Points(NamedTuple):
 ToPoints = Callable[[pa.Table], list[Points]]
 
 
-def dominated_mass(masses: Points, x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """For each query (x, y), the total amount of the masses with a greater x and a smaller y.
+def _descend(
+    rank: np.ndarray, amount: np.ndarray, end: np.ndarray, limit: np.ndarray
+) -> np.ndarray:
+    """Follow positions down a wavelet matrix (Claude, Navarro and Ordóñez 2015).
 
-    In x order, a query's candidates are one run of masses. Splitting the masses by one bit of their
-    y rank at a time keeps them a run (a wavelet matrix; Claude, Navarro and Ordóñez 2015).
+    Each level moves the masses with a 0 in one bit of their rank to the front, which keeps a run of
+    masses a run on either side. A position follows its limit's bit, and collects the amounts in
+    front whenever that is 1. Two positions then differ by the amounts between them below the limit.
     """
-    masses = masses.where(np.argsort(-masses.x))
+    totals = np.zeros((len(end), amount.shape[1]))
+    for bit in reversed(range(int(rank.max(initial=0)).bit_length())):
+        high = rank & (1 << bit) > 0
+        lows_before = np.cumulative_sum(~high, include_initial=True)
+        order = np.argsort(high, kind="stable")
+        rank, amount = gather(rank, order), gather(amount, order, axis=0)
+        running = np.cumulative_sum(amount[: lows_before[-1]], axis=0, include_initial=True)
+        lows, above = gather(lows_before, end), (limit >> bit) & 1
+        totals += gather(running, lows * above, axis=0)
+        end = lows + above * (lows_before[-1] + end - 2 * lows)
+    return totals
+
+
+def dominated_mass(masses: Points, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """For each query (x, y), the total amount of the masses with a greater x and a smaller y."""
+    masses = masses.where(np.argsort(-masses.x, kind="stable"))
     levels, rank = np.unique(masses.y, return_inverse=True)
-    amount, limit = masses.amount, np.searchsorted(levels, y)
-    run = np.stack([np.zeros(len(x), dtype=np.int64), np.searchsorted(-masses.x, -x)])
-    totals = np.zeros((len(x), amount.shape[1]))
-    for bit in reversed(range(len(levels).bit_length())):
-        low = (rank >> bit) & 1 == 0
-        lows_before = np.cumulative_sum(low, include_initial=True)
-        n_low = lows_before[-1]
-        order = np.argsort(~low, kind="stable")
-        rank, amount = rank[order], amount.take(order, axis=0)
-        running = np.cumulative_sum(amount[:n_low], axis=0, include_initial=True)
-        low_run = lows_before[run]
-        above = (limit >> bit) & 1
-        start, end = low_run * above
-        totals += running.take(end, axis=0) - running.take(start, axis=0)
-        run = low_run + above * (n_low + run - 2 * low_run)
+    end, limit = np.searchsorted(-masses.x, -x), np.searchsorted(levels, y)
+    running = np.cumulative_sum(masses.amount, axis=0, include_initial=True)
+    totals = gather(running, end * (limit == len(levels)), axis=0)
+
+    partly = np.flatnonzero((0 < limit) & (limit < len(levels)))
+    limit, every_limit = limit[partly], np.arange(len(levels))
+    collected = _descend(
+        rank, masses.amount, np.r_[every_limit * 0, end[partly]], np.r_[every_limit, limit]
+    )
+    totals[partly] = collected[len(levels) :] - gather(collected, limit, axis=0)
     return totals
 
 
-def pair_sum(masses: Points, queries: Points) -> np.ndarray:
-    """Per channel, the sum of query amount times mass amount over all dominating pairs."""
-    return (queries.amount * dominated_mass(masses, queries.x, queries.y)).sum(axis=0)
+def pair_sum(masses: Points, query_sets: Sequence[Points]) -> list[np.ndarray]:
+    """Per set and channel, the sum of query amount times mass amount over all dominating pairs."""
+    x, y = (np.concatenate([queries[axis] for queries in query_sets]) for axis in (0, 1))
+    dominated = np.split(dominated_mass(masses, x, y), np.cumsum([len(q.x) for q in query_sets]))
+    return [(queries.amount * mass).sum(axis=0) for queries, mass in zip(query_sets, dominated)]
 
 
 def _groups(batches: Iterator[pa.RecordBatch], by: Sequence[str]) -> Iterator[pa.Table]:
@@ -136,7 +151,7 @@ def _sum_slices(
     for rows in _groups(batches, by):
         points = to_points(rows)
         (masses, *queries), passed_on = (points, []) if whole else _collapse(points)
-        sums = [Points(nowhere, nowhere, pair_sum(masses, part)[None]) for part in queries]
+        sums = [Points(nowhere, nowhere, total[None]) for total in pair_sum(masses, queries)]
         for role, (x, y, amount) in [*enumerate(sums, 1), *enumerate(passed_on)]:
             columns = {name: pa.repeat(rows[name][0], len(x)) for name in by}
             columns["role"] = np.full(len(x), role, dtype=np.int32)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hemarisk.functions.numbers import zero_if_undefined
+from hemarisk.functions.numbers import without_last_bits, zero_if_undefined
 from hemarisk.operators.terms import TOTAL, mutation_terms
 
 VAF_FEATURES = ("mean_vaf", "max_vaf", "std_vaf", "min_vaf")
@@ -40,6 +40,9 @@ def summary_features() -> list[Column]:
     """The columns named in `SUMMARY_FEATURES`; all 0 for a patient without mutations."""
 
     def feature(name: str) -> Column:
+        if name in ("mean_vaf", "std_vaf"):
+            # Patients with the same mutations must tie, however their rows were partitioned.
+            return zero_if_undefined(without_last_bits(F.col(name))).alias(name)
         if name in VAF_FEATURES:
             return zero_if_undefined(F.col(name)).alias(name)
         value = "n_clonal / (n_mutations + 1)" if name == "clonal_ratio" else name

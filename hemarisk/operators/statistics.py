@@ -14,11 +14,11 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hemarisk.cluster import broadcast_if_small, ship_package, small_table, union_all
-from hemarisk.functions.vectors import to_lists, to_matrix
+from hemarisk.functions.vectors import rebatched, to_lists, to_matrix
 from hemarisk.operators.features import nonzero_values
 
 # The held-out fold of a fit that trains on everyone.
@@ -32,6 +32,7 @@ MAX_FEATURES = 100_000
 
 # The first scan's buckets are 1/64, or 1.6%, wide. The shift exceeds the logarithm of any double.
 _LOG_BUCKET = "sign(value) * floor((ln(abs(value)) + 750) * 64)"
+DETAILED_FEATURES = 4000
 ZOOM_BUCKETS = 2048
 
 
@@ -71,7 +72,7 @@ class Scaling:
         schema = patients.withColumn("features", F.lit(None).cast("array<double>")).schema
 
         def standardize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in rebatched(batches, len(self.positions)):
                 matrix = self.standardize(to_matrix(batch.column(index), self.positions))
                 yield batch.set_column(index, "features", to_lists(matrix))
 
@@ -87,9 +88,9 @@ class Buckets(NamedTuple):
     n: np.ndarray
 
 
-def _collect_cells(values: DataFrame, key: str, bucket: str, *extra: str) -> pd.DataFrame:
+def _collect_cells(values: DataFrame, key: str, bucket: Column, *extra: str) -> pd.DataFrame:
     totals = ("count(*) AS n", "min(value) AS low", "max(value) AS high", *extra)
-    cells = values.groupBy(F.col(key).alias("key"), F.expr(bucket).alias("bucket"), "fold")
+    cells = values.groupBy(F.col(key).alias("key"), bucket.alias("bucket"), "fold")
     return cells.agg(*map(F.expr, totals)).toArrow().to_pandas()
 
 
@@ -140,7 +141,7 @@ class FeatureStatistics:
         cells = _collect_cells(
             union_all([self._values, everyone]),
             "position",
-            _LOG_BUCKET,
+            self._first_bucket(),
             "avg(value) AS mean",
             "var_pop(value) AS variance",
         )
@@ -165,6 +166,14 @@ class FeatureStatistics:
         medians = self._medians(held_out)
         return {fold: self._scaling(fold, medians[fold]) for fold in held_out}
 
+    def _first_bucket(self) -> Column:
+        """Logarithmic buckets; in a very wide table, the rarest features get one per sign."""
+        if self.width <= DETAILED_FEATURES:
+            return F.expr(_LOG_BUCKET)
+        counts = self._values.groupBy("position").count().orderBy(F.desc("count"), "position")
+        detailed = F.col("position").isin([row.position for row in counts.take(DETAILED_FEATURES)])
+        return F.when(detailed, F.expr(_LOG_BUCKET)).otherwise(F.sign("value"))
+
     def _by_fold_and_position(self, cells: pd.DataFrame) -> np.ndarray:
         counts = np.zeros((self._n_folds, self.width + 1), dtype=np.int64)
         fold, position, n = cells[["fold", "key", "n"]].to_numpy().T
@@ -207,7 +216,8 @@ class FeatureStatistics:
             "value BETWEEN start AND end"
         )
         part = f"floor((value - start) / (end - start) * {ZOOM_BUCKETS})"
-        cells = _collect_cells(inside, "search", f"if(size <= {ZOOM_BUCKETS}, value, {part})")
+        bucket = F.expr(f"if(size <= {ZOOM_BUCKETS}, value, {part})")
+        cells = _collect_cells(inside, "search", bucket)
         return cells.sort_values(["key", "bucket"], ignore_index=True)
 
     def _scaling(self, held_out: int, median: np.ndarray) -> Scaling:

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hemarisk.cluster import concurrently, materialize, materialize_wide
+from hemarisk.cluster import materialize_wide, side_by_side
 from hemarisk.functions import labs
 from hemarisk.functions.karyotype import karyotype_features
 from hemarisk.functions.numbers import zero_if_undefined
@@ -21,11 +21,9 @@ from hemarisk.operators.features import (
     with_names,
     with_zeros,
 )
-from hemarisk.operators.upserts import DELIVERY_ORDER, newest_per_patient
 from hemarisk.operators.vocabulary import Thresholds, Vocabulary
-from hemarisk.plans.ingest import delivered_lines
+from hemarisk.plans.ingest import delivered_cohort
 from hemarisk.plans.study import Study
-from hemarisk.sources.deliveries import accepted_lines
 from hemarisk.sources.folder import DataFolder, for_both_cohorts
 from hemarisk.sources.schemas import COHORTS
 from hemarisk.sources.store import Store
@@ -127,15 +125,17 @@ def train_test_features(
     missing or not 0.
     """
     study, store = Study(spark, data_dir, thresholds), Store(spark, output_dir)
-    study.layout.save(store)
+    layout = study.layout
 
     def build(cohort: str) -> DataFrame:
         table = materialize_wide(study.features(cohort))
-        store.table(f"features_{cohort}").replace(with_zeros(table, study.layout.width))
+        store.table(f"features_{cohort}").replace(with_zeros(table, layout.width))
         return table
 
-    tables = dict(zip(COHORTS, concurrently(spark, build, COHORTS), strict=True))
-    return with_names(nonzero_values(for_both_cohorts(tables.get)), study.layout)
+    train, test, _ = side_by_side(
+        spark, lambda: build("train"), lambda: build("test"), lambda: layout.save(store)
+    )
+    return with_names(nonzero_values(for_both_cohorts({"train": train, "test": test}.get)), layout)
 
 
 def named_feature_table(
@@ -161,10 +161,7 @@ def delivered_cohort_features(
     if vocabulary_dir is None:
         study.layout.save(store)
     layout = FeatureLayout(Vocabulary.load(Store(spark, vocabulary_dir or store.folder)))
-    lines = accepted_lines(delivered_lines(study.data, "clinical"))
-    patients = materialize(newest_per_patient(lines, DELIVERY_ORDER))
-    reported = accepted_lines(delivered_lines(study.data, "molecular"))
-    table = materialize_wide(layout.build(patients, reported))
+    table = materialize_wide(layout.build(*delivered_cohort(study.data)))
     store.table("features_delivered").replace(with_zeros(table, layout.width))
     return with_names(nonzero_values(table), layout)
 

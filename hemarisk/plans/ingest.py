@@ -8,7 +8,7 @@ from hemarisk.cluster import concurrently, materialize
 from hemarisk.functions.labs import finite_labs
 from hemarisk.operators.outcomes import LABEL, clean_outcomes, unusable_outcomes
 from hemarisk.operators.profiles import column_profile
-from hemarisk.operators.upserts import DELIVERY_ORDER, REPORT_ORDER, merge_newer
+from hemarisk.operators.upserts import DELIVERY_ORDER, REPORT_ORDER, merge_newer, newest_per_patient
 from hemarisk.sources.deliveries import accepted_lines, judge_lines, rejected_lines
 from hemarisk.sources.folder import DataFolder
 from hemarisk.sources.schemas import COHORT_TABLES, DELIVERY_KINDS
@@ -27,13 +27,19 @@ def load_cohort(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return column_profile(dict(zip(tables, stored, strict=True)))
 
 
-def delivered_lines(data: DataFolder, kind: str) -> DataFrame:
+def _delivered_lines(data: DataFolder, kind: str) -> DataFrame:
     """All lines of the `clinical` or `molecular` deliveries, judged and typed."""
     return judge_lines(data.table(f"{kind}_files"), DELIVERY_KINDS[kind])
 
 
+def delivered_cohort(data: DataFolder) -> tuple[DataFrame, DataFrame]:
+    """The latest clinical line of each delivered patient, and all delivered mutations."""
+    clinical, mutations = (accepted_lines(_delivered_lines(data, kind)) for kind in DELIVERY_KINDS)
+    return materialize(newest_per_patient(clinical, DELIVERY_ORDER)), mutations
+
+
 def _ingest(data: DataFolder, kind: str, store: Store) -> DataFrame:
-    judged = materialize(delivered_lines(data, kind))
+    judged = materialize(_delivered_lines(data, kind))
     store.table(f"{kind}_quarantine").replace(rejected_lines(judged))
     return store.table(f"{kind}_lines").replace(accepted_lines(judged)).drop("sent_at")
 
@@ -62,7 +68,7 @@ def merge_clinical_deliveries(
     """
     data = DataFolder(spark, data_dir)
     initial = data.clinical("test").select("id", "center", *finite_labs(), "cytogenetics")
-    lines = accepted_lines(delivered_lines(data, "clinical"))
+    lines = accepted_lines(_delivered_lines(data, "clinical"))
     table = Store(spark, output_dir).keyed_table("current_patients")
     merged = merge_newer(table, initial, lines, DELIVERY_ORDER)
     return merged.select(*initial.columns, "delivery_id")

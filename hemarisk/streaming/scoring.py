@@ -9,12 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hemarisk.cluster import materialize, spread
-from hemarisk.models.persistence import Scorer
 from hemarisk.models.training import predict
 from hemarisk.operators.features import FeatureLayout, with_names, with_zeros, without_zeros
 from hemarisk.operators.terms import TOTAL, mutation_terms, with_tokens
 from hemarisk.operators.vocabulary import Vocabulary
-from hemarisk.plans.cox import fit_and_save
+from hemarisk.plans.cox import saved_scorer
 from hemarisk.plans.study import Study
 from hemarisk.sources.schemas import CLINICAL, schema_of
 from hemarisk.sources.store import Store
@@ -59,10 +58,7 @@ def stream_risk_scoring(
     first fitted on the training cohort and saved with the output.
     """
     study, store = Study(spark, data_dir), Store(spark, output_dir).child("risk_stream")
-    saved = Store(spark, model_dir or store.path("cox"))
-    if model_dir is None and not saved.document("model").exists():
-        fit_and_save(study, saved)
-    scorer = Scorer.load(saved)
+    scorer = saved_scorer(study, store, model_dir)
     patients = study.data.clinical("test")
     terms, scores = store.keyed_table("terms", ["id", "kind", "term"]), store.keyed_table("scores")
 

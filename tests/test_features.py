@@ -4,6 +4,7 @@ import pytest
 from hemarisk.cluster import small_table
 from hemarisk.functions.labs import LAB_FEATURES
 from hemarisk.operators.features import FeatureLayout, nonzero_values, with_names, without_zeros
+from hemarisk.operators.mutations import mutation_summary
 from hemarisk.operators.vocabulary import Thresholds, Vocabulary
 from hemarisk.plans.features import (
     delivered_cohort_features,
@@ -78,6 +79,15 @@ def test_a_cohort_needs_no_mutation_table(cohort, layout):
     assert features(layout, cohort[0], None) == dict.fromkeys("abc", NOTHING_KNOWN)
 
 
+def test_equal_mutations_give_exactly_equal_summaries(spark):
+    random = np.random.default_rng(0)
+    vafs = random.random(9).round(4)
+    rows = [(str(key), "G1", vaf) for key in range(200) for vaf in random.permutation(vafs)]
+    mutations = small_table(spark, rows, "id string, gene string, vaf double").repartition(5)
+    summary = mutation_summary(mutations.select("id").distinct(), mutations)
+    assert summary.drop("id").distinct().count() == 1
+
+
 def test_absent_columns_give_no_vocabulary(cohort):
     clinical, mutations = cohort
     sizes = FeatureLayout.fit(clinical, mutations.select("id", "gene"), THRESHOLDS).vocabulary.sizes
