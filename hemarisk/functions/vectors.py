@@ -65,10 +65,10 @@ def to_matrix(vectors: pa.MapArray, positions: np.ndarray) -> np.ndarray:
     column_of = np.full(max(keys.max(initial=0), positions.max(initial=0)) + 1, -1)
     column_of[positions] = np.arange(len(positions))
     rows, columns = np.repeat(np.arange(len(vectors)), np.diff(offsets)), column_of[keys]
-    wanted = columns >= 0
-    matrix = np.zeros((len(vectors), len(positions)))
-    matrix[rows[wanted], columns[wanted]] = values[wanted]
-    return matrix
+    # Column by column, as models read it. An extra last column takes the unwanted positions.
+    matrix = np.zeros((len(positions) + 1, len(vectors)))
+    matrix.ravel()[columns * len(vectors) + rows] = values
+    return matrix[:-1].T
 
 
 def to_lists(matrix: np.ndarray) -> pa.ListArray:

@@ -46,7 +46,11 @@ class LinearModel:
 
     def risks(self, matrix: np.ndarray) -> np.ndarray:
         # Unlike a matrix product, this gives equal rows exactly equal sums.
-        return (self.scaling.standardize(matrix) * self.coefficients).sum(axis=1)
+        risks, scaling = np.zeros(len(matrix)), self.scaling
+        slopes = self.coefficients / scaling.scale
+        for values, median, mean, slope in zip(matrix.T, scaling.median, scaling.mean, slopes):
+            risks += (np.where(np.isnan(values), median, values) - mean) * slope
+        return risks
 
     def uncentered(self) -> LinearModel:
         """The same model with risk 0 where all raw values are 0, rather than at their means."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field, replace
+from functools import partial
 from typing import Protocol
 
 import numpy as np
@@ -85,6 +86,23 @@ class RiskModel(Protocol):
         """One risk per row of raw feature values, with a column per position of the scaling."""
 
 
+def _score(
+    models: dict[int, RiskModel], passed: list[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Score each fold's patients. The models of one learner all use the same positions."""
+    positions = next((model.scaling.positions for model in models.values()), ())
+    for batch in rebatched(batches, len(positions)):
+        folds = batch.column("fold")
+        for own_fold in folds.unique().to_pylist():
+            rows = batch.filter(folds.is_null() if own_fold is None else pc.equal(folds, own_fold))
+            scoring = [fold for fold in models if own_fold in (None, fold)]
+            matrix = to_matrix(rows.column("features"), positions) if scoring else None
+            for fold in scoring:
+                columns = {name: rows.column(name) for name in passed}
+                columns["fold"] = np.full(len(rows), fold, dtype=np.int32)
+                yield pa.record_batch(columns | {"risk": models[fold].risks(matrix)})
+
+
 @dataclass
 class Fits:
     """A learner's `models`, and the `errors` of the fits that failed, both by held-out fold."""
@@ -105,21 +123,8 @@ class Fits:
         """
         ship_package(patients.sparkSession)
         passed = patients.drop("features", "fold")
-        names, models = passed.columns, self.models
-        width = max((len(model.scaling.positions) for model in models.values()), default=0)
         schema = passed.selectExpr("*", "int(NULL) AS fold", "double(NULL) AS risk").schema
-
-        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in rebatched(batches, width):
-                for fold, model in models.items():
-                    own = batch.filter(pc.equal(batch.column("fold").fill_null(fold), fold))
-                    if len(own):
-                        matrix = to_matrix(own.column("features"), model.scaling.positions)
-                        columns = {name: own.column(name) for name in names}
-                        columns["fold"] = np.full(len(own), fold, dtype=np.int32)
-                        yield pa.record_batch(columns | {"risk": model.risks(matrix)})
-
-        return patients.mapInArrow(score, schema)
+        return patients.mapInArrow(partial(_score, self.models, passed.columns), schema)
 
 
 class Learner(Protocol):

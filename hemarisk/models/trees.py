@@ -62,15 +62,14 @@ class Cuts:
     def encode(self, matrix: np.ndarray) -> np.ndarray:
         """Codes with one row per feature, and a last row of zeros; missing values get 0."""
         codes = np.zeros((self.width + 1, len(matrix)), dtype=np.uint8)
-        by_feature = np.ascontiguousarray(matrix.T)
         for column in np.unique(self.column):
             thresholds = self.threshold[self.first[column] : self.first[column + 1], None]
-            codes[column] = (by_feature[column] > thresholds).sum(axis=0, dtype=np.uint8)
+            codes[column] = (matrix[:, column] > thresholds).sum(axis=0, dtype=np.uint8)
         return codes
 
     def pack(self, matrix: np.ndarray) -> PackedCodes:
         codes = self.encode(matrix)
-        column, row = np.nonzero(codes)
+        column, row = np.nonzero(codes > 0)
         cut = self.first[column] + codes[column, row] - 1
         gap_column, gap_row = np.nonzero(np.isnan(matrix).T)
         return PackedCodes(
@@ -137,7 +136,9 @@ class BlockCodes:
 
 
 def median_codes(cuts: Cuts, scaling: Scaling) -> np.ndarray:
-    return cuts.encode(scaling.median[None])[:-1, 0]
+    """The code of each feature's median, which stands in for its missing values."""
+    exceeded = cuts.column[scaling.median[cuts.column] > cuts.threshold]
+    return np.bincount(exceeded, minlength=cuts.width).astype(np.uint8)
 
 
 def level_nodes(level: int) -> slice:
@@ -176,7 +177,8 @@ class TreeEnsemble:
         return self.trees.shape[1].bit_length()
 
     def risks(self, matrix: np.ndarray) -> np.ndarray:
-        codes = self.cuts.encode(self.scaling.fill(matrix))
+        codes = self.cuts.encode(matrix)
+        codes[:-1] += np.isnan(matrix.T) * median_codes(self.cuts, self.scaling)[:, None]
         risks = np.full(len(matrix), self.intercept)
         for values, leaves in zip(self.leaf_values, self.cuts.route(codes, self.trees, self.depth)):
             risks += gather(values, leaves)

@@ -20,8 +20,8 @@ from hemarisk.operators.terms import patient_terms
 from hemarisk.operators.vocabulary import Thresholds, Vocabulary, fit_vocabulary
 from hemarisk.sources.store import Store
 
-# The blocks of a vector, in order.
-BLOCKS = (
+# The families of features, in the order of the vector.
+FAMILIES = (
     "labs",
     "karyotype",
     "token",
@@ -33,10 +33,14 @@ BLOCKS = (
     "pair",
     "chromosome",
 )
-FIXED_BLOCKS = {"labs": LAB_FEATURES, "karyotype": KARYOTYPE_FEATURES, "summary": SUMMARY_FEATURES}
+FIXED_FAMILIES = {
+    "labs": LAB_FEATURES,
+    "karyotype": KARYOTYPE_FEATURES,
+    "summary": SUMMARY_FEATURES,
+}
 
-# Blocks with one feature per vocabulary term: the kind of term and the format of the names.
-TERM_BLOCKS = {
+# Families with one feature per vocabulary term: the kind of term and the format of the names.
+TERM_FAMILIES = {
     "token": ("token", "cyto_%s"),
     "gene_has": ("gene", "has_%s"),
     "gene_cnt": ("gene", "cnt_%s"),
@@ -46,6 +50,7 @@ TERM_BLOCKS = {
     "chromosome": ("chromosome", "chr_%s_muts"),
 }
 
+# Beyond this many columns, planning a query takes longer than running it.
 MAX_COLUMNS = 20_000
 
 
@@ -58,10 +63,10 @@ class FeatureLayout:
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        widths = {block: len(names) for block, names in FIXED_BLOCKS.items()}
-        widths |= {block: vocabulary.sizes[kind] for block, (kind, _) in TERM_BLOCKS.items()}
-        *offsets, self.width = accumulate((widths[block] for block in BLOCKS), initial=0)
-        self.offsets = dict(zip(BLOCKS, offsets))
+        widths = {family: len(names) for family, names in FIXED_FAMILIES.items()}
+        widths |= {family: vocabulary.sizes[kind] for family, (kind, _) in TERM_FAMILIES.items()}
+        *offsets, self.width = accumulate((widths[family] for family in FAMILIES), initial=0)
+        self.offsets = dict(zip(FAMILIES, offsets))
 
     @classmethod
     def fit(
@@ -79,17 +84,17 @@ class FeatureLayout:
         """One row `(position, feature)` per feature."""
         terms = self.vocabulary.terms
         fixed = [
-            (self.offsets[block] + place, name)
-            for block, names in FIXED_BLOCKS.items()
+            (self.offsets[family] + place, name)
+            for family, names in FIXED_FAMILIES.items()
             for place, name in enumerate(names, 1)
         ]
-        blocks = ", ".join(
-            f"'{kind}', position + {self.offsets[block]}, format_string('{form}', term, term2)"
-            for block, (kind, form) in TERM_BLOCKS.items()
+        families = ", ".join(
+            f"'{kind}', position + {self.offsets[family]}, format_string('{form}', term, term2)"
+            for family, (kind, form) in TERM_FAMILIES.items()
         )
         learned = terms.selectExpr(
-            "kind", f"stack({len(TERM_BLOCKS)}, {blocks}) AS (block_kind, place, feature)"
-        ).where("kind = block_kind")
+            "kind", f"stack({len(TERM_FAMILIES)}, {families}) AS (family_kind, place, feature)"
+        ).where("kind = family_kind")
         return small_table(terms.sparkSession, fixed, "position int, feature string").union(
             learned.select("place", "feature")
         )
@@ -100,13 +105,13 @@ class FeatureLayout:
 
     def build_from_terms(self, clinical: DataFrame, terms: DataFrame) -> DataFrame:
         """Like `build`, for a cohort whose `patient_terms` are already at hand."""
-        at, n_genes = self.offsets, self.vocabulary.sizes["gene"]
-        is_gene = f"found.key - {at['gene_cnt']} BETWEEN 1 AND {n_genes}"
+        offset, n_genes = self.offsets["gene_cnt"], self.vocabulary.sizes["gene"]
+        is_gene = f"found.key - {offset} BETWEEN 1 AND {n_genes}"
         return (
             clinical.join(self._gather_terms(terms), "id", "left")
             .withColumn("counted", F.expr("coalesce(counted, array())"))
             .withColumn("carried", F.expr(f"filter(counted, found -> {is_gene})"))
-            .withColumn("genes", F.expr(f"transform(carried.key, key -> key - {at['gene_cnt']})"))
+            .withColumn("genes", F.expr(f"transform(carried.key, key -> key - {offset})"))
             .withColumn("pairs", self.vocabulary.pair_positions("genes"))
             .select("id", self._vector)
         )
@@ -117,8 +122,8 @@ class FeatureLayout:
         Only vocabulary terms are gathered, so a patient's list is never longer than the vector.
         """
         offset = " ".join(
-            f"WHEN '{TERM_BLOCKS[block][0]}' THEN {self.offsets[block]}"
-            for block in ("token", "gene_cnt", "effect", "chromosome")
+            f"WHEN '{TERM_FAMILIES[family][0]}' THEN {self.offsets[family]}"
+            for family in ("token", "gene_cnt", "effect", "chromosome")
         )
         entry = F.struct(
             F.expr(f"position + CASE kind {offset} END AS key"),
@@ -131,13 +136,15 @@ class FeatureLayout:
 
     @cached_property
     def _vector(self) -> Column:
-        def fixed(block: str, values: Sequence[Column]) -> tuple[Column, Column]:
-            first = self.offsets[block] + 1
+        """The vector, from the positions and values of each family."""
+
+        def fixed(family: str, values: Sequence[Column]) -> tuple[Column, Column]:
+            first = self.offsets[family] + 1
             positions = F.expr(f"sequence({first}, {first + len(values) - 1})")
             return positions, F.array(*values).cast("array<double>")
 
-        def listed(block: str, places: str, values: str | None = None) -> tuple[Column, Column]:
-            positions = F.expr(f"transform({places}, place -> place + {self.offsets[block]})")
+        def listed(family: str, places: str, values: str | None = None) -> tuple[Column, Column]:
+            positions = F.expr(f"transform({places}, place -> place + {self.offsets[family]})")
             return positions, F.expr(values or f"array_repeat(1D, size({places}))")
 
         positions, values = zip(
@@ -211,7 +218,8 @@ def pivot_terms(
 
 def describe_features(table: DataFrame, layout: FeatureLayout) -> DataFrame:
     """Per feature: counts, the total, and the mean and population deviation including zeros."""
-    stored = nonzero_values(table.select("features")).groupBy("position").agg(
+    by_feature = nonzero_values(table.select("features")).groupBy("position")
+    stored = by_feature.agg(
         F.expr("count_if(value IS NULL) AS n_missing"),
         F.expr("count(value) AS n_nonzero"),
         F.expr("sum(value) AS total"),

@@ -56,11 +56,8 @@ class Scaling:
         parts = (self.positions, self.median, self.mean, self.variance)
         return Scaling(*(part[wanted] for part in parts))
 
-    def fill(self, matrix: np.ndarray) -> np.ndarray:
-        return np.where(np.isnan(matrix), self.median, matrix)
-
     def standardize(self, matrix: np.ndarray) -> np.ndarray:
-        filled = self.fill(matrix)
+        filled = np.where(np.isnan(matrix), self.median, matrix)
         filled -= self.mean
         filled /= self.scale
         return filled

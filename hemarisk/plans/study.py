@@ -1,4 +1,4 @@
-"""The intermediate tables that jobs share, each computed at most once per job."""
+"""The steps from a data folder to a training set, which most jobs share."""
 
 from __future__ import annotations
 
@@ -61,6 +61,7 @@ class Study:
         return censoring_weights(labelled, labelled)
 
     def terms(self, cohort: str = "train") -> DataFrame:
+        """One row per id of a cohort and term that it has."""
         return patient_terms(self._karyotypes(cohort), self._mutations(cohort))
 
     def terms_of_kind(self, kind: str, cohort: str = "train") -> DataFrame:
@@ -90,6 +91,7 @@ class Study:
         return FeatureLayout(self.vocabulary)
 
     def features(self, cohort: str = "train") -> DataFrame:
+        """The vector of every patient of a cohort, in the training layout."""
         return self.layout.build_from_terms(self.data.clinical(cohort), self.terms(cohort))
 
     def labelled_features(self, split: Split = one_fold) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hemarisk.cluster import new_folder
+from hemarisk.cluster import new_folder, small_table
 from hemarisk.sources import files
 
 log = logging.getLogger(__name__)
@@ -101,6 +101,9 @@ class Table(Output):
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         return self.spark.read.load(self.paths(), "parquet", schema)
 
+    def read_or_empty(self, schema: str) -> DataFrame:
+        return self.read(schema) if self.exists() else small_table(self.spark, [], schema)
+
 
 class KeyedTable(Output):
     """A Parquet table with one row per key. An upsert writes only the rows that change."""

@@ -11,13 +11,7 @@ from hemarisk.operators.upserts import REPORT_ORDER
 from hemarisk.sources.deliveries import accepted_lines, delivery_ledger, judge_lines, rejected_lines
 from hemarisk.sources.schemas import DELIVERY_KINDS, DELIVERY_SCHEMA, REPORT_SCHEMA
 from hemarisk.sources.store import Store
-from hemarisk.streaming.runner import (
-    first_occurrences,
-    maintain,
-    run_batches,
-    stored_so_far,
-    table_stream,
-)
+from hemarisk.streaming.runner import first_occurrences, maintain, run_batches, table_stream
 
 
 def stream_delivery_ingest(
@@ -41,7 +35,8 @@ def stream_delivery_ingest(
         files = table_stream(spark, data_dir, f"{kind}_files", DELIVERY_SCHEMA)
         stream = judge_lines(files, DELIVERY_KINDS[kind])
         run_batches(stream, store, kind, write)
-        return stored_so_far(ledger, delivery_ledger(stream)).select(F.lit(kind).alias("kind"), "*")
+        entries = ledger.read_or_empty(delivery_ledger(stream).schema.toDDL())
+        return entries.select(F.lit(kind).alias("kind"), "*")
 
     return union_all(concurrently(spark, ingest, DELIVERY_KINDS))
 

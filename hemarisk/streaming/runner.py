@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hemarisk.cluster import materialize, small_table
 from hemarisk.sources.schemas import MOLECULAR, schema_of
-from hemarisk.sources.store import KeyedTable, Store, Table
+from hemarisk.sources.store import Store
 
 FILES_PER_BATCH = 1000
 
@@ -61,13 +61,8 @@ def run_batches(
         query.stop()
 
 
-def stored_so_far(table: Table | KeyedTable, like: DataFrame) -> DataFrame:
-    """The table's rows; before the first batch, none, with the columns of `like`."""
-    return table.read() if table.exists() else small_table(table.spark, [], like.schema.toDDL())
-
-
 def maintain(stream: DataFrame, store: Store, name: str, key: list[str]) -> DataFrame:
     """Upsert the changed rows of a streaming aggregation into a stored table, and return it."""
     table = store.keyed_table(name, key)
     run_batches(stream, store, name, table.upsert)
-    return stored_so_far(table, stream)
+    return table.read() if table.exists() else small_table(store.spark, [], stream.schema.toDDL())

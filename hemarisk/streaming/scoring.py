@@ -17,7 +17,7 @@ from hemarisk.plans.cox import saved_scorer
 from hemarisk.plans.study import Study
 from hemarisk.sources.schemas import CLINICAL, schema_of
 from hemarisk.sources.store import Store
-from hemarisk.streaming.runner import mutation_stream, run_batches, stored_so_far, table_stream
+from hemarisk.streaming.runner import mutation_stream, run_batches, table_stream
 
 
 def _features_of(patients: DataFrame, known_terms: DataFrame, layout: FeatureLayout) -> DataFrame:
@@ -45,7 +45,7 @@ def stream_patient_features(
 
     stream = table_stream(spark, data_dir, "clinical_test", schema_of(CLINICAL))
     run_batches(stream, store, "features", append)
-    stored = stored_so_far(table, stream.selectExpr("id", "array(0D) AS features"))
+    stored = table.read_or_empty("id string, features array<double>")
     return with_names(without_zeros(stored), layout)
 
 
