@@ -1,4 +1,4 @@
-"""Joining patients to a table by a key that many of them may share."""
+"""Joining rows to a table by a key that many of them may share."""
 
 from __future__ import annotations
 
@@ -9,34 +9,43 @@ from pyspark.sql import functions as F
 
 from hemarisk import cluster
 
-# A key that more patients share is split into parts of about this size. Parts grow where needed
-# to keep the list of such keys short.
-PATIENTS_PER_KEY = 100_000
+# A key that more rows share is split into parts of about this size. Parts grow where needed to
+# keep the list of such keys short.
+ROWS_PER_KEY = 100_000
 MAX_POPULAR_KEYS = 100_000
 
 
+def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    renamed = {key: f"_table_{key}" for key in keys}
+    equal = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return rows.join(table.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
+
+
 def look_up(
-    patients: DataFrame, table: DataFrame, keys: Sequence[str], usage: DataFrame | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    usage: DataFrame | None = None,
+    salt_by: str = "id",
+    how: str = "inner",
 ) -> DataFrame:
-    """Give each patient the table's row for their key; null keys match each other.
+    """Give each row the table's row for its key; null keys match each other.
 
-    The table has one row per key, with `n_uses` counting the patients who have it. If it is costly
+    The table has one row per key, with `n_uses` counting the rows that have it. If it is costly
     to compute, pass a cheaper table of the same keys and counts as `usage`. A small table is
-    broadcast. In a larger one the popular keys are salted, so that no task gets all their patients.
+    broadcast. In a larger one the popular keys are salted by the column `salt_by`, so that no task
+    gets all their rows. With `how="left"`, rows whose key the table lacks are kept.
     """
-    key = F.struct(*keys).alias("_key")
-    usage = (table if usage is None else usage).where("n_uses > 0").select(key, "n_uses")
-    n_keys, n_patients = usage.agg(F.count("*"), F.sum("n_uses")).collect()[0]
-    patients = patients.select("*", key)
-    table = table.where("n_uses > 0").select("*", key).drop(*keys)
+    usage = (table if usage is None else usage).where("n_uses > 0").select(*keys, "n_uses")
+    n_keys, n_rows = usage.agg(F.count("*"), F.sum("n_uses")).collect()[0]
+    table = table.where("n_uses > 0")
     if n_keys <= cluster.BROADCAST_ROWS:
-        return patients.join(F.broadcast(table), "_key").drop("_key", "n_uses")
+        return _join(rows, F.broadcast(table.drop("n_uses")), keys, how)
 
-    part_size = max(PATIENTS_PER_KEY, n_patients // MAX_POPULAR_KEYS)
+    part_size = max(ROWS_PER_KEY, n_rows // MAX_POPULAR_KEYS)
     n_parts = F.expr(f"ceil(n_uses / {part_size})")
-    popular = usage.where(n_parts > 1).select("_key", n_parts.alias("_parts"))
-    salted = patients.join(
-        cluster.broadcast_if_small(popular, n_patients // part_size), "_key", "left"
-    ).withColumn("_salt", F.expr("pmod(xxhash64(id), coalesce(_parts, 1))"))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_parts - 1)))
-    return salted.join(copies, ["_key", "_salt"]).drop("_key", "_parts", "_salt", "n_uses")
+    popular = usage.where(n_parts > 1).select(*keys, n_parts.alias("_parts"))
+    salted = _join(rows, cluster.broadcast_if_small(popular, n_rows // part_size), keys, "left")
+    salted = salted.withColumn("_salt", F.pmod(F.xxhash64(salt_by), F.coalesce("_parts", F.lit(1))))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_parts - 1))).drop("n_uses")
+    return _join(salted.drop("_parts"), copies, [*keys, "_salt"], how).drop("_salt")

@@ -15,7 +15,7 @@ LIMITS = [
     (forest, "MAX_LEAF_COUNTS", 1),
     (dominance, "SLICE_ROWS", 50),
     (logrank, "TASK_ROWS", (50, 100)),
-    (lookup, "PATIENTS_PER_KEY", 10),
+    (lookup, "ROWS_PER_KEY", 10),
     (statistics, "ZOOM_BUCKETS", 4),
     (vocabulary, "MAX_COLLECTED_TERMS", 3),
     (baselines, "CENTERS_PER_BATCH", 3),
