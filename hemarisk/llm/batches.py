@@ -16,6 +16,7 @@ BATCH_BYTES = 4 << 20
 SLICE_BYTES = 1 << 20
 
 WHITE_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+NOT_IN_TERMS = np.array([byte < 128 and not chr(byte).isalnum() for byte in range(256)])
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -104,3 +105,14 @@ def word_hashes(texts: pa.Array, separators: np.ndarray) -> tuple[np.ndarray, np
     limbs = limb_at[np.repeat(starts, n_limbs) + skipped] & _LOW_BYTES[np.minimum(remaining, 8)]
     limbs = scramble(scramble(limbs) + remaining.view(np.uint64) * ODD)
     return np.add.reduceat(limbs, bounds_of(n_limbs)[:-1]), np.searchsorted(starts, bounds)
+
+
+def windows(bounds: np.ndarray, width: int, overlap: int) -> tuple[np.ndarray, ...]:
+    """Overlapping windows that cover each text: their starts, sizes, and bounds by text.
+
+    Every text has a window, even an empty one.
+    """
+    stride = width - overlap
+    counts = np.maximum(1, -((overlap - np.diff(bounds)) // stride))
+    starts = np.repeat(bounds[:-1], counts) + stride * ranges(np.zeros_like(counts), counts)
+    return starts, np.minimum(width, np.repeat(bounds[1:], counts) - starts), bounds_of(counts)

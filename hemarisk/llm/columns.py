@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
+TERM = r"[A-Za-z0-9\P{ASCII}]+"
 
 
 def or_empty(text: Column | str) -> Column:

@@ -6,13 +6,16 @@ import os
 from collections.abc import Sequence
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemarisk.cluster import spread
-from hemarisk.llm import boilerplate, chat, mixing, quality
+from hemarisk.llm import boilerplate, chat, fingerprints, mixing, quality
 from hemarisk.llm.bpe import BytePairTokenizer
 from hemarisk.llm.jaccard import JaccardJoin
+from hemarisk.llm.language import LanguageModel
+from hemarisk.llm.licenses import LicenseScanner
+from hemarisk.llm.toxicity import ToxicityModel
 from hemarisk.operators.ordered import Ordered
 from hemarisk.sources.folder import DataFolder
 
@@ -90,3 +93,36 @@ def token_round_trip(spark: SparkSession, data_dir: str, ranks: str | None = Non
 def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render every conversation once per participant, with that participant as the assistant."""
     return chat.rotate_perspectives(read_table(spark, data_dir, "conversations"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint every document by its terms of middling frequency in the corpus."""
+    docs = read_table(spark, data_dir).select("doc_id", "text")
+    return fingerprints.Lexicon.fit(docs).with_fingerprints(docs).drop("text")
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the licenses that each document states, and where."""
+    return LicenseScanner(spark).scan(read_table(spark, data_dir))
+
+
+def _in_fold(fold: int, n_folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % n_folds == fold
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Identify every document's language, holding a quarter out of training to check on."""
+    docs, held_out = read_table(spark, data_dir), _in_fold(2, 4).alias("held_out")
+    found = LanguageModel.fit(docs.where(~held_out)).predict("text")
+    return docs.select("doc_id", held_out, found.alias("found")).selectExpr(
+        "doc_id", "held_out", "found.lang AS lang_pred", "found.score"
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str, per_label: int = 3000) -> DataFrame:
+    """Score every document for toxicity, holding a fifth of the labels out of training."""
+    docs, held_out = read_table(spark, data_dir), _in_fold(0, 5).alias("held_out")
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    model = ToxicityModel.fit(docs, labels, per_label=per_label)
+    scored = docs.select("doc_id", held_out, model.score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
