@@ -51,7 +51,7 @@ def _term_sets(texts: pa.Array) -> Iterator[np.ndarray]:
         yield from (sorted_distinct(hashes[a:b].view(np.int64)) for a, b in pairwise(bounds))
 
 
-def _terms(text: str) -> Column:
+def _terms(text: Column | str) -> Column:
     @F.arrow_udf("array<bigint>")
     def distinct_terms(texts: pa.Array) -> pa.Array:
         return hash_lists(list(_term_sets(texts)))
@@ -98,7 +98,7 @@ class Lexicon:
             return docs.withColumn(output, self._signer()(text))
 
         rows = docs.select(F.struct("*").alias("row"), row_key(text).alias("key"))
-        terms = docs.select(row_key(text).alias("key"), F.explode(_terms(text)).alias("term"))
+        terms = rows.select("key", F.explode(_terms(F.col("row")[text])).alias("term"))
         known = look_up(terms, self.terms, ["term"], salt_by="key").groupBy("key")
         rows = rows.join(known.agg(F.sort_array(F.collect_set("term")).alias("known")), "key", "left")
         signed = F.col("row").withField(output, self._signer()(F.col("row")[text], "known"))

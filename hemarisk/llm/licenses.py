@@ -120,7 +120,8 @@ class LicenseScanner:
         """
         rows = docs.select(row_key("text").alias("key"), "text")
         found = materialize(self._retrieve(rows))
-        n_found = found.agg(F.sum(F.size("candidates"))).first()[0] or 0
+        # Four candidates take about as much memory as one row.
+        n_found = found.agg(F.sum(1 + F.size("candidates") / 4)).first()[0] or 0
         rows = rows.join(broadcast_if_small(found, n_found), "key", "left")
         candidates = F.coalesce("candidates", F.array())
         run = shingles(F.when(F.isnotnull("candidates"), F.col("text")))

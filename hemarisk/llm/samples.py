@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hemarisk.cluster import cores, materialize
@@ -13,6 +13,11 @@ MAX_LABELS = 1000
 _SHARDS = 50
 
 
+def sample_tasks(spark: SparkSession) -> int:
+    """How many tasks work on a sample."""
+    return min(cores(spark), _SHARDS)
+
+
 def sample_by_label(
     examples: DataFrame, label: Column, item: str, per_label: int
 ) -> tuple[DataFrame, dict]:
@@ -39,5 +44,5 @@ def sample_by_label(
         .withColumn("fits", (place + shard < per_label) | (n_rows <= per_label))
         .where("fits")
     )
-    tasks = min(cores(examples.sparkSession), _SHARDS)
-    return materialize(chosen.drop("fits").repartition(tasks)), dict(sorted(totals.items()))
+    spread = chosen.drop("fits").repartition(sample_tasks(examples.sparkSession))
+    return materialize(spread), dict(sorted(totals.items()))

@@ -33,7 +33,7 @@ from hemarisk.llm.batches import (
     windows,
 )
 from hemarisk.llm.columns import TERM
-from hemarisk.llm.samples import sample_by_label
+from hemarisk.llm.samples import sample_by_label, sample_tasks
 
 WINDOW_BYTES = 256
 STEM_CHARS = range(4, 13)
@@ -62,11 +62,16 @@ _PAIR_CODES = scramble(np.arange(1 << 16, dtype=np.uint64)).astype(np.uint32)
 def _anchored(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     """Lower-cased texts with each byte coded together with those before it in its word.
 
-    A match can then start only where a word does, so "scum" is not found in "discumber".
+    A match can then start only where a word does, so "ass" is not found in "class". Whatever lies
+    between two words becomes one zero byte.
     """
     space, blank = pa.scalar(" ", texts.type), pa.scalar("", texts.type)
     spaced = pc.binary_join_element_wise(blank, pc.utf8_lower(texts), blank, space)
     data, bounds = flat_bytes(spaced)
+    between = NOT_IN_TERMS[data]
+    kept = ~(between & np.roll(between, 1))
+    kept[bounds[:-1]] = True
+    data, bounds = data[kept], bounds - np.searchsorted(np.flatnonzero(~kept), bounds)
     pairs = data.astype(np.uint16) << 8 | np.roll(data, 1)
     breaks = np.flatnonzero(NOT_IN_TERMS[data])
     pairs[breaks[:-1] + 1] &= 0xFF00
@@ -159,6 +164,8 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
 
 def _calibrate(evidence: np.ndarray, toxic: np.ndarray, toxic_share: float) -> np.ndarray:
     """Ridge logistic weights, for a corpus with the given share of toxic texts."""
+    if not 0 < toxic.sum() < len(toxic):
+        return np.r_[3.0 if toxic.any() else -3.0, np.zeros(evidence.shape[1] - 1)]
     order = np.lexsort([toxic, *evidence.T])
     evidence, toxic = evidence[order], toxic[order]
     ridge, weights = 0.3, np.zeros(evidence.shape[1])
@@ -166,8 +173,7 @@ def _calibrate(evidence: np.ndarray, toxic: np.ndarray, toxic_share: float) -> n
     step = np.linalg.inv(evidence.T @ evidence / 4 + ridge * np.eye(len(weights)))
     for _ in range(2000):
         weights += step @ (evidence.T @ (toxic - _sigmoid(evidence @ weights)) - ridge * weights)
-    if 0 < toxic.sum() < len(toxic):
-        weights[0] += math.log(toxic_share / (1 - toxic_share) * (~toxic).sum() / toxic.sum())
+    weights[0] += math.log(toxic_share / (1 - toxic_share) * (~toxic).sum() / toxic.sum())
     return weights
 
 
@@ -190,16 +196,12 @@ class ToxicityModel:
         """
         prepare_workers(docs.sparkSession)
         drawn, totals = sample_by_label(labels, F.col(label).cast("int") != 0, "doc_id", per_label)
-        if len(totals) < 2:
-            constant = np.r_[3.0 if True in totals else -3.0, np.zeros(1 + len(THRESHOLDS))]
-            return cls(Dictionaries.of([]), constant)
-
         texts = docs.select("doc_id", "text").dropna()
         sample = materialize(
             texts.join(broadcast_if_small(drawn, 2 * per_label), "doc_id")
             .select("label", "text", F.pmod(F.xxhash64("text"), F.lit(N_FOLDS)).alias("fold"))
             .distinct()
-            .repartition(drawn.rdd.getNumPartitions())
+            .repartition(sample_tasks(docs.sparkSession))
         )
         counts, folds = _stem_counts(sample), range(N_FOLDS)
         without = [_train_dictionaries(counts, [k for k in folds if k != own]) for own in folds]
@@ -215,7 +217,7 @@ class ToxicityModel:
         scored = sample.select(unseen_evidence("text", "fold"), "label").collect()
         evidence = np.array([row[0] for row in scored]).reshape(-1, 2 + len(THRESHOLDS))
         toxic = np.array([row[1] for row in scored], bool)
-        weights = _calibrate(evidence, toxic, totals[True] / sum(totals.values()))
+        weights = _calibrate(evidence, toxic, totals.get(True, 0) / max(1, sum(totals.values())))
         return cls(_train_dictionaries(counts, folds), weights)
 
     def score(self, text: Column | str) -> Column:
