@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hemarisk.functions.text import DIGIT, SPACE, WORD
+from hemarisk.functions.text import DIGIT, SPACE, WORD, strip_space
 
 # ISCN notation for each kind of finding. The group holds the affected chromosomes.
 STRUCTURAL = rf"((?:del|inv|add|der|dup)\({WORD}++)\)"
@@ -21,6 +21,12 @@ SEX_LOSS = r"-([xy])"
 REARRANGEMENT = r"(?:del|inv|t|dup|add|ins|der)\("
 NORMAL_FIRST_CLONE = rf"\A{SPACE}*+46,(?:xx|xy)(?:\[{DIGIT}++\])?{SPACE}*+(?:/|\z)"
 
+# Within a clone: its number of cells, at the end, and its number of chromosomes or their range.
+CELL_COUNT = r"\[(?:cp)?([0-9]{1,6})\]\z"
+CHROMOSOME_COUNT = r"\A([0-9]{1,6})(?:[-~]([0-9]{1,6}))?,"
+NORMAL_CLONE = rf"\A46,(?:xx|xy){CELL_COUNT}"
+DIPLOID = 46
+
 # A karyotype is complex from this many abnormalities on.
 COMPLEX_ABNORMALITIES = 3
 
@@ -122,3 +128,48 @@ def karyotype_group(karyotype: Column) -> Column:
         .when(is_normal(karyotype), "normal")
         .otherwise("other")
     )
+
+
+def is_monosomal(karyotype: Column) -> Column:
+    """Whether two different chromosomes are lost, or one is and another is rearranged."""
+    n_lost = F.size(F.array_distinct(_findings(karyotype, MONOSOMY)))
+    rearranged = F.lower(karyotype).rlike(REARRANGEMENT).cast("int")
+    return F.coalesce(n_lost + rearranged >= 2, F.lit(False))
+
+
+def clones(karyotype: Column) -> Column:
+    """Per clone: its `cells`, whether it is `normal`, and the `fewest` and `most` chromosomes."""
+
+    def describe(clone: Column) -> Column:
+        def number(pattern: str, group: int) -> Column:
+            return F.nullif(F.regexp_extract(clone, pattern, group), F.lit("")).cast("bigint")
+
+        counts = number(CHROMOSOME_COUNT, 1), number(CHROMOSOME_COUNT, 2)
+        return F.struct(
+            F.coalesce(number(CELL_COUNT, 1), F.lit(0)).alias("cells"),
+            clone.rlike(NORMAL_CLONE).alias("normal"),
+            F.least(*counts).alias("fewest"),
+            F.greatest(*counts).alias("most"),
+        )
+
+    pieces = F.split(F.lower(F.coalesce(karyotype, F.lit(""))), "/")
+    return F.transform(F.transform(pieces, strip_space), describe)
+
+
+def clone_burden(parsed: Column) -> list[Column]:
+    """From `clones`: cell counts, the abnormal share, and flags for low and high counts."""
+
+    def cells(chosen: Column) -> Column:
+        return F.aggregate(chosen["cells"], F.lit(0).cast("bigint"), lambda total, n: total + n)
+
+    n_cells, n_abnormal = cells(parsed), cells(F.filter(parsed, lambda clone: ~clone["normal"]))
+    flags = {
+        "hypodiploid": F.array_min(parsed["most"]) < DIPLOID,
+        "hyperdiploid": F.array_max(parsed["fewest"]) > DIPLOID,
+    }
+    return [
+        n_cells.alias("n_cells"),
+        n_abnormal.alias("n_abnormal_cells"),
+        F.try_divide(n_abnormal, n_cells).alias("abnormal_fraction"),
+        *(F.when(flag, 1).otherwise(0).alias(name) for name, flag in flags.items()),
+    ]

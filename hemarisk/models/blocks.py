@@ -3,7 +3,8 @@
 Iterative fits read the same patients many times, so they are range-partitioned once into *slices*,
 latest time first, and packed into blocks of NumPy arrays. A pass streams through each slice and
 returns only sums. Blocks are checkpointed and passes keep no state in the executors, so a lost
-executor costs one task retry.
+executor costs one task retry. A fit makes thousands of passes, so they run on an RDD, which needs
+no query planning.
 
 In this order, everyone at risk at a time comes before the end of that time's patients. A closing
 row placed there carries the time's death counts, which lets a tie of any size straddle slices.
@@ -12,7 +13,6 @@ row placed there carries the time's death counts, which lets a tie of any size s
 from __future__ import annotations
 
 import gc
-import math
 import pickle
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
@@ -22,6 +22,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,9 +37,6 @@ MAX_SLICES = 4096
 MAX_COLLECTED = 8
 FAN_IN = 64
 
-_BLOCKS = "slice int, lane int, block binary"
-_SUMS = "slice int, key string, value binary"
-
 Sums = tuple[np.ndarray, ...]
 
 
@@ -128,11 +126,6 @@ def _slice_count(spark: SparkSession, n_patients: int, fewest_rows: int) -> int:
     return min(max(2, few, many), MAX_SLICES)
 
 
-def _block_row(number: int, lane: int, block: Block) -> pa.RecordBatch:
-    place = {"slice": np.int32([number]), "lane": np.int32([lane])}
-    return pa.record_batch(place | {"block": [pickle.dumps(block, pickle.HIGHEST_PROTOCOL)]})
-
-
 def _pack(
     positions: np.ndarray,
     folds: Sequence[int],
@@ -153,69 +146,65 @@ def _pack(
             deaths=dict(zip(folds, deaths.T)),
             features=encode(to_matrix(patients.column("features"), positions)),
         )
-        yield _block_row(rows.column("slice")[0].as_py(), 0, block)
+        yield pa.record_batch({"slice": rows.column("slice")[:1], "block": [pickle.dumps(block)]})
+
+
+def _in_lane(lane: int, row: tuple[int, bytes]) -> tuple[int, int, Block]:
+    return row[0], lane, pickle.loads(row[1])
 
 
-def _open_slice(batches: Iterator[pa.RecordBatch], n_lanes: int) -> Slice | None:
-    first = next(batches, None)
+def _open_slice(records: Iterator[tuple[int, int, Block]], n_lanes: int) -> Slice | None:
+    first = next(records, None)
     if first is None:
         return None
     # Workers collect garbage after every task. Exempting the imported libraries saves much of
     # a short task's time.
     if not gc.get_freeze_count():
         gc.freeze()
-    packed = (item for batch in chain([first], batches) for item in batch.column("block"))
-    blocks = (pickle.loads(item.as_buffer()) for item in packed)
-    return Slice(first.column("slice")[0].as_py(), first.column("lane")[0].as_py(), n_lanes, blocks)
+    return Slice(*first[:2], n_lanes, (block for _, _, block in chain([first], records)))
+
+
+def _add(earlier: Sums, later: Sums) -> Sums:
+    """Arrays add up, in 64 bits, and lists are joined."""
+    pairs = zip(earlier, later, strict=True)
+    return tuple(a + b if isinstance(a, list) else a + np.int64(0) + b for a, b in pairs)
 
 
 def _add_up(pairs: Iterable[tuple[Hashable, Sums]]) -> dict[Hashable, Sums]:
     totals: dict[Hashable, Sums] = {}
     for key, parts in pairs:
-        earlier = totals.get(key, [np.int64(0)] * len(parts))
-        totals[key] = tuple(total + part for total, part in zip(earlier, parts, strict=True))
+        totals[key] = _add(totals[key], parts) if key in totals else _widened(parts)
     return totals
 
 
+def _widened(parts: Sums) -> Sums:
+    return tuple(part if isinstance(part, list) else part + np.int64(0) for part in parts)
+
+
 def _narrowed(part: np.ndarray) -> np.ndarray:
     """Whole numbers in the smallest type that holds them, to keep histograms cheap to send."""
-    if part.dtype.kind != "i":
+    if isinstance(part, list) or part.dtype.kind != "i":
         return part
     return part.astype(np.min_scalar_type(-1 - int(np.abs(part).max(initial=0))))
 
 
-def _to_rows(number: int, totals: dict[Hashable, Sums]) -> pa.RecordBatch:
-    values = (pickle.dumps((key, [*map(_narrowed, parts)])) for key, parts in totals.items())
-    return pa.record_batch(
-        {
-            "slice": np.full(len(totals), number, dtype=np.int32),
-            "key": pa.array([repr(key) for key in totals], pa.string()),
-            "value": pa.array(values, pa.binary()),
-        }
-    )
-
-
-def _from_rows(rows: pa.Table) -> dict[Hashable, Sums]:
-    return _add_up(pickle.loads(value.as_buffer()) for value in rows["value"])
-
-
 @dataclass
 class Blocks:
-    """A checkpointed table of blocks, with one partition per slice and lane.
+    """Checkpointed `records` of slice, lane and block, with one partition per slice and lane.
 
     Inside a `with` statement, the executors also keep their partitions cached.
     """
 
-    table: DataFrame
+    records: RDD
     n_slices: int
     n_lanes: int
 
     def __enter__(self) -> Blocks:
-        self.table.persist()
+        self.records.persist(StorageLevel.MEMORY_AND_DISK_DESER)
         return self
 
     def __exit__(self, *error: object) -> None:
-        self.table.unpersist()
+        self.records.unpersist()
 
     @classmethod
     def pack(
@@ -242,17 +231,16 @@ class Blocks:
         closings = patients.where("os_status").groupBy("os_years").agg(deaths.alias("deaths"))
         columns = ("xxhash64(id) AS hash", "os_years", "os_status", "fold", "features")
         order = (F.desc("os_years"), F.asc_nulls_last("hash"))
+        pack_rows = partial(_pack, positions, list(folds), encode, BLOCK_ROWS)
         table = materialize(
             union_all([patients.selectExpr(*columns), closings])
             .repartitionByRange(n_slices, *order)
             .sortWithinPartitions(*order)
             .withColumn("slice", F.spark_partition_id())
-            .mapInArrow(partial(_pack, positions, list(folds), encode, BLOCK_ROWS), _BLOCKS)
+            .mapInArrow(pack_rows, "slice int, block binary")
         )
-        if n_lanes > 1:
-            lanes = (table.withColumn("lane", F.lit(lane)) for lane in range(n_lanes))
-            table = materialize(union_all(lanes))
-        return cls(table, n_slices, n_lanes)
+        lanes = [table.rdd.map(partial(_in_lane, lane)) for lane in range(n_lanes)]
+        return cls(spark.sparkContext.union(lanes), n_slices, n_lanes)
 
     def run(
         self, task: Task, finish: Callable[[Hashable, Sums], Sums] | None = None
@@ -261,27 +249,21 @@ class Blocks:
 
         `finish` reduces each total on the cluster, for totals that are too large to collect.
         """
-        n_lanes = self.n_lanes
-
-        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if part := _open_slice(batches, n_lanes):
-                yield _to_rows(part.number, _add_up(task(part)))
-
-        def merge(rows: pa.Table) -> pa.Table:
-            return pa.table(_to_rows(rows["slice"][0].as_py(), _from_rows(rows)))
-
-        def merge_and_finish(rows: pa.Table) -> pa.Table:
-            finished = {key: finish(key, total) for key, total in _from_rows(rows).items()}
-            return pa.table(_to_rows(0, finished))
-
-        sums, n_parts = self.table.mapInArrow(scan, _SUMS), self.n_slices
-        while n_parts > (FAN_IN if finish else MAX_COLLECTED):
-            neighbours = sums.withColumn("slice", F.expr(f"int(slice div {FAN_IN})"))
-            sums = neighbours.groupBy("slice", "key").applyInArrow(merge, _SUMS)
-            n_parts = math.ceil(n_parts / FAN_IN)
-        if finish:
-            sums = sums.groupBy("key").applyInArrow(merge_and_finish, _SUMS)
-        return _from_rows(sums.toArrow())
+        n_lanes, n_tasks = self.n_lanes, self.n_slices * self.n_lanes
+
+        def scan(records: Iterator) -> Iterator:
+            if part := _open_slice(records, n_lanes):
+                for key, parts in _add_up(task(part)).items():
+                    yield (key, part.number // FAN_IN), tuple(map(_narrowed, parts))
+
+        sums = self.records.mapPartitions(scan)
+        if self.n_slices <= MAX_COLLECTED and not finish:
+            return _add_up((key, parts) for (key, _), parts in sums.collect())
+        if self.n_slices > FAN_IN:
+            sums = sums.reduceByKey(_add, n_tasks)
+        totals = sums.map(lambda pair: (pair[0][0], pair[1])).reduceByKey(_add, min(n_tasks, 1024))
+        totals = totals.mapValues(_widened)
+        return dict((totals.map(lambda t: (t[0], finish(*t))) if finish else totals).collect())
 
     def by_slice(self, sums: dict[Hashable, Sums], key: Hashable) -> Sums:
         """Stack what tasks yielded under `(key, slice number)`, with zeros for empty slices."""
@@ -289,14 +271,17 @@ class Blocks:
         zeros = [np.zeros_like(part) for part in next(filter(None, found), ())]
         return tuple(np.stack(parts) for parts in zip(*(parts or zeros for parts in found)))
 
-    def rewrite(self, change: Callable[[Slice], Iterable[Block]]) -> None:
-        """Move on to a new checkpoint of the blocks as `change` returns them."""
+    def rewrite(self, change: Callable[[Slice], Iterable[Block]], durable: bool) -> None:
+        """Move on to the blocks as `change` returns them; if `durable`, to a new checkpoint."""
         n_lanes = self.n_lanes
 
-        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if part := _open_slice(batches, n_lanes):
-                yield from (_block_row(part.number, part.lane, block) for block in change(part))
+        def scan(records: Iterator) -> Iterator:
+            if part := _open_slice(records, n_lanes):
+                yield from ((part.number, part.lane, block) for block in change(part))
 
-        changed = materialize(self.table.mapInArrow(scan, _BLOCKS))
-        self.table.unpersist()
-        self.table = changed.persist()
+        changed = self.records.mapPartitions(scan).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        if durable:
+            changed.checkpoint()
+        changed.count()
+        self.records.unpersist()
+        self.records = changed

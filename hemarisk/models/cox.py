@@ -2,21 +2,28 @@
 
 The partial likelihood is maximized by Newton steps. Each takes three passes, shared by all fits:
 two try several step lengths at once, and the third sums the derivatives at the best of them.
+
+No step needs the whole information matrix. Its system is solved by conjugate gradients, for which a
+pass multiplies the matrix with one vector. Only diagonal blocks of bounded total size are summed,
+as a preconditioner; while one block covers all features, the first iterate is already the solution.
 """
 
 from __future__ import annotations
 
 import itertools
 import logging
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Generator, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hemarisk.models.blocks import Block, Blocks, RiskSets, Slice, before_each, from_each
+from hemarisk.cluster import materialize
+from hemarisk.models.blocks import Block, Blocks, RiskSets, Slice, Sums, before_each, from_each
 from hemarisk.models.sparse import SparseMatrix, Standardized
 from hemarisk.models.training import FitError, Fits, TrainingSet
 from hemarisk.operators.ordered import Ordered
@@ -24,14 +31,18 @@ from hemarisk.operators.statistics import Scaling
 
 log = logging.getLogger(__name__)
 
-# Every task sums a square matrix of this many features for each fit.
-MAX_FEATURES = 4096
+# The diagonal blocks of a fit's information matrix have about this many entries in all.
+PRECONDITIONER_CELLS = 2**21
+
+# Conjugate gradients stop once their residual has shrunk to this share, or after this many passes.
+RESIDUAL_SHARE = 0.02
+MAX_PRODUCTS = 500
 
 # The full Newton step comes first and wins unless another is clearly better.
 STEP_LENGTHS = np.array([1, 1.5, 0.5, 0.2, 0.02, 1e-4, 0])
 
-# Overshooting steps are clipped to this log hazard, so they lose without overflowing.
-_MAX_LOG_HAZARD = 250.0
+# A common shift of all log hazards cancels in the likelihood. It keeps their sum below e to this.
+_LOG_HEADROOM = 300.0
 # Information this small, relative to the sums that it is the difference of, is rounding noise.
 _SINGULAR = 1e-9
 
@@ -64,78 +75,148 @@ class _Search:
     scaling: Scaling
     coefficients: np.ndarray
     direction: np.ndarray
+    shift: np.ndarray | float = 0.0
     later: np.ndarray | None = None
     hazard: np.ndarray | None = None
     stalled: bool = False
 
-    def log_hazards(self, block: Block) -> np.ndarray:
-        """Each patient's log hazard after each of the step lengths."""
+    def log_hazards(self, block: Block, fold: int) -> np.ndarray:
+        """Each patient's log hazard after each of the step lengths; minus infinity if held out."""
         features = Standardized(block.features, self.scaling)
         here, slope = features.times(self.coefficients), features.times(self.direction)
-        stepped = here[:, None] + slope[:, None] * STEP_LENGTHS
-        return stepped.clip(-_MAX_LOG_HAZARD, _MAX_LOG_HAZARD)
+        return np.where(block.fold != fold, here, -np.inf)[:, None] + slope[:, None] * STEP_LENGTHS
 
 
 def _sum_hazards(searches: dict[int, _Search], part: Slice) -> Iterator:
+    """The logarithm of the slice's summed hazards, for each step length."""
+    logs = dict.fromkeys(searches, np.full(len(STEP_LENGTHS), -np.inf))
     for block in part.blocks:
         for fold, search in searches.items():
-            hazards = np.exp(search.log_hazards(block)[block.fold != fold])
-            yield (fold, part.number), (hazards.sum(axis=0),)
+            if (block.fold != fold).any():
+                log_hazards = search.log_hazards(block, fold)
+                highest = log_hazards.max(axis=0)
+                added = highest + np.log(np.exp(log_hazards - highest).sum(axis=0))
+                logs[fold] = np.logaddexp(logs[fold], added)
+    return (((fold, part.number), (total,)) for fold, total in logs.items())
 
 
 def _sum_likelihood(searches: dict[int, _Search], part: Slice) -> Iterator:
     risk_sets = {fold: RiskSets(search.later[part.number]) for fold, search in searches.items()}
     for block in part.blocks:
         for fold, search in searches.items():
-            trained, deaths = block.fold != fold, block.deaths[fold]
-            log_hazards = search.log_hazards(block)
-            totals = risk_sets[fold].totals(block, np.exp(log_hazards) * trained[:, None])
+            died, deaths = (block.fold != fold) & block.event, block.deaths[fold]
+            log_hazards = search.log_hazards(block, fold) - search.shift
+            totals = risk_sets[fold].totals(block, np.exp(log_hazards))
             totals, deaths = totals[deaths > 0], deaths[deaths > 0]
-            likelihood = log_hazards[trained & block.event].sum(axis=0) - deaths @ np.log(totals)
+            # A step that spreads the hazards beyond the range of doubles has no likelihood.
+            totals[totals < math.exp(-_LOG_HEADROOM)] = np.nan
+            likelihood = log_hazards[died].sum(axis=0) - deaths @ np.log(totals)
             yield (fold, part.number), (likelihood, deaths @ (1 / totals))
 
 
-def _sum_derivatives(searches: dict[int, _Search], part: Slice) -> Iterator:
-    """Sums for the gradient and the lower triangle of the information matrix.
+class _Visit(NamedTuple):
+    """One fit's view of a block. `roots` has, by death time, √deaths over the hazards at risk."""
 
-    The feature totals of the risk sets cover this slice only; `_derivatives` adds the later slices.
-    """
+    block: Block
+    fold: int
+    features: Standardized
+    hazards: np.ndarray
+    expected: np.ndarray
+    roots: np.ndarray
+
+
+def _visits(searches: dict[int, _Search], part: Slice) -> Iterator[_Visit]:
     risk_sets = {
         fold: RiskSets(search.later[part.number], search.hazard[part.number])
         for fold, search in searches.items()
     }
-    earlier_blocks = dict.fromkeys(searches, 0.0)
     for block in part.blocks:
         for fold, search in searches.items():
-            features, trained = Standardized(block.features, search.scaling), block.fold != fold
-            log_hazards = features.times(search.coefficients)
-            hazards = np.exp(log_hazards.clip(-_MAX_LOG_HAZARD, _MAX_LOG_HAZARD)) * trained
+            features = Standardized(block.features, search.scaling)
+            log_hazards = features.times(search.coefficients) - search.shift
+            hazards = np.exp(np.where(block.fold != fold, log_hazards, -np.inf))
             steps = risk_sets[fold].hazard_steps(block, fold, hazards)
             expected = hazards * risk_sets[fold].cumulative_hazard(block, steps)
+            roots = steps / np.sqrt(np.maximum(block.deaths[fold], 1))
+            yield _Visit(block, fold, features, hazards, expected, roots)
+
 
-            own = block.deaths[fold] > 0
-            roots = steps[own] / np.sqrt(block.deaths[fold][own])
-            totals = features.leading_sums(hazards, np.append(block.n_at_risk[own], len(hazards)))
-            means = (totals[:-1] + earlier_blocks[fold]) * roots[:, None]
-            earlier_blocks[fold] += totals[-1]
-            yield (fold, part.number), (totals[-1], roots @ roots, roots @ means)
+def _sum_derivatives(searches: dict[int, _Search], groups: list, part: Slice) -> Iterator:
+    """Sums for the gradient and, by group of features, the lower triangle of the information.
 
-            [gradient] = features.leading_sums((trained & block.event) - expected, [len(hazards)])
-            moments = features.second_moments(expected)
+    The feature totals of the risk sets cover this slice only; `_Information` adds the later slices.
+    """
+    earlier_blocks = {}
+    for block, fold, features, hazards, expected, roots in _visits(searches, part):
+        yield fold, (features.weighted_sum(((block.fold != fold) & block.event) - expected),)
+        counts, roots = np.append(block.n_at_risk[roots > 0], len(hazards)), roots[roots > 0]
+        for number, columns in enumerate(groups):
+            key = ("group", fold, number)
+            group = Standardized(
+                block.features.select(columns), searches[fold].scaling.select(columns)
+            )
+            totals = group.leading_sums(hazards, counts)
+            means = (totals[:-1] + earlier_blocks.get(key, 0.0)) * roots[:, None]
+            earlier_blocks[key] = earlier_blocks.get(key, 0.0) + totals[-1]
+            yield (key, part.number), (totals[-1], roots @ means, roots @ roots)
+            moments = group.second_moments(expected)
             information = (moments - means.T @ means)[np.tri(len(moments), dtype=bool)]
-            yield fold, (gradient, information, np.diag(moments))
+            yield key, (information, np.diag(moments))
 
 
-def _derivatives(blocks: Blocks, sums: dict, fold: int) -> tuple[np.ndarray, ...]:
-    """The gradient, the information matrix and the second moments that it was taken from."""
-    gradient, triangle, moments = sums[fold]
-    lower = np.zeros((len(gradient), len(gradient)))
-    lower[np.tri(len(gradient), dtype=bool)] = triangle
-    lower[np.diag_indices_from(lower)] /= 2
-    feature_totals, weights, weighted_means = blocks.by_slice(sums, fold)
-    later = before_each(feature_totals)
-    half = lower - later.T @ (weighted_means + later * weights[:, None] / 2)
-    return gradient, half + half.T, moments
+def _sum_products(searches: dict[int, _Search], vectors: dict, part: Slice) -> Iterator:
+    """The part of the information times a vector that needs no total of a slice."""
+    risk_sets = {fold: RiskSets() for fold in searches}
+    passed = dict.fromkeys(searches, 0.0)
+    for block, fold, features, hazards, expected, roots in _visits(searches, part):
+        slopes = features.times(vectors[fold])
+        steps = roots * (roots * risk_sets[fold].totals(block, hazards * slopes))
+        later = passed[fold] + np.cumsum(np.bincount(block.n_at_risk, steps, len(slopes) + 1))
+        passed[fold] = later[-1]
+        yield fold, (features.weighted_sum(expected * slopes + hazards * later[:-1]),)
+
+
+def _sum_supports(part: Slice) -> Iterator:
+    for block in part.blocks:
+        marks = (block.hashes & 0xFFFF)[block.features.rows]
+        signatures = np.bincount(block.features.columns, marks, block.features.width)
+        yield "supports", (block.features.column_lengths, signatures)
+
+
+def _feature_groups(blocks: Blocks, width: int) -> list[np.ndarray]:
+    """The preconditioner's blocks. Features of the same patients, often collinear, stay together."""
+    n_groups = min(width, math.ceil(width**2 / PRECONDITIONER_CELLS))
+    if n_groups == 1:
+        return [np.arange(width)]
+    order = np.lexsort(blocks.run(_sum_supports)["supports"][::-1])
+    return [np.sort(group) for group in np.array_split(order, n_groups)]
+
+
+class _Information:
+    """One fit's information matrix: its diagonal blocks, and the terms that link the slices."""
+
+    def __init__(self, blocks: Blocks, sums: dict, fold: int, groups: list[np.ndarray]):
+        keys = [("group", fold, number) for number in range(len(groups))]
+        self.totals, self.means = np.zeros((2, blocks.n_slices, sum(map(len, groups))))
+        for key, columns in zip(keys, groups, strict=True):
+            self.totals[:, columns], self.means[:, columns], self.weights = blocks.by_slice(sums, key)
+        self.later = before_each(self.totals)
+        self.blocks = [self._block(c, *sums[key]) for key, c in zip(keys, groups, strict=True)]
+
+    def _block(self, columns: np.ndarray, triangle: np.ndarray, moments: np.ndarray) -> Sums:
+        """The columns, their square of the matrix and the second moments that it was taken from."""
+        lower = np.zeros((len(columns), len(columns)))
+        lower[np.tri(len(columns), dtype=bool)] = triangle
+        lower[np.diag_indices_from(lower)] /= 2
+        later, means = self.later[:, columns], self.means[:, columns]
+        half = lower - later.T @ (means + later * self.weights[:, None] / 2)
+        return columns, half + half.T, moments
+
+    def times(self, vector: np.ndarray, summed: np.ndarray) -> np.ndarray:
+        """The matrix times a vector, given what `_sum_products` found for it."""
+        along_means, along_later = self.means @ vector, self.later @ vector
+        within = along_means @ self.totals + along_later @ self.means
+        return summed - within - (along_means + self.weights * along_later) @ self.later
 
 
 @dataclass(frozen=True)
@@ -144,7 +225,7 @@ class CoxRegression:
 
     The penalty applies to standardized features. Without one, a fit fails if it has no single
     finite optimum; constant features always get 0. A fit has converged once a Newton step moves no
-    coefficient by `tolerance`, which leaves an error of about its square.
+    coefficient by `tolerance`, which leaves a small fraction of that as the error.
     """
 
     penalty: float = 1.0
@@ -153,8 +234,6 @@ class CoxRegression:
 
     def fit(self, training: TrainingSet, folds: Sequence[int]) -> Fits:
         width = len(training.positions)
-        if width > MAX_FEATURES:
-            raise FitError(f"{width} features are too many for Newton steps")
         fits, searches = Fits(), {}
         for fold in folds:
             scaling = training.scalings[fold]
@@ -164,20 +243,21 @@ class CoxRegression:
                 fits.models[fold] = LinearModel(scaling, np.zeros(width))
         if searches:
             with training.blocks(list(searches), SparseMatrix.of, fewest_rows=5000) as blocks:
-                self._iterate(blocks, searches, fits)
+                self._iterate(blocks, _feature_groups(blocks, width), searches, fits)
         return fits
 
-    def _iterate(self, blocks: Blocks, searches: dict[int, _Search], fits: Fits) -> None:
+    def _iterate(
+        self, blocks: Blocks, groups: list[np.ndarray], searches: dict[int, _Search], fits: Fits
+    ) -> None:
         """Take Newton steps until every search has added a model or an error to `fits`."""
         for iteration in itertools.count(1):
             self._take_best_steps(blocks, searches)
-            sums = blocks.run(partial(_sum_derivatives, searches))
-            for fold, search in searches.items():
+            self._find_directions(blocks, groups, searches, fits.errors)
+            for fold in searches.keys() - fits.errors.keys():
                 try:
-                    search.direction = self._direction(search, *_derivatives(blocks, sums, fold))
-                    if model := self._outcome(search, iteration):
+                    if model := self._outcome(searches[fold], iteration):
                         fits.models[fold] = model
-                except (FitError, np.linalg.LinAlgError) as error:
+                except FitError as error:
                     fits.errors[fold] = str(error)
             ended = fits.models.keys() | fits.errors.keys()
             searches = {fold: search for fold, search in searches.items() if fold not in ended}
@@ -198,22 +278,83 @@ class CoxRegression:
 
     def _take_best_steps(self, blocks: Blocks, searches: dict[int, _Search]) -> None:
         sums = blocks.run(partial(_sum_hazards, searches))
+        nobody = (np.full(len(STEP_LENGTHS), -np.inf),)
         for fold, search in searches.items():
-            search.later = before_each(*blocks.by_slice(sums, fold))
+            logs = np.vstack([sums.get((fold, i), nobody) for i in range(blocks.n_slices)])
+            search.shift = np.maximum(logs.max(axis=0) - _LOG_HEADROOM, 0)
+            search.later = before_each(np.exp(logs - search.shift))
         sums = blocks.run(partial(_sum_likelihood, searches))
         for fold, search in searches.items():
             likelihood, hazard = blocks.by_slice(sums, fold)
             candidates = search.coefficients + STEP_LENGTHS[:, None] * search.direction
             objective = likelihood.sum(axis=0) - self.penalty * (candidates**2).sum(axis=1) / 2
             objective[0] += 1e-12 * abs(objective[0])
-            best = objective.argmax()
+            best = np.nan_to_num(objective, nan=-np.inf).argmax()
             search.coefficients, search.stalled = candidates[best], not STEP_LENGTHS[best]
             search.later, search.hazard = search.later[:, best], from_each(hazard[:, best])
-
-    def _direction(
-        self, search: _Search, gradient: np.ndarray, information: np.ndarray, moments: np.ndarray
-    ) -> np.ndarray:
+            search.shift = search.shift[best]
+
+    def _find_directions(
+        self, blocks: Blocks, groups: list[np.ndarray], searches: dict[int, _Search], errors: dict
+    ) -> None:
+        """Solve every search's Newton system; their matrix products share passes."""
+        sums = blocks.run(partial(_sum_derivatives, searches, groups))
+        solvers = {
+            fold: self._solve(search, sums[fold][0], _Information(blocks, sums, fold, groups))
+            for fold, search in searches.items()
+        }
+        products = dict.fromkeys(solvers, (None,))
+        while products:
+            vectors = {}
+            for fold, (product,) in products.items():
+                try:
+                    vectors[fold] = solvers[fold].send(product)
+                except StopIteration as solved:
+                    searches[fold].direction = solved.value
+                except (FitError, np.linalg.LinAlgError) as error:
+                    errors[fold] = str(error)
+            unsolved = {fold: searches[fold] for fold in vectors}
+            products = vectors and blocks.run(partial(_sum_products, unsolved, vectors))
+
+    def _solve(
+        self, search: _Search, gradient: np.ndarray, information: _Information
+    ) -> Generator[np.ndarray, np.ndarray, np.ndarray]:
+        """Conjugate gradients, which yield each vector to multiply and return the Newton step."""
         free = search.scaling.variance > 0
+        inverses = [self._invert(free, *block) for block in information.blocks]
+
+        def preconditioned(vector: np.ndarray) -> np.ndarray:
+            result = np.zeros_like(vector)
+            for columns, inverse in inverses:
+                result[columns] = inverse @ vector[columns]
+            return result
+
+        residual = (gradient - self.penalty * search.coefficients) * free
+        smoothed = preconditioned(residual)
+        if len(inverses) == 1:
+            return smoothed
+        step, conjugate, energy = np.zeros_like(residual), smoothed, residual @ smoothed
+        enough = RESIDUAL_SHARE**2 * energy
+        for _ in range(MAX_PRODUCTS):
+            # A step small enough to end the fit is solved in full; a penalty bounds its error.
+            bound = np.linalg.norm(residual) / self.penalty if self.penalty > 0 else 0
+            exact = np.abs(smoothed).max() < self.tolerance**2 and bound < self.tolerance / 10
+            if exact or (energy <= enough and np.abs(step).max() >= self.tolerance):
+                break
+            product = information.times(conjugate, (yield conjugate)) + self.penalty * conjugate
+            length = energy / (conjugate @ product)
+            step += length * conjugate
+            residual -= length * product * free
+            smoothed = preconditioned(residual)
+            conjugate = smoothed + (residual @ smoothed) / energy * conjugate
+            energy = residual @ smoothed
+        return step
+
+    def _invert(
+        self, free: np.ndarray, columns: np.ndarray, information: np.ndarray, moments: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The columns of a diagonal block that vary, and the inverse of their penalized block."""
+        free = free[columns]
         curvature = information[np.ix_(free, free)] + self.penalty * np.eye(free.sum())
         if not np.isfinite(curvature).all():
             raise FitError("the derivatives are not finite")
@@ -224,21 +365,20 @@ class CoxRegression:
                     "no single finite optimum: there are no deaths, features are collinear,"
                     " or they order the deaths perfectly"
                 )
-        direction = np.zeros_like(gradient)
-        slope = gradient - self.penalty * search.coefficients
-        direction[free] = np.linalg.solve(curvature, slope[free])
-        return direction
+        return columns[free], np.linalg.inv(curvature)
 
 
 def baseline_hazard(scored: DataFrame) -> DataFrame:
     """Breslow's `cumulative_hazard` at risk 0, per death time of the scored training patients."""
+    scored = materialize(scored)
+    shift = max((scored.agg(F.max("risk")).first()[0] or 0) - _LOG_HEADROOM, 0.0)
     times = scored.groupBy("os_years").agg(
-        F.expr("count_if(os_status) AS deaths"), F.expr("sum(exp(risk)) AS hazard")
+        F.expr("count_if(os_status) AS deaths"), F.expr(f"sum(exp(risk - {shift}D)) AS hazard")
     )
     return (
         Ordered.by(times, "os_years")
         .running_sums({"at_risk": "hazard"}, reverse=True)
-        .running_sums({"cumulative_hazard": "try_divide(deaths, at_risk)"})
+        .running_sums({"cumulative_hazard": f"try_divide(deaths, at_risk) / exp({shift}D)"})
         .rows.where("deaths > 0")
         .select("os_years", "cumulative_hazard")
     )

@@ -19,6 +19,10 @@ from hemarisk.sources.store import Store
 _CLASSES = {kind.__name__: kind for kind in (LinearModel, TreeEnsemble, Cuts, Scaling)}
 
 
+def can_save(model: object) -> bool:
+    return type(model) in _CLASSES.values()
+
+
 def to_document(value: Any) -> Any:
     """A model as plain values."""
     if isinstance(value, np.ndarray):

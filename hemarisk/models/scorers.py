@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.errors import IllegalArgumentException
 from pyspark.ml import Estimator
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -64,6 +65,6 @@ class EstimatorLearner:
             patients = training.patients.where(f"fold != {fold}")
             try:
                 fits.models[fold] = self.estimator.fit(_vectors(patients, training.scalings[fold]))
-            except Exception as error:
+            except IllegalArgumentException as error:
                 fits.errors[fold] = repr(error)
         return fits

@@ -46,6 +46,15 @@ class SparseMatrix:
     def gaps(self) -> np.ndarray:
         return np.flatnonzero(np.isnan(self.values))
 
+    def select(self, columns: np.ndarray) -> SparseMatrix:
+        """Only the given columns, which must ascend."""
+        if len(columns) == self.width:
+            return self
+        lengths = self.column_lengths[columns]
+        skipped = np.cumsum(self.column_lengths)[columns] - np.cumsum(lengths)
+        cells = np.repeat(skipped, lengths) + np.arange(lengths.sum())
+        return SparseMatrix(self.n_rows, lengths, self.packed_rows[cells], self.values[cells])
+
     def dense(self, values: np.ndarray | float) -> np.ndarray:
         """The full matrix with the given values in the stored cells."""
         matrix = np.zeros((self.n_rows, self.width))
@@ -67,6 +76,12 @@ class Standardized:
         products = self._values * np.repeat(vector, matrix.column_lengths)
         return np.bincount(matrix.rows, products, matrix.n_rows) - self._mean @ vector
 
+    def weighted_sum(self, weights: np.ndarray) -> np.ndarray:
+        """The weighted sum of all rows."""
+        matrix = self._matrix
+        weighted = self._values * gather(weights, matrix.rows)
+        return np.bincount(matrix.columns, weighted, matrix.width) - self._mean * weights.sum()
+
     def leading_sums(self, weights: np.ndarray, counts: Sequence[int]) -> np.ndarray:
         """The weighted sum of the first rows, for each of the ascending counts up to all rows."""
         matrix = self._matrix

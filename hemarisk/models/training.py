@@ -10,13 +10,19 @@ from typing import Protocol
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hemarisk.cluster import ship_package
 from hemarisk.functions.vectors import rebatched, to_matrix
 from hemarisk.models.blocks import Blocks
-from hemarisk.operators.statistics import NO_FOLD, Buckets, FeatureStatistics, Scaling
+from hemarisk.operators.statistics import NO_FOLD, FeatureStatistics, Scaling
+
+# A lost executor, full memory or unreachable storage says nothing about a model. These errors stop
+# a run, which can resume, rather than count as failed fits.
+CLUSTER_ERRORS = (Py4JError, PySparkException, MemoryError, OSError)
 
 
 class FitError(Exception):
@@ -29,13 +35,13 @@ class TrainingSet:
 
     A fit is named by the fold that it holds out, and trains on all other patients. `scalings` and
     `sizes` give each fit's preprocessing and number of patients. Trees take their candidate
-    thresholds from `buckets`, which no label influences.
+    thresholds from the `statistics`.
     """
 
     patients: DataFrame
     scalings: dict[int, Scaling]
     sizes: dict[int, int]
-    buckets: Buckets
+    statistics: FeatureStatistics
 
     @classmethod
     def prepare(
@@ -52,8 +58,7 @@ class TrainingSet:
             kept = scalings[NO_FOLD].variance > min_variance
             scalings = {fold: scaling.select(kept) for fold, scaling in scalings.items()}
         sizes = {fold: statistics.n_patients(fold) for fold in scalings}
-        buckets = statistics.buckets(folds[0] if len(folds) == 1 else NO_FOLD)
-        return cls(patients, scalings, sizes, buckets)
+        return cls(patients, scalings, sizes, statistics)
 
     @property
     def n_patients(self) -> int:
@@ -116,6 +121,9 @@ class Fits:
             raise FitError("; ".join(sorted(set(self.errors.values()))))
         return self
 
+    def only(self, folds: Sequence[int]) -> Fits:
+        return replace(self, models={f: model for f, model in self.models.items() if f in folds})
+
     def predict(self, patients: DataFrame) -> DataFrame:
         """Replace `features` by the `risk` from the model that held out the patient's `fold`.
 

@@ -6,6 +6,7 @@ so every patient ends on the last level, where the leaf values are.
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
@@ -13,7 +14,8 @@ from typing import NamedTuple
 import numpy as np
 
 from hemarisk.functions.vectors import gather
-from hemarisk.operators.statistics import Buckets, Scaling
+from hemarisk.models.training import TrainingSet
+from hemarisk.operators.statistics import Scaling
 
 MAX_BINS = 32
 MAX_DEPTH = 12
@@ -31,20 +33,6 @@ class Cuts:
     column: np.ndarray
     threshold: np.ndarray
 
-    @classmethod
-    def at_quantiles(cls, buckets: Buckets, positions: np.ndarray) -> Cuts:
-        """Cut at the quantiles, and below each common value of a feature with few values."""
-        columns, thresholds = [], []
-        spans = zip(*(np.searchsorted(buckets.key, positions, side) for side in ("left", "right")))
-        for column, (start, end) in enumerate(spans):
-            n, low, high = buckets.n[start:end], buckets.low[start:end], buckets.high[start:end]
-            quantile = np.cumulative_sum(n[:-1], include_initial=True) * MAX_BINS // max(n.sum(), 1)
-            common = n[1:] * MAX_BINS * (8 if len(n) <= MAX_BINS else 1) >= n.sum()
-            between = (high[:-1] / 2 + low[1:] / 2)[(np.diff(quantile) > 0) | common]
-            columns += [column] * len(between)
-            thresholds += between.tolist()
-        return cls(len(positions), np.array(columns, dtype=np.int64), np.array(thresholds))
-
     def __len__(self) -> int:
         return len(self.column)
 
@@ -57,28 +45,19 @@ class Cuts:
     def tests(self) -> tuple[np.ndarray, np.ndarray]:
         """By cut, then for `NO_SPLIT`: the feature column and the highest code that goes left."""
         code = np.arange(len(self)) - self.first[self.column]
-        return np.append(self.column, self.width), np.append(code, 255).astype(np.uint8)
-
-    def encode(self, matrix: np.ndarray) -> np.ndarray:
-        """Codes with one row per feature, and a last row of zeros; missing values get 0."""
-        codes = np.zeros((self.width + 1, len(matrix)), dtype=np.uint8)
-        for column in np.unique(self.column):
+        code = np.append(code, code.max(initial=0) + 1)
+        return np.append(self.column, self.width), code.astype(np.min_scalar_type(code[-1]))
+
+    def encode(self, matrix: np.ndarray, fill: np.ndarray | float = -np.inf) -> np.ndarray:
+        """Codes with one row per feature, and a last row of zeros; missing values are `fill`."""
+        codes = np.zeros((self.width + 1, len(matrix)), dtype=self.tests[1].dtype)
+        fill = np.broadcast_to(fill, self.width)
+        for column in np.flatnonzero(np.diff(self.first)):
             thresholds = self.threshold[self.first[column] : self.first[column + 1], None]
-            codes[column] = (matrix[:, column] > thresholds).sum(axis=0, dtype=np.uint8)
+            values = np.where(np.isnan(matrix[:, column]), fill[column], matrix[:, column])
+            codes[column] = (values > thresholds).sum(axis=0, dtype=codes.dtype)
         return codes
 
-    def pack(self, matrix: np.ndarray) -> PackedCodes:
-        codes = self.encode(matrix)
-        column, row = np.nonzero(codes > 0)
-        cut = self.first[column] + codes[column, row] - 1
-        gap_column, gap_row = np.nonzero(np.isnan(matrix).T)
-        return PackedCodes(
-            len(matrix),
-            np.r_[row[np.argsort(cut, kind="stable")], gap_row].astype(np.uint16),
-            np.bincount(cut, minlength=len(self)),
-            np.bincount(gap_column, minlength=self.width),
-        )
-
     def route(self, codes: np.ndarray, trees: np.ndarray, depth: int) -> np.ndarray:
         """For each tree and patient, the node reached at `depth`, counted from 0 in its level.
 
@@ -101,44 +80,103 @@ class Cuts:
         return nodes
 
 
-class PackedCodes(NamedTuple):
-    """A block's non-zero codes as `rows` sorted by the highest cut they exceed, then its gaps."""
+class PackedRuns(NamedTuple):
+    """A block's `rows`, listed run after run for the `runs` of a `Binning` that have any."""
 
     n_patients: int
     rows: np.ndarray
-    rows_per_cut: np.ndarray
-    gaps_per_column: np.ndarray
+    runs: np.ndarray
+    sizes: np.ndarray
 
 
-class BlockCodes:
-    """A block's codes, both as a matrix and as entries `(rows, cut)`; code 0 is cut `len(cuts)`."""
+@dataclass(frozen=True)
+class Binning:
+    """Each fit's own `cuts`, and the `grid` of them all, by which blocks are packed only once.
+
+    A *run* holds the patients whose highest exceeded threshold is one cut of the grid; after those
+    come the runs of each feature's missing values. `cut_of_run` gives a fit's highest cut that the
+    run exceeds, or the number of its cuts if there is none.
+    """
 
-    def __init__(self, cuts: Cuts, packed: PackedCodes):
-        self.cuts = cuts
-        self._gaps = packed.gaps_per_column
-        self._n_known = packed.rows_per_cut.sum()
-        self.rows = packed.rows.astype(np.intp)
-        self.cut = np.repeat(np.arange(len(cuts) + 1), np.r_[packed.rows_per_cut, self._gaps.sum()])
-        self.matrix = np.zeros((cuts.width + 1, packed.n_patients), dtype=np.uint8)
+    cuts: dict[int, Cuts]
+    grid: Cuts
+    cut_of_run: dict[int, np.ndarray]
 
-        starts = np.r_[cuts.column, np.arange(cuts.width)] * packed.n_patients
-        cells = np.repeat(starts, np.r_[packed.rows_per_cut, self._gaps])
-        cells += self.rows
-        known = np.repeat(cuts.tests[1][:-1] + 1, packed.rows_per_cut)
-        self.matrix.ravel()[cells[: self._n_known]] = known
-        self._gap_cells = cells[self._n_known :]
+    @classmethod
+    def learn(cls, training: TrainingSet, folds: Sequence[int], max_bins: int) -> Binning:
+        positions = training.positions
+        found = training.statistics.thresholds(folds, max_bins)
+        found = found[found["position"].isin(positions)].explode("thresholds").dropna()
+        # Complex numbers sort by column and then by threshold.
+        keys = np.searchsorted(positions, found["position"]) + 1j * found["thresholds"].astype(float)
+        grid = np.unique(keys)
+        cuts, cut_of_run = {}, {}
+        for fold in folds:
+            own = keys[found["fold"] == fold].to_numpy()
+            medians = np.arange(len(positions)) + 1j * training.scalings[fold].median
+            below = np.r_[np.searchsorted(own, grid, "right"), np.searchsorted(own, medians)] - 1
+            same_column = np.append(own.real, -1)[below] == np.r_[grid.real, medians.real]
+            cuts[fold] = Cuts(len(positions), own.real.astype(np.int64), own.imag.copy())
+            cut_of_run[fold] = np.where(same_column, below, len(own))
+        return cls(cuts, Cuts(len(positions), grid.real.astype(np.int64), grid.imag), cut_of_run)
+
+    def pack(self, matrix: np.ndarray) -> PackedRuns:
+        codes = self.grid.encode(matrix)
+        column, row = np.nonzero(codes > 0)
+        gap_column, gap_row = np.nonzero(np.isnan(matrix).T)
+        run = np.r_[self.grid.first[column] + codes[column, row] - 1, len(self.grid) + gap_column]
+        rows = np.r_[row, gap_row][np.argsort(run, kind="stable")].astype(np.uint16)
+        runs, sizes = np.unique(run, return_counts=True)
+        return PackedRuns(len(matrix), rows, runs.astype(np.int32), sizes.astype(np.int32))
 
-    def fill(self, codes: np.ndarray) -> None:
-        """Put one fit's codes for missing values into the gaps."""
-        cut = np.where(codes > 0, self.cuts.first[:-1] + codes - 1, len(self.cuts))
-        self.matrix.ravel()[self._gap_cells] = np.repeat(codes, self._gaps)
-        self.cut[self._n_known :] = np.repeat(cut, self._gaps)
 
+class BlockCodes:
+    """A packed block, as each fit sees it through its own cuts and medians."""
+
+    def __init__(self, binning: Binning, packed: PackedRuns):
+        self._binning, self._packed = binning, packed
+        self._rows = packed.rows.astype(np.intp)
+        self._starts = np.cumsum(packed.sizes) - packed.sizes
+
+    def matrix(self, fold: int, trees: np.ndarray | None = None) -> np.ndarray:
+        """The codes, as `Cuts.encode` gives them; with `trees`, only of the features they use."""
+        cuts, (n_patients, _, runs, sizes) = self._binning.cuts[fold], self._packed
+        column, highest_left = cuts.tests
+        cut = self._binning.cut_of_run[fold][runs]
+        wanted = np.full(cuts.width + 1, trees is None)
+        wanted[column[() if trees is None else trees]] = True
+        wanted[-1] = False
+        chosen = np.flatnonzero(wanted[column[cut]])
+        cut, sizes = cut[chosen], sizes[chosen]
+        entries = np.repeat(self._starts[chosen] - np.cumsum(sizes) + sizes, sizes)
+        entries += np.arange(len(entries))
+        cells = gather(self._rows, entries) + np.repeat(column[cut] * n_patients, sizes)
+        codes = np.zeros((cuts.width + 1, n_patients), dtype=highest_left.dtype)
+        codes.ravel()[cells] = np.repeat(highest_left[cut] + 1, sizes)
+        return codes
+
+    def histograms(
+        self, fold: int, amounts: Sequence[np.ndarray], labels: np.ndarray, n_nodes: int
+    ) -> Iterator[np.ndarray]:
+        """Each amount summed by node and highest exceeded cut; a last column has the nodes' totals.
 
-def median_codes(cuts: Cuts, scaling: Scaling) -> np.ndarray:
-    """The code of each feature's median, which stands in for its missing values."""
-    exceeded = cuts.column[scaling.median[cuts.column] > cuts.threshold]
-    return np.bincount(exceeded, minlength=cuts.width).astype(np.uint8)
+        `labels` gives each patient's node from 1, or 0 to leave the patient out.
+        """
+        cut = self._binning.cut_of_run[fold][self._packed.runs]
+        width, used = len(self._binning.cuts[fold]) + 1, labels > 0
+        if n_nodes == 1 and 4 * used.sum() > len(used):
+            by_run = (np.add.reduceat(gather(a * used, self._rows), self._starts) for a in amounts)
+            sums = (np.bincount(cut, amount, width) for amount in by_run)
+        else:
+            entries = np.flatnonzero(gather(used, self._rows))
+            rows = gather(self._rows, entries)
+            cells = gather((labels.astype(np.intp) - 1) * width, rows)
+            cells += np.repeat(cut, np.diff(np.searchsorted(entries, self._starts), append=len(rows)))
+            sums = (np.bincount(cells, gather(a, rows), n_nodes * width) for a in amounts)
+        for amount, table in zip(amounts, sums, strict=True):
+            table = table.astype(float, copy=False).reshape(n_nodes, width)
+            table[:, -1] = np.bincount(labels, amount, n_nodes + 1)[1:]
+            yield table
 
 
 def level_nodes(level: int) -> slice:
@@ -177,12 +215,12 @@ class TreeEnsemble:
         return self.trees.shape[1].bit_length()
 
     def risks(self, matrix: np.ndarray) -> np.ndarray:
-        codes = self.cuts.encode(matrix)
-        codes[:-1] += np.isnan(matrix.T) * median_codes(self.cuts, self.scaling)[:, None]
-        risks = np.full(len(matrix), self.intercept)
-        for values, leaves in zip(self.leaf_values, self.cuts.route(codes, self.trees, self.depth)):
-            risks += gather(values, leaves)
-        return risks
+        return sum(self.contributions(matrix), np.full(len(matrix), self.intercept))
+
+    def contributions(self, matrix: np.ndarray) -> Iterator[np.ndarray]:
+        """What each tree in turn adds to the risks."""
+        codes = self.cuts.encode(matrix, self.scaling.median)
+        return map(gather, self.leaf_values, self.cuts.route(codes, self.trees, self.depth))
 
     def splits(self) -> list[tuple]:
         """`(tree, node, position, threshold, gain)` per split; node k has children 2k, 2k + 1."""

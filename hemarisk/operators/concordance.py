@@ -93,7 +93,8 @@ def concordance(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Both indexes per group, from patients with a label, a censoring `weight` and a `risk`.
 
     `cindex` is the headline value and `method` says which index it is; `harrell` and the pair
-    counts are unweighted. Patients without a finite risk only count in `n_unscored`.
+    counts are unweighted. Patients without a finite risk only count in `n_unscored`. The pair counts
+    are exact; reading one beyond 2⁶³ fails, while the indexes remain available.
     """
     rows = materialize(_pair_rows(scored, *by))
     pairs = pair_sums(rows.where("risk IS NOT NULL"), by, _ORDER, _plain_and_weighted, _SUMS)
@@ -106,9 +107,9 @@ def concordance(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         "count(os_years) - count(risk) AS n_unscored",
         "count_if(risk IS NOT NULL AND NOT censored) AS n_deaths",
         "count_if(risk IS NOT NULL AND weight IS NULL) AS n_unweighted",
-        of_channel(0, "comparable", "n_comparable"),
-        of_channel(0, "lower", "n_concordant"),
-        of_channel(0, "lower_or_tied - lower", "n_tied"),
+        of_channel(0, "whole_comparable", "n_comparable"),
+        of_channel(0, "whole_lower", "n_concordant"),
+        of_channel(0, "whole_lower_or_tied - whole_lower", "n_tied"),
         of_channel(0, _INDEX, "harrell"),
         of_channel(1, _INDEX, "ipcw"),
     )
@@ -123,7 +124,7 @@ def concordance(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             "n_unscored",
             "n_deaths",
             *(
-                f"try_cast(coalesce({name}, 0) AS bigint) AS {name}"
+                f"cast(coalesce({name}, 0) AS bigint) AS {name}"
                 for name in ("n_comparable", "n_concordant", "n_tied")
             ),
             "harrell",

@@ -29,14 +29,16 @@ LOG_SURVIVAL = _log_share_left("n_deaths", "n_at_risk")
 # At equal times, deaths leave before censorings.
 LOG_UNCENSORED = _log_share_left("n_censored", "n_at_risk - n_deaths")
 
+_COUNTED = ("os_status", "n_patients")
 _LIFE_TABLE = ("os_years", "n_at_risk", "n_deaths", "n_censored")
 
 
 def _exits(patients: DataFrame, by: Sequence[str]) -> Ordered:
     """Counts by group and time. Rows without a status only ask for the curve, as `n_uses`."""
+    size = "n_patients" if "n_patients" in patients.columns else "1"
     counts = patients.groupBy(*by, "os_years").agg(
-        F.expr("count_if(os_status) AS n_deaths"),
-        F.expr("count_if(NOT os_status) AS n_censored"),
+        F.expr(f"sum(if(os_status, {size}, 0)) AS n_deaths"),
+        F.expr(f"sum(if(NOT os_status, {size}, 0)) AS n_censored"),
         F.expr("count_if(os_status IS NULL) AS n_uses"),
     )
     return Ordered.by(counts, *by, "os_years")
@@ -44,7 +46,7 @@ def _exits(patients: DataFrame, by: Sequence[str]) -> Ordered:
 
 def _accumulate(exits: Ordered, by: Sequence[str], sums: Mapping[str, str]) -> DataFrame:
     at_risk = exits.running_sums({"n_at_risk": "n_deaths + n_censored"}, by, reverse=True)
-    return at_risk.running_sums(sums, by).rows
+    return (at_risk.running_sums(sums, by) if sums else at_risk).rows
 
 
 def life_table(patients: DataFrame, sums: Mapping[str, str], by: Sequence[str] = ()) -> DataFrame:
@@ -58,10 +60,11 @@ def at_patient_times(
     """Give each patient the population's `n_at_risk` and running sums as of their own time.
 
     The patients' times become empty rows of the life table, which turns this as-of join into a
-    join on equal times.
+    join on equal times. A row of the population stands for `n_patients`, if it has that column.
     """
     keys = [*by, "os_years"]
-    exits = _exits(union_all([population.select(*keys, "os_status"), patients.select(keys)]), by)
+    counted = population.select(*keys, *(c for c in population.columns if c in _COUNTED))
+    exits = _exits(union_all([counted, patients.select(keys)]), by)
     table = _accumulate(exits, by, sums).select(*keys, "n_uses", "n_at_risk", *sums)
     return look_up(patients, table, keys, usage=exits.rows)
 

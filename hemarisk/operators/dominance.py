@@ -32,6 +32,12 @@ from hemarisk.functions.vectors import gather, to_lists
 SLICE_ROWS = 100_000
 SLICE_GROWTH = 4
 
+# A whole double as a decimal. A direct cast would round it to 17 digits.
+_WHOLE = (
+    "cast(floor(total / 4294967296) AS decimal(27)) * 4294967296"
+    " + bigint(pmod(total, 4294967296))"
+)
+
 
 class Points(NamedTuple):
     """Points in the plane, each with a row of `amount`: one number per channel."""
@@ -97,9 +103,26 @@ def dominated_mass(masses: Points, x: np.ndarray, y: np.ndarray) -> np.ndarray:
 
 def pair_sum(masses: Points, query_sets: Sequence[Points]) -> list[np.ndarray]:
     """Per set and channel, the sum of query amount times mass amount over all dominating pairs."""
+    return [parts[0] for parts in _exact_pair_sum(masses, query_sets)]
+
+
+def _exact_pair_sum(masses: Points, query_sets: Sequence[Points]) -> list[np.ndarray]:
     x, y = (np.concatenate([queries[axis] for queries in query_sets]) for axis in (0, 1))
     dominated = np.split(dominated_mass(masses, x, y), np.cumsum([len(q.x) for q in query_sets]))
-    return [(queries.amount * mass).sum(axis=0) for queries, mass in zip(query_sets, dominated)]
+    return [_exact_dot(queries.amount, mass) for queries, mass in zip(query_sets, dominated)]
+
+
+def _exact_dot(amount: np.ndarray, mass: np.ndarray) -> np.ndarray:
+    """The sums of products by channel, as two rows that add up to them.
+
+    Whole numbers in the first channel, such as counts of pairs, can outgrow the 53 bits of a double.
+    They are then summed as integers, and the second row takes what rounding the total leaves over.
+    """
+    totals = np.pad((amount * mass).sum(axis=0)[None], ((0, 1), (0, 0)))
+    if abs(totals[0, 0]) >= 2**52 and not (amount[:, 0] % 1).any() and not (mass[:, 0] % 1).any():
+        exact = sum(int(a) * int(m) for a, m in zip(amount[:, 0], mass[:, 0], strict=True))
+        totals[:, 0] = float(exact), exact - int(float(exact))
+    return totals
 
 
 def _groups(batches: Iterator[pa.RecordBatch], by: Sequence[str]) -> Iterator[pa.Table]:
@@ -147,11 +170,11 @@ def _sum_slices(
     by: Sequence[str], to_points: ToPoints, whole: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Emit each slice's sums, as rows with NaN coordinates, and the points that it passes on."""
-    nowhere = np.array([np.nan])
+    nowhere = np.full(2, np.nan)
     for rows in _groups(batches, by):
         points = to_points(rows)
         (masses, *queries), passed_on = (points, []) if whole else _collapse(points)
-        sums = [Points(nowhere, nowhere, total[None]) for total in pair_sum(masses, queries)]
+        sums = [Points(nowhere, nowhere, total) for total in _exact_pair_sum(masses, queries)]
         for role, (x, y, amount) in [*enumerate(sums, 1), *enumerate(passed_on)]:
             columns = {name: pa.repeat(rows[name][0], len(x)) for name in by}
             columns["role"] = np.full(len(x), role, dtype=np.int32)
@@ -170,6 +193,7 @@ def pair_sums(
 
     `rows` is read more than once. `order` must sort rows by the x of their points and then break
     ties, so that slices stay small. `row_cost` shrinks the slices for rows with many channels.
+    For amounts that are counts, `whole_<name>` has the first channel's sum as an exact decimal.
     """
     spark = rows.sparkSession
     ship_package(spark)
@@ -199,6 +223,8 @@ def pair_sums(
         to_points = partial(_stored_points, len(sums))
 
     totals = [F.expr(f"sum(if(role = {i}, total, 0D)) AS {name}") for i, name in enumerate(sums, 1)]
+    whole = "sum(if(role = {} AND channel = 0, {}, 0)) AS whole_{}"
+    totals += [F.expr(whole.format(i, _WHOLE, name)) for i, name in enumerate(sums, 1)]
     return (
         union_all(partial_sums)
         .select(*by, "role", F.posexplode("amount").alias("channel", "total"))

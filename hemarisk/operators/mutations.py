@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hemarisk.functions.numbers import without_last_bits, zero_if_undefined
-from hemarisk.operators.terms import TOTAL, mutation_terms
+from hemarisk.operators.terms import TOTAL, term_mentions, vaf_statistics
 
 VAF_FEATURES = ("mean_vaf", "max_vaf", "std_vaf", "min_vaf")
 SUMMARY_FEATURES = (
@@ -53,9 +53,12 @@ def summary_features() -> list[Column]:
 
 def mutation_summary(patients: DataFrame, mutations: DataFrame) -> DataFrame:
     """Burden, diversity, allele fraction statistics and clonality for every patient."""
-    terms = mutation_terms(mutations, (TOTAL, "gene", "effect"))
-    totals = terms.groupBy("id").agg(*summary_aggregates())
-    return patients.select("id").join(totals, "id", "left").select("id", *summary_features())
+    by_id = term_mentions(mutations, [TOTAL]).groupBy("id")
+    totals = by_id.agg(F.count("*").alias("n_mutations"), *vaf_statistics())
+    terms = term_mentions(mutations, ["gene", "effect"]).drop("vaf").distinct()
+    diversity = terms.groupBy("id").agg(*distinct_term_counts())
+    summary = patients.select("id").join(totals, "id", "left").join(diversity, "id", "left")
+    return summary.select("id", *summary_features())
 
 
 def with_mutation_burden(patients: DataFrame, mutations: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hemarisk.cluster import materialize
+from hemarisk.operators.lookup import look_up
 
 
 @dataclass(frozen=True)
@@ -89,17 +90,13 @@ class Ordered:
 def mean_ranks(rows: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     """Add each patient's ascending `mean_rank` from 1; equal values share the mean of their places.
 
-    Ties are ordered by id, so even a value that most patients share is spread over many tasks.
+    Only distinct values are ordered, so a value that most patients share is a single row.
     """
-    ties = (*by, value)
-    return (
-        Ordered.by(rows, *ties, "id")
-        .running_sums({"_place": "1"}, by)
-        .running_sums({"_tied_before": "1"}, ties)
-        .running_sums({"_tied_after": "1"}, ties, reverse=True)
-        .rows.withColumn("mean_rank", F.expr("_place + (_tied_after - _tied_before) / 2"))
-        .drop("_place", "_tied_before", "_tied_after")
-    )
+    ties = [*by, value]
+    counts = Ordered.by(rows.groupBy(ties).agg(F.count("*").alias("n_uses")), *ties)
+    ranks = counts.running_sums({"_last": "n_uses"}, by).rows
+    ranks = ranks.selectExpr(*ties, "n_uses", "_last - (n_uses - 1) / 2 AS mean_rank")
+    return look_up(rows, ranks, ties, usage=counts.rows)
 
 
 def exact_medians(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:

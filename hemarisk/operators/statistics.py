@@ -1,14 +1,15 @@
 """Exact medians, means and variances of every feature, for every training side at once.
 
 No patient-sized table is sorted or shuffled. One scan counts the values in logarithmic buckets per
-feature and fold, and each further scan zooms into the buckets that hold a median. What is collected
-is bounded by the numbers of features, folds and buckets, however many patients there are.
+feature and fold, and each further scan zooms into the buckets that hold a median. Each feature's
+buckets are summarized on the cluster, so only a few numbers per feature and fold are collected.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import astuple, dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -16,8 +17,10 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from hemarisk.cluster import broadcast_if_small, ship_package, small_table, union_all
+from hemarisk.cluster import broadcast_if_small, materialize, ship_package, small_table
 from hemarisk.functions.vectors import rebatched, to_lists, to_matrix
 from hemarisk.operators.features import nonzero_values
 
@@ -27,14 +30,13 @@ NO_FOLD = -1
 # Features must vary by more than this to be trained on.
 MIN_VARIANCE = 0.001
 
-# Statistics and models hold a few numbers per feature in one process, which bounds their width.
-MAX_FEATURES = 100_000
-
 # The first scan's buckets are 1/64, or 1.6%, wide. The shift exceeds the logarithm of any double.
 _LOG_BUCKET = "sign(value) * floor((ln(abs(value)) + 750) * 64)"
-DETAILED_FEATURES = 4000
 ZOOM_BUCKETS = 2048
 
+# A feature gets no more quantile bins than leave about this many non-zero values in each.
+MIN_BIN_VALUES = 5
+
 
 @dataclass(frozen=True)
 class Scaling:
@@ -56,6 +58,9 @@ class Scaling:
         parts = (self.positions, self.median, self.mean, self.variance)
         return Scaling(*(part[wanted] for part in parts))
 
+    def extended(self, other: Scaling) -> Scaling:
+        return Scaling(*map(np.concatenate, zip(astuple(self), astuple(other), strict=True)))
+
     def standardize(self, matrix: np.ndarray) -> np.ndarray:
         filled = np.where(np.isnan(matrix), self.median, matrix)
         filled -= self.mean
@@ -76,164 +81,166 @@ class Scaling:
         return patients.mapInArrow(standardize, schema)
 
 
-class Buckets(NamedTuple):
-    """Value buckets in ascending order within `key`, with their extremes and counts."""
+class _Cells(NamedTuple):
+    """Counts and extremes of values by `bucket` and `fold`, in ascending order of both."""
 
-    key: np.ndarray
+    bucket: np.ndarray
+    fold: np.ndarray
+    n: np.ndarray
     low: np.ndarray
     high: np.ndarray
-    n: np.ndarray
-
+    mean: np.ndarray
+    variance: np.ndarray
 
-def _collect_cells(values: DataFrame, key: str, bucket: Column, *extra: str) -> pd.DataFrame:
-    totals = ("count(*) AS n", "min(value) AS low", "max(value) AS high", *extra)
-    cells = values.groupBy(F.col(key).alias("key"), bucket.alias("bucket"), "fold")
-    return cells.agg(*map(F.expr, totals)).toArrow().to_pandas()
+    @classmethod
+    def of(cls, rows: pa.Table | pd.DataFrame, fold_sizes: np.ndarray | None = None) -> _Cells:
+        """The cells of known values. With `fold_sizes`, patients without a row count as zeros."""
+        cells = cls(*(rows[name].to_numpy() for name in cls._fields))
+        if fold_sizes is not None:
+            folds = np.arange(len(fold_sizes))
+            zeros = fold_sizes - np.bincount(cells.fold, cells.n, len(folds)).astype(np.int64)
+            nought = np.zeros(len(folds))
+            added = cls(nought, folds, zeros, nought, nought, nought, nought)
+            cells = cls(*map(np.concatenate, zip(cells, added, strict=True)))
+        cells = cells.where(np.lexsort([cells.fold, cells.bucket]))
+        return cells.where((cells.n > 0) & ~np.isnan(cells.bucket))
+
+    def where(self, wanted: np.ndarray) -> _Cells:
+        return _Cells(*(part[wanted] for part in self))
+
+    def locate(self, held_out: int, rank: int) -> dict:
+        """The bucket with a training side's value of some rank from 0, and the rank within it."""
+        counted = self.n * (self.fold != held_out)
+        bucket = self.bucket[np.searchsorted(np.cumsum(counted), rank, side="right")]
+        inside = self.where(self.bucket == bucket)
+        return {
+            "rank": rank - counted[self.bucket < bucket].sum(),
+            "low": inside.low.min(),
+            "high": inside.high.max(),
+            "size": inside.n.sum(),
+        }
+
+
+def _count_cells(values: DataFrame, key: str, bucket: Column) -> DataFrame:
+    return values.groupBy(key, bucket.alias("bucket"), "fold").agg(
+        F.count("*").alias("n"),
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
+        F.avg("value").alias("mean"),
+        F.var_pop("value").alias("variance"),
+    )
 
 
-def _buckets(cells: pd.DataFrame, counted: np.ndarray | bool = True) -> Buckets:
-    """Merge sorted cells over folds. All of them set the extremes, but only some are counted."""
-    key, bucket = cells["key"].to_numpy(), cells["bucket"].to_numpy()
-    first = np.ones(len(cells), dtype=bool)
-    first[1:] = (key[1:] != key[:-1]) | (bucket[1:] != bucket[:-1])
-    starts = np.flatnonzero(first)
-    return Buckets(
-        key[starts],
-        np.minimum.reduceat(cells["low"].to_numpy(), starts),
-        np.maximum.reduceat(cells["high"].to_numpy(), starts),
-        np.add.reduceat(cells["n"].to_numpy() * counted, starts),
-    )
+_MIDDLES = "n bigint, mean double, variance double, rank bigint, low double, high double, size bigint"
 
 
-def _narrow(cells: pd.DataFrame, searches: pd.DataFrame) -> pd.DataFrame:
-    """Move each search for a `rank` into the bucket that holds it."""
-    sizes = _buckets(cells).n
-    narrowed = []
-    for fold, group in searches.groupby("fold"):
-        buckets = _buckets(cells, cells["fold"].to_numpy() != fold)
-        before = np.cumulative_sum(buckets.n, include_initial=True)
-        wanted = before[np.searchsorted(buckets.key, group["key"])] + group["rank"]
-        found = np.searchsorted(before, wanted, side="right") - 1
-        narrowed.append(
-            group.assign(
-                rank=wanted - before[found],
-                low=buckets.low[found],
-                high=buckets.high[found],
-                n=sizes[found],
-            )
-        )
-    return pd.concat(narrowed)
+def _middles(cells: _Cells, held_out: int) -> Iterator[dict]:
+    """Where a training side's two middle values are, each with the moments of its known values."""
+    own = cells.where(cells.fold != held_out)
+    if n := own.n.sum():
+        # A constant feature gets its value and a variance of exactly 0, free of rounding noise.
+        varies = own.low.min() < own.high.max()
+        mean = (own.n / n) @ own.mean if varies else own.low[0]
+        variance = (own.n / n) @ (own.variance + (own.mean - mean) ** 2) if varies else 0.0
+        for rank in ((n - 1) // 2, n // 2):
+            yield {"n": n, "mean": mean, "variance": variance, **cells.locate(held_out, rank)}
+
+
+def _thresholds(max_bins: int, cells: _Cells, held_out: int) -> Iterator[dict]:
+    """Cuts beside zero, at the quantiles of the other values, and below each common value."""
+    own = cells.where(cells.fold != held_out)
+    if not len(own.n):
+        return
+    starts = np.flatnonzero(np.diff(own.bucket, prepend=-np.inf))
+    is_zero = own.bucket[starts] == 0
+    n = np.add.reduceat(own.n, starts) * ~is_zero
+    total = max(n.sum(), 1)
+    n_bins = min(max_bins, total // MIN_BIN_VALUES)
+    quantile = (np.cumsum(n) - n) * n_bins // total
+    wanted = (np.diff(quantile) > 0) | (n[1:] * n_bins >= total) | is_zero[1:] | is_zero[:-1]
+    low, high = np.minimum.reduceat(own.low, starts), np.maximum.reduceat(own.high, starts)
+    yield {"thresholds": (high[:-1] / 2 + low[1:] / 2)[wanted]}
 
 
 class FeatureStatistics:
     """The value distribution of a stored table with `features` and a `fold` counted from 0."""
 
     def __init__(self, patients: DataFrame, width: int):
-        if width > MAX_FEATURES:
-            raise ValueError(f"{width} features are too many; raise the vocabulary thresholds")
+        ship_package(patients.sparkSession)
         self.width = width
         self._values = nonzero_values(patients.select("fold", "features"))
-        # Position 0 is missing for everyone, so it counts the patients of each fold.
-        everyone = patients.selectExpr("fold", "0 AS position")
-        cells = _collect_cells(
-            union_all([self._values, everyone]),
-            "position",
-            self._first_bucket(),
-            "avg(value) AS mean",
-            "var_pop(value) AS variance",
-        )
-        self._n_folds = int(cells["fold"].to_numpy().max(initial=-1)) + 1
-        missing = cells["bucket"].isna()
-        self._missing = self._by_fold_and_position(cells[missing])
-        zeros = self._missing[:, :1] - self._by_fold_and_position(cells)
-        fold, position = np.nonzero(zeros)
-        zero_cells = pd.DataFrame({"key": position, "fold": fold, "n": zeros[fold, position]})
-        cells = pd.concat([cells[~missing], zero_cells]).fillna(0.0)
-        self._cells = cells.sort_values(["key", "bucket", "fold"], ignore_index=True)
+        self._cells = materialize(_count_cells(self._values, "position", F.expr(_LOG_BUCKET)))
+        sizes = dict(patients.groupBy("fold").count().collect())
+        folds = range(max(sizes, default=-1) + 1)
+        self._fold_sizes = np.array([sizes.get(fold, 0) for fold in folds], np.int64)
 
     def n_patients(self, held_out: int = NO_FOLD) -> int:
-        return int(self._n_missing(held_out)[0])
-
-    def buckets(self, held_out: int = NO_FOLD) -> Buckets:
-        """A histogram of the non-missing training values, keyed by position."""
-        return _buckets(self._cells[self._cells["fold"] != held_out])
+        return int(self._fold_sizes[np.arange(len(self._fold_sizes)) != held_out].sum())
 
     def scalings(self, held_out: Sequence[int]) -> dict[int, Scaling]:
-        """For each held-out fold, the scaling learned from the patients of the other folds."""
-        medians = self._medians(held_out)
-        return {fold: self._scaling(fold, medians[fold]) for fold in held_out}
-
-    def _first_bucket(self) -> Column:
-        """Logarithmic buckets; in a very wide table, the rarest features get one per sign."""
-        if self.width <= DETAILED_FEATURES:
-            return F.expr(_LOG_BUCKET)
-        counts = self._values.groupBy("position").count().orderBy(F.desc("count"), "position")
-        detailed = F.col("position").isin([row.position for row in counts.take(DETAILED_FEATURES)])
-        return F.when(detailed, F.expr(_LOG_BUCKET)).otherwise(F.sign("value"))
-
-    def _by_fold_and_position(self, cells: pd.DataFrame) -> np.ndarray:
-        counts = np.zeros((self._n_folds, self.width + 1), dtype=np.int64)
-        fold, position, n = cells[["fold", "key", "n"]].to_numpy().T
-        np.add.at(counts, (fold, position), n)
-        return counts
-
-    def _n_missing(self, held_out: int) -> np.ndarray:
-        return self._missing[np.arange(self._n_folds) != held_out].sum(axis=0)
-
-    def _medians(self, held_out: Sequence[int]) -> dict[int, np.ndarray]:
-        """Medians by position; 0 where there is no value."""
-        medians = {fold: np.zeros(self.width + 1) for fold in held_out}
-        middles = []
-        for fold in held_out:
-            n_values = self.n_patients(fold) - self._n_missing(fold)
-            position = np.flatnonzero(n_values)
-            for rank in ((n_values[position] - 1) // 2, n_values[position] // 2):
-                middles.append(pd.DataFrame({"fold": fold, "position": position, "rank": rank}))
-        searches = pd.concat(middles, ignore_index=True)
-        cells, searches["key"] = self._cells, searches["position"]
-        while len(searches):
-            searches = _narrow(cells, searches)
-            found = searches["low"] == searches["high"]
-            for fold, group in searches[found].groupby("fold"):
-                np.add.at(medians[fold], group["position"].to_numpy(), group["low"].to_numpy() / 2)
-            searches = searches[~found]
-            if len(searches):
-                searches = searches.assign(key=searches.groupby(["position", "low"]).ngroup())
-                cells = self._zoom(searches.drop_duplicates("key"))
-        return medians
+        """For each held-out fold, the scaling learned from the patients of the other folds.
+
+        A feature without any value has median 0.
+        """
+        middles = self._zoom(self._per_feature(_middles, held_out, _MIDDLES))
+        return {fold: self._scaling(fold, middles[middles["fold"] == fold]) for fold in held_out}
+
+    def thresholds(self, held_out: Sequence[int], max_bins: int) -> pd.DataFrame:
+        """Ascending `thresholds` for trees, by held-out `fold` and `position`.
+
+        A fold's come from the other folds alone. Zeros do not count towards the `max_bins`
+        quantiles, so a rare feature is cut as finely as a common one. Values in one bucket stay
+        together.
+        """
+        describe = partial(_thresholds, max_bins)
+        return self._per_feature(describe, held_out, "thresholds array<double>")
+
+    def _per_feature(
+        self, describe: Callable[[_Cells, int], Iterator], held_out: Sequence[int], columns: str
+    ) -> pd.DataFrame:
+        """What `describe` says of each feature's cells for each held-out fold."""
+        schema = StructType.fromDDL(f"position int, fold int, {columns}")
+        arrow_schema, fold_sizes, folds = to_arrow_schema(schema), self._fold_sizes, list(held_out)
+
+        def describe_feature(rows: pa.Table) -> pa.Table:
+            cells, position = _Cells.of(rows, fold_sizes), rows["position"][0].as_py()
+            places = ({"position": position, "fold": fold} for fold in folds)
+            found = [place | row for place in places for row in describe(cells, place["fold"])]
+            return pa.Table.from_pylist(found, arrow_schema)
+
+        described = self._cells.groupBy("position").applyInArrow(describe_feature, schema)
+        return described.toArrow().to_pandas().sort_values(["fold", "position"], ignore_index=True)
 
     def _zoom(self, searches: pd.DataFrame) -> pd.DataFrame:
-        """Split the searched buckets: small ones into single values, others into equal parts."""
-        ranges = small_table(
-            self._values.sparkSession,
-            searches[["key", "position", "low", "high", "n"]].itertuples(index=False),
-            "search int, position int, start double, end double, size bigint",
-        )
-        inside = self._values.join(broadcast_if_small(ranges, len(searches)), "position").where(
-            "value BETWEEN start AND end"
+        """Narrow each search to one value: small buckets split into values, others into parts."""
+        while len(pending := searches[searches["low"] < searches["high"]]):
+            pending = pending.assign(search=pending.groupby(["position", "low"]).ngroup())
+            distinct = pending.drop_duplicates("search")
+            ranges = small_table(
+                self._values.sparkSession,
+                distinct[["search", "position", "low", "high", "size"]].itertuples(index=False),
+                "search int, position int, start double, end double, size bigint",
+            )
+            inside = self._values.join(broadcast_if_small(ranges, len(distinct)), "position")
+            part = f"floor((value - start) / (end - start) * {ZOOM_BUCKETS})"
+            bucket = F.expr(f"if(size <= {ZOOM_BUCKETS}, value, {part})")
+            counts = _count_cells(inside.where("value BETWEEN start AND end"), "search", bucket)
+            by_search = counts.toArrow().to_pandas().groupby("search")
+            cells = {search: _Cells.of(rows) for search, rows in by_search}
+            found = [cells[row.search].locate(row.fold, row.rank) for row in pending.itertuples()]
+            searches.update(pd.DataFrame(found, pending.index))
+        return searches
+
+    def _scaling(self, held_out: int, middles: pd.DataFrame) -> Scaling:
+        def by_position(name: str) -> np.ndarray:
+            halves = middles[name].to_numpy() / 2
+            return np.bincount(middles["position"].to_numpy() - 1, halves, self.width).astype(float)
+
+        median, mean, variance, n = map(by_position, ("low", "mean", "variance", "n"))
+        gaps = 1 - n / max(self.n_patients(held_out), 1)
+        return Scaling(
+            np.arange(1, self.width + 1),
+            median,
+            mean + gaps * (median - mean),
+            (1 - gaps) * (variance + gaps * (median - mean) ** 2),
         )
-        part = f"floor((value - start) / (end - start) * {ZOOM_BUCKETS})"
-        bucket = F.expr(f"if(size <= {ZOOM_BUCKETS}, value, {part})")
-        cells = _collect_cells(inside, "search", bucket)
-        return cells.sort_values(["key", "bucket"], ignore_index=True)
-
-    def _scaling(self, held_out: int, median: np.ndarray) -> Scaling:
-        n_missing = self._n_missing(held_out)
-        gaps = np.flatnonzero(n_missing)
-        filled = {"key": gaps, "n": n_missing[gaps], "variance": np.zeros(len(gaps))}
-        filled |= dict.fromkeys(("low", "high", "mean"), median[gaps])
-        known = self._cells[self._cells["fold"] != held_out]
-        cells = {name: np.r_[known[name].to_numpy(), filled[name]] for name in filled}
-        position, share = cells["key"], cells["n"] / max(self.n_patients(held_out), 1)
-
-        def average(values: np.ndarray) -> np.ndarray:
-            return np.bincount(position, share * values, self.width + 1).astype(float)
-
-        # A constant feature gets its value and a variance of exactly 0, free of rounding noise.
-        some_value = np.zeros(self.width + 1)
-        some_value[position] = cells["low"]
-        differs = (cells["low"] != some_value[position]) | (cells["high"] != some_value[position])
-        varies = average(differs) > 0
-        mean = np.where(varies, average(cells["mean"]), some_value)
-        variance = average(cells["variance"] + (cells["mean"] - mean[position]) ** 2) * varies
-        return Scaling(np.arange(1, self.width + 1), median[1:], mean[1:], variance[1:])

@@ -62,11 +62,25 @@ def vaf_statistics() -> list[Column]:
 def mutation_terms(
     mutations: DataFrame, kinds: Sequence[str] = (TOTAL, *MUTATION_KINDS)
 ) -> DataFrame:
-    """One row per id, kind and term, with its `n_rows` and allele fraction statistics.
+    """One row per id, kind and term, with its `n_rows` and `max_vaf`.
 
-    This is one partial aggregation, so an id with a large share of all mutations shrinks to its
-    distinct terms before the shuffle and is spread by term after it. It also works on a stream.
+    Only an id's `TOTAL` row has all allele fraction statistics. Both are partial aggregations, so
+    an id with a large share of all mutations shrinks to its distinct terms before the shuffle and
+    is spread by term after it.
     """
+    mentions = term_mentions(mutations, [kind for kind in kinds if kind != TOTAL])
+    terms = mentions.groupBy("id", "kind", "term").agg(
+        F.count("*").alias("n_rows"), F.max("vaf").alias("max_vaf")
+    )
+    if TOTAL not in kinds:
+        return terms
+    return summarized_terms(mutations, [TOTAL]).unionByName(terms, allowMissingColumns=True)
+
+
+def summarized_terms(
+    mutations: DataFrame, kinds: Sequence[str] = (TOTAL, *MUTATION_KINDS)
+) -> DataFrame:
+    """`mutation_terms` with all statistics in every row, by the one aggregation a stream allows."""
     by_term = term_mentions(mutations, kinds).groupBy("id", "kind", "term")
     return by_term.agg(F.count("*").alias("n_rows"), *vaf_statistics())
 

@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemarisk.cluster import materialize_wide, side_by_side
-from hemarisk.functions import labs
-from hemarisk.functions.karyotype import karyotype_features
+from hemarisk.functions import karyotype, labs
 from hemarisk.functions.numbers import zero_if_undefined
 from hemarisk.operators import mutations
 from hemarisk.operators.features import (
@@ -43,7 +42,15 @@ def karyotype_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def karyotype_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say whether each karyotype is missing, normal or complex, and count clones and findings."""
     patients = for_both_cohorts(DataFolder(spark, data_dir).clinical)
-    return patients.select("cohort", "id", *karyotype_features(F.col("cytogenetics")))
+    return patients.select("cohort", "id", *karyotype.karyotype_features(F.col("cytogenetics")))
+
+
+def karyotype_clone_burden(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read each karyotype clone by clone: abnormal cells, chromosome counts and monosomies."""
+    data, text = DataFolder(spark, data_dir), F.col("cytogenetics")
+    monosomal = karyotype.is_monosomal(text).cast("int").alias("monosomal")
+    parsed = for_both_cohorts(data.clinical).withColumn("clones", karyotype.clones(text))
+    return parsed.select("cohort", "id", *karyotype.clone_burden(F.col("clones")), monosomal)
 
 
 def mutation_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,12 +15,15 @@ from hemarisk.sources.schemas import COHORT_TABLES, DELIVERY_KINDS
 from hemarisk.sources.store import Store
 
 
-def load_cohort(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_cohort(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, multiline: bool = True
+) -> DataFrame:
     """Convert the five cohort CSV files to typed tables, and profile their columns.
 
     Outcomes are cleaned on the way. The output folder then serves as the data folder of other jobs.
+    If no quoted field spans lines, `multiline=False` lets many tasks read each large file.
     """
-    data, store = DataFolder(spark, data_dir), Store(spark, output_dir)
+    data, store = DataFolder(spark, data_dir, multiline), Store(spark, output_dir)
     tables = dict(zip(COHORT_TABLES, concurrently(spark, data.table, COHORT_TABLES), strict=True))
     tables["target_train"] = clean_outcomes(tables["target_train"])
     stored = concurrently(spark, lambda name: store.table(name).replace(tables[name]), tables)

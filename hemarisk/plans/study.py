@@ -62,8 +62,16 @@ class Study:
 
     def terms(self, cohort: str = "train") -> DataFrame:
         """One row per id of a cohort and term that it has."""
+        return self._training_terms if cohort == "train" else self._find_terms(cohort)
+
+    def _find_terms(self, cohort: str) -> DataFrame:
         return patient_terms(self._karyotypes(cohort), self._mutations(cohort))
 
+    @cached_property
+    def _training_terms(self) -> DataFrame:
+        """Stored, because the vocabulary, its gene pairs and the features all start from them."""
+        return materialize_wide(self._find_terms("train"))
+
     def terms_of_kind(self, kind: str, cohort: str = "train") -> DataFrame:
         if kind == "token":
             return token_terms(self._karyotypes(cohort))
@@ -84,7 +92,8 @@ class Study:
 
     @cached_property
     def vocabulary(self) -> Vocabulary:
-        return fit_vocabulary(self.terms(), self.thresholds, self.data.mutations())
+        genes = self.terms().where("kind = 'gene'").selectExpr("id", "term AS gene")
+        return fit_vocabulary(self.terms(), self.thresholds, genes)
 
     @cached_property
     def layout(self) -> FeatureLayout:

@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Fits run thousands of short Python tasks, which start sooner without TCP in between.
+    "spark.python.unix.domain.socket.enabled": "true",
     # Sketches per term should stay in a hash table rather than fall back to sorting their input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
     # Stream state never expires, so it is kept off the heap.

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hemarisk.cluster import union_all
 from hemarisk.functions.numbers import DECIMAL_PATTERN
 from hemarisk.functions.text import null_if_missing
 from hemarisk.sources import files
@@ -19,7 +22,6 @@ INFINITY_PATTERN = r"\A *[+-]?(?i:inf|infinity) *\z"
 
 _OPTIONS = {
     **CSV_OPTIONS,
-    "multiLine": True,
     "lineSep": "\n",
     "enforceSchema": False,
     # The default is NUL, which the parser would then drop from quoted text.
@@ -36,42 +38,56 @@ def _typed(text: Column, field: Field) -> Column:
     return F.when(text.rlike(f"{DECIMAL_PATTERN}|{INFINITY_PATTERN}"), text.try_cast("double"))
 
 
-def _read_text(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
-    """A file's headers in capitals, and its cells as text.
-
-    Left to detect CRLF line ends, Spark would also rewrite them inside quoted fields. So records
-    always end at LF here, and in a CRLF file the last cell of each then loses its CR.
-    """
-    text = spark.read.options(**_OPTIONS).csv(path)
-    headers = [header.removesuffix("\r").upper() for header in text.columns]
-    text = text.toDF(*(f"column{index}" for index in range(len(headers))))
-    if headers and _has_crlf(spark, text.inputFiles()[0]):
-        first, last = text.columns[0], text.columns[-1]
-        text = text.where(~F.col(first).eqNullSafe("\r"))
-        text = text.withColumn(last, F.regexp_replace(last, r"\r\z", ""))
-    return headers, text
+def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The files under a path that are not empty, grouped by their exact first line."""
 
+    def first_line(file: str) -> bytes:
+        return files.read_bytes(spark, file, HEADER_BYTES).lstrip(b"\n").partition(b"\n")[0]
 
-def _has_crlf(spark: SparkSession, file: str) -> bool:
-    return files.read_bytes(spark, unquote(file), HEADER_BYTES).split(b"\n")[0].endswith(b"\r")
+    names, groups = sorted(map(unquote, spark.read.text(path).inputFiles())), defaultdict(list)
+    with ThreadPoolExecutor() as pool:
+        for name, line in zip(names, pool.map(first_line, names), strict=True):
+            groups[line].append(name)
+    groups.pop(b"", None)
+    return list(groups.values()) if len(groups) > 1 else [[path]]
 
 
-def read_csv(spark: SparkSession, path: str, fields: Sequence[Field]) -> DataFrame:
-    """Read a CSV file, or a folder of files with one header, into the declared fields.
+def _read_alike(
+    spark: SparkSession, paths: list[str], fields: Sequence[Field], multiline: bool
+) -> DataFrame:
+    """Files with the same header.
 
-    Headers are matched by name in either case and any order. Optional columns that the file lacks
-    are left out, unreadable numbers become null and text keeps its padding. Quoted fields may span
-    lines, which keeps Spark from splitting a file, so a large table should come in many files.
+    Left to detect CRLF line ends, Spark would also rewrite them inside quoted fields. So records
+    always end at LF here, and the last cell of each then loses a final CR.
     """
-    headers, text = _read_text(spark, path)
+    text = spark.read.options(**_OPTIONS, multiLine=multiline).csv(paths)
+    headers = [header.removesuffix("\r").upper() for header in text.columns]
+    text = text.toDF(*(f"column{index}" for index in range(len(headers))))
     columns = {}
     for field in fields:
         spellings = (field.header, field.name.upper())
         index = next((i for i, header in enumerate(headers) if header in spellings), None)
         if index is not None:
-            columns[field.name] = _typed(text[index], field).alias(field.name)
-    require_columns(columns, fields, path)
-    return text.select(*columns.values())
+            is_last = F.coalesce(F.lit(None), *text.columns[index + 1 :]).isNull()
+            trimmed = F.left(text[index], F.length(text[index]) - 1)
+            cell = F.when(text[index].endswith("\r") & is_last, trimmed).otherwise(text[index])
+            columns[field.name] = _typed(cell, field).alias(field.name)
+    require_columns(columns, fields, paths[0])
+    return text.where(F.concat_ws(",", *text.columns) != "\r").select(*columns.values())
+
+
+def read_csv(
+    spark: SparkSession, path: str, fields: Sequence[Field], multiline: bool = True
+) -> DataFrame:
+    """Read a CSV file, or a folder of files that each have a header, into the declared fields.
+
+    Headers are matched by name in either case and any order. Optional columns that all files lack
+    are left out, unreadable numbers become null and text keeps its padding. Each record may end in
+    LF or CRLF. Quoted fields may span lines, which gives each file to one task; for input without
+    such fields, `multiline=False` lets many tasks share a large file.
+    """
+    groups = _files_by_header(spark, path)
+    return union_all(_read_alike(spark, paths, fields, multiline) for paths in groups)
 
 
 def write_scores(scores: DataFrame, column: str, export: CsvExport, header: str) -> None:

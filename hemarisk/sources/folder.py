@@ -29,8 +29,9 @@ NAMES = {
 class DataFolder:
     """Finds each table as `NAME.parquet`, as a table stored by an earlier job, or as `NAME.csv`."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, multiline_csv: bool = True):
         self.spark = spark
+        self.multiline_csv = multiline_csv
         self.folder = str(folder).rstrip("/")
         self._tables: dict[str, DataFrame] = {}
 
@@ -62,8 +63,8 @@ class DataFolder:
         return self.table("target_train")
 
     def fingerprint(self) -> str:
-        """Changes with the cohort tables and the library, so a resumed run never mixes them."""
-        paths = filter(None, map(self.find, COHORT_TABLES))
+        """Changes with the training tables and the library, so a resumed run never mixes them."""
+        paths = filter(None, (self.find(name) for name in COHORT_TABLES if "train" in name))
         state = [(path, files.size_and_time(self.spark, path)) for path in paths]
         return hashlib.sha256(repr((__version__, state)).encode()).hexdigest()[:16]
 
@@ -71,7 +72,7 @@ class DataFolder:
         path = self.locate(name)
         fields = COHORT_TABLES.get(name, ())
         if path.endswith(".csv"):
-            return read_csv(self.spark, path, fields)
+            return read_csv(self.spark, path, fields, self.multiline_csv)
         if path.endswith(".parquet"):
             rows = self.spark.read.parquet(path)
         elif path.rpartition("/")[2].startswith("current_"):

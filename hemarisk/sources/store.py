@@ -15,7 +15,7 @@ from collections.abc import Callable, Sequence
 from functools import cached_property
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,6 +26,7 @@ log = logging.getLogger(__name__)
 
 # Upserts are folded into a new full version after this many, which keeps reads cheap.
 UPSERTS_PER_VERSION = 32
+N_BUCKETS = 256
 
 # Standard CSV, in which inner quotes are doubled and padding is part of the value.
 CSV_OPTIONS = {
@@ -121,10 +122,17 @@ class KeyedTable(Output):
         if len(self.paths()) > UPSERTS_PER_VERSION:
             self.replace(self.read())
 
-    def read(self) -> DataFrame:
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current rows, or `only` those whose first key column is in another table.
+
+        Files are sorted by a bucket of that column, so a read for few keys skips most of each.
+        """
         paths = self.paths()
         rows = self.spark.read.parquet(*paths)
-        columns = rows.drop("_part").columns
+        columns = rows.drop("_part", "_bucket").columns
+        if only is not None:
+            buckets = [row[0] for row in only.select(self._bucket).distinct().collect()]
+            rows = rows.where(F.col("_bucket").isin(buckets)).join(only, self.key[0], "left_semi")
         if len(paths) == 1:
             return rows.select(columns)
         latest = F.max_by(F.struct(*columns), "_part").alias("latest")
@@ -132,8 +140,13 @@ class KeyedTable(Output):
             *(name if name in self.key else f"latest.{name}" for name in columns)
         )
 
+    @property
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(self.key[0]), F.lit(N_BUCKETS))
+
     def _write(self, rows: DataFrame, label: str) -> None:
-        self._publish(_writer(rows.withColumn("_part", F.lit(self._next_number()))).parquet, label)
+        rows = rows.withColumns({"_part": F.lit(self._next_number()), "_bucket": self._bucket})
+        self._publish(_writer(rows.sortWithinPartitions("_bucket")).parquet, label)
 
 
 class CsvExport(Output):

@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from hemarisk.cluster import materialize, small_table
-from hemarisk.sources.schemas import MOLECULAR, schema_of
+from hemarisk.sources import files
+from hemarisk.sources.schemas import MOLECULAR, require_columns, schema_of
 from hemarisk.sources.store import Store
 
 FILES_PER_BATCH = 1000
@@ -27,7 +28,14 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, schema: str) ->
 
 
 def mutation_stream(spark: SparkSession, data_dir: str, cohort: str) -> DataFrame:
-    return table_stream(spark, data_dir, f"molecular_{cohort}", schema_of(MOLECULAR))
+    """A cohort's mutations. As in a batch, optional columns that the files lack are left out."""
+    name, fields = f"molecular_{cohort}", MOLECULAR
+    path = f"{data_dir}/{name}.parquet"
+    if files.exists(spark, path) and spark.read.schema("id string").parquet(path).inputFiles():
+        present = spark.read.parquet(path).columns
+        require_columns(present, fields, path)
+        fields = [field for field in fields if field.name in present]
+    return table_stream(spark, data_dir, name, schema_of(fields))
 
 
 def first_occurrences(stream: DataFrame) -> DataFrame:

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hemarisk.cluster import materialize, spread
+from hemarisk.cluster import broadcast_if_small, materialize, spread
 from hemarisk.models.training import predict
 from hemarisk.operators.features import FeatureLayout, with_names, with_zeros, without_zeros
-from hemarisk.operators.terms import TOTAL, mutation_terms, with_tokens
+from hemarisk.operators.terms import TOTAL, mutation_terms, summarized_terms, with_tokens
 from hemarisk.operators.vocabulary import Vocabulary
 from hemarisk.plans.cox import saved_scorer
 from hemarisk.plans.study import Study
@@ -60,7 +60,8 @@ def stream_risk_scoring(
     study, store = Study(spark, data_dir), Store(spark, output_dir).child("risk_stream")
     scorer = saved_scorer(study, store, model_dir)
     patients = study.data.clinical("test")
-    terms, scores = store.keyed_table("terms", ["id", "kind", "term"]), store.keyed_table("scores")
+    terms = store.keyed_table("terms", ["id", "kind", "term"])
+    scores = store.keyed_table("scores")
 
     def score(features: DataFrame) -> DataFrame:
         burden = f"bigint(features[{scorer.layout.offsets['summary'] + 1}]) AS n_mutations"
@@ -68,10 +69,14 @@ def stream_risk_scoring(
 
     def rescore(changed_terms: DataFrame, label: str) -> None:
         terms.upsert(changed_terms, label)
-        changed = patients.join(changed_terms.where(f"kind = '{TOTAL}'"), "id", "left_semi")
-        scores.upsert(score(_features_of(materialize(changed), terms.read(), scorer.layout)), label)
+        ids = changed_terms.where(f"kind = '{TOTAL}'").select("id")
+        ids = broadcast_if_small(ids, ids.count())
+        changed = materialize(patients.join(ids, "id", "left_semi"))
+        known = with_tokens(terms.read(only=ids), changed)
+        scores.upsert(score(scorer.layout.build_from_terms(changed, known)), label)
 
     if not scores.exists():
         scores.replace(score(scorer.layout.build(patients, None)))
-    run_batches(mutation_terms(mutation_stream(spark, data_dir, "test")), store, "scores", rescore)
+    stream = summarized_terms(mutation_stream(spark, data_dir, "test"))
+    run_batches(stream, store, "scores", rescore)
     return scores.read()

@@ -77,3 +77,53 @@ def standardized(values: pd.DataFrame, training: pd.DataFrame) -> pd.DataFrame:
     filled = training.fillna(medians)
     scale = filled.std(ddof=0).where(filled.nunique() > 1, 1)
     return (values.fillna(medians) - filled.mean()) / scale
+
+
+def boosted_times(matrix, time, scored, n_trees: int) -> np.ndarray:
+    """Predicted times of the `scored` rows after 0 to `n_trees` exhaustive trees of depth 3."""
+
+    def grow(residual, own, others, depth):
+        candidates = [
+            (residual[left].sum() ** 2 / left.sum() + residual[right].sum() ** 2 / right.sum(), j, v)
+            for j, values in enumerate(matrix.T if depth else ())
+            for v in np.unique(values[own])
+            if min((left := own & (values <= v)).sum(), (right := own & (values > v)).sum()) >= 20
+        ]
+        if not candidates:
+            return residual[own].mean() * np.r_[own, others]
+        best = max(candidates)[0]
+        _, j, v = next(candidate for candidate in candidates if candidate[0] >= best * (1 - 1e-12))
+        low, other_low = matrix[:, j] <= v, scored[:, j] <= v
+        sides = [(own & low, others & other_low), (own & ~low, others & ~other_low)]
+        return sum(grow(residual, *side, depth - 1) for side in sides)
+
+    stages = [np.full(len(matrix) + len(scored), time.mean())]
+    everyone = np.ones(len(matrix), bool), np.ones(len(scored), bool)
+    for _ in range(n_trees):
+        stages.append(stages[-1] + 0.05 * grow(time - stages[-1][: len(time)], *everyone, 3))
+    return np.array(stages)[:, len(time) :]
+
+
+def survival_tree(patients: pd.DataFrame, values: pd.DataFrame, node: int = 1) -> dict:
+    """By node: patients, deaths, position, cut, statistic and hazard, from every possible cut."""
+    time, event = labels(patients)
+    times, deaths = np.unique(time[event], return_counts=True)
+    at_risk = (time >= times[:, None]).astype(float)
+    n = at_risk.sum(axis=1)
+    candidates = []
+    for position, column in values.items():
+        distinct = np.unique(column)
+        for cut in distinct[:-1][np.diff(distinct) > 1e-7]:
+            low = (column <= cut).to_numpy()
+            share = at_risk @ low / n
+            variance = (deaths * share * (1 - share) * (n - deaths) / np.maximum(n - 1, 1)).sum()
+            if min(low.sum(), (~low).sum()) >= 10 and variance > 0 and node < 256:
+                excess = (low & event).sum() - deaths @ share
+                candidates.append((position, cut, excess**2 / variance))
+    best = max((candidate[2] for candidate in candidates), default=0)
+    split = next((c for c in candidates if c[2] >= best * (1 - 1e-9) > 1e-9), (np.nan,) * 3)
+    nodes = {node: (len(time), event.sum(), *split, (deaths / n)[times <= 7].sum())}
+    if best > 1e-9:
+        for right, rows in values.groupby(values[split[0]] > split[1]):
+            nodes |= survival_tree(patients.loc[rows.index], rows, 2 * node + right)
+    return nodes

@@ -1,6 +1,7 @@
 """Small cohorts. Every patient, gene and report in here is made up for the tests."""
 
 from datetime import datetime, timedelta
+from itertools import cycle
 from math import inf, nan
 from pathlib import Path
 from random import Random
@@ -44,6 +45,7 @@ KARYOTYPES = [
 GENES = ["G1", "G1", "G2", "G2", "g2", "G2 ", "G.3", "G'4`", "G_5", "Ｇ", "\U0001d406", "", None]
 EFFECTS = ["stop", "stop", "Stop", "frame shift", "100%s", None]
 CHROMOSOMES = ["1", "\t1\xa0", "10", "2", "X", "x", "7.0", "nan", " ", None]
+PROTEIN_CHANGES = ["p.R12H", "p.R12fs*7", "p.R012H", "p.K700E", "p.?", "p.V٧E", None]
 VAFS = [0.3, 0.1, 0.1, 0.0, 45.0, nan, None]
 ODD_LABS = [None, None, nan, inf, -inf, -1.0, -0.01, 0.0]
 UNUSABLE_YEARS = [None, "", "NA", "nan", "1,5", ">10", "30d", "1e999", "2\n"]
@@ -98,9 +100,9 @@ def write_awkward_cohort(folder: Path) -> str:
     def mutations(ids: list[str]) -> list[tuple]:
         owners = random.choices(ids[5:], k=4 * len(ids)) + [ids[6]] * 2 * len(ids) + ["CONTROL"] * 9
         rows = [
-            (key, random.choice(CHROMOSOMES), 1, 2, "A", "C", random.choice(GENES), None)
+            (key, random.choice(CHROMOSOMES), 1, 2, "A", "C", random.choice(GENES), change)
             + (random.choice(EFFECTS), random.choice([*VAFS, *(random.random() for _ in VAFS)]))
-            for key in owners
+            for key, change in zip(owners, cycle(PROTEIN_CHANGES))
         ]
         odd = [(ids[0], "G1", inf), (ids[0], "G2", 0.5), (ids[1], "RARE", -inf)]
         odd += [(ids[2], "G1", 0.1)] * 7
