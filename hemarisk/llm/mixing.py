@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hemarisk.cluster import broadcast_if_small, materialize, materialize_wide, ship_package
+from hemarisk.cluster import materialize, materialize_wide, ship_package
 from hemarisk.llm.columns import let, row_key, words
 from hemarisk.operators.lookup import look_up
 from hemarisk.operators.ordered import Ordered
@@ -155,7 +155,6 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     Rows equal in id, source and text cannot be told apart, so each gets the most that one of them
     has in the plan.
     """
-    taken = materialize(plan.where("copies > 0").groupBy("key").agg(F.max("copies").alias("n")))
+    taken = plan.where("copies > 0").groupBy("key").agg(F.max("copies").cast("int").alias("n"))
     rows = docs.select(F.struct("*").alias("row"), row_key("source", "text").alias("key"))
-    chosen = rows.join(broadcast_if_small(taken, taken.count()), "key")
-    return chosen.select(F.inline(F.array_repeat("row", F.col("n").cast("int"))))
+    return rows.join(taken, "key").select(F.inline(F.array_repeat("row", F.col("n"))))
