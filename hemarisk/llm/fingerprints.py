@@ -100,7 +100,8 @@ class Lexicon:
         rows = docs.select(F.struct("*").alias("row"), row_key(text).alias("key"))
         terms = rows.select("key", F.explode(_terms(F.col("row")[text])).alias("term"))
         known = look_up(terms, self.terms, ["term"], salt_by="key").groupBy("key")
-        rows = rows.join(known.agg(F.sort_array(F.collect_set("term")).alias("known")), "key", "left")
+        known = known.agg(F.sort_array(F.collect_set("term")).alias("known"))
+        rows = rows.join(known, "key", "left")
         signed = F.col("row").withField(output, self._signer()(F.col("row")[text], "known"))
         return rows.select(signed.alias("row")).select("row.*")
 
@@ -136,7 +137,11 @@ class Lexicon:
 
 def likeness(first: Column | str, second: Column | str) -> Column:
     """The share of signatures that agree, among those with terms in either text; 1 if none has."""
-    agree = F.zip_with(first, second, lambda a, b: F.when((a != NO_TERMS) | (b != NO_TERMS), a == b))
+
+    def compare(a: Column, b: Column) -> Column:
+        return F.when((a != NO_TERMS) | (b != NO_TERMS), a == b)
+
+    agree = F.zip_with(first, second, compare)
     share = F.try_divide(F.size(F.filter(agree, lambda a: a)), F.size(F.array_compact(agree)))
     return F.coalesce(share, F.lit(1.0))
 

@@ -22,8 +22,8 @@ from hemarisk.sources.folder import DataFolder
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    return spread(DataFolder(spark, data_dir).table(name))
+def read_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
+    return spread(DataFolder(spark, folder).table(name))
 
 
 def load_tokenizer(spark: SparkSession, path: str | None = None) -> BytePairTokenizer:

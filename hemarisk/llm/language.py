@@ -56,7 +56,7 @@ def _training_passages(text: str) -> list[str]:
 
 
 def presence(passages: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Unit-length presence vectors of hashed n-grams: the features in use, and a row per passage."""
+    """Unit presence vectors of hashed n-grams: the features in use, and a row per passage."""
     padded = [f" {passage} " + "\0" * (MAX_NGRAM - 1) for passage in passages]
     codes = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
     n_starts = len(codes) - MAX_NGRAM + 1

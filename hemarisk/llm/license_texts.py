@@ -21,6 +21,8 @@ GNU = {
     "AGPL-3.0": ("Affero General Public License", "3"),
 }
 
+_GNU_NOTICE = "GNU {} as published by the Free Software Foundation, either version {}"
+
 _BSD_CONDITIONS = (
     "Redistribution and use in source and binary forms, with or without modification, are permitted"
     " provided that the following conditions are met: 1. Redistributions of source code must retain"
@@ -62,10 +64,7 @@ TEMPLATES = (
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
     ("CC0-1.0", "CC0 1.0 Universal"),
     *((name, f"GNU {title}, version {version}") for name, (title, version) in GNU.items()),
-    *(
-        (name, f"GNU {title} as published by the Free Software Foundation, either version {version}")
-        for name, (title, version) in GNU.items()
-    ),
+    *((name, _GNU_NOTICE.format(title, version)) for name, (title, version) in GNU.items()),
     *(
         (f"CC-{short}-{version}", f"{wording} {version}")
         for short, spelled in CREATIVE_COMMONS.items()

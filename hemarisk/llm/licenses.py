@@ -111,7 +111,7 @@ class LicenseScanner:
         """One row per row of `docs`: its `doc_id`, sorted `licenses` and all its `matches`.
 
         A match has a `license`, its exact `containment`, the template's `n_shingles`, and the
-        `first_word` and `last_word` that it covers, counted from 0. Each template is reported at its
+        `first_word` and `last_word` that it covers, from 0. Each template is reported at its
         best place, or the first of equals. Similar wordings can match in one place, so `licenses`
         leaves out a match that overlaps a more complete or, failing that, a longer one.
 
@@ -131,7 +131,7 @@ class LicenseScanner:
         )
 
     def _retrieve(self, rows: DataFrame) -> DataFrame:
-        """Per document `key`, the `candidates`: each a `template` and a colliding window's `start`."""
+        """Per document `key`, `candidates`: each a `template` and a colliding window's `start`."""
         # Of the settings with equal rows, the one with most bands has the keys of all the others.
         settings = list({b.rows: b for b in sorted(piece.bands for piece in self.pieces)}.values())
         keys = F.coalesce(
@@ -153,7 +153,7 @@ class LicenseScanner:
         )
 
     def _windows(self, run: Column) -> Column:
-        """A text's windows, less those that share no shingle with a template and so cannot collide."""
+        """A text's windows, less those that share no shingle with a template and cannot collide."""
         known = sorted({shingle for template in self.templates for shingle in template.shingles})
         hits = F.array_compact(F.transform(run, lambda s, i: F.when(s.isin(known), i - i % PIECE)))
         starts = F.transform(hits, lambda i: F.array(F.greatest(i - PIECE, F.lit(0)), i))
@@ -173,7 +173,8 @@ class LicenseScanner:
             wanted, reach = sets[number], reaches[number]
             start = F.greatest(candidate["start"] - reach, F.lit(0))
             stop = F.least(candidate["start"] + WINDOW + reach, F.size(run))
-            places = F.filter(F.sequence(start, stop - 1), lambda i: F.array_contains(wanted, run[i]))
+            nearby = F.sequence(start, stop - 1)
+            places = F.filter(nearby, lambda i: F.array_contains(wanted, run[i]))
 
             def describe(found: Column) -> Column:
                 n_common = F.size(F.array_distinct(F.transform(found, lambda i: run[i])))
@@ -184,16 +185,17 @@ class LicenseScanner:
                     F.array_min(found).alias("first_word"),
                     (F.array_max(found) + SHINGLE_WORDS - 1).alias("last_word"),
                 )
-                return F.struct(number.alias("template"), (-n_common).alias("rank"), match.alias("m"))
+                order = number.alias("template"), (-n_common).alias("rank")
+                return F.struct(*order, match.alias("match"))
 
             return let(places, describe)
 
         def best(ranked: Column) -> Column:
             def wins(entry: Column, i: Column) -> Column:
                 follows = entry["template"].eqNullSafe(F.get(ranked, i - 1)["template"])
-                return ~follows & (entry["m"]["containment"] >= self.min_containment)
+                return ~follows & (entry["match"]["containment"] >= self.min_containment)
 
-            return F.filter(ranked, wins)["m"]
+            return F.filter(ranked, wins)["match"]
 
         return let(F.sort_array(F.transform(candidates, measure)), best)
 

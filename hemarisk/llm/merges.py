@@ -1,7 +1,7 @@
 """Byte-pair merging with a segment tree over the byte positions of a piece.
 
 Leaf i holds the rank of the pair that starts at byte i, with i in its low bits, and an inner node
-holds the smaller of its children. The root is thus the leftmost pair of lowest rank. A merge changes
+holds its smaller child. The root is thus the leftmost pair of lowest rank. A merge changes
 three leaves: its own, the absorbed token's and the live left neighbour's. Each costs one path to
 the root, so a piece of n bytes takes O(n log n) whatever its content.
 """

@@ -45,6 +45,10 @@ THRESHOLDS = (1, 2, 3, 5)
 MAX_STEMS = 5000
 N_FOLDS = 3
 
+# Calibration also sees each text joined with this many ordinary ones, under its own label, so that
+# a toxic passage is not excused by a long text around it.
+PADDING_TEXTS = 5
+
 # A stem is typical of toxic text if it is this many times commoner there, and the log likelihood
 # ratio of that difference is at least `MIN_EVIDENCE`.
 MIN_LIFT = 20
@@ -115,13 +119,13 @@ class Dictionaries:
 
         return packed_sizes(self.ordinary) - packed_sizes(self.toxic), by_text
 
-    def evidence(self, texts: pa.Array) -> np.ndarray:
-        """Per text: 1, and the logarithms of its number of windows and of those above thresholds."""
+    def window_counts(self, texts: pa.Array) -> np.ndarray:
+        """Per text: its number of windows, then the number that reach each of the thresholds."""
         rows = []
         for _, part in text_slices(texts):
             savings, by_text = self.savings(part)
             above = np.add.reduceat(savings[:, None] >= THRESHOLDS, by_text[:-1], dtype=np.int64)
-            rows.append(np.c_[np.ones(len(part)), np.log(np.diff(by_text)), np.log1p(above)])
+            rows.append(np.c_[np.diff(by_text), above])
         return np.concatenate(rows)
 
 
@@ -162,17 +166,24 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(logits / 2)) / 2
 
 
-def _calibrate(evidence: np.ndarray, toxic: np.ndarray, toxic_share: float) -> np.ndarray:
-    """Ridge logistic weights, for a corpus with the given share of toxic texts."""
+def _inputs(counts: np.ndarray) -> np.ndarray:
+    return np.c_[np.ones(len(counts)), np.log1p(counts)]
+
+
+def _calibrate(counts: np.ndarray, toxic: np.ndarray, toxic_share: float) -> np.ndarray:
+    """Ridge logistic weights for window counts, in a corpus with the given share of toxic texts."""
     if not 0 < toxic.sum() < len(toxic):
-        return np.r_[3.0 if toxic.any() else -3.0, np.zeros(evidence.shape[1] - 1)]
-    order = np.lexsort([toxic, *evidence.T])
-    evidence, toxic = evidence[order], toxic[order]
-    ridge, weights = 0.3, np.zeros(evidence.shape[1])
+        return np.r_[3.0 if toxic.any() else -3.0, np.zeros(counts.shape[1])]
+    order = np.lexsort([toxic, *counts.T])
+    counts, toxic = counts[order], toxic[order]
+    padding = np.random.default_rng(0).choice(counts[~toxic], (PADDING_TEXTS, len(counts)))
+    inputs, toxic = _inputs(np.r_[counts, counts + padding.sum(axis=0)]), np.tile(toxic, 2)
+
+    weights, ridge = np.zeros(inputs.shape[1]), np.r_[0.01, np.ones(counts.shape[1])]
     # Steps by a fixed bound on the curvature cannot overshoot, even if the classes are separable.
-    step = np.linalg.inv(evidence.T @ evidence / 4 + ridge * np.eye(len(weights)))
-    for _ in range(2000):
-        weights += step @ (evidence.T @ (toxic - _sigmoid(evidence @ weights)) - ridge * weights)
+    step = np.linalg.inv(inputs.T @ inputs / 4 + np.diag(ridge))
+    for _ in range(1000):
+        weights += step @ (inputs.T @ (toxic - _sigmoid(inputs @ weights)) - ridge * weights)
     weights[0] += math.log(toxic_share / (1 - toxic_share) * (~toxic).sum() / toxic.sum())
     return weights
 
@@ -203,22 +214,24 @@ class ToxicityModel:
             .distinct()
             .repartition(sample_tasks(docs.sparkSession))
         )
-        counts, folds = _stem_counts(sample), range(N_FOLDS)
-        without = [_train_dictionaries(counts, [k for k in folds if k != own]) for own in folds]
+        stems, folds = _stem_counts(sample), range(N_FOLDS)
+        without = [_train_dictionaries(stems, [k for k in folds if k != own]) for own in folds]
 
-        @F.arrow_udf("array<double>")
-        def unseen_evidence(texts: pa.Array, fold: pa.Array) -> pa.Array:
-            evidence = np.empty((len(texts), 2 + len(THRESHOLDS)))
+        @F.arrow_udf("array<bigint>")
+        def unseen_counts(texts: pa.Array, fold: pa.Array) -> pa.Array:
+            counts = np.empty((len(texts), 1 + len(THRESHOLDS)), np.int64)
             for own in fold.unique().to_pylist():
                 rows = fold.to_numpy() == own
-                evidence[rows] = without[own].evidence(texts.filter(rows))
-            return pa.array(evidence.tolist(), pa.list_(pa.float64()))
-
-        scored = sample.select(unseen_evidence("text", "fold"), "label").collect()
-        evidence = np.array([row[0] for row in scored]).reshape(-1, 2 + len(THRESHOLDS))
-        toxic = np.array([row[1] for row in scored], bool)
-        weights = _calibrate(evidence, toxic, totals.get(True, 0) / max(1, sum(totals.values())))
-        return cls(_train_dictionaries(counts, folds), weights)
+                counts[rows] = without[own].window_counts(texts.filter(rows))
+            return pa.array(counts.tolist(), pa.list_(pa.int64()))
+
+        unseen = sample.select(unseen_counts("text", "fold").alias("counts"), "label").collect()
+        weights = _calibrate(
+            np.array([row.counts for row in unseen]).reshape(-1, 1 + len(THRESHOLDS)),
+            np.array([row.label for row in unseen], bool),
+            totals.get(True, 0) / max(1, sum(totals.values())),
+        )
+        return cls(_train_dictionaries(stems, folds), weights)
 
     def score(self, text: Column | str) -> Column:
         """The probability that a text is toxic, from all its windows.
@@ -228,6 +241,7 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            return pa.array(_sigmoid((self.dictionaries.evidence(texts) * self.weights).sum(axis=1)))
+            inputs = _inputs(self.dictionaries.window_counts(texts))
+            return pa.array(_sigmoid((inputs * self.weights).sum(axis=1)))
 
         return toxicity(text)

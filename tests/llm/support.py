@@ -67,7 +67,8 @@ def awkward_documents(spark):
     ids = [*range(len(ODD_TEXTS)), 20, 20, 20, None, None]
     sources = ["a", None, "b"] * 4
     sources[7:9] = ["a", "a"]
-    return with_clashing_columns(documents(spark, texts, sources, ids, [None, "en"] * 3 + ["en"] * 6))
+    langs = [None, "en"] * 3 + ["en"] * 6
+    return with_clashing_columns(documents(spark, texts, sources, ids, langs))
 
 
 def stored(data_dir, table="documents"):

@@ -7,7 +7,13 @@ from hemarisk.llm.boilerplate import remove_boilerplate
 from tests.llm.support import awkward_documents, by_id, documents
 from tests.support.compare import assert_same_rows, run_sql
 
-TEXTS = ["Menu\nfirst\n\nOurs", " Menu\r\nsecond\n\nMenu", "Menu", "Ours\nOurs\n\nPair", "Pair\nMenu"]
+TEXTS = [
+    "Menu\nfirst\n\nOurs",
+    " Menu\r\nsecond\n\nMenu",
+    "Menu",
+    "Ours\nOurs\n\nPair",
+    "Pair\nMenu",
+]
 SITES = ["a", "b", "c", "a", None]
 
 
@@ -21,7 +27,7 @@ def test_spread_over_sites_counts_and_frequency_does_not(spark, keep_first):
 
 def test_the_threshold_is_exact_where_a_coarse_sketch_is_not(spark, huge_corpus):
     spreads = [10, *range(190, 211), 400]
-    texts = ["\n".join(f"on {n} sites" for n in spreads if (site + n) % 400 < n) for site in range(400)]
+    texts = ["\n".join(f"on {n} sites" for n in spreads if (i + n) % 400 < n) for i in range(400)]
     docs = documents(spark, texts, [f"site{i}" for i in range(400)])
     cleaned = remove_boilerplate(docs, min_sites=200, sketch_bits=6).collect()
     left = Counter(line for row in cleaned for line in row.text.splitlines())

@@ -1,6 +1,7 @@
 import base64
 import os
 from hashlib import sha256
+from itertools import pairwise
 from pathlib import Path
 from random import Random
 
@@ -21,7 +22,7 @@ from tests.llm.support import ODD_TEXTS, awkward_documents, by_id, documents, ph
 def library():
     lines = Path(os.environ["TOKENIZER_DIR"], jobs.RANKS_FILE).read_bytes().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 @pytest.fixture(scope="module")
@@ -31,8 +32,8 @@ def tokenizer(spark):
 
 def merged_by_scanning(piece, ranks):
     parts = [bytes([byte]) for byte in piece]
-    while pairs := [(ranks[p], i) for i, p in enumerate(map(bytes.__add__, parts, parts[1:])) if p in ranks]:
-        _, i = min(pairs)
+    while ranks.keys() & (pairs := [a + b for a, b in pairwise(parts)]):
+        _, i = min((ranks[pair], i) for i, pair in enumerate(pairs) if pair in ranks)
         parts[i : i + 2] = [parts[i] + parts[i + 1]]
     return [ranks[part] for part in parts]
 
@@ -68,7 +69,8 @@ def test_odd_rows_and_empty_tables_pass_through(spark, tokenizer):
 
 
 def test_unknown_ids_decode_to_null(spark, tokenizer):
-    ids = small_table(spark, [[None], [[]], [[-1]], [[10**6]], [[None]], [[0, 1]]], "ids array<int>")
+    lists = [None, [], [-1], [10**6], [None], [0, 1]]
+    ids = small_table(spark, zip(lists), "ids array<int>")
     decoded = [row[0] for row in ids.select(tokenizer.decode("ids")).collect()]
     assert decoded == [None, b"", None, None, None, b'!"']
 
@@ -84,5 +86,6 @@ def test_job_encodes_once_and_matches_the_library(spark, corpus_dir, library):
     rows = by_id(result)
     for doc in stored(corpus_dir):
         ids = library.encode_ordinary(doc["text"])
-        digests = (sha256(text.encode()).hexdigest() for text in (",".join(map(str, ids)), doc["text"]))
+        hashed = ",".join(map(str, ids)), doc["text"]
+        digests = (sha256(text.encode()).hexdigest() for text in hashed)
         assert rows[doc["doc_id"]] == (doc["doc_id"], len(ids), *digests)

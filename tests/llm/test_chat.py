@@ -71,5 +71,6 @@ def test_job_is_native_and_matches_a_plain_rendering(spark, corpus_dir):
             heads = {role: f"user name={role}" for role, _ in said}
             heads |= {name: "assistant", "system": "system"}
             text = "".join(f"<|im_start|>{heads[role]}\n{text}<|im_end|>\n" for role, text in said)
-            wanted[conv_id, name] = (text, [f"{text}<|im_end|>" for role, text in said if role == name])
+            own = [f"{text}<|im_end|>" for role, text in said if role == name]
+            wanted[conv_id, name] = (text, own)
     assert {(r.conv_id, r.participant): (r.text, trained_on(r)) for r in result.collect()} == wanted

@@ -41,7 +41,8 @@ def test_order_case_repeats_and_terms_outside_the_band_do_not_matter(spark, lexi
 def test_likeness_falls_as_more_of_a_text_is_replaced(spark, lexicon):
     def mean_likeness(n_replaced):
         other = F.split(F.element_at(F.lit(TEXTS[::-1]), F.expr("int(doc_id) + 1")), " ")
-        mixed = F.concat(F.slice(other, 1, n_replaced), F.slice(F.split("text", " "), n_replaced + 1, 150))
+        rest = F.slice(F.split("text", " "), n_replaced + 1, 150)
+        mixed = F.concat(F.slice(other, 1, n_replaced), rest)
         docs = documents(spark, TEXTS[:50]).withColumn("mixed", F.array_join(mixed, " "))
         docs = lexicon.with_fingerprints(lexicon.with_fingerprints(docs), "mixed", "changed")
         return docs.agg(F.avg(likeness("fingerprint", "changed"))).first()[0]
@@ -50,7 +51,7 @@ def test_likeness_falls_as_more_of_a_text_is_replaced(spark, lexicon):
     assert none == 1 > few > 0.5 > half > 3 * everything
 
 
-def test_odd_rows_get_the_same_fingerprints_with_a_lexicon_too_large_to_broadcast(spark, lexicon, request):
+def test_odd_rows_get_the_same_fingerprints_from_a_joined_lexicon(spark, lexicon, request):
     docs = awkward_documents(spark)
     rows = lexicon.with_fingerprints(docs).collect()
     assert [row[:-1] for row in rows] == docs.collect()

@@ -15,7 +15,8 @@ from tests.support.compare import assert_same_rows, run_sql
 
 def shingle_set(text, n_words):
     tokens = words(re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
-    return {tuple(tokens[i : i + n_words]) for i in range(max(len(tokens) - n_words + 1, bool(tokens)))}
+    n_shingles = max(len(tokens) - n_words + 1, bool(tokens))
+    return {tuple(tokens[i : i + n_words]) for i in range(n_shingles)}
 
 
 def all_links(sets, percent):
@@ -47,7 +48,7 @@ def crowded_corpus():
     return texts
 
 
-@pytest.mark.parametrize(("n_words", "percent", "huge"), [(5, 80, False), (5, 80, True), (2, 50, False)])
+@pytest.mark.parametrize("n_words, percent, huge", [(5, 80, False), (5, 80, True), (2, 50, False)])
 def test_join_matches_all_pairs(spark, request, n_words, percent, huge):
     if huge:
         request.getfixturevalue("huge_corpus")
@@ -77,7 +78,8 @@ def test_null_and_repeated_ids(spark):
     nameless_copy = docs.where("doc_id = 3").selectExpr("bigint(NULL)", "* EXCEPT (doc_id)")
     join = JaccardJoin(docs.union(nameless_copy))
     rows = Counter(join.components().select("doc_id", "component_id", "n_links").collect())
-    assert {(20, 20, 1): 2, (20, 20, 0): 1, (None, None, 0): 2, (None, 3, 1): 1}.items() <= rows.items()
+    odd = {(20, 20, 1): 2, (20, 20, 0): 1, (None, None, 0): 2, (None, 3, 1): 1}
+    assert odd.items() <= rows.items()
     assert Counter(join.deduplicated().collect()) == Counter(set(docs.collect()))
 
 

@@ -22,13 +22,15 @@ def predicted(model, docs):
 def model(spark):
     langs = list(SYLLABLES) * 40
     texts = [prose(40, seed, SYLLABLES[lang]) for seed, lang in enumerate(langs)]
-    return LanguageModel.fit(documents(spark, [*texts, None, "", "x"], langs=[*langs, "aa", "aa", None]))
+    docs = documents(spark, [*texts, None, "", "x"], langs=[*langs, "aa", "aa", None])
+    return LanguageModel.fit(docs)
 
 
 def test_the_kernel_counts_shared_ngrams():
     texts = ["the cat sat", "a cat", "", "漢字 the"]
     grams = [
-        {f" {text} "[i : i + n] for n in range(1, 5) for i in range(len(text) + 3 - n)} for text in texts
+        {f" {text} "[i : i + n] for n in range(1, 5) for i in range(len(text) + 3 - n)}
+        for text in texts
     ]
     _, vectors = presence(texts)
     wanted = [[len(a & b) / math.sqrt(len(a) * len(b)) for b in grams] for a in grams]
@@ -36,7 +38,8 @@ def test_the_kernel_counts_shared_ngrams():
 
 
 def test_unseen_texts_are_identified_from_all_their_length(spark, model):
-    texts = [prose(n, 1000 + n, SYLLABLES[lang]).upper() for lang in SYLLABLES for n in (5, 50, 5000)]
+    sizes = (5, 50, 5000)
+    texts = [prose(n, 1000 + n, SYLLABLES[lang]).upper() for lang in SYLLABLES for n in sizes]
     mixed = f"{prose(3000, 0, SYLLABLES['aa'])} {prose(60_000, 0, SYLLABLES['bb'])}"
     found = predicted(model, documents(spark, [*texts, mixed]))
     assert [row.lang for row in found] == ["aa"] * 3 + ["bb"] * 3 + ["cc"] * 3 + ["bb"]

@@ -69,7 +69,8 @@ def test_edits_are_tolerated_up_to_the_threshold(spark, scanner, huge_corpus):
     ]
     rows = by_id(scanner.scan(documents(spark, texts)))
     assert found(rows[0]) == contained(texts[0]) and 0.8 < rows[0].matches[0].containment < 1
-    assert [rows[i].licenses for i in range(4)] == [["MIT"], [], [], ["All-Rights-Reserved", "CC-BY-4.0"]]
+    assert [rows[i].licenses for i in range(3)] == [["MIT"], [], []]
+    assert rows[3].licenses == ["All-Rights-Reserved", "CC-BY-4.0"]
 
 
 def test_odd_rows_each_get_a_result(spark, scanner):

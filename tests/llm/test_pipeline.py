@@ -29,7 +29,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert set(mixed) <= set(distinct) and max(Counter(mixed).values()) == 2
     n_words = [sum(len(row.text.split()) for row in rows) for rows in (distinct, mixed)]
     assert n_words[1] == pytest.approx(1.5 * n_words[0], rel=0.03)
-    decoded = encoded.select("doc_id", jobs.load_tokenizer(spark).decode("token_ids").cast("string"))
+    text = jobs.load_tokenizer(spark).decode("token_ids").cast("string")
+    decoded = encoded.select("doc_id", text)
     assert Counter(decoded.collect()) == Counter((row.doc_id, row.text) for row in mixed)
 
 

@@ -1,6 +1,7 @@
 import re
 from collections import Counter
 from random import Random
+from statistics import mean
 
 import pytest
 
@@ -23,17 +24,18 @@ def plain_counts(text):
     lines = [line for line in (text or "").split("\n") if words(line)]
     windows = [tuple(tokens[i : i + 5]) for i in range(len(tokens) - 4)]
     seen = Counter(windows)
+    repeated = [start for start, window in enumerate(windows) if seen[window] > 1]
     return {
         "n_words": len(tokens),
         "word_chars": sum(map(len, tokens)),
         "n_symbols": len(re.findall("[#*$%&|<>]", text or "")),
         "n_dup_lines": len(lines) - len(set(lines)),
-        "n_repeat_words": len({i + k for i, w in enumerate(windows) if seen[w] > 1 for k in range(5)}),
+        "n_repeat_words": len({start + k for start in repeated for k in range(5)}),
     }
 
 
 def assessed(spark, texts, *arguments):
-    rows = by_id(documents(spark, texts).select("doc_id", assess("text", *arguments).alias("found")))
+    rows = by_id(documents(spark, texts).withColumn("found", assess("text", *arguments)))
     return [rows[i].found for i in range(len(texts))]
 
 
@@ -88,5 +90,5 @@ def test_report_follows_the_counts_and_agrees_with_the_labels(spark, corpus_dir)
         assert row.base_failed == (row.n_words < 10 or 100 * row.n_repeat_words > 20 * row.n_words)
         assert not (row.kept and row.base_failed)
     labels = stored(corpus_dir, "labels")
-    agreement = sum(rows[label["doc_id"]].kept == label["quality"] for label in labels) / len(labels)
+    agreement = mean(rows[label["doc_id"]].kept == label["quality"] for label in labels)
     assert agreement == pytest.approx(1, abs=0.05)

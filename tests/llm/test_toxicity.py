@@ -34,7 +34,8 @@ def model(spark):
     toxic = [int(i % 5 == 0) for i in range(300)]
     texts = [(insulting if flag else prose)(20 + i, i) for i, flag in enumerate(toxic)]
     odd_labels = [(None, 1), (1, None), (0, 1), (300, 0), (999, 1)]
-    return ToxicityModel.fit(documents(spark, [*texts, None]), labels(spark, [*enumerate(toxic), *odd_labels]))
+    docs = documents(spark, [*texts, None])
+    return ToxicityModel.fit(docs, labels(spark, [*enumerate(toxic), *odd_labels]))
 
 
 def test_only_a_toxic_word_packs_better_with_the_toxic_dictionary():
@@ -49,7 +50,7 @@ def test_only_a_toxic_word_packs_better_with_the_toxic_dictionary():
 def test_unseen_texts_are_told_apart_from_all_their_length(spark, model):
     sizes = (10, 100, 1000)
     ordinary = [prose(n, 1000 + n) for n in (*sizes, 50_000)]
-    toxic = [*(insulting(n, 1000 + n) for n in sizes), f"{ordinary[-1]} {insulting(20_000, 0)}"]
+    toxic = [*(insulting(n, 1000 + n) for n in sizes), f"{ordinary[-1]} {insulting(100, 0)}"]
     found = scores(model, documents(spark, ordinary + toxic))
     assert [score >= 0.5 for score in found] == [False] * 4 + [True] * 4
 
@@ -61,10 +62,13 @@ def test_odd_rows_score_low(spark, model):
     assert scores(model, documents(spark, [])) == []
 
 
-@pytest.mark.parametrize("rows", [[], [(20, 0)], [(20, 0), (3, 1), (4, 0)], [(98, 0), (99, 1), (97, 0)]])
+@pytest.mark.parametrize(
+    "rows", [[], [(20, 0)], [(20, 0), (3, 1), (4, 0)], [(98, 0), (99, 1), (97, 0)]]
+)
 def test_too_few_labels_still_give_low_scores(spark, rows):
     docs = awkward_documents(spark)
-    assert all(0 <= score < 0.5 for score in scores(ToxicityModel.fit(docs, labels(spark, rows)), docs))
+    model = ToxicityModel.fit(docs, labels(spark, rows))
+    assert all(0 <= score < 0.5 for score in scores(model, docs))
 
 
 def test_job_finds_held_out_toxic_documents(spark, corpus_dir):
