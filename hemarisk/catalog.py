@@ -50,4 +50,8 @@ def _jobs(module: ModuleType) -> Iterator[Callable]:
                 yield member
 
 
-JOBS = {job.__name__: job for module in MODULES for job in _jobs(module)}
+def jobs_of(*modules: ModuleType) -> dict[str, Callable]:
+    return {job.__name__: job for module in modules for job in _jobs(module)}
+
+
+JOBS = jobs_of(*MODULES)

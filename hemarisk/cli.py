@@ -6,7 +6,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from hemarisk.catalog import JOBS
@@ -30,12 +30,13 @@ def _defaults(job: Callable) -> dict[str, Any]:
     return {p.name: p.default for p in parameters if p.default is not inspect.Parameter.empty}
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="hemarisk", description="Run a survival analytics job.")
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="hemarisk", description="Run a job on a data folder.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         summary = inspect.getdoc(job)
-        command = commands.add_parser(name, help=summary.splitlines()[0], description=summary)
+        first_line = summary.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=first_line, description=summary)
         command.add_argument("data_dir", help="the folder with the input tables")
         command.add_argument("--output-dir", help="where to store the result and other outputs")
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
@@ -63,10 +64,10 @@ def job_arguments(job: Callable, settings: Sequence[tuple[str, Any]]) -> dict[st
     return arguments
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    parser = _parser()
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
+    parser = _parser(jobs)
     options = parser.parse_args(argv)
-    job = JOBS[options.job]
+    job = jobs[options.job]
     try:
         arguments = job_arguments(job, options.set)
     except (AttributeError, TypeError) as error:

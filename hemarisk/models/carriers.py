@@ -22,34 +22,45 @@ _SCHEMA = "position int, n_carriers bigint, n_deaths bigint, hazard_ratio double
 
 def _count_carriers(part: Slice) -> Iterator:
     for block in part.blocks:
-        carried = block.features.dense(1) > 0
-        counts = (len(carried), carried.sum(axis=0), carried[block.event].sum(axis=0))
-        yield ("counts", part.number), counts
+        carried = block.features
+        deaths = np.bincount(carried.columns[block.event[carried.rows]], minlength=carried.width)
+        yield ("counts", part.number), (carried.n_rows, carried.column_lengths, deaths)
 
 
-def _sum_expected(
-    coefficients: np.ndarray, later_patients: np.ndarray, later_carriers: np.ndarray, part: Slice
-) -> Iterator:
+def _carrier_shares(
+    later_patients: np.ndarray, later_carriers: np.ndarray, part: Slice
+) -> Iterator[Block]:
+    """Replace each block's features by each gene's share of those at risk at its death times."""
+    patients, carriers = RiskSets(later_patients[part.number]), later_carriers[part.number]
+    for block in part.blocks:
+        carried, shape = block.features, (len(block.n_at_risk) + 1, len(carriers))
+        first_time = np.searchsorted(block.n_at_risk, carried.rows, side="right")
+        joining = np.zeros(shape)
+        np.add.at(joining, (first_time, carried.columns), 1)
+        carrying = carriers + joining.cumsum(axis=0)
+        carriers = carrying[-1]
+        block.features = carrying[:-1] / patients.totals(block, np.ones(carried.n_rows))[:, None]
+        yield block
+
+
+def _sum_expected(coefficients: np.ndarray, part: Slice) -> Iterator:
     """Per gene, the mean and variance of the deaths that its carriers should have had."""
-    patients = RiskSets(later_patients[part.number])
-    carriers = RiskSets(later_carriers[part.number])
     for block in part.blocks:
-        at_risk = patients.totals(block, np.ones(len(block.time)))[:, None]
-        carrying = carriers.totals(block, block.features.dense(1))
-        hazard = carrying * np.exp(coefficients)
-        share = hazard / (at_risk - carrying + hazard)
-        deaths = block.deaths[NO_FOLD]
+        hazard = block.features * np.exp(coefficients)
+        share, deaths = hazard / (1 - block.features + hazard), block.deaths[NO_FOLD]
         yield "expected", (deaths @ share, deaths @ (share * (1 - share)))
 
 
 def _fit_batch(blocks: Blocks, penalty: float) -> tuple[np.ndarray, ...]:
+    """Who is at risk never changes, so it is counted once and Newton steps see only death times."""
     patients, carriers, deaths = blocks.by_slice(blocks.run(_count_carriers), "counts")
+    shares = partial(_carrier_shares, before_each(patients), before_each(carriers))
+    blocks.rewrite(shares, durable=False)
     observed = deaths.sum(axis=0)
     coefficients = np.zeros(len(observed))
     low, high = np.full_like(coefficients, -np.inf), np.full_like(coefficients, np.inf)
     while True:
-        task = partial(_sum_expected, coefficients, before_each(patients), before_each(carriers))
-        expected, variance = blocks.run(task)["expected"]
+        expected, variance = blocks.run(partial(_sum_expected, coefficients))["expected"]
         curvature = variance + penalty
         step = (observed - expected - penalty * coefficients) / curvature
         low, high = np.where(step > 0, coefficients, low), np.where(step < 0, coefficients, high)

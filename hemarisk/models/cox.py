@@ -184,7 +184,7 @@ def _sum_supports(part: Slice) -> Iterator:
 
 
 def _feature_groups(blocks: Blocks, width: int) -> list[np.ndarray]:
-    """The preconditioner's blocks. Features of the same patients, often collinear, stay together."""
+    """The preconditioner's blocks. Features of the same patients, often collinear, share one."""
     n_groups = min(width, math.ceil(width**2 / PRECONDITIONER_CELLS))
     if n_groups == 1:
         return [np.arange(width)]
@@ -199,7 +199,8 @@ class _Information:
         keys = [("group", fold, number) for number in range(len(groups))]
         self.totals, self.means = np.zeros((2, blocks.n_slices, sum(map(len, groups))))
         for key, columns in zip(keys, groups, strict=True):
-            self.totals[:, columns], self.means[:, columns], self.weights = blocks.by_slice(sums, key)
+            totals, means, self.weights = blocks.by_slice(sums, key)
+            self.totals[:, columns], self.means[:, columns] = totals, means
         self.later = before_each(self.totals)
         self.blocks = [self._block(c, *sums[key]) for key, c in zip(keys, groups, strict=True)]
 

@@ -108,7 +108,8 @@ class Binning:
         found = training.statistics.thresholds(folds, max_bins)
         found = found[found["position"].isin(positions)].explode("thresholds").dropna()
         # Complex numbers sort by column and then by threshold.
-        keys = np.searchsorted(positions, found["position"]) + 1j * found["thresholds"].astype(float)
+        columns = np.searchsorted(positions, found["position"])
+        keys = columns + 1j * found["thresholds"].astype(float)
         grid = np.unique(keys)
         cuts, cut_of_run = {}, {}
         for fold in folds:
@@ -171,7 +172,8 @@ class BlockCodes:
             entries = np.flatnonzero(gather(used, self._rows))
             rows = gather(self._rows, entries)
             cells = gather((labels.astype(np.intp) - 1) * width, rows)
-            cells += np.repeat(cut, np.diff(np.searchsorted(entries, self._starts), append=len(rows)))
+            sizes = np.diff(np.searchsorted(entries, self._starts), append=len(rows))
+            cells += np.repeat(cut, sizes)
             sums = (np.bincount(cells, gather(a, rows), n_nodes * width) for a in amounts)
         for amount, table in zip(amounts, sums, strict=True):
             table = table.astype(float, copy=False).reshape(n_nodes, width)

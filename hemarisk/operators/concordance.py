@@ -93,7 +93,7 @@ def concordance(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Both indexes per group, from patients with a label, a censoring `weight` and a `risk`.
 
     `cindex` is the headline value and `method` says which index it is; `harrell` and the pair
-    counts are unweighted. Patients without a finite risk only count in `n_unscored`. The pair counts
+    counts are unweighted. Patients without a finite risk only count in `n_unscored`. Pair counts
     are exact; reading one beyond 2⁶³ fails, while the indexes remain available.
     """
     rows = materialize(_pair_rows(scored, *by))

@@ -115,7 +115,7 @@ def _exact_pair_sum(masses: Points, query_sets: Sequence[Points]) -> list[np.nda
 def _exact_dot(amount: np.ndarray, mass: np.ndarray) -> np.ndarray:
     """The sums of products by channel, as two rows that add up to them.
 
-    Whole numbers in the first channel, such as counts of pairs, can outgrow the 53 bits of a double.
+    Whole numbers in the first channel, such as counts of pairs, can outgrow a double's 53 bits.
     They are then summed as integers, and the second row takes what rounding the total leaves over.
     """
     totals = np.pad((amount * mass).sum(axis=0)[None], ((0, 1), (0, 0)))

@@ -131,7 +131,7 @@ def _count_cells(values: DataFrame, key: str, bucket: Column) -> DataFrame:
     )
 
 
-_MIDDLES = "n bigint, mean double, variance double, rank bigint, low double, high double, size bigint"
+_MIDDLES = "n long, mean double, variance double, rank long, low double, high double, size long"
 
 
 def _middles(cells: _Cells, held_out: int) -> Iterator[dict]:

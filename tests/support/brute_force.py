@@ -84,7 +84,7 @@ def boosted_times(matrix, time, scored, n_trees: int) -> np.ndarray:
 
     def grow(residual, own, others, depth):
         candidates = [
-            (residual[left].sum() ** 2 / left.sum() + residual[right].sum() ** 2 / right.sum(), j, v)
+            (sum(residual[side].sum() ** 2 / side.sum() for side in (left, right)), j, v)
             for j, values in enumerate(matrix.T if depth else ())
             for v in np.unique(values[own])
             if min((left := own & (values <= v)).sum(), (right := own & (values > v)).sum()) >= 20

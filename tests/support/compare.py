@@ -58,9 +58,9 @@ def assert_same_rows(actual: pa.Table, wanted: pa.Table) -> None:
         _assert_same_column(name, actual[name], wanted[name])
 
 
-def run_jobs(spark, jobs: dict, data_dir: str) -> dict:
+def run_jobs(spark, jobs: dict, data_dir: str, at_once: int = 4) -> dict:
     """Finished futures with each job's result. Small jobs leave room to run several at once."""
-    with ThreadPoolExecutor(max_workers=4) as pool:
+    with ThreadPoolExecutor(max_workers=at_once) as pool:
         return {
             name: pool.submit(lambda job: job(spark, data_dir).toArrow(), job)
             for name, job in jobs.items()

@@ -24,11 +24,15 @@ def plan(rows, capsys) -> str:
 
 
 def test_features_are_built_in_the_jvm_from_few_columns(spark, small_dir, capsys):
-    text = plan(Study(spark, small_dir).features(), capsys)
+    text = plan(Study(spark, small_dir).features("test"), capsys)
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop|SinglePartition", text)
     assert not re.search("allele|protein_change|center", text)
 
 
+def test_training_features_start_from_the_stored_terms(spark, small_dir):
+    assert not any("molecular" in path for path in Study(spark, small_dir).features().inputFiles())
+
+
 def test_a_cluster_session_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

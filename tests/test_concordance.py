@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from hemarisk.operators.approximate import concordance_bounds
 from hemarisk.operators.concordance import bootstrap_concordance, concordance, evaluate_risk
 from hemarisk.operators.curves import censoring_weights
-from hemarisk.operators.dominance import Points, dominated_mass
+from hemarisk.operators.dominance import Points, dominated_mass, pair_sums
 from tests.support import brute_force
 from tests.support.cohorts import simulate, to_spark
 from tests.support.compare import frame
@@ -38,6 +38,18 @@ def test_dominated_mass_matches_all_pairs(masses, queries):
     np.testing.assert_array_equal(totals, dominated @ amount)
 
 
+def test_pair_counts_stay_exact_beyond_the_precision_of_doubles(spark):
+    n = 3_000_000_001
+
+    def crowds(rows):
+        x, amount = rows["x"].to_numpy(), np.full((len(rows), 1), float(n))
+        return [Points(x, -x, amount)] * 2
+
+    rows = spark.range(2).selectExpr("double(id) AS x")
+    total = pair_sums(rows, [], ["x"], crowds, ["pairs"]).first().whole_pairs
+    assert total == n * n != float(n * n)
+
+
 def test_hand_worked_weights_and_indexes(spark):
     patients = to_spark(spark, EIGHT)
     weights = frame(censoring_weights(patients, patients), "id")["weight"]

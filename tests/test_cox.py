@@ -3,8 +3,9 @@ import math
 import numpy as np
 import pytest
 
+from hemarisk.cluster import materialize, small_table
 from hemarisk.models.cox import CoxRegression
-from hemarisk.models.training import FitError, fit_one
+from hemarisk.models.training import FitError, TrainingSet, fit_one
 from hemarisk.operators.statistics import NO_FOLD
 from tests.support import brute_force
 from tests.support.cohorts import COVARIATES, simulate, training_set
@@ -51,3 +52,36 @@ def test_a_penalized_fit_without_deaths_is_zero(spark):
 
 def test_a_fit_that_stops_early_says_so(spark):
     assert not fit_one(CoxRegression(max_iterations=1), training_set(spark, simulate(60))).converged
+
+
+def gradient(patients, matrix, coefficients):
+    """Of the objective with penalty 1. Its length bounds the distance to the optimum."""
+    (time, event), risks = brute_force.labels(patients), matrix @ coefficients
+    at_risk = np.where(time >= time[event, None], risks, -np.inf)
+    shares = np.exp(at_risk - at_risk.max(axis=1, keepdims=True))
+    expected = (shares / shares.sum(axis=1, keepdims=True)).sum(axis=0)
+    return (event - expected) @ matrix - coefficients
+
+
+def test_thousands_of_sparse_collinear_features_reach_the_optimum(spark):
+    patients, random = simulate(2500), np.random.default_rng(0)
+    genes = random.random((len(patients), 260)) < 0.008
+    matrix = np.c_[patients["strong"], np.tile(genes, 20)]
+    vectors = [{int(j) + 1: row[j] for j in np.flatnonzero(row)} for row in matrix]
+    rows = zip(patients["id"], *brute_force.labels(patients), patients["fold"], vectors)
+    schema = "id string, os_years double, os_status boolean, fold int, features map<int, double>"
+    training = TrainingSet.prepare(materialize(small_table(spark, rows, schema)), 5201, (), 0.001)
+    model = fit_one(CoxRegression(), training)
+    assert model.converged and len(model.coefficients) == 5201
+    standardized = (matrix - matrix.mean(axis=0)) / matrix.std(axis=0)
+    assert np.linalg.norm(gradient(patients, standardized, model.coefficients)) < 1e-4
+
+
+def test_an_extreme_log_hazard_is_not_clipped(spark):
+    patients = simulate(300)
+    patients.loc[0, ["strong", "os_years", "os_status"]] = [550.0, -1.0, True]
+    training = training_set(spark, patients, columns=["strong"])
+    model = fit_one(CoxRegression(penalty=1e-9), training)
+    [wanted], _ = brute_force.cox(patients[1:], patients[["strong"]][1:], 0.0)
+    assert model.uncentered().risks(np.array([[550.0]])) == pytest.approx([550 * wanted])
+    assert 550 * wanted > 350

@@ -65,6 +65,24 @@ def test_any_text_survives_csv(spark, tmp_path, line_end):
     assert rows == list(zip(texts, texts))
 
 
+@pytest.mark.parametrize("multiline", [True, False])
+def test_line_ends_and_headers_may_differ_by_record_and_by_file(spark, tmp_path, multiline):
+    (tmp_path / "1.csv").write_bytes(b'ID,GENE,VAF\na,G,0.1\nb,G,0.2\r\n\r\nc,"G"\r\n')
+    (tmp_path / "2.csv").write_bytes(b'ID,GENE,VAF\r\nd,G,"0.3"\r\ne,G,0.4\n')
+    (tmp_path / "3.csv").write_bytes(b"VAF,ID,GENE\r\n0.5,f,G\r\n")
+    (tmp_path / "4.csv").touch()
+    rows = sorted(read_csv(spark, str(tmp_path), MOLECULAR, multiline).collect())
+    assert rows == list(zip("abcdef", "GGGGGG", [0.1, 0.2, None, 0.3, 0.4, 0.5]))
+
+
+def test_a_large_file_without_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path):
+    lines = (f'P{i},"{"G," * 50}",0.5\r\n' for i in range(100_000))
+    (tmp_path / "m.csv").write_bytes(("ID,GENE,VAF\r\n" + "".join(lines)).encode())
+    rows = read_csv(spark, str(tmp_path / "m.csv"), MOLECULAR, multiline=False)
+    assert rows.rdd.getNumPartitions() > 2
+    assert rows.groupBy("gene", "vaf").count().collect() == [("G," * 50, 0.5, 100_000)]
+
+
 def test_rejected_lines_are_kept_with_their_reason(spark, awkward_dir, tmp_path):
     counts = [clinical_csv_ingest(spark, awkward_dir, tmp_path).count() for _ in range(2)]
     assert counts == [9, 9]

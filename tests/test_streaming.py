@@ -66,3 +66,15 @@ def test_an_interrupted_stream_resumes_exactly(spark, awkward_dir, tmp_path, nam
     if name == "stream_delivery_ingest":
         lines = Store(spark, output).table("delivery_stream/clinical_lines").read().drop("sent_at")
         assert_same_rows(lines.toArrow(), expected("clinical_csv_ingest", awkward_dir))
+
+
+def test_streams_match_their_batch_jobs_without_the_chromosome_column(spark, awkward_dir, tmp_path):
+    data = shutil.copytree(awkward_dir, tmp_path / "data")
+    for table in data.glob("molecular_t*.parquet"):
+        pq.write_table(pq.read_table(table).drop_columns("chr"), table)
+    streamed = JOBS["stream_vocabulary"](spark, data).where("kept")
+    fitted = JOBS["fit_vocabulary"](spark, data).where("kind NOT IN ('token', 'pair')")
+    columns = ["kind", "term", "support"]
+    assert_same_rows(streamed.select(columns).toArrow(), fitted.select(columns).toArrow())
+    scores = JOBS["stream_risk_scoring"](spark, data, tmp_path / "output").toArrow()
+    assert_same_rows(scores, batch_scores(spark, data, tmp_path / "output"))
