@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -58,7 +58,7 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - bounds[:-1], sizes) + np.arange(bounds[-1])
 
 
-def hash_lists(lists: list[np.ndarray]) -> pa.Array:
+def hash_lists(lists: Sequence[np.ndarray]) -> pa.Array:
     """Arrays of 64-bit hashes as a column of type `array<bigint>`."""
     values = np.concatenate(lists).view(np.int64) if lists else np.empty(0, np.int64)
     return pa.ListArray.from_arrays(bounds_of(list(map(len, lists))).astype(np.int32), values)

@@ -1,13 +1,13 @@
 """An exact Jaccard self-join on word shingles, by a grouped prefix join (Bouros et al. 2012).
 
-With shingles in one global order, two sets can reach the threshold only if their prefixes share a
-shingle. The join has four steps:
+With shingles in one global order, two sets can reach the threshold only if their prefixes overlap.
+The join has four steps:
 
 1. Copies collapse into one set, and sets with the same size and prefix into one group.
 2. Groups are matched on prefix shingles and sizes. Most have no partner and leave here.
-3. Each remaining group has a home: the least group that shares a prefix shingle with it. It also
-   visits the lesser homes of its partners, so every pair meets at exactly one home without the
-   pairs being listed. A crowded home is cut into tiles of bounded size.
+3. Each remaining group has a home, named after the first group that it shares a prefix shingle
+   with. It also visits the earlier homes of its partners, so every pair meets at exactly one home
+   without the pairs being listed. A crowded home is cut into tiles of bounded size.
 4. A tile filters its group pairs, expands them into their members and verifies those.
 
 Shuffles grow with the documents and not with the pairs, except that n tiles' worth of different
@@ -24,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hemarisk.cluster import broadcast_if_small, materialize, materialize_wide
@@ -32,37 +32,46 @@ from hemarisk.llm import tiles
 from hemarisk.llm.batches import hash_lists, text_slices
 from hemarisk.llm.columns import row_key
 from hemarisk.llm.components import connected_components
-from hemarisk.llm.shingles import commonness, counter_of, shingle_sets
+from hemarisk.llm.shingles import POPULAR, commonness, counter_of, shingle_sets
 from hemarisk.operators.lookup import look_up
 
+# Prefixes are this many percent of a set longer than the threshold demands. Linked sets then share
+# as much within their prefixes (Wang, Li and Feng 2012), which one borrowed passage seldom gives.
+EXTRA_PERCENT = 5
+
 # Each side of a tile holds about this many sets or shingles, whichever is reached first.
 PART_SETS = 256
 PART_SHINGLES = 250_000
 
 
 def _describe(rows: DataFrame, levels: Broadcast, n_words: int, percent: int, whole: bool):
-    """Each text's `digest`, `size` and `prefix` by its `key`, and if `whole` all its `shingles`."""
+    """By `key`: each set's `digest`, `size` and `prefix`, and if `whole` all its `shingles`.
+
+    The prefix takes the rarest `percent` of the set, and its first `n_rare` are not popular.
+    """
 
-    def prefix(shingles: np.ndarray) -> np.ndarray:
-        length = len(shingles) * (100 - percent) // 100 + 1
-        return shingles[np.argsort(levels.value[counter_of(shingles)], kind="stable")[:length]]
+    def prefix(shingles: np.ndarray) -> tuple[np.ndarray, int]:
+        level = levels.value[counter_of(shingles)]
+        rarest = np.argsort(level, kind="stable")[: len(shingles) * percent // 100 + 1]
+        return shingles[rarest], np.count_nonzero(level[rarest] < POPULAR)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, texts in text_slices(batch["text"]):
                 sets = shingle_sets(texts, n_words)
+                prefixes, n_rare = zip(*map(prefix, sets), strict=True)
                 columns = {
                     "key": batch["key"][part],
                     "digest": pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()),
                     "size": pa.array(map(len, sets), pa.int64()),
-                    "prefix": hash_lists(list(map(prefix, sets))),
+                    "n_rare": pa.array(n_rare, pa.int32()),
+                    "prefix": hash_lists(prefixes),
                 }
                 yield pa.record_batch(columns | ({"shingles": hash_lists(sets)} if whole else {}))
 
     key_type = rows.schema["key"].dataType.simpleString()
-    schema = f"key {key_type}, digest binary, size bigint, prefix array<bigint>"
-    described = rows.mapInArrow(describe, schema + (", shingles array<bigint>" if whole else ""))
-    return described.withColumn("group", F.xxhash64("size", "prefix"))
+    schema = f"key {key_type}, digest binary, size bigint, n_rare int, prefix array<bigint>"
+    return rows.mapInArrow(describe, schema + (", shingles array<bigint>" if whole else ""))
 
 
 @dataclass
@@ -96,7 +105,7 @@ class JaccardJoin:
         return tiles.linked_pairs(self._tiles, self.percent)
 
     def deduplicated(self) -> DataFrame:
-        """The rows, with all their columns, that name their component; a repeated row stays once."""
+        """The rows, with all their columns, that name their component; repeated ones stay once."""
         verdicts = materialize(
             self._assigned()
             .groupBy("key")
@@ -116,65 +125,81 @@ class JaccardJoin:
     def _texts(self) -> DataFrame:
         return self.docs.select(row_key("text").alias("key"), "text")
 
+    @property
+    def _extra(self) -> int:
+        return min(EXTRA_PERCENT, self.percent)
+
+    def _describe(self, texts: DataFrame, whole: bool = False) -> DataFrame:
+        return _describe(texts, self._levels, self.n_words, 100 - self.percent + self._extra, whole)
+
     @cached_property
     def _described(self) -> DataFrame:
-        rows = _describe(self._texts, self._levels, self.n_words, self.percent, whole=False)
-        return materialize_wide(rows)
+        """Every document's set without its shingles, under a unique `row` number."""
+        numbers = {"row": F.monotonically_increasing_id(), "prefix_hash": F.xxhash64("prefix")}
+        return materialize_wide(self._describe(self._texts).withColumns(numbers))
+
+    @cached_property
+    def _grouped(self) -> DataFrame:
+        """The sets that are not empty; the first row of each size and prefix names its `group`."""
+        rows, alike = self._described.where("size > 0"), ["size", "prefix_hash"]
+        groups = rows.groupBy(alike).agg(F.min("row").alias("group"), F.count("*").alias("n_uses"))
+        several = materialize(groups.where("n_uses > 1"))
+        grouped = look_up(rows, several, alike, salt_by="row", how="left")
+        return grouped.withColumn("group", F.coalesce("group", "row"))
 
     @cached_property
     def _sets(self) -> DataFrame:
         """One row per distinct set that is not empty, with the `key` of a row that has it."""
-        return materialize(
-            self._described.where("size > 0")
-            .groupBy("digest", "group", "size")
-            .agg(
+        return materialize_wide(
+            self._grouped.groupBy("digest", "group", "size").agg(
                 F.min("key").alias("key"),
                 F.min("key.doc_id").alias("class_id"),
                 F.count("*").alias("copies"),
             )
         )
 
-    def _shared_postings(self) -> DataFrame:
-        """A row per group and `shingle` of its prefix that is in another group's prefix too."""
-        groups = self._described.select("group", "size", "prefix").distinct()
-        postings = groups.select("group", "size", F.explode("prefix").alias("shingle"))
-        counts = postings.groupBy("shingle").agg(F.count("*").alias("n_uses"))
-        shared = materialize(counts.where("n_uses > 1"))
-        return materialize_wide(look_up(postings, shared, ["shingle"], salt_by="group"))
-
-    def _visits(self) -> DataFrame:
-        """Each `group` with a partner, its `home` and the `hosts` at which it meets partners."""
-        postings = self._shared_postings()
-        uses = F.count("*").alias("n_uses")
-        firsts = materialize(postings.groupBy("shingle").agg(F.min("group").alias("first"), uses))
-        homes = (
-            look_up(postings, firsts, ["shingle"], salt_by="group")
+    def _sociable_groups(self) -> DataFrame:
+        """The groups that have enough prefix shingles `shared` with others, and their `home`."""
+        postings = self._grouped.where("row = group").select(
+            "group", "n_rare", F.posexplode("prefix").alias("place", "shingle")
+        )
+        # A popular shingle counts as shared unseen, so its postings need not meet in one task.
+        salt = F.when(F.expr("place >= n_rare"), F.col("group")).alias("salt")
+        together = Window.partitionBy("shingle", "salt")
+        first = F.when(F.isnull("salt"), F.min("group").over(together)).otherwise(F.col("shingle"))
+        return materialize_wide(
+            postings.select("shingle", "group", salt)
+            .withColumns({"n_groups": F.count("*").over(together), "first": first})
+            .where("n_groups > 1 OR salt IS NOT NULL")
             .groupBy("group")
-            .agg(F.min("first").alias("home"))
+            .agg(F.collect_list("shingle").alias("shared"), F.min("first").alias("home"))
+            .join(self._described.selectExpr("row AS group", "size"), "group")
+            .where(f"100 * size(shared) >= {self._extra} * size")
         )
-        postings = materialize_wide(postings.join(homes, "group"))
+
+    def _visits(self) -> DataFrame:
+        """Each `group` with its `home`, once for each `host` at which it may find a partner."""
+        postings = self._sociable_groups().withColumn("shingle", F.explode("shared"))
         hosts = postings.groupBy("shingle", F.col("home").alias("host")).agg(
             F.min("size").alias("smallest"), F.max("size").alias("largest")
         )
         sizes_fit = F.expr(
             f"100 * largest >= {self.percent} * size AND 100 * size >= {self.percent} * smallest"
         )
-        # Stored first, so that Spark may split a popular shingle's side of the join.
+        # With both sides stored, adaptive execution can split a popular shingle's part of the join.
         return (
             postings.join(materialize_wide(hosts), "shingle")
             .where(F.expr("host <= home") & sizes_fit)
-            .groupBy("group", "home")
-            .agg(F.collect_set("host").alias("hosts"))
+            .groupBy("group", "size", "home", "host")
+            .count()
+            .where(f"100 * count >= {self._extra} * size")
+            .select("group", "home", "host")
         )
 
     @cached_property
     def _tiles(self) -> DataFrame:
         """The sets that have candidates, with all their shingles, once per tile they belong to."""
-        guests = materialize(
-            self._sets.join(materialize_wide(self._visits()), "group")
-            .withColumn("host", F.explode("hosts"))
-            .drop("hosts")
-        )
+        guests = materialize(self._sets.join(self._visits(), "group"))
         load = F.sum(F.greatest(F.col("size") / PART_SHINGLES, F.lit(1 / PART_SETS)))
         parts = guests.groupBy("host").agg(
             F.least(F.ceil(load), F.count("*")).alias("n_parts"), F.count("*").alias("n_uses")
@@ -182,15 +207,14 @@ class JaccardJoin:
         stay = F.struct("host", "n_parts", F.expr("host = home AS at_home"))
         routes = materialize(
             look_up(guests, materialize(parts.where("n_uses > 1")), ["host"], salt_by="digest")
-            .groupBy("key", "class_id", "copies")
+            .groupBy("key", "group", "class_id", "copies")
             .agg(F.collect_list(stay).alias("stays"))
         )
         routes = broadcast_if_small(routes, routes.agg(F.sum(F.size("stays"))).first()[0] or 0)
-        wanted = self._texts.join(routes, "key")
-        wanted = wanted.select(F.struct("class_id", "copies", "stays").alias("key"), "text")
-        sets = _describe(wanted, self._levels, self.n_words, self.percent, whole=True)
-        sets = sets.dropDuplicates(["digest"]).select("*", "key.*").drop("key")
-        return tiles.deal(sets.select("*", F.inline("stays")).drop("stays"))
+        wanted = self._texts.join(routes, "key").dropDuplicates(["key"])
+        route = F.struct("group", "class_id", "copies", "stays").alias("key")
+        sets = self._describe(wanted.select(route, "text"), whole=True)
+        return tiles.deal(sets.select("*", "key.*", F.inline("key.stays")).drop("key", "stays"))
 
     @cached_property
     def _related(self) -> DataFrame:

@@ -26,6 +26,10 @@ from hemarisk.llm.batches import (
 COUNTER_BITS = 22
 N_STRIPES = 256
 
+# The level of counters that exceed the usual count by `POPULAR_DOCUMENTS`, beyond chance.
+POPULAR = np.iinfo(np.uint16).max
+POPULAR_DOCUMENTS = 1000
+
 
 def shingle_sets(texts: pa.Array, n_words: int) -> list[np.ndarray]:
     """Per text, the sorted 64-bit hashes of its distinct runs of `n_words` words, A-Z lower-cased.
@@ -89,5 +93,7 @@ def commonness(docs: DataFrame, n_words: int) -> np.ndarray:
     counts = np.zeros((N_STRIPES, (1 << COUNTER_BITS) // N_STRIPES), np.int64)
     for stripe, packed in partial.repartition("stripe").mapInArrow(_add_stripes, schema).collect():
         counts[stripe] = _unpack(packed)
-    levels = sorted_distinct(counts.ravel())[: np.iinfo(np.uint16).max]
-    return np.searchsorted(levels, counts.ravel()).astype(np.uint16)
+    counts, usual = counts.ravel(), np.median(counts)
+    levels = np.searchsorted(sorted_distinct(counts)[:POPULAR], counts).astype(np.uint16)
+    levels[counts > usual + 6 * np.sqrt(usual) + POPULAR_DOCUMENTS] = POPULAR
+    return levels

@@ -50,7 +50,7 @@ def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
 
 
 def _candidates(tile: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Row pairs whose groups share a prefix shingle, fit in size and are due to meet here."""
+    """Row pairs whose groups could link, by prefixes and sizes, and are due to meet here."""
     part, group, size, at_home = (tile[c].to_numpy() for c in ("part", "group", "size", "at_home"))
     prefixes = unpack_lists(tile["prefix"])
     low, high = tile["low_part"][0].as_py(), tile["high_part"][0].as_py()
@@ -61,9 +61,13 @@ def _candidates(tile: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray]:
         return rows[first], member_of
 
     (a, left_groups), (b, right_groups) = groups(left), groups(right)
-    passed = _overlaps([prefixes[i] for i in a], [prefixes[i] for i in b]) > 0
-    smaller, larger = np.minimum.outer(size[a], size[b]), np.maximum.outer(size[a], size[b])
-    passed &= (100 * smaller >= percent * larger) & np.logical_or.outer(at_home[a], at_home[b])
+    # Common shingles that are not in both prefixes all lie beyond the prefix that ends first.
+    beyond = size - list(map(len, prefixes))
+    at_most = _overlaps([prefixes[i] for i in a], [prefixes[i] for i in b])
+    at_most += np.maximum.outer(beyond[a], beyond[b])
+    at_most = np.minimum(at_most, np.minimum.outer(size[a], size[b]))
+    passed = 100 * at_most >= percent * (np.add.outer(size[a], size[b]) - at_most)
+    passed &= np.logical_or.outer(at_home[a], at_home[b])
     members = passed[np.ix_(left_groups, right_groups)]
     i, j = np.nonzero(np.triu(members, 1) if low == high else members)
     return left[i], right[j]
