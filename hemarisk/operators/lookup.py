@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hemarisk import cluster
 
 # A key that more rows share is split into parts of about this size. Parts grow where needed to
-# keep the list of such keys short.
+# keep the list of such keys short enough to broadcast.
 ROWS_PER_KEY = 100_000
 MAX_POPULAR_KEYS = 100_000
 
@@ -45,7 +45,7 @@ def look_up(
     part_size = max(ROWS_PER_KEY, n_rows // MAX_POPULAR_KEYS)
     n_parts = F.expr(f"ceil(n_uses / {part_size})")
     popular = usage.where(n_parts > 1).select(*keys, n_parts.alias("_parts"))
-    salted = _join(rows, cluster.broadcast_if_small(popular, n_rows // part_size), keys, "left")
+    salted = _join(rows, F.broadcast(popular), keys, "left")
     salted = salted.withColumn("_salt", F.pmod(F.xxhash64(salt_by), F.coalesce("_parts", F.lit(1))))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_parts - 1))).drop("n_uses")
     return _join(salted.drop("_parts"), copies, [*keys, "_salt"], how).drop("_salt")
