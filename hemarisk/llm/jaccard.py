@@ -166,7 +166,9 @@ class JaccardJoin:
         # A popular shingle counts as shared unseen, so its postings need not meet in one task.
         salt = F.when(F.expr("place >= n_rare"), F.col("group")).alias("salt")
         together = Window.partitionBy("shingle", "salt")
-        first = F.when(F.isnull("salt"), F.min("group").over(together)).otherwise(F.col("shingle"))
+        # It names a home itself, by a negative number, so that a crowd agrees on few homes.
+        crowd = F.shiftrightunsigned("shingle", 2) - 2**62
+        first = F.when(F.isnull("salt"), F.min("group").over(together)).otherwise(crowd)
         return materialize_wide(
             postings.select("shingle", "group", salt)
             .withColumns({"n_groups": F.count("*").over(together), "first": first})
