@@ -6,7 +6,7 @@ so every patient ends on the last level, where the leaf values are.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
@@ -59,25 +59,32 @@ class Cuts:
         return codes
 
     def route(self, codes: np.ndarray, trees: np.ndarray, depth: int) -> np.ndarray:
-        """For each tree and patient, the node reached at `depth`, counted from 0 in its level.
-
-        All nodes of a level are tested on whole rows of bytes and the path picks among the
-        answers, which is several times faster than looking up each patient's node.
-        """
+        """For each tree and patient, the node reached at `depth`, counted from 0 in its level."""
         column, highest_left = self.tests
-        nodes = np.zeros((len(trees), codes.shape[1]), dtype=np.uint16)
-        batch = max(1, 2**20 // (max(codes.shape[1], 1) << depth))
-        for start in range(0, len(trees), batch):
-            node, turns = nodes[start : start + batch], []
-            for level in range(depth):
-                cuts = trees[start : start + batch, level_nodes(level)]
-                right = codes[column[cuts]] > highest_left[cuts][..., None]
-                for turn in turns:
-                    half = right.shape[1] // 2
-                    right = right[:, :half] ^ (turn & (right[:, :half] ^ right[:, half:]))
-                turns.append(right)
-                node += node + right[:, 0]
-        return nodes
+
+        def goes_right(cuts: np.ndarray) -> np.ndarray:
+            return codes[column[cuts]] > highest_left[cuts][..., None]
+
+        return _route(goes_right, codes.shape[1], trees, depth)
+
+
+def _route(goes_right: Callable, n_patients: int, trees: np.ndarray, depth: int) -> np.ndarray:
+    """Test all nodes of a level on whole rows of bytes, and let the path pick among the answers.
+
+    That is several times faster than looking up each patient's node.
+    """
+    nodes = np.zeros((len(trees), n_patients), dtype=np.uint16)
+    batch = max(1, 2**20 // (max(n_patients, 1) << depth))
+    for start in range(0, len(trees), batch):
+        node, turns = nodes[start : start + batch], []
+        for level in range(depth):
+            right = goes_right(trees[start : start + batch, level_nodes(level)])
+            for turn in turns:
+                half = right.shape[1] // 2
+                right = right[:, :half] ^ (turn & (right[:, :half] ^ right[:, half:]))
+            turns.append(right)
+            node += node + right[:, 0]
+    return nodes
 
 
 class PackedRuns(NamedTuple):
@@ -95,12 +102,14 @@ class Binning:
 
     A *run* holds the patients whose highest exceeded threshold is one cut of the grid; after those
     come the runs of each feature's missing values. `cut_of_run` gives a fit's highest cut that the
-    run exceeds, or the number of its cuts if there is none.
+    run exceeds, or the number of its cuts if there is none. `run_of_cut` gives the first run that
+    exceeds each of a fit's cuts.
     """
 
     cuts: dict[int, Cuts]
     grid: Cuts
     cut_of_run: dict[int, np.ndarray]
+    run_of_cut: dict[int, np.ndarray]
 
     @classmethod
     def learn(cls, training: TrainingSet, folds: Sequence[int], max_bins: int) -> Binning:
@@ -111,7 +120,7 @@ class Binning:
         columns = np.searchsorted(positions, found["position"])
         keys = columns + 1j * found["thresholds"].astype(float)
         grid = np.unique(keys)
-        cuts, cut_of_run = {}, {}
+        cuts, cut_of_run, run_of_cut = {}, {}, {}
         for fold in folds:
             own = keys[found["fold"] == fold].to_numpy()
             medians = np.arange(len(positions)) + 1j * training.scalings[fold].median
@@ -119,7 +128,9 @@ class Binning:
             same_column = np.append(own.real, -1)[below] == np.r_[grid.real, medians.real]
             cuts[fold] = Cuts(len(positions), own.real.astype(np.int64), own.imag.copy())
             cut_of_run[fold] = np.where(same_column, below, len(own))
-        return cls(cuts, Cuts(len(positions), grid.real.astype(np.int64), grid.imag), cut_of_run)
+            run_of_cut[fold] = np.searchsorted(grid, own)
+        shared = Cuts(len(positions), grid.real.astype(np.int64), grid.imag.copy())
+        return cls(cuts, shared, cut_of_run, run_of_cut)
 
     def pack(self, matrix: np.ndarray) -> PackedRuns:
         codes = self.grid.encode(matrix)
@@ -137,25 +148,40 @@ class BlockCodes:
     def __init__(self, binning: Binning, packed: PackedRuns):
         self._binning, self._packed = binning, packed
         self._rows = packed.rows.astype(np.intp)
-        self._starts = np.cumsum(packed.sizes) - packed.sizes
+        self._bounds = np.cumulative_sum(packed.sizes, include_initial=True)
 
-    def matrix(self, fold: int, trees: np.ndarray | None = None) -> np.ndarray:
-        """The codes, as `Cuts.encode` gives them; with `trees`, only of the features they use."""
+    @cached_property
+    def _run_of_entry(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self._packed.runs), dtype=np.int32), self._packed.sizes)
+
+    def matrix(self, fold: int) -> np.ndarray:
+        """All codes, as `Cuts.encode` gives them."""
         cuts, (n_patients, _, runs, sizes) = self._binning.cuts[fold], self._packed
-        column, highest_left = cuts.tests
-        cut = self._binning.cut_of_run[fold][runs]
-        wanted = np.full(cuts.width + 1, trees is None)
-        wanted[column[() if trees is None else trees]] = True
-        wanted[-1] = False
-        chosen = np.flatnonzero(wanted[column[cut]])
-        cut, sizes = cut[chosen], sizes[chosen]
-        entries = np.repeat(self._starts[chosen] - np.cumsum(sizes) + sizes, sizes)
-        entries += np.arange(len(entries))
-        cells = gather(self._rows, entries) + np.repeat(column[cut] * n_patients, sizes)
+        column, highest_left = (part[self._binning.cut_of_run[fold][runs]] for part in cuts.tests)
         codes = np.zeros((cuts.width + 1, n_patients), dtype=highest_left.dtype)
-        codes.ravel()[cells] = np.repeat(highest_left[cut] + 1, sizes)
+        cells = self._rows + np.repeat(column * n_patients, sizes)
+        codes.ravel()[cells] = np.repeat(highest_left + 1, sizes)
+        codes[-1] = 0
         return codes
 
+    def route(self, fold: int, trees: np.ndarray, depth: int) -> np.ndarray:
+        """`Cuts.route` for a few small trees, which reads only the runs right of their cuts."""
+        binning = self._binning
+        used = np.unique(trees[trees != NO_SPLIT])
+        column = binning.cuts[fold].column[used]
+        gaps = len(binning.grid) + column
+        filled = binning.cut_of_run[fold][gaps]
+        gaps_go_right = (used <= filled) & (filled < len(binning.cuts[fold]))
+        values = binning.run_of_cut[fold][used], binning.grid.first[column + 1]
+        runs = np.array([*values, gaps, gaps + gaps_go_right], self._packed.runs.dtype)
+        spans = self._bounds[np.searchsorted(self._packed.runs, runs.T)].tolist()
+        # The last row answers `NO_SPLIT`.
+        answers = np.zeros((len(used) + 1, self._packed.n_patients), bool)
+        for answer, (start, stop, gaps_start, gaps_stop) in zip(answers, spans):
+            answer[self._rows[start:stop]] = answer[self._rows[gaps_start:gaps_stop]] = True
+        numbered = np.where(trees == NO_SPLIT, NO_SPLIT, np.searchsorted(used, trees))
+        return _route(answers.__getitem__, self._packed.n_patients, numbered, depth)
+
     def histograms(
         self, fold: int, amounts: Sequence[np.ndarray], labels: np.ndarray, n_nodes: int
     ) -> Iterator[np.ndarray]:
@@ -166,14 +192,14 @@ class BlockCodes:
         cut = self._binning.cut_of_run[fold][self._packed.runs]
         width, used = len(self._binning.cuts[fold]) + 1, labels > 0
         if n_nodes == 1 and 4 * used.sum() > len(used):
-            by_run = (np.add.reduceat(gather(a * used, self._rows), self._starts) for a in amounts)
+            by_entry = (gather(amount * used, self._rows) for amount in amounts)
+            by_run = (np.add.reduceat(amount, self._bounds[:-1]) for amount in by_entry)
             sums = (np.bincount(cut, amount, width) for amount in by_run)
         else:
             entries = np.flatnonzero(gather(used, self._rows))
             rows = gather(self._rows, entries)
             cells = gather((labels.astype(np.intp) - 1) * width, rows)
-            sizes = np.diff(np.searchsorted(entries, self._starts), append=len(rows))
-            cells += np.repeat(cut, sizes)
+            cells += gather(cut, gather(self._run_of_entry, entries))
             sums = (np.bincount(cells, gather(a, rows), n_nodes * width) for a in amounts)
         for amount, table in zip(amounts, sums, strict=True):
             table = table.astype(float, copy=False).reshape(n_nodes, width)
