@@ -30,7 +30,7 @@ def _are_stars(edges: DataFrame) -> bool:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` with a smaller node in its component, and the smallest of those as its `root`.
 
-    `edges` has two columns of one ordered type, `node` and `other`. The number of rounds grows with
+    `edges` has two columns of one ordered type, `node` and `other`. The number of steps grows with
     the logarithm of a component's size, and no task holds a component or a node's neighbours.
     """
     downward = ("greatest(node, other) AS node", "least(node, other) AS other")
