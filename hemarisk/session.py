@@ -16,8 +16,6 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Fits run thousands of short Python tasks, which start sooner without TCP in between.
-    "spark.python.unix.domain.socket.enabled": "true",
     # Sketches per term should stay in a hash table rather than fall back to sorting their input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
     # Stream state never expires, so it is kept off the heap.
@@ -29,10 +27,15 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+# Fits run thousands of short Python tasks, which can do without TCP. A cluster's container folders
+# are often too deep for a socket's path, so there this is left to the administrator.
+LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true"}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session; without `master`, the one given to `spark-submit` applies."""
-    builder = SparkSession.builder.appName("hemarisk").config(map={**SETTINGS, **(settings or {})})
+    defaults = SETTINGS | (LOCAL_SETTINGS if master and master.startswith("local") else {})
+    builder = SparkSession.builder.appName("hemarisk").config(map={**defaults, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
