@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hemarisk.cluster import broadcast_if_small, materialize, materialize_wide
+from hemarisk.cluster import materialize, materialize_wide
 from hemarisk.llm.columns import indexes, let, row_key
 from hemarisk.operators.lookup import look_up
 
@@ -20,11 +20,11 @@ DOUBT = 6
 
 def _lines(docs: DataFrame, site: str) -> DataFrame:
     """One row per line that is not blank: its document's `key`, `site`, `position` and hash."""
-    lines = docs.select(
-        row_key("text").alias("key"),
-        F.when(F.isnotnull(site), F.xxhash64(site)).alias("site"),
-        F.posexplode(F.split("text", "\n")).alias("position", "line"),
-    ).withColumn("line", F.btrim("line", F.lit(" \t\v\f\r")))
+    site_hash = F.when(F.isnotnull(site), F.xxhash64(site))
+    keyed = docs.select(row_key("text").alias("key"), site_hash.alias("site"), "text")
+    split = F.posexplode(F.split("text", "\n")).alias("position", "line")
+    lines = keyed.select("key", "site", split)
+    lines = lines.withColumn("line", F.btrim("line", F.lit(" \t\v\f\r")))
     return lines.where("line != ''").withColumn("line", F.xxhash64("line"))
 
 
@@ -83,8 +83,7 @@ def remove_boilerplate(
     found = look_up(lines, _widespread(lines, min_sites, sketch_bits), ["line"], salt_by="key")
     if keep_first:
         found = found.where("(key.doc_id = first_id) IS NOT TRUE")
-    cuts = materialize(found.groupBy("key").agg(F.collect_set("position").alias("positions")))
-    n_cuts = cuts.agg(F.sum(F.size("positions"))).first()[0] or 0
+    cuts = found.groupBy("key").agg(F.collect_set("position").alias("positions"))
 
     rows = docs.select(F.struct("*").alias("row"), row_key("text").alias("key"))
     cleaned = (
@@ -92,5 +91,4 @@ def remove_boilerplate(
         .withField("text", _without(F.col("row.text"), F.col("positions")))
         .withField(count_as, F.coalesce(F.array_size("positions"), F.lit(0)).cast("long"))
     )
-    joined = rows.join(broadcast_if_small(cuts, n_cuts), "key", "left")
-    return joined.select(cleaned.alias("row")).select("row.*")
+    return rows.join(cuts, "key", "left").select(cleaned.alias("row")).select("row.*")
