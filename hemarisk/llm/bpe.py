@@ -108,7 +108,8 @@ class BytePairTokenizer:
             parts = text_slices(texts, SLICE_BYTES)
             return pa.concat_arrays([codec.value.encode(part) for _, part in parts])
 
-        return bpe_encode(text)
+        # Spark would otherwise inline the call into each Python function that reads the ids.
+        return bpe_encode.asNondeterministic()(text)
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that ids stand for; null if the array is null or holds an unknown id."""
