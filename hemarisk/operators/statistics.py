@@ -228,7 +228,8 @@ class FeatureStatistics:
             by_search = counts.toArrow().to_pandas().groupby("search")
             cells = {search: _Cells.of(rows) for search, rows in by_search}
             found = [cells[row.search].locate(row.fold, row.rank) for row in pending.itertuples()]
-            searches.update(pd.DataFrame(found, pending.index))
+            for name in found[0]:
+                searches.loc[pending.index, name] = [place[name] for place in found]
         return searches
 
     def _scaling(self, held_out: int, middles: pd.DataFrame) -> Scaling:
