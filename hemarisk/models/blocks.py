@@ -16,7 +16,7 @@ import gc
 import pickle
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
-from functools import partial
+from functools import cache, partial
 from itertools import chain
 from typing import Any
 
@@ -153,14 +153,17 @@ def _in_lane(lane: int, row: tuple[int, bytes]) -> tuple[int, int, Block]:
     return row[0], lane, pickle.loads(row[1])
 
 
+@cache
+def _exempt_imports_from_collection() -> None:
+    """Workers collect garbage after every task, which would take much of a short task's time."""
+    gc.freeze()
+
+
 def _open_slice(records: Iterator[tuple[int, int, Block]], n_lanes: int) -> Slice | None:
     first = next(records, None)
     if first is None:
         return None
-    # Workers collect garbage after every task. Exempting the imported libraries saves much of
-    # a short task's time.
-    if not gc.get_freeze_count():
-        gc.freeze()
+    _exempt_imports_from_collection()
     return Slice(*first[:2], n_lanes, (block for _, _, block in chain([first], records)))
 
 

@@ -150,10 +150,6 @@ class BlockCodes:
         self._rows = packed.rows.astype(np.intp)
         self._bounds = np.cumulative_sum(packed.sizes, include_initial=True)
 
-    @cached_property
-    def _run_of_entry(self) -> np.ndarray:
-        return np.repeat(np.arange(len(self._packed.runs), dtype=np.int32), self._packed.sizes)
-
     def matrix(self, fold: int) -> np.ndarray:
         """All codes, as `Cuts.encode` gives them."""
         cuts, (n_patients, _, runs, sizes) = self._binning.cuts[fold], self._packed
@@ -178,7 +174,9 @@ class BlockCodes:
         # The last row answers `NO_SPLIT`.
         answers = np.zeros((len(used) + 1, self._packed.n_patients), bool)
         for answer, (start, stop, gaps_start, gaps_stop) in zip(answers, spans):
-            answer[self._rows[start:stop]] = answer[self._rows[gaps_start:gaps_stop]] = True
+            answer[self._rows[start:stop]] = True
+            if gaps_start < gaps_stop:
+                answer[self._rows[gaps_start:gaps_stop]] = True
         numbered = np.where(trees == NO_SPLIT, NO_SPLIT, np.searchsorted(used, trees))
         return _route(answers.__getitem__, self._packed.n_patients, numbered, depth)
 
@@ -199,7 +197,7 @@ class BlockCodes:
             entries = np.flatnonzero(gather(used, self._rows))
             rows = gather(self._rows, entries)
             cells = gather((labels.astype(np.intp) - 1) * width, rows)
-            cells += gather(cut, gather(self._run_of_entry, entries))
+            cells += np.repeat(cut, np.diff(np.searchsorted(entries, self._bounds)))
             sums = (np.bincount(cells, gather(a, rows), n_nodes * width) for a in amounts)
         for amount, table in zip(amounts, sums, strict=True):
             table = table.astype(float, copy=False).reshape(n_nodes, width)
