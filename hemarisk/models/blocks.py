@@ -37,6 +37,9 @@ MAX_SLICES = 4096
 MAX_COLLECTED = 8
 FAN_IN = 64
 
+# Two passes that sum the same hazard steps may differ by this share of the total.
+_ROUNDING = 1e-11
+
 Sums = tuple[np.ndarray, ...]
 
 
@@ -79,13 +82,14 @@ Task = Callable[[Slice], Iterable[tuple[Hashable, Sums]]]
 class RiskSets:
     """Running sums over risk sets while a task walks down its slice.
 
-    `later` is the summed weight of the slices with later times, and `hazard` the cumulative
-    hazard at the slice's latest time. Both come from earlier passes.
+    `later` is the summed weight of the slices with later times, `hazard` the cumulative hazard at
+    the slice's latest time, and `floor` its part from earlier times. All come from previous passes.
     """
 
-    def __init__(self, later: np.ndarray | float = 0.0, hazard: float = 0.0):
+    def __init__(self, later: np.ndarray | float = 0.0, hazard: float = 0.0, floor: float = 0.0):
         self.later = later
         self.hazard = hazard
+        self._floor, self._noise = floor, _ROUNDING * hazard
 
     def totals(self, block: Block, weights: np.ndarray) -> np.ndarray:
         """The summed weights of everyone at risk at each of the block's death times."""
@@ -101,7 +105,9 @@ class RiskSets:
 
     def cumulative_hazard(self, block: Block, steps: np.ndarray) -> np.ndarray:
         """The cumulative hazard at each patient's time."""
-        self.hazard = max(self.hazard - steps.sum(), 0.0)
+        rest = self.hazard - steps.sum()
+        # An extreme relative hazard would magnify what rounding leaves of the slice's own steps.
+        self.hazard = rest if rest - self._floor > self._noise else self._floor
         placed = np.bincount(block.n_at_risk, steps, len(block.time) + 1)
         return self.hazard + np.cumsum(placed[:0:-1])[::-1]
 

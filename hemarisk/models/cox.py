@@ -127,7 +127,7 @@ class _Visit(NamedTuple):
 
 def _visits(searches: dict[int, _Search], part: Slice) -> Iterator[_Visit]:
     risk_sets = {
-        fold: RiskSets(search.later[part.number], search.hazard[part.number])
+        fold: RiskSets(search.later[part.number], *search.hazard[part.number : part.number + 2])
         for fold, search in searches.items()
     }
     for block in part.blocks:

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from hemarisk.cluster import materialize, small_table
+from hemarisk.models.blocks import Block, RiskSets
 from hemarisk.models.cox import CoxRegression
 from hemarisk.models.training import FitError, TrainingSet, fit_one
 from hemarisk.operators.statistics import NO_FOLD
@@ -85,3 +86,12 @@ def test_an_extreme_log_hazard_is_not_clipped(spark):
     [wanted], _ = brute_force.cox(patients[1:], patients[["strong"]][1:], 0.0)
     assert model.uncentered().risks(np.array([[550.0]])) == pytest.approx([550 * wanted])
     assert 550 * wanted > 350
+
+
+@pytest.mark.parametrize("rounding", [-1e-14, 0.0, 1e-14])
+@pytest.mark.parametrize("floor", [0.0, 3e-100])
+def test_rounding_of_large_hazard_steps_does_not_swamp_a_tiny_one(rounding, floor):
+    time, steps = np.array([2.0, 1.0]), np.array([1e20, 1e-100])
+    block = Block(np.arange(2), time, np.ones(2, bool), np.zeros(2), np.array([1, 2]), {}, None)
+    risk_sets = RiskSets(hazard=steps.sum() * (1 + rounding) + floor, floor=floor)
+    np.testing.assert_allclose(risk_sets.cumulative_hazard(block, steps), [1e20, 1e-100 + floor])
