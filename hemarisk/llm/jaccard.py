@@ -4,7 +4,8 @@ With shingles in one global order, two sets can reach the threshold only if thei
 The join has four steps:
 
 1. Copies collapse into one set, and sets with the same size and prefix into one group.
-2. Groups are matched on prefix shingles and sizes. Most have no partner and leave here.
+2. Groups are matched on prefix shingles and sizes. Most have no partner and leave here. A group of
+   several sets is its own partner.
 3. Each remaining group has a home, named after the first group that it shares a prefix shingle
    with. It also visits the earlier homes of its partners, so every pair meets at exactly one home
    without the pairs being listed. A crowded home is cut into tiles of bounded size.
@@ -140,12 +141,19 @@ class JaccardJoin:
 
     @cached_property
     def _grouped(self) -> DataFrame:
-        """The sets that are not empty; the first row of each size and prefix names its `group`."""
+        """The sets that are not empty; the first row of each size and prefix names its `group`.
+
+        A group is `varied` if it holds different sets.
+        """
         rows, alike = self._described.where("size > 0"), ["size", "prefix_hash"]
-        groups = rows.groupBy(alike).agg(F.min("row").alias("group"), F.count("*").alias("n_uses"))
+        groups = rows.groupBy(alike).agg(
+            F.min("row").alias("group"),
+            (F.min("digest") != F.max("digest")).alias("varied"),
+            F.count("*").alias("n_uses"),
+        )
         several = materialize(groups.where("n_uses > 1"))
         grouped = look_up(rows, several, alike, salt_by="row", how="left")
-        return grouped.withColumn("group", F.coalesce("group", "row"))
+        return grouped.withColumn("group", F.coalesce("group", "row")).fillna({"varied": False})
 
     @cached_property
     def _sets(self) -> DataFrame:
@@ -159,9 +167,12 @@ class JaccardJoin:
         )
 
     def _sociable_groups(self) -> DataFrame:
-        """The groups that have enough prefix shingles `shared` with others, and their `home`."""
+        """The groups that have enough prefix shingles `shared` with others, and their `home`.
+
+        The sets of a varied group share their whole prefix with each other, so it always stays.
+        """
         postings = self._grouped.where("row = group").select(
-            "group", "n_rare", F.posexplode("prefix").alias("place", "shingle")
+            "group", "varied", "n_rare", F.posexplode("prefix").alias("place", "shingle")
         )
         # A popular shingle counts as shared unseen, so its postings need not meet in one task.
         salt = F.when(F.expr("place >= n_rare"), F.col("group")).alias("salt")
@@ -170,9 +181,9 @@ class JaccardJoin:
         crowd = F.shiftrightunsigned("shingle", 2) - 2**62
         first = F.when(F.isnull("salt"), F.min("group").over(together)).otherwise(crowd)
         return materialize_wide(
-            postings.select("shingle", "group", salt)
+            postings.select("shingle", "group", "varied", salt)
             .withColumns({"n_groups": F.count("*").over(together), "first": first})
-            .where("n_groups > 1 OR salt IS NOT NULL")
+            .where("n_groups > 1 OR varied OR salt IS NOT NULL")
             .groupBy("group")
             .agg(F.collect_list("shingle").alias("shared"), F.min("first").alias("home"))
             .join(self._described.selectExpr("row AS group", "size"), "group")

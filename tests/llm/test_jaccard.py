@@ -66,6 +66,26 @@ def test_join_matches_all_pairs(spark, request, n_words, percent, huge):
     assert percent / 100 in links.values()
 
 
+@pytest.mark.parametrize("huge", [False, True])
+def test_sets_with_one_prefix_and_no_other_relative_are_compared(spark, request, huge):
+    if huge:
+        request.getfixturevalue("huge_corpus")
+    # Made-up pairs. They differ only in endings that many texts have, which no prefix takes in.
+    near, far = ["and the answer is yes", "and the answer is no"], [prose(40, 1), prose(40, 2)]
+    texts = [f"{prose(100 + i, 100 + i)} {ending}" for i in range(20) for ending in near]
+    texts += [f"{prose(100, 200 + i)} that is to say {ending}" for i in range(5) for ending in far]
+    texts.append(texts[0])
+    links = all_links([shingle_set(text, 5) for text in texts], 80)
+    names, degrees = smallest_reachable(len(texts), links), Counter(sum(links, ()))
+    assert len(set(names)) == 30
+
+    join = JaccardJoin(documents(spark, texts).repartition(3))
+    found = join.components().select("doc_id", "component_id", "n_links")
+    assert sorted(found.collect()) == [(i, name, degrees[i]) for i, name in enumerate(names)]
+    assert sorted(join.pairs().collect()) == [(i, i + 1, links[i, i + 1]) for i in range(0, 40, 2)]
+    assert sorted(row.doc_id for row in join.deduplicated().collect()) == sorted(set(names))
+
+
 def test_long_texts_are_compared_to_their_ends(spark):
     head = prose(60_000, 0)
     texts = [f"{head} {prose(n, seed)}" for n, seed in ((5000, 1), (5000, 2), (20_000, 3))]
