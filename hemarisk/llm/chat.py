@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hemarisk.cluster import broadcast_if_small, materialize
+from hemarisk.cluster import broadcast_if_small, materialize, union_all
 from hemarisk.llm.columns import or_empty
 from hemarisk.operators.ordered import Ordered
 
@@ -42,7 +42,11 @@ class ChatTemplate:
 
 
 def _in_parts(turns: DataFrame, part_chars: int) -> DataFrame:
-    """The turns with their `part`, which is 0 unless their conversation is too long for one row."""
+    """The turns with their `part`, which is 0 unless their conversation is too long for one row.
+
+    Each part of such a conversation also gets a row with a null text for every speaker of the whole
+    conversation, so that it knows the silent ones too.
+    """
     key = F.struct("conv_id").alias("key")
     totals = turns.groupBy(key).agg(F.sum("length").alias("total"))
     too_long = materialize(totals.where(F.col("total") > part_chars).select("key"))
@@ -56,7 +60,9 @@ def _in_parts(turns: DataFrame, part_chars: int) -> DataFrame:
     cut = ordered.running_sums({"end": "length"}, ["conv_id"]).rows
     cut = cut.withColumn("part", F.expr(f"(end - length) div {part_chars}")).drop("end")
     whole = turns.join(too_long, "key", "anti").withColumn("part", F.lit(0))
-    return whole.unionByName(cut).drop("key")
+    speakers = ordered.rows.select("key", "speaker").distinct()
+    present = cut.select("key", "conv_id", "part").distinct().join(speakers, "key")
+    return union_all([whole, cut, present]).drop("key")
 
 
 def rotate_perspectives(
@@ -76,8 +82,9 @@ def rotate_perspectives(
     A null text is empty, and null ids form one conversation. Turns go by number, nulls first, then
     by speaker and text; repeated rows are all rendered. Other columns are ignored.
 
-    A conversation longer than `part_chars` is cut between turns into numbered parts, and each
-    `part` is treated as a conversation. No turn is lost, and no task gathers more than a part.
+    A conversation longer than `part_chars` is cut between turns into numbered parts. Every `part`
+    is rendered for every participant of the conversation, without loss spans where they are silent,
+    so each one's parts add up to the whole dialogue. No task gathers more turns than a part has.
     """
     turns = turns.select(
         "conv_id", "turn", F.col(speaker).alias("speaker"), or_empty("text").alias("text")
@@ -90,11 +97,12 @@ def rotate_perspectives(
         .orderBy(*_ORDER)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    spoken = F.when(F.isnotnull("text"), F.struct("offset", "speaker", "text"))
     dialogues = (
         turns.withColumn("offset", F.sum("length").over(so_far) - F.col("length"))
         .groupBy("conv_id", "part")
         .agg(
-            F.sort_array(F.collect_list(F.struct("offset", "speaker", "text"))).alias("turns"),
+            F.sort_array(F.collect_list(spoken)).alias("turns"),
             F.collect_set(F.nullif("speaker", F.lit(template.system_role))).alias("speakers"),
         )
     )

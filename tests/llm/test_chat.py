@@ -1,6 +1,8 @@
 import re
 from itertools import groupby
 
+import pytest
+
 from hemarisk.cluster import small_table
 from hemarisk.llm import jobs
 from hemarisk.llm.chat import ChatTemplate, rotate_perspectives
@@ -59,6 +61,30 @@ def test_an_endless_conversation_is_cut_into_parts_without_losing_a_turn(spark,
         assert spoken == [f"{text}$" for _, _, speaker, text in long if speaker == name]
 
 
+@pytest.mark.parametrize("huge", [False, True])
+def test_parts_add_up_to_the_whole_dialogue_for_every_participant(spark, request, huge):
+    if huge:
+        request.getfixturevalue("huge_corpus")
+    # Made-up dialogues in which some speakers are silent for whole parts.
+    speakers = {
+        7: ["early", *"ab" * 10, *["system", None] * 10, "late"],
+        None: ["c", *"d" * 20],
+        8: ["system", None] * 10,
+    }
+    turns = [(c, i, name, f"turn {i}") for c in speakers for i, name in enumerate(speakers[c])]
+    turns.append((9, 0, "brief", "Hi"))
+    whole = {(row.conv_id, row.participant): row for row in rotated(spark, turns)}
+    rows = sorted(rotated(spark, turns, part_chars=60), key=lambda row: row.part)
+    assert {row.conv_id for row in rows if row.part} == set(speakers)
+    for key, example in whole.items():
+        parts = [row for row in rows if (row.conv_id, row.participant) == key]
+        assert "".join(part.text for part in parts) == example.text
+        assert sum(part.n_turns for part in parts) == example.n_turns
+        assert [own for part in parts for own in part.turn_mask] == example.turn_mask
+        assert [text for part in parts for text in trained_on(part)] == trained_on(example)
+    assert {(row.conv_id, row.participant) for row in rows} == set(whole)
+
+
 def test_job_is_native_and_matches_a_plain_rendering(spark, corpus_dir):
     result = jobs.chat_perspectives(spark, corpus_dir)
     plan = physical_plan(result)
