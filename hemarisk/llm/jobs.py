@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemarisk.cluster import spread
-from hemarisk.llm import boilerplate, chat, fingerprints, mixing, quality
+from hemarisk.llm import boilerplate, chat, fingerprints, mixing, quality, simhash, spelling
 from hemarisk.llm.bpe import BytePairTokenizer
+from hemarisk.llm.infill import FillInMiddle
 from hemarisk.llm.jaccard import JaccardJoin
 from hemarisk.llm.language import LanguageModel
 from hemarisk.llm.licenses import LicenseScanner
@@ -126,3 +127,32 @@ def toxicity_scores(spark: SparkSession, data_dir: str, per_label: int = 3000) -
     model = ToxicityModel.fit(docs, labels, per_label=per_label)
     scored = docs.select("doc_id", held_out, model.score("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def simhash_components(spark: SparkSession, data_dir: str, max_distance: int = 2) -> DataFrame:
+    """Group the documents that are linked by SimHash fingerprints at most two bits apart."""
+    components = simhash.SimHashJoin(read_table(spark, data_dir), max_distance).components()
+    return components.withColumn("fingerprint", simhash.as_hex("fingerprint"))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lead each long word to the far more frequent spelling that it is one edit away from."""
+    return spelling.spelling_variants(read_table(spark, data_dir))
+
+
+def infill_examples(
+    spark: SparkSession, data_dir: str, settings: FillInMiddle = FillInMiddle()
+) -> DataFrame:
+    """Turn the documents into fill-in-the-middle examples."""
+    return settings.transform(read_table(spark, data_dir)).select("doc_id", "infill.*")
+
+
+def infill_round_trip(
+    spark: SparkSession, data_dir: str, settings: FillInMiddle = FillInMiddle()
+) -> DataFrame:
+    """Give each document's cuts, with digests of its example and of the text restored from it."""
+    return infill_examples(spark, data_dir, settings).select(
+        *("doc_id", "n", "form", "prefix_chars", "middle_chars"),
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(settings.restore(F.col("text"), F.col("form")), 256).alias("restored_sha256"),
+    )

@@ -1,6 +1,7 @@
 """Small corpora. Every text in these tests is made up."""
 
 import re
+from collections import defaultdict
 from random import Random
 
 import pyarrow.parquet as pq
@@ -81,3 +82,38 @@ def by_id(rows):
 
 def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def lowered_runs(text):
+    return re.findall("[a-z\xc0-\xff]+", (text or "").encode().lower().decode())
+
+
+def _deletions(word):
+    return {word[:place] + word[place + 1 :] for place in range(len(word))}
+
+
+def one_edit_apart(first, second):
+    if len(first) == len(second):
+        return sum(a != b for a, b in zip(first, second)) == 1
+    return first in _deletions(second) or second in _deletions(first)
+
+
+def plain_variants(counts):
+    """Sorted rows of word, form, root, count, near words and the form's count."""
+    alike, near, forms = defaultdict(set), {}, {}
+    for word in counts:
+        for key in {word, *_deletions(word)}:
+            alike[key].add(word)
+    for word, n in counts.items():
+        candidates = set().union(*(alike[key] for key in {word, *_deletions(word)}))
+        near[word] = [other for other in candidates if one_edit_apart(word, other)]
+        best = min(near[word], key=lambda other: (-counts[other], other), default=word)
+        forms[word] = best if counts[best] >= 10 * n else None
+
+    def root(word):
+        return root(forms[word]) if forms[word] else word
+
+    return sorted(
+        (word, forms[word], root(word), n, len(near[word]), counts.get(forms[word]))
+        for word, n in counts.items()
+    )
