@@ -7,9 +7,9 @@ buckets are summarized on the cluster, so only a few numbers per feature and fol
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+import threading
+from collections.abc import Iterator, Sequence
 from dataclasses import astuple, dataclass
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 from hemarisk.cluster import broadcast_if_small, materialize, ship_package, small_table
 from hemarisk.functions.vectors import rebatched, to_lists, to_matrix
 from hemarisk.operators.features import nonzero_values
+from hemarisk.operators.thresholds import rank_thresholds
 
 # The held-out fold of a fit that trains on everyone.
 NO_FOLD = -1
@@ -34,9 +35,6 @@ MIN_VARIANCE = 0.001
 _LOG_BUCKET = "sign(value) * floor((ln(abs(value)) + 750) * 64)"
 ZOOM_BUCKETS = 2048
 
-# A feature gets no more quantile bins than leave about this many non-zero values in each.
-MIN_BIN_VALUES = 5
-
 
 @dataclass(frozen=True)
 class Scaling:
@@ -146,22 +144,6 @@ def _middles(cells: _Cells, held_out: int) -> Iterator[dict]:
             yield {"n": n, "mean": mean, "variance": variance, **cells.locate(held_out, rank)}
 
 
-def _thresholds(max_bins: int, cells: _Cells, held_out: int) -> Iterator[dict]:
-    """Cuts beside zero, at the quantiles of the other values, and below each common value."""
-    own = cells.where(cells.fold != held_out)
-    if not len(own.n):
-        return
-    starts = np.flatnonzero(np.diff(own.bucket, prepend=-np.inf))
-    is_zero = own.bucket[starts] == 0
-    n = np.add.reduceat(own.n, starts) * ~is_zero
-    total = max(n.sum(), 1)
-    n_bins = min(max_bins, total // MIN_BIN_VALUES)
-    quantile = (np.cumsum(n) - n) * n_bins // total
-    wanted = (np.diff(quantile) > 0) | (n[1:] * n_bins >= total) | is_zero[1:] | is_zero[:-1]
-    low, high = np.minimum.reduceat(own.low, starts), np.maximum.reduceat(own.high, starts)
-    yield {"thresholds": (high[:-1] / 2 + low[1:] / 2)[wanted]}
-
-
 class FeatureStatistics:
     """The value distribution of a stored table with `features` and a `fold` counted from 0."""
 
@@ -173,6 +155,8 @@ class FeatureStatistics:
         sizes = dict(patients.groupBy("fold").count().collect())
         folds = range(max(sizes, default=-1) + 1)
         self._fold_sizes = np.array([sizes.get(fold, 0) for fold in folds], np.int64)
+        self._thresholds: dict[tuple, pd.DataFrame] = {}
+        self._thresholds_lock = threading.Lock()
 
     def n_patients(self, held_out: int = NO_FOLD) -> int:
         return int(self._fold_sizes[np.arange(len(self._fold_sizes)) != held_out].sum())
@@ -182,30 +166,36 @@ class FeatureStatistics:
 
         A feature without any value has median 0.
         """
-        middles = self._zoom(self._per_feature(_middles, held_out, _MIDDLES))
+        middles = self._zoom(self._locate_middles(held_out))
         return {fold: self._scaling(fold, middles[middles["fold"] == fold]) for fold in held_out}
 
-    def thresholds(self, held_out: Sequence[int], max_bins: int) -> pd.DataFrame:
-        """Ascending `thresholds` for trees, by held-out `fold` and `position`.
-
-        A fold's come from the other folds alone. Zeros do not count towards the `max_bins`
-        quantiles, so a rare feature is cut as finely as a common one. Values in one bucket stay
-        together.
-        """
-        describe = partial(_thresholds, max_bins)
-        return self._per_feature(describe, held_out, "thresholds array<double>")
-
-    def _per_feature(
-        self, describe: Callable[[_Cells, int], Iterator], held_out: Sequence[int], columns: str
+    def thresholds(
+        self, held_out: Sequence[int], max_bins: int, at_zero: bool = False
     ) -> pd.DataFrame:
-        """What `describe` says of each feature's cells for each held-out fold."""
-        schema = StructType.fromDDL(f"position int, fold int, {columns}")
+        """The `rank_thresholds` of all features. Learners that ask for the same ones share them."""
+        request = (tuple(held_out), max_bins, at_zero)
+        with self._thresholds_lock:
+            if request not in self._thresholds:
+                self._thresholds[request] = rank_thresholds(self._counts(), self.width, *request)
+        return self._thresholds[request]
+
+    def _counts(self) -> DataFrame:
+        """The known values as counts of patients; a feature's zeros are all less those listed."""
+        sizes = F.posexplode(F.lit(self._fold_sizes.tolist()).cast("array<bigint>"))
+        everyone = self._cells.select("position").distinct().select("*", sizes.alias("fold", "n"))
+        listed = self._cells.selectExpr("position", "fold", "-n AS n")
+        zeros = everyone.union(listed).withColumn("value", F.lit(0.0))
+        return zeros.unionByName(self._values.dropna().withColumn("n", F.lit(1)))
+
+    def _locate_middles(self, held_out: Sequence[int]) -> pd.DataFrame:
+        """The `_middles` of each feature's cells, for each held-out fold."""
+        schema = StructType.fromDDL(f"position int, fold int, {_MIDDLES}")
         arrow_schema, fold_sizes, folds = to_arrow_schema(schema), self._fold_sizes, list(held_out)
 
         def describe_feature(rows: pa.Table) -> pa.Table:
             cells, position = _Cells.of(rows, fold_sizes), rows["position"][0].as_py()
             places = ({"position": position, "fold": fold} for fold in folds)
-            found = [place | row for place in places for row in describe(cells, place["fold"])]
+            found = [place | row for place in places for row in _middles(cells, place["fold"])]
             return pa.Table.from_pylist(found, arrow_schema)
 
         described = self._cells.groupBy("position").applyInArrow(describe_feature, schema)
