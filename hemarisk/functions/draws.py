@@ -6,9 +6,14 @@ import math
 from functools import cache
 
 import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 LEVELS = 2**16
 
+# The chance that a Poisson(1) count is at most 0, 1, 2, ...
+_POISSON = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(12)])
+
 
 def _levels(hashes: np.ndarray, seed: tuple[int, ...], n_samples: int) -> np.ndarray:
     """Uniform integers below `LEVELS` by multiply-shift hashing, one row per sample."""
@@ -18,8 +23,7 @@ def _levels(hashes: np.ndarray, seed: tuple[int, ...], n_samples: int) -> np.nda
 
 @cache
 def _poisson_table() -> np.ndarray:
-    cumulative = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(12)])
-    return np.searchsorted(cumulative, (np.arange(LEVELS) + 0.5) / LEVELS).astype(np.uint8)
+    return np.searchsorted(_POISSON, (np.arange(LEVELS) + 0.5) / LEVELS).astype(np.uint8)
 
 
 def subsample(hashes: np.ndarray, seed: tuple[int, ...], share: float) -> np.ndarray:
@@ -34,3 +38,14 @@ def bootstrap_counts(hashes: np.ndarray, seed: tuple[int, ...], n_samples: int)
     sees all patients (Oza and Russell 2001).
     """
     return _poisson_table()[_levels(hashes, seed, n_samples)]
+
+
+def auditable_bootstrap_counts(seed: int, n_samples: int) -> Column:
+    """`bootstrap_counts` that any database can repeat, at the price of an MD5 per count.
+
+    The count in sample k, from 1, is the quantile at the first 32 bits of MD5('seed:k:id').
+    """
+    bits = f"bigint(conv(left(md5(concat_ws(':', {seed}, k, id)), 8), 16, 10))"
+    steps = " ".join(f"WHEN bits <= {int(p * 2**32)} THEN {n}Y" for n, p in enumerate(_POISSON))
+    drawn = f"transform(sequence(1, {n_samples}), k -> {bits})"
+    return F.expr(f"transform({drawn}, bits -> CASE {steps} ELSE {len(_POISSON)}Y END)")

@@ -6,7 +6,8 @@ counted from 1, to value. An absent position stands for 0 and a null value for a
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+import json
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,19 @@ def feature_map(values: Sequence[Column | str]) -> Column:
     return F.map_from_arrays(positions, F.array(*values).cast("array<double>"))
 
 
+def constants(values: np.ndarray) -> Column:
+    """Many numbers as one literal array, which is parsed once when the query is planned."""
+    return F.from_json(F.lit(json.dumps(values.tolist())), "array<double>")
+
+
+def by_position(positions: np.ndarray, values: np.ndarray) -> Callable[[Column], Column]:
+    """A function from a position to its value, which is 0 for all other positions."""
+    table = np.zeros(positions.max(initial=0) + 1)
+    table[positions] = values
+    literal = constants(table)
+    return lambda position: F.coalesce(F.get(literal, position), F.lit(0.0))
+
+
 def dense_array(entries: str, width: int, value: str = "value") -> Column:
     """Spell out a column of entries, structs sorted by their `key`, as `width` numbers.
 
@@ -44,6 +58,12 @@ def gather(values: np.ndarray, indexes: np.ndarray, axis: int | None = None) ->
     return values.take(indexes, axis, mode="wrap")
 
 
+def spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The indexes of all given spans, one span after the other."""
+    ends = np.cumsum(sizes, dtype=np.intp)
+    return np.repeat(starts + sizes - ends, sizes) + np.arange(ends[-1] if len(ends) else 0)
+
+
 def rebatched(batches: Iterable[pa.RecordBatch], width: int, most_rows: int = 2**14) -> Iterator:
     """Regroup batches to an equal size at which a matrix of `width` columns stays small."""
     size = max(1, min(most_rows, MATRIX_CELLS // max(width, 1)))
@@ -56,15 +76,20 @@ def rebatched(batches: Iterable[pa.RecordBatch], width: int, most_rows: int = 2*
     yield from (rows for rows in waiting if len(rows))
 
 
-def to_matrix(vectors: pa.MapArray, positions: np.ndarray) -> np.ndarray:
-    """A batch of vectors as a matrix with one column per given position and NaN for missing."""
+def to_cells(vectors: pa.MapArray, positions: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The row, column and value of each listed cell; column -1 is any position but those given."""
     offsets = vectors.offsets.to_numpy()
     used = slice(offsets[0], offsets[-1])
     keys = vectors.keys.to_numpy()[used]
     values = vectors.items.to_numpy(zero_copy_only=False)[used]
     column_of = np.full(max(keys.max(initial=0), positions.max(initial=0)) + 1, -1)
     column_of[positions] = np.arange(len(positions))
-    rows, columns = np.repeat(np.arange(len(vectors)), np.diff(offsets)), column_of[keys]
+    return np.repeat(np.arange(len(vectors)), np.diff(offsets)), column_of[keys], values
+
+
+def to_matrix(vectors: pa.MapArray, positions: np.ndarray) -> np.ndarray:
+    """A batch of vectors as a matrix with one column per given position and NaN for missing."""
+    rows, columns, values = to_cells(vectors, positions)
     # Column by column, as models read it. An extra last column takes the unwanted positions.
     matrix = np.zeros((len(positions) + 1, len(vectors)))
     matrix.ravel()[columns * len(vectors) + rows] = values

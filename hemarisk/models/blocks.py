@@ -2,9 +2,9 @@
 
 Iterative fits read the same patients many times, so they are range-partitioned once into *slices*,
 latest time first, and packed into blocks of NumPy arrays. A pass streams through each slice and
-returns only sums. Blocks are checkpointed and passes keep no state in the executors, so a lost
-executor costs one task retry. A fit makes thousands of passes, so they run on an RDD, which needs
-no query planning.
+returns only sums. Blocks are checkpointed once and never change. What a fit keeps per block, such
+as running predictions, is carried in a small dataset beside them, so a lost executor costs only a
+few task retries. A fit makes hundreds of passes, so they run on an RDD, which needs no planning.
 
 In this order, everyone at risk at a time comes before the end of that time's patients. A closing
 row placed there carries the time's death counts, which lets a tie of any size straddle slices.
@@ -16,18 +16,20 @@ import gc
 import pickle
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
-from functools import cache, partial
+from functools import cache, partial, reduce
 from itertools import chain
-from typing import Any
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
+from pyspark.serializers import CPickleSerializer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemarisk.cluster import cores, materialize, ship_package, task_count, union_all
-from hemarisk.functions.vectors import rebatched, to_matrix
+from hemarisk.functions.vectors import rebatched
+from hemarisk.models.sparse import SparseMatrix
 
 BLOCK_ROWS = 2**14
 SLICE_ROWS = 500_000
@@ -36,6 +38,8 @@ MAX_SLICES = 4096
 # Sums from more slices than this are merged on the cluster first, `FAN_IN` at a time.
 MAX_COLLECTED = 8
 FAN_IN = 64
+# Sums that must be merged in order wait for each other, so fewer of them meet in a task.
+ORDERED_FAN_IN = 16
 
 # Two passes that sum the same hazard steps may differ by this share of the total.
 _ROUNDING = 1e-11
@@ -47,8 +51,9 @@ Sums = tuple[np.ndarray, ...]
 class Block:
     """Consecutive patients of a slice.
 
-    For each death time that closes in the block, `n_at_risk` counts the block's patients before
-    the closing and `deaths` holds, by fit, the deaths of the whole cohort at that time.
+    For each of the `death_times` that close in the block, `n_at_risk` counts the block's patients
+    before the closing and `deaths` holds, by fit, the deaths of the whole cohort at that time.
+    `copies` has a row per patient if the table says how often each tree's sample draws them.
     """
 
     hashes: np.ndarray
@@ -58,7 +63,9 @@ class Block:
     n_at_risk: np.ndarray
     deaths: dict[int, np.ndarray]
     features: Any
-    margins: dict[int, np.ndarray] = field(default_factory=dict)
+    death_times: np.ndarray | None = None
+    copies: np.ndarray | None = None
+    carried: dict = field(default_factory=dict)
 
 
 @dataclass
@@ -77,6 +84,7 @@ class Slice:
 
 
 Task = Callable[[Slice], Iterable[tuple[Hashable, Sums]]]
+Finish = Callable[[Hashable, Sums], Sums]
 
 
 class RiskSets:
@@ -122,12 +130,12 @@ def from_each(totals: np.ndarray) -> np.ndarray:
     return np.cumsum(totals[::-1], axis=0)[::-1]
 
 
-def _slice_count(spark: SparkSession, n_patients: int, fewest_rows: int) -> int:
+def _slice_count(spark: SparkSession, n_patients: int, fewest_rows: int, n_cores: int) -> int:
     """At least two slices, and a few more of `fewest_rows` while their sums can be collected.
 
     Further slices are kept large, so that merging their sums costs less than computing them.
     """
-    few = min(MAX_COLLECTED, cores(spark), n_patients // fewest_rows)
+    few = min(MAX_COLLECTED, n_cores, n_patients // fewest_rows)
     many = task_count(spark, n_patients, SLICE_ROWS // 5, SLICE_ROWS)
     return min(max(2, few, many), MAX_SLICES)
 
@@ -135,14 +143,16 @@ def _slice_count(spark: SparkSession, n_patients: int, fewest_rows: int) -> int:
 def _pack(
     positions: np.ndarray,
     folds: Sequence[int],
-    encode: Callable[[np.ndarray], Any],
+    encode: Callable[[SparseMatrix], Any] | None,
+    dense_width: int,
     most_rows: int,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    for rows in rebatched(batches, len(positions), most_rows):
+    for rows in rebatched(batches, dense_width, most_rows):
         closing = rows.column("deaths").is_valid().to_numpy(zero_copy_only=False)
         patients = rows.filter(~closing)
         deaths = rows.column("deaths").flatten().to_numpy().reshape(-1, len(folds))
+        features = SparseMatrix.of(patients.column("features"), positions)
         block = Block(
             hashes=patients.column("hash").to_numpy(),
             time=patients.column("os_years").to_numpy(),
@@ -150,8 +160,11 @@ def _pack(
             fold=patients.column("fold").to_numpy(),
             n_at_risk=np.cumsum(~closing)[closing],
             deaths=dict(zip(folds, deaths.T)),
-            features=encode(to_matrix(patients.column("features"), positions)),
+            features=encode(features) if encode else features,
+            death_times=rows.column("os_years").to_numpy()[closing],
         )
+        if "copies" in patients.column_names and len(patients):
+            block.copies = patients["copies"].flatten().to_numpy().reshape(len(patients), -1)
         yield pa.record_batch({"slice": rows.column("slice")[:1], "block": [pickle.dumps(block)]})
 
 
@@ -159,6 +172,17 @@ def _in_lane(lane: int, row: tuple[int, bytes]) -> tuple[int, int, Block]:
     return row[0], lane, pickle.loads(row[1])
 
 
+def _unbatched(items: RDD) -> RDD:
+    """Serialized item by item. Spark zips two such datasets without passing them through Python."""
+    return items._reserialize(CPickleSerializer())
+
+
+def _attach(pair: tuple[tuple[int, int, Block], dict]) -> tuple[int, int, Block]:
+    record, carried = pair
+    record[2].carried = carried
+    return record
+
+
 @cache
 def _exempt_imports_from_collection() -> None:
     """Workers collect garbage after every task, which would take much of a short task's time."""
@@ -173,47 +197,90 @@ def _open_slice(records: Iterator[tuple[int, int, Block]], n_lanes: int) -> Slic
     return Slice(*first[:2], n_lanes, (block for _, _, block in chain([first], records)))
 
 
-def _add(earlier: Sums, later: Sums) -> Sums:
+class _Narrowed(NamedTuple):
+    """Whole numbers on their way from a task: a bit each, and those that are not 0 in few bytes."""
+
+    shape: tuple[int, ...]
+    bits: np.ndarray
+    values: np.ndarray
+
+
+def _narrowed(part: Any) -> Any:
+    if not isinstance(part, np.ndarray) or part.dtype.kind != "i":
+        return part
+    nonzero = part.ravel() != 0
+    values = part.ravel().take(np.flatnonzero(nonzero))
+    largest = max(int(values.max(initial=0)), -int(values.min(initial=0)))
+    return _Narrowed(part.shape, np.packbits(nonzero), values.astype(np.min_scalar_type(~largest)))
+
+
+def _widened(part: Any) -> Any:
+    if isinstance(part, _Narrowed):
+        whole = np.zeros(part.shape, np.int64)
+        whole.ravel()[np.flatnonzero(np.unpackbits(part.bits).view(bool))] = part.values
+        return whole
+    return part if isinstance(part, list) else np.asarray(part, np.result_type(part, np.int64))
+
+
+def _add(first: Sums, second: Sums) -> Sums:
     """Arrays add up, in 64 bits, and lists are joined."""
-    pairs = zip(earlier, later, strict=True)
-    return tuple(a + b if isinstance(a, list) else a + np.int64(0) + b for a, b in pairs)
+    return tuple(_widened(a) + _widened(b) for a, b in zip(first, second, strict=True))
 
 
-def _add_up(pairs: Iterable[tuple[Hashable, Sums]]) -> dict[Hashable, Sums]:
+def _add_up(pairs: Iterable[tuple[Hashable, Sums]], merge: Callable = _add) -> dict[Hashable, Sums]:
     totals: dict[Hashable, Sums] = {}
     for key, parts in pairs:
-        totals[key] = _add(totals[key], parts) if key in totals else _widened(parts)
+        parts = tuple(map(_widened, parts))
+        totals[key] = merge(totals[key], parts) if key in totals else parts
     return totals
 
 
-def _widened(parts: Sums) -> Sums:
-    return tuple(part if isinstance(part, list) else part + np.int64(0) for part in parts)
+def _scan(task: Task, merge: Callable, n_lanes: int, records: Iterator) -> Iterator:
+    """A slice's sums, each under its key and the slice's number."""
+    if part := _open_slice(records, n_lanes):
+        for key, parts in _add_up(task(part), merge).items():
+            yield (key, part.number), tuple(map(_narrowed, parts))
 
 
-def _narrowed(part: np.ndarray) -> np.ndarray:
-    """Whole numbers in the smallest type that holds them, to keep histograms cheap to send."""
-    if isinstance(part, list) or part.dtype.kind != "i":
-        return part
-    return part.astype(np.min_scalar_type(-1 - int(np.abs(part).max(initial=0))))
+def _carry(update: Callable[[Slice], Iterable[dict]], n_lanes: int, records: Iterator) -> Iterable:
+    return update(part) if (part := _open_slice(records, n_lanes)) else ()
+
+
+def _regrouped(fan_in: int, pair: tuple) -> tuple:
+    (key, number), sums = pair
+    return (key, number // fan_in), (number, sums)
+
+
+def _merged_in_order(merge: Callable, parts: Iterable[tuple[int, Sums]]) -> Sums:
+    ordered = sorted(parts, key=lambda part: part[0])
+    return reduce(merge, (tuple(map(_widened, sums)) for _, sums in ordered))
+
+
+def _finished(finish: Finish | None, pair: tuple[Hashable, Sums]) -> tuple[Hashable, Sums]:
+    key, sums = pair[0], tuple(map(_widened, pair[1]))
+    return key, finish(key, sums) if finish else sums
 
 
-@dataclass
 class Blocks:
     """Checkpointed `records` of slice, lane and block, with one partition per slice and lane.
 
     Inside a `with` statement, the executors also keep their partitions cached.
     """
 
-    records: RDD
-    n_slices: int
-    n_lanes: int
+    def __init__(self, records: RDD, n_slices: int, n_lanes: int):
+        self.records, self.n_slices, self.n_lanes = records, n_slices, n_lanes
+        self.n_passes = 0
+        self._source = records
+        # The last is current; the others are needed until a pass has computed it.
+        self._carried: list[RDD] = []
 
     def __enter__(self) -> Blocks:
         self.records.persist(StorageLevel.MEMORY_AND_DISK_DESER)
         return self
 
     def __exit__(self, *error: object) -> None:
-        self.records.unpersist()
+        for cached in (self.records, *self._carried):
+            cached.unpersist()
 
     @classmethod
     def pack(
@@ -222,25 +289,32 @@ class Blocks:
         n_patients: int,
         positions: np.ndarray,
         folds: Sequence[int],
-        encode: Callable[[np.ndarray], Any],
+        encode: Callable[[SparseMatrix], Any] | None,
         fewest_rows: int,
         most_lanes: int = 1,
+        dense_width: int | None = None,
+        core_share: float = 1.0,
     ) -> Blocks:
-        """Pack patients for the fits that hold out `folds`; `encode` compacts the feature matrix.
+        """Pack patients for the fits that hold out `folds`; `encode` may recode their features.
 
-        Cores that the slices leave idle go to at most `most_lanes` copies of them.
+        What the slices leave idle of a `core_share` of the cluster goes to at most `most_lanes`
+        copies of them. Blocks are short enough for a task to spell out `dense_width` features of
+        each patient, by default all.
         """
         spark = patients.sparkSession
         ship_package(spark)
-        n_slices = _slice_count(spark, n_patients, fewest_rows)
-        n_lanes = max(1, min(most_lanes, cores(spark) // n_slices))
+        n_cores = math.ceil(core_share * cores(spark))
+        n_slices = _slice_count(spark, n_patients, fewest_rows, n_cores)
+        n_lanes = max(1, min(most_lanes, n_cores // n_slices))
         if len(folds) == 1:
             patients = patients.where(f"fold != {folds[0]}")
         deaths = F.expr(f"array({', '.join(f'count_if(fold != {fold})' for fold in folds)})")
         closings = patients.where("os_status").groupBy("os_years").agg(deaths.alias("deaths"))
-        columns = ("xxhash64(id) AS hash", "os_years", "os_status", "fold", "features")
+        columns = ["xxhash64(id) AS hash", "os_years", "os_status", "fold", "features"]
+        columns += {"copies"}.intersection(patients.columns)
         order = (F.desc("os_years"), F.asc_nulls_last("hash"))
-        pack_rows = partial(_pack, positions, list(folds), encode, BLOCK_ROWS)
+        width = dense_width or len(positions)
+        pack_rows = partial(_pack, positions, list(folds), encode, width, BLOCK_ROWS)
         table = materialize(
             union_all([patients.selectExpr(*columns), closings])
             .repartitionByRange(n_slices, *order)
@@ -248,31 +322,52 @@ class Blocks:
             .withColumn("slice", F.spark_partition_id())
             .mapInArrow(pack_rows, "slice int, block binary")
         )
-        lanes = [table.rdd.map(partial(_in_lane, lane)) for lane in range(n_lanes)]
+        lanes = [_unbatched(table.rdd.map(partial(_in_lane, lane))) for lane in range(n_lanes)]
         return cls(spark.sparkContext.union(lanes), n_slices, n_lanes)
 
     def run(
-        self, task: Task, finish: Callable[[Hashable, Sums], Sums] | None = None
+        self, task: Task, finish: Finish | None = None, bulky: bool = False
     ) -> dict[Hashable, Sums]:
         """Make one pass: add up the tuples of arrays that the tasks yield, by their keys.
 
-        `finish` reduces each total on the cluster, for totals that are too large to collect.
+        `finish` reduces each total where it is added up. That is on the cluster if there are more
+        than a few slices, or if the totals are too `bulky` to collect.
         """
-        n_lanes, n_tasks = self.n_lanes, self.n_slices * self.n_lanes
-
-        def scan(records: Iterator) -> Iterator:
-            if part := _open_slice(records, n_lanes):
-                for key, parts in _add_up(task(part)).items():
-                    yield (key, part.number // FAN_IN), tuple(map(_narrowed, parts))
-
-        sums = self.records.mapPartitions(scan)
-        if self.n_slices <= MAX_COLLECTED and not finish:
-            return _add_up((key, parts) for (key, _), parts in sums.collect())
+        sums, n_tasks = self._sums(task, _add), self.n_slices * self.n_lanes
+        if self.n_slices <= MAX_COLLECTED and not bulky:
+            totals = _add_up((key, parts) for (key, _), parts in self._collect(sums))
+            return dict(map(partial(_finished, finish), totals.items()))
         if self.n_slices > FAN_IN:
+            sums = sums.map(lambda pair: ((pair[0][0], pair[0][1] // FAN_IN), pair[1]))
             sums = sums.reduceByKey(_add, n_tasks)
-        totals = sums.map(lambda pair: (pair[0][0], pair[1])).reduceByKey(_add, min(n_tasks, 1024))
-        totals = totals.mapValues(_widened)
-        return dict((totals.map(lambda t: (t[0], finish(*t))) if finish else totals).collect())
+        sums = sums.map(lambda pair: (pair[0][0], pair[1])).reduceByKey(_add, min(n_tasks, 1024))
+        return dict(self._collect(sums.map(partial(_finished, finish))))
+
+    def run_in_order(
+        self, task: Task, merge: Callable[[Sums, Sums], Sums], finish: Finish
+    ) -> dict[Hashable, Sums]:
+        """Make one pass whose sums are merged, and finished, on the cluster.
+
+        `merge` must be associative. It takes the sums of two adjacent stretches, later times first.
+        """
+        sums, n_parts = self._sums(task, merge), self.n_slices
+        while n_parts > 1:
+            groups = sums.map(partial(_regrouped, ORDERED_FAN_IN))
+            groups = groups.groupByKey(self.n_slices * self.n_lanes)
+            sums = groups.mapValues(partial(_merged_in_order, merge))
+            n_parts /= ORDERED_FAN_IN
+        totals = sums.map(lambda pair: _finished(finish, (pair[0][0], pair[1])))
+        return dict(self._collect(totals))
+
+    def _sums(self, task: Task, merge: Callable) -> RDD:
+        return self._source.mapPartitions(partial(_scan, task, merge, self.n_lanes))
+
+    def _collect(self, results: RDD) -> list:
+        collected = results.collect()
+        self.n_passes += 1
+        while len(self._carried) > 1:
+            self._carried.pop(0).unpersist()
+        return collected
 
     def by_slice(self, sums: dict[Hashable, Sums], key: Hashable) -> Sums:
         """Stack what tasks yielded under `(key, slice number)`, with zeros for empty slices."""
@@ -280,17 +375,19 @@ class Blocks:
         zeros = [np.zeros_like(part) for part in next(filter(None, found), ())]
         return tuple(np.stack(parts) for parts in zip(*(parts or zeros for parts in found)))
 
-    def rewrite(self, change: Callable[[Slice], Iterable[Block]], durable: bool) -> None:
-        """Move on to the blocks as `change` returns them; if `durable`, to a new checkpoint."""
-        n_lanes = self.n_lanes
-
-        def scan(records: Iterator) -> Iterator:
-            if part := _open_slice(records, n_lanes):
-                yield from ((part.number, part.lane, block) for block in change(part))
+    def carry(
+        self, update: Callable[[Slice], Iterable[dict]], durable: bool = False, afresh: bool = False
+    ) -> None:
+        """Let later passes find, as each block's `carried`, the dict that `update` gives for it.
 
-        changed = self.records.mapPartitions(scan).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        This takes no job of its own: the next pass computes the values on its way. `update` sees
+        what was carried so far, unless it starts `afresh`. `durable` values are checkpointed, which
+        ends the chain of updates that a lost executor would have to repeat.
+        """
+        source = self.records if afresh else self._source
+        carried = _unbatched(source.mapPartitions(partial(_carry, update, self.n_lanes)))
+        carried.persist(StorageLevel.MEMORY_AND_DISK_DESER)
         if durable:
-            changed.checkpoint()
-        changed.count()
-        self.records.unpersist()
-        self.records = changed
+            carried.checkpoint()
+        self._carried.append(carried)
+        self._source = self.records.zip(carried).map(_attach)

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 
 from hemarisk.cluster import small_table
 from hemarisk.models.blocks import Blocks, RiskSets, Slice, before_each
-from hemarisk.models.sparse import SparseMatrix
 from hemarisk.operators.statistics import NO_FOLD
 
 # The models of this many genes share their passes.
@@ -27,40 +26,29 @@ def _count_carriers(part: Slice) -> Iterator:
         yield ("counts", part.number), (carried.n_rows, carried.column_lengths, deaths)
 
 
-def _carrier_shares(
-    later_patients: np.ndarray, later_carriers: np.ndarray, part: Slice
-) -> Iterator[Block]:
-    """Replace each block's features by each gene's share of those at risk at its death times."""
-    patients, carriers = RiskSets(later_patients[part.number]), later_carriers[part.number]
-    for block in part.blocks:
-        carried, shape = block.features, (len(block.n_at_risk) + 1, len(carriers))
-        first_time = np.searchsorted(block.n_at_risk, carried.rows, side="right")
-        joining = np.zeros(shape)
-        np.add.at(joining, (first_time, carried.columns), 1)
-        carrying = carriers + joining.cumsum(axis=0)
-        carriers = carrying[-1]
-        block.features = carrying[:-1] / patients.totals(block, np.ones(carried.n_rows))[:, None]
-        yield block
-
-
-def _sum_expected(coefficients: np.ndarray, part: Slice) -> Iterator:
+def _sum_expected(later: tuple[np.ndarray, ...], coefficients: np.ndarray, part: Slice) -> Iterator:
     """Per gene, the mean and variance of the deaths that its carriers should have had."""
+    patients, carriers = RiskSets(later[0][part.number]), later[1][part.number]
     for block in part.blocks:
-        hazard = block.features * np.exp(coefficients)
-        share, deaths = hazard / (1 - block.features + hazard), block.deaths[NO_FOLD]
+        carried, n_cells = block.features, (len(block.n_at_risk) + 1) * len(carriers)
+        first_time = np.searchsorted(block.n_at_risk, carried.rows, side="right")
+        joining = np.bincount(first_time * len(carriers) + carried.columns, minlength=n_cells)
+        carrying = carriers + joining.reshape(-1, len(carriers)).cumsum(axis=0)
+        carriers, hazard = carrying[-1], carrying[:-1] * np.exp(coefficients)
+        others = patients.totals(block, np.ones(carried.n_rows))[:, None] - carrying[:-1]
+        share, deaths = hazard / (others + hazard), block.deaths[NO_FOLD]
         yield "expected", (deaths @ share, deaths @ (share * (1 - share)))
 
 
 def _fit_batch(blocks: Blocks, penalty: float) -> tuple[np.ndarray, ...]:
-    """Who is at risk never changes, so it is counted once and Newton steps see only death times."""
+    """Who is at risk never changes, so what each slice hands to the next is counted once."""
     patients, carriers, deaths = blocks.by_slice(blocks.run(_count_carriers), "counts")
-    shares = partial(_carrier_shares, before_each(patients), before_each(carriers))
-    blocks.rewrite(shares, durable=False)
+    later = before_each(patients), before_each(carriers)
     observed = deaths.sum(axis=0)
     coefficients = np.zeros(len(observed))
     low, high = np.full_like(coefficients, -np.inf), np.full_like(coefficients, np.inf)
     while True:
-        expected, variance = blocks.run(partial(_sum_expected, coefficients))["expected"]
+        expected, variance = blocks.run(partial(_sum_expected, later, coefficients))["expected"]
         curvature = variance + penalty
         step = (observed - expected - penalty * coefficients) / curvature
         low, high = np.where(step > 0, coefficients, low), np.where(step < 0, coefficients, high)
@@ -85,8 +73,7 @@ def carrier_hazard_ratios(patients: DataFrame, n_genes: int, penalty: float = 1.
     for start in range(0, n_genes, GENES_PER_BATCH):
         genes = np.arange(start, min(start + GENES_PER_BATCH, n_genes)) + 1
         if n_patients:
-            blocks = Blocks.pack(patients, n_patients, genes, [NO_FOLD], SparseMatrix.of, 10_000)
-            with blocks:
+            with Blocks.pack(patients, n_patients, genes, [NO_FOLD], None, 10_000) as blocks:
                 rows += zip(genes, *_fit_batch(blocks, penalty))
         else:
             rows += [(gene, 0, 0, 1.0, penalty**-0.5) for gene in genes]

@@ -1,11 +1,9 @@
-"""Proportional hazards regression (Cox 1972) with Breslow ties and a ridge penalty.
+"""Proportional hazards regression (Cox 1972) with Breslow ties and ridge and lasso penalties.
 
 The partial likelihood is maximized by Newton steps. Each takes three passes, shared by all fits:
-two try several step lengths at once, and the third sums the derivatives at the best of them.
-
-No step needs the whole information matrix. Its system is solved by conjugate gradients, for which a
-pass multiplies the matrix with one vector. Only diagonal blocks of bounded total size are summed,
-as a preconditioner; while one block covers all features, the first iterate is already the solution.
+two try several step lengths at once, and the third sums the derivatives at the best of them. The
+information matrix is summed only for the commonest features. If there are more, further passes
+multiply the whole matrix with one vector each.
 """
 
 from __future__ import annotations
@@ -13,38 +11,32 @@ from __future__ import annotations
 import itertools
 import logging
 import math
-from collections.abc import Generator, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
-from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hemarisk.cluster import materialize
-from hemarisk.models.blocks import Block, Blocks, RiskSets, Slice, Sums, before_each, from_each
-from hemarisk.models.sparse import SparseMatrix, Standardized
+from hemarisk.functions.vectors import by_position
+from hemarisk.models import likelihood
+from hemarisk.models.blocks import Blocks
+from hemarisk.models.likelihood import STEP_LENGTHS, Derivatives, Groups, Point
+from hemarisk.models.newton import NewtonSystem, Solver
 from hemarisk.models.training import FitError, Fits, TrainingSet
 from hemarisk.operators.ordered import Ordered
 from hemarisk.operators.statistics import Scaling
 
 log = logging.getLogger(__name__)
 
-# The diagonal blocks of a fit's information matrix have about this many entries in all.
+# The information of the commonest features has this many entries at most. The other features are
+# preconditioned in groups of this size.
 PRECONDITIONER_CELLS = 2**21
+GROUP_FEATURES = 16
 
-# Conjugate gradients stop once their residual has shrunk to this share, or after this many passes.
-RESIDUAL_SHARE = 0.02
-MAX_PRODUCTS = 500
-
-# The full Newton step comes first and wins unless another is clearly better.
-STEP_LENGTHS = np.array([1, 1.5, 0.5, 0.2, 0.02, 1e-4, 0])
-
-# A common shift of all log hazards cancels in the likelihood. It keeps their sum below e to this.
+# A common shift of the log hazards, by at most this much, keeps extreme ones within range.
 _LOG_HEADROOM = 300.0
-# Information this small, relative to the sums that it is the difference of, is rounding noise.
-_SINGULAR = 1e-9
 
 
 @dataclass(frozen=True)
@@ -56,323 +48,160 @@ class LinearModel:
     converged: bool = True
 
     def risks(self, matrix: np.ndarray) -> np.ndarray:
-        # Unlike a matrix product, this gives equal rows exactly equal sums.
-        risks, scaling = np.zeros(len(matrix)), self.scaling
-        slopes = self.coefficients / scaling.scale
-        for values, median, mean, slope in zip(matrix.T, scaling.median, scaling.mean, slopes):
-            risks += (np.where(np.isnan(values), median, values) - mean) * slope
-        return risks
+        return (self.scaling.standardize(matrix) * self.coefficients).sum(axis=1)
+
+    def risk_column(self, features: Column | str = "features") -> Column:
+        """The risk as a native expression, which reads only the values that a vector lists."""
+        scaling, slopes = self.scaling, self.coefficients / self.scaling.scale
+        slope, median = (by_position(scaling.positions, part) for part in (slopes, scaling.median))
+        terms = F.transform_values(features, lambda at, x: F.coalesce(x, median(at)) * slope(at))
+        # Sorted terms give equal vectors exactly equal sums, in whatever order they list them.
+        terms = F.sort_array(F.map_values(terms))
+        return F.aggregate(terms, F.lit(0.0), lambda a, b: a + b) - float(slopes @ scaling.mean)
 
     def uncentered(self) -> LinearModel:
         """The same model with risk 0 where all raw values are 0, rather than at their means."""
         return replace(self, scaling=replace(self.scaling, mean=np.zeros_like(self.scaling.mean)))
 
 
-@dataclass
-class _Search:
-    """One fit in progress. `later` and `hazard` hold each slice's risk-set offsets."""
+def _origin(scaling: Scaling) -> Point:
+    return Point(scaling, *np.zeros((2, len(scaling.positions))))
 
-    scaling: Scaling
-    coefficients: np.ndarray
-    direction: np.ndarray
-    shift: np.ndarray | float = 0.0
-    later: np.ndarray | None = None
-    hazard: np.ndarray | None = None
-    stalled: bool = False
-
-    def log_hazards(self, block: Block, fold: int) -> np.ndarray:
-        """Each patient's log hazard after each of the step lengths; minus infinity if held out."""
-        features = Standardized(block.features, self.scaling)
-        here, slope = features.times(self.coefficients), features.times(self.direction)
-        return np.where(block.fold != fold, here, -np.inf)[:, None] + slope[:, None] * STEP_LENGTHS
-
-
-def _sum_hazards(searches: dict[int, _Search], part: Slice) -> Iterator:
-    """The logarithm of the slice's summed hazards, for each step length."""
-    logs = dict.fromkeys(searches, np.full(len(STEP_LENGTHS), -np.inf))
-    for block in part.blocks:
-        for fold, search in searches.items():
-            if (block.fold != fold).any():
-                log_hazards = search.log_hazards(block, fold)
-                highest = log_hazards.max(axis=0)
-                added = highest + np.log(np.exp(log_hazards - highest).sum(axis=0))
-                logs[fold] = np.logaddexp(logs[fold], added)
-    return (((fold, part.number), (total,)) for fold, total in logs.items())
-
-
-def _sum_likelihood(searches: dict[int, _Search], part: Slice) -> Iterator:
-    risk_sets = {fold: RiskSets(search.later[part.number]) for fold, search in searches.items()}
-    for block in part.blocks:
-        for fold, search in searches.items():
-            died, deaths = (block.fold != fold) & block.event, block.deaths[fold]
-            log_hazards = search.log_hazards(block, fold) - search.shift
-            totals = risk_sets[fold].totals(block, np.exp(log_hazards))
-            totals, deaths = totals[deaths > 0], deaths[deaths > 0]
-            # A step that spreads the hazards beyond the range of doubles has no likelihood.
-            totals[totals < math.exp(-_LOG_HEADROOM)] = np.nan
-            likelihood = log_hazards[died].sum(axis=0) - deaths @ np.log(totals)
-            yield (fold, part.number), (likelihood, deaths @ (1 / totals))
-
-
-class _Visit(NamedTuple):
-    """One fit's view of a block. `roots` has, by death time, √deaths over the hazards at risk."""
-
-    block: Block
-    fold: int
-    features: Standardized
-    hazards: np.ndarray
-    expected: np.ndarray
-    roots: np.ndarray
-
-
-def _visits(searches: dict[int, _Search], part: Slice) -> Iterator[_Visit]:
-    risk_sets = {
-        fold: RiskSets(search.later[part.number], *search.hazard[part.number : part.number + 2])
-        for fold, search in searches.items()
-    }
-    for block in part.blocks:
-        for fold, search in searches.items():
-            features = Standardized(block.features, search.scaling)
-            log_hazards = features.times(search.coefficients) - search.shift
-            hazards = np.exp(np.where(block.fold != fold, log_hazards, -np.inf))
-            steps = risk_sets[fold].hazard_steps(block, fold, hazards)
-            expected = hazards * risk_sets[fold].cumulative_hazard(block, steps)
-            roots = steps / np.sqrt(np.maximum(block.deaths[fold], 1))
-            yield _Visit(block, fold, features, hazards, expected, roots)
-
-
-def _sum_derivatives(searches: dict[int, _Search], groups: list, part: Slice) -> Iterator:
-    """Sums for the gradient and, by group of features, the lower triangle of the information.
-
-    The feature totals of the risk sets cover this slice only; `_Information` adds the later slices.
-    """
-    earlier_blocks = {}
-    for block, fold, features, hazards, expected, roots in _visits(searches, part):
-        yield fold, (features.weighted_sum(((block.fold != fold) & block.event) - expected),)
-        counts, roots = np.append(block.n_at_risk[roots > 0], len(hazards)), roots[roots > 0]
-        for number, columns in enumerate(groups):
-            key = ("group", fold, number)
-            group = Standardized(
-                block.features.select(columns), searches[fold].scaling.select(columns)
-            )
-            totals = group.leading_sums(hazards, counts)
-            means = (totals[:-1] + earlier_blocks.get(key, 0.0)) * roots[:, None]
-            earlier_blocks[key] = earlier_blocks.get(key, 0.0) + totals[-1]
-            yield (key, part.number), (totals[-1], roots @ means, roots @ roots)
-            moments = group.second_moments(expected)
-            information = (moments - means.T @ means)[np.tri(len(moments), dtype=bool)]
-            yield key, (information, np.diag(moments))
-
-
-def _sum_products(searches: dict[int, _Search], vectors: dict, part: Slice) -> Iterator:
-    """The part of the information times a vector that needs no total of a slice."""
-    risk_sets = {fold: RiskSets() for fold in searches}
-    passed = dict.fromkeys(searches, 0.0)
-    for block, fold, features, hazards, expected, roots in _visits(searches, part):
-        slopes = features.times(vectors[fold])
-        steps = roots * (roots * risk_sets[fold].totals(block, hazards * slopes))
-        later = passed[fold] + np.cumsum(np.bincount(block.n_at_risk, steps, len(slopes) + 1))
-        passed[fold] = later[-1]
-        yield fold, (features.weighted_sum(expected * slopes + hazards * later[:-1]),)
-
-
-def _sum_supports(part: Slice) -> Iterator:
-    for block in part.blocks:
-        marks = (block.hashes & 0xFFFF)[block.features.rows]
-        signatures = np.bincount(block.features.columns, marks, block.features.width)
-        yield "supports", (block.features.column_lengths, signatures)
-
-
-def _feature_groups(blocks: Blocks, width: int) -> list[np.ndarray]:
-    """The preconditioner's blocks. Features of the same patients, often collinear, share one."""
-    n_groups = min(width, math.ceil(width**2 / PRECONDITIONER_CELLS))
-    if n_groups == 1:
-        return [np.arange(width)]
-    order = np.lexsort(blocks.run(_sum_supports)["supports"][::-1])
-    return [np.sort(group) for group in np.array_split(order, n_groups)]
-
-
-class _Information:
-    """One fit's information matrix: its diagonal blocks, and the terms that link the slices."""
-
-    def __init__(self, blocks: Blocks, sums: dict, fold: int, groups: list[np.ndarray]):
-        keys = [("group", fold, number) for number in range(len(groups))]
-        self.totals, self.means = np.zeros((2, blocks.n_slices, sum(map(len, groups))))
-        for key, columns in zip(keys, groups, strict=True):
-            totals, means, self.weights = blocks.by_slice(sums, key)
-            self.totals[:, columns], self.means[:, columns] = totals, means
-        self.later = before_each(self.totals)
-        self.blocks = [self._block(c, *sums[key]) for key, c in zip(keys, groups, strict=True)]
-
-    def _block(self, columns: np.ndarray, triangle: np.ndarray, moments: np.ndarray) -> Sums:
-        """The columns, their square of the matrix and the second moments that it was taken from."""
-        lower = np.zeros((len(columns), len(columns)))
-        lower[np.tri(len(columns), dtype=bool)] = triangle
-        lower[np.diag_indices_from(lower)] /= 2
-        later, means = self.later[:, columns], self.means[:, columns]
-        half = lower - later.T @ (means + later * self.weights[:, None] / 2)
-        return columns, half + half.T, moments
-
-    def times(self, vector: np.ndarray, summed: np.ndarray) -> np.ndarray:
-        """The matrix times a vector, given what `_sum_products` found for it."""
-        along_means, along_later = self.means @ vector, self.later @ vector
-        within = along_means @ self.totals + along_later @ self.means
-        return summed - within - (along_means + self.weights * along_later) @ self.later
+
+def _blocks(training: TrainingSet, folds: Sequence[int]) -> Blocks:
+    dense_width = min(len(training.positions), math.isqrt(PRECONDITIONER_CELLS))
+    return training.blocks(folds, None, fewest_rows=5000, dense_width=dense_width)
+
+
+def _groups(blocks: Blocks, training: TrainingSet) -> Groups:
+    n_common = math.isqrt(PRECONDITIONER_CELLS)
+    return likelihood.feature_groups(blocks, len(training.positions), n_common, GROUP_FEATURES)
 
 
 @dataclass(frozen=True)
 class CoxRegression:
     """Maximizes the log partial likelihood minus `penalty` times half the squared coefficients.
 
-    The penalty applies to standardized features. Without one, a fit fails if it has no single
-    finite optimum; constant features always get 0. A fit has converged once a Newton step moves no
-    coefficient by `tolerance`, which leaves a small fraction of that as the error.
+    `l1` times their absolute values is subtracted too, which sets those of weak features to exactly
+    0. Both apply to standardized features. Without a `penalty`, a fit of any width fails if it has
+    no single finite optimum; constant features always get 0. A fit has converged once a Newton step
+    moves no coefficient by `tolerance`, which leaves a small fraction of that as the error.
     """
 
     penalty: float = 1.0
     max_iterations: int = 100
     tolerance: float = 1e-4
+    l1: float = 0.0
 
     def fit(self, training: TrainingSet, folds: Sequence[int]) -> Fits:
-        width = len(training.positions)
-        fits, searches = Fits(), {}
+        fits, points = Fits(), {}
         for fold in folds:
-            scaling = training.scalings[fold]
-            if scaling.variance.any():
-                searches[fold] = _Search(scaling, np.zeros(width), np.zeros(width))
+            point = _origin(training.scalings[fold])
+            if point.scaling.variance.any():
+                points[fold] = point
             else:
-                fits.models[fold] = LinearModel(scaling, np.zeros(width))
-        if searches:
-            with training.blocks(list(searches), SparseMatrix.of, fewest_rows=5000) as blocks:
-                self._iterate(blocks, _feature_groups(blocks, width), searches, fits)
+                fits.models[fold] = LinearModel(point.scaling, point.coefficients)
+        if points:
+            with _blocks(training, list(points)) as blocks:
+                self._iterate(blocks, _groups(blocks, training), points, fits)
         return fits
 
-    def _iterate(
-        self, blocks: Blocks, groups: list[np.ndarray], searches: dict[int, _Search], fits: Fits
-    ) -> None:
-        """Take Newton steps until every search has added a model or an error to `fits`."""
+    def path(
+        self, training: TrainingSet, fold: int, n_steps: int
+    ) -> Iterator[tuple[float, LinearModel]]:
+        """Ever larger models with their `l1`, which halves from the least that selects nothing.
+
+        Each fit starts from the one before it, on the same blocks.
+        """
+        point = _origin(training.scalings[fold])
+        if not point.scaling.variance.any():
+            yield from [(0.0, LinearModel(point.scaling, point.coefficients))] * n_steps
+            return
+        with _blocks(training, [fold]) as blocks:
+            groups, points = _groups(blocks, training), {fold: point}
+            self._take_best_steps(blocks, points)
+            l1 = float(np.abs(likelihood.derivatives(blocks, points, groups)[fold].gradient).max())
+            for _ in range(n_steps):
+                l1, fits = l1 / 2, Fits()
+                replace(self, l1=l1)._iterate(blocks, groups, points, fits)
+                yield l1, fits.complete().models[fold]
+
+    def _iterate(self, blocks: Blocks, groups: Groups, points: dict[int, Point], fits: Fits) -> None:
+        """Take Newton steps until every fit has added a model or an error to `fits`."""
         for iteration in itertools.count(1):
-            self._take_best_steps(blocks, searches)
-            self._find_directions(blocks, groups, searches, fits.errors)
-            for fold in searches.keys() - fits.errors.keys():
+            self._take_best_steps(blocks, points)
+            self._find_directions(blocks, groups, points, fits.errors)
+            for fold in points.keys() - fits.errors.keys():
                 try:
-                    if model := self._outcome(searches[fold], iteration):
+                    if model := self._outcome(points[fold], iteration):
                         fits.models[fold] = model
                 except FitError as error:
                     fits.errors[fold] = str(error)
             ended = fits.models.keys() | fits.errors.keys()
-            searches = {fold: search for fold, search in searches.items() if fold not in ended}
-            if not searches:
+            points = {fold: point for fold, point in points.items() if fold not in ended}
+            if not points:
                 return
 
-    def _outcome(self, search: _Search, iteration: int) -> LinearModel | None:
+    def _outcome(self, point: Point, iteration: int) -> LinearModel | None:
         """The model if the search has ended."""
-        if np.abs(search.direction).max(initial=0) < self.tolerance:
+        if np.abs(point.direction).max(initial=0) < self.tolerance:
             log.info("a proportional hazards fit converged in %d steps", iteration)
-            return LinearModel(search.scaling, search.coefficients + search.direction)
-        if iteration < self.max_iterations and not search.stalled:
+            return LinearModel(point.scaling, point.coefficients + point.direction)
+        stalled = iteration > 1 and not STEP_LENGTHS[point.step]
+        if iteration < self.max_iterations and not stalled:
             return None
         if self.penalty <= 0:
             raise FitError(f"no finite optimum after {iteration} steps")
         log.warning("a proportional hazards fit did not converge in %d steps", iteration)
-        return LinearModel(search.scaling, search.coefficients, converged=False)
-
-    def _take_best_steps(self, blocks: Blocks, searches: dict[int, _Search]) -> None:
-        sums = blocks.run(partial(_sum_hazards, searches))
-        nobody = (np.full(len(STEP_LENGTHS), -np.inf),)
-        for fold, search in searches.items():
-            logs = np.vstack([sums.get((fold, i), nobody) for i in range(blocks.n_slices)])
-            search.shift = np.maximum(logs.max(axis=0) - _LOG_HEADROOM, 0)
-            search.later = before_each(np.exp(logs - search.shift))
-        sums = blocks.run(partial(_sum_likelihood, searches))
-        for fold, search in searches.items():
-            likelihood, hazard = blocks.by_slice(sums, fold)
-            candidates = search.coefficients + STEP_LENGTHS[:, None] * search.direction
-            objective = likelihood.sum(axis=0) - self.penalty * (candidates**2).sum(axis=1) / 2
+        return LinearModel(point.scaling, point.coefficients, converged=False)
+
+    def _take_best_steps(self, blocks: Blocks, points: dict[int, Point]) -> None:
+        for fold, objective in likelihood.try_steps(blocks, points).items():
+            sizes = np.abs(points[fold].coefficients + np.outer(STEP_LENGTHS, points[fold].direction))
+            objective = objective - (sizes * (self.l1 + self.penalty * sizes / 2)).sum(axis=1)
             objective[0] += 1e-12 * abs(objective[0])
-            best = np.nan_to_num(objective, nan=-np.inf).argmax()
-            search.coefficients, search.stalled = candidates[best], not STEP_LENGTHS[best]
-            search.later, search.hazard = search.later[:, best], from_each(hazard[:, best])
-            search.shift = search.shift[best]
+            points[fold].move(np.nan_to_num(objective, nan=-np.inf).argmax())
 
     def _find_directions(
-        self, blocks: Blocks, groups: list[np.ndarray], searches: dict[int, _Search], errors: dict
+        self, blocks: Blocks, groups: Groups, points: dict[int, Point], errors: dict[int, str]
     ) -> None:
-        """Solve every search's Newton system; their matrix products share passes."""
-        sums = blocks.run(partial(_sum_derivatives, searches, groups))
-        solvers = {
-            fold: self._solve(search, sums[fold][0], _Information(blocks, sums, fold, groups))
-            for fold, search in searches.items()
-        }
-        products = dict.fromkeys(solvers, (None,))
+        """Solve every fit's Newton system; their matrix products share passes."""
+        sums = likelihood.derivatives(blocks, points, groups)
+        solvers = {fold: self._solve(point, sums[fold], groups) for fold, point in points.items()}
+        products = dict.fromkeys(solvers)
         while products:
             vectors = {}
-            for fold, (product,) in products.items():
+            for fold, product in products.items():
                 try:
                     vectors[fold] = solvers[fold].send(product)
                 except StopIteration as solved:
-                    searches[fold].direction = solved.value
+                    points[fold].direction = solved.value
                 except (FitError, np.linalg.LinAlgError) as error:
                     errors[fold] = str(error)
-            unsolved = {fold: searches[fold] for fold in vectors}
-            products = vectors and blocks.run(partial(_sum_products, unsolved, vectors))
-
-    def _solve(
-        self, search: _Search, gradient: np.ndarray, information: _Information
-    ) -> Generator[np.ndarray, np.ndarray, np.ndarray]:
-        """Conjugate gradients, which yield each vector to multiply and return the Newton step."""
-        free = search.scaling.variance > 0
-        inverses = [self._invert(free, *block) for block in information.blocks]
-
-        def preconditioned(vector: np.ndarray) -> np.ndarray:
-            result = np.zeros_like(vector)
-            for columns, inverse in inverses:
-                result[columns] = inverse @ vector[columns]
-            return result
-
-        residual = (gradient - self.penalty * search.coefficients) * free
-        smoothed = preconditioned(residual)
-        if len(inverses) == 1:
-            return smoothed
-        step, conjugate, energy = np.zeros_like(residual), smoothed, residual @ smoothed
-        enough = RESIDUAL_SHARE**2 * energy
-        for _ in range(MAX_PRODUCTS):
-            # A step small enough to end the fit is solved in full; a penalty bounds its error.
-            bound = np.linalg.norm(residual) / self.penalty if self.penalty > 0 else 0
-            exact = np.abs(smoothed).max() < self.tolerance**2 and bound < self.tolerance / 10
-            if exact or (energy <= enough and np.abs(step).max() >= self.tolerance):
-                break
-            product = information.times(conjugate, (yield conjugate)) + self.penalty * conjugate
-            length = energy / (conjugate @ product)
-            step += length * conjugate
-            residual -= length * product * free
-            smoothed = preconditioned(residual)
-            conjugate = smoothed + (residual @ smoothed) / energy * conjugate
-            energy = residual @ smoothed
-        return step
+            products = vectors and likelihood.products(blocks, points, vectors)
 
-    def _invert(
-        self, free: np.ndarray, columns: np.ndarray, information: np.ndarray, moments: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The columns of a diagonal block that vary, and the inverse of their penalized block."""
-        free = free[columns]
-        curvature = information[np.ix_(free, free)] + self.penalty * np.eye(free.sum())
-        if not np.isfinite(curvature).all():
-            raise FitError("the derivatives are not finite")
-        if self.penalty <= 0 and free.any():
-            size = np.sqrt(np.maximum(moments[free], np.finfo(float).tiny))
-            if np.linalg.eigvalsh(curvature / size / size[:, None])[0] < _SINGULAR:
-                raise FitError(
-                    "no single finite optimum: there are no deaths, features are collinear,"
-                    " or they order the deaths perfectly"
-                )
-        return columns[free], np.linalg.inv(curvature)
+    def _solve(self, point: Point, sums: Derivatives, groups: Groups) -> Solver[np.ndarray]:
+        free = point.scaling.variance > 0
+        system = NewtonSystem(sums, groups, point.coefficients, free, self.penalty)
+        if self.penalty <= 0:
+            system.require_regular_blocks()
+            # Collinear features show at the start, and a perfect order of the deaths at the end.
+            if not point.coefficients.any():
+                yield from system.require_regular()
+        if self.l1 > 0:
+            step = yield from system.lasso_step(self.l1, self.tolerance)
+        else:
+            step = yield from system.step(self.tolerance)
+        if self.penalty <= 0 and np.abs(step).max() < self.tolerance:
+            yield from system.require_regular()
+        return step
 
 
 def baseline_hazard(scored: DataFrame) -> DataFrame:
     """Breslow's `cumulative_hazard` at risk 0, per death time of the scored training patients."""
     scored = materialize(scored)
-    shift = max((scored.agg(F.max("risk")).first()[0] or 0) - _LOG_HEADROOM, 0.0)
+    highest = scored.agg(F.max("risk")).first()[0] or 0
+    shift = min(max(highest - _LOG_HEADROOM, 0.0), _LOG_HEADROOM)
     times = scored.groupBy("os_years").agg(
         F.expr("count_if(os_status) AS deaths"), F.expr(f"sum(exp(risk - {shift}D)) AS hazard")
     )

@@ -7,8 +7,9 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
+import pyarrow as pa
 
-from hemarisk.functions.vectors import gather
+from hemarisk.functions.vectors import gather, spans, to_cells
 from hemarisk.operators.statistics import Scaling
 
 # A column with fewer stored cells than this is multiplied through those rows alone.
@@ -25,10 +26,13 @@ class SparseMatrix:
     values: np.ndarray
 
     @classmethod
-    def of(cls, matrix: np.ndarray) -> SparseMatrix:
-        columns, rows = np.nonzero((matrix != 0).T)
-        lengths = np.bincount(columns, minlength=matrix.shape[1])
-        return cls(len(matrix), lengths, rows.astype(np.uint16), matrix[rows, columns])
+    def of(cls, vectors: pa.MapArray, positions: np.ndarray) -> SparseMatrix:
+        """A batch of vectors, with a column per given position. Zeros are never spelled out."""
+        rows, columns, values = to_cells(vectors, positions)
+        kept = np.flatnonzero((columns >= 0) & (values != 0))
+        kept = kept[np.argsort(columns[kept], kind="stable")]
+        lengths = np.bincount(columns[kept], minlength=len(positions))
+        return cls(len(vectors), lengths, rows[kept].astype(np.uint16), values[kept])
 
     @property
     def width(self) -> int:
@@ -51,10 +55,15 @@ class SparseMatrix:
         if len(columns) == self.width:
             return self
         lengths = self.column_lengths[columns]
-        skipped = np.cumsum(self.column_lengths)[columns] - np.cumsum(lengths)
-        cells = np.repeat(skipped, lengths) + np.arange(lengths.sum())
+        cells = spans(np.cumsum(self.column_lengths)[columns] - lengths, lengths)
         return SparseMatrix(self.n_rows, lengths, self.packed_rows[cells], self.values[cells])
 
+    def spelled_out(self) -> np.ndarray:
+        """The full matrix, laid out column by column."""
+        matrix = np.zeros((self.width, self.n_rows))
+        matrix[self.columns, self.rows] = self.values
+        return matrix.T
+
     def dense(self, values: np.ndarray | float) -> np.ndarray:
         """The full matrix with the given values in the stored cells."""
         matrix = np.zeros((self.n_rows, self.width))
@@ -110,3 +119,27 @@ class Standardized:
         totals = np.bincount(matrix.columns, values * gather(roots, matrix.rows), matrix.width)
         centering = np.outer(totals - self._mean * weights.sum() / 2, self._mean)
         return products - centering - centering.T
+
+    def group_moments(self, weights: np.ndarray, groups: np.ndarray) -> np.ndarray:
+        """`second_moments` within each row of `groups`, from the cells that share a patient."""
+        matrix, size = self._matrix, groups.shape[1]
+        half = np.zeros((*groups.shape, size))
+        if not groups.size:
+            return half
+        place_of_column = np.full(matrix.width + 1, -1)
+        place_of_column[groups.ravel()] = np.arange(groups.size)
+        cells = np.flatnonzero(place_of_column[matrix.columns] >= 0)
+        keys = place_of_column[matrix.columns[cells]] // size * matrix.n_rows + matrix.rows[cells]
+        keys, cells = np.sort(keys), cells[np.argsort(keys)]
+        places, values = place_of_column[matrix.columns[cells]], self._values[cells]
+        weighted = values * gather(weights, matrix.rows[cells])
+        np.add.at(half.ravel(), places * size + places % size, weighted * values / 2)
+        for gap in range(1, size):
+            first = np.flatnonzero(keys[gap:] == keys[:-gap])
+            entries = places[first] * size + places[first + gap] % size
+            np.add.at(half.ravel(), entries, weighted[first] * values[first + gap])
+
+        mean = np.append(self._mean, 0.0)[groups]
+        totals = np.bincount(places, weighted, groups.size).reshape(groups.shape)
+        half -= (totals - mean * weights.sum() / 2)[..., None] * mean[:, None]
+        return half + half.swapaxes(1, 2)

@@ -35,13 +35,14 @@ class TrainingSet:
 
     A fit is named by the fold that it holds out, and trains on all other patients. `scalings` and
     `sizes` give each fit's preprocessing and number of patients. Trees take their candidate
-    thresholds from the `statistics`.
+    thresholds from the `statistics`. A learner spreads a small cohort over `core_share` of the cores.
     """
 
     patients: DataFrame
     scalings: dict[int, Scaling]
     sizes: dict[int, int]
     statistics: FeatureStatistics
+    core_share: float = 1.0
 
     @classmethod
     def prepare(
@@ -69,12 +70,16 @@ class TrainingSet:
         return self.scalings[NO_FOLD].positions
 
     def blocks(
-        self, folds: Sequence[int], encode: Callable, fewest_rows: int, most_lanes: int = 1
+        self,
+        folds: Sequence[int],
+        encode: Callable | None,
+        fewest_rows: int,
+        most_lanes: int = 1,
+        dense_width: int | None = None,
     ) -> Blocks:
         """The patients packed for the passes of the fits that hold out `folds`."""
-        return Blocks.pack(
-            self.patients, self.n_patients, self.positions, folds, encode, fewest_rows, most_lanes
-        )
+        sizes = fewest_rows, most_lanes, dense_width, self.core_share
+        return Blocks.pack(self.patients, self.n_patients, self.positions, folds, encode, *sizes)
 
     def restrict(self, positions: Sequence[int]) -> TrainingSet:
         """The same patients with only some of the features."""
@@ -127,10 +132,17 @@ class Fits:
     def predict(self, patients: DataFrame) -> DataFrame:
         """Replace `features` by the `risk` from the model that held out the patient's `fold`.
 
-        Patients with a null fold get a row from every model.
+        Patients with a null fold get a row from every model. Models that can state their risk as a
+        `risk_column` are applied in the JVM, and others in Python tasks.
         """
+        passed, models = patients.drop("features", "fold"), self.models
+        if models and all(hasattr(model, "risk_column") for model in models.values()):
+            own = F.when(F.col("fold").isin(list(models)), F.array("fold"))
+            folds = F.when(F.isnull("fold"), F.lit(list(models))).otherwise(own)
+            risks = (F.when(F.col("fold") == f, model.risk_column()) for f, model in models.items())
+            scored = patients.withColumn("fold", F.explode(folds.cast("array<int>")))
+            return scored.select(*passed.columns, "fold", F.coalesce(*risks).alias("risk"))
         ship_package(patients.sparkSession)
-        passed = patients.drop("features", "fold")
         schema = passed.selectExpr("*", "int(NULL) AS fold", "double(NULL) AS risk").schema
         return patients.mapInArrow(partial(_score, self.models, passed.columns), schema)
 

@@ -14,6 +14,7 @@ from typing import NamedTuple
 import numpy as np
 
 from hemarisk.functions.vectors import gather
+from hemarisk.models.sparse import SparseMatrix
 from hemarisk.models.training import TrainingSet
 from hemarisk.operators.statistics import Scaling
 
@@ -65,10 +66,10 @@ class Cuts:
         def goes_right(cuts: np.ndarray) -> np.ndarray:
             return codes[column[cuts]] > highest_left[cuts][..., None]
 
-        return _route(goes_right, codes.shape[1], trees, depth)
+        return route_by(goes_right, codes.shape[1], trees, depth)
 
 
-def _route(goes_right: Callable, n_patients: int, trees: np.ndarray, depth: int) -> np.ndarray:
+def route_by(goes_right: Callable, n_patients: int, trees: np.ndarray, depth: int) -> np.ndarray:
     """Test all nodes of a level on whole rows of bytes, and let the path pick among the answers.
 
     That is several times faster than looking up each patient's node.
@@ -112,10 +113,13 @@ class Binning:
     run_of_cut: dict[int, np.ndarray]
 
     @classmethod
-    def learn(cls, training: TrainingSet, folds: Sequence[int], max_bins: int) -> Binning:
+    def learn(
+        cls, training: TrainingSet, folds: Sequence[int], max_bins: int, at_zero: bool = False
+    ) -> Binning:
         positions = training.positions
-        found = training.statistics.thresholds(folds, max_bins)
-        found = found[found["position"].isin(positions)].explode("thresholds").dropna()
+        found = training.statistics.thresholds(list(training.scalings), max_bins, at_zero)
+        found = found[found["position"].isin(positions) & found["fold"].isin(folds)]
+        found = found.explode("thresholds")
         # Complex numbers sort by column and then by threshold.
         columns = np.searchsorted(positions, found["position"])
         keys = columns + 1j * found["thresholds"].astype(float)
@@ -132,7 +136,8 @@ class Binning:
         shared = Cuts(len(positions), grid.real.astype(np.int64), grid.imag.copy())
         return cls(cuts, shared, cut_of_run, run_of_cut)
 
-    def pack(self, matrix: np.ndarray) -> PackedRuns:
+    def pack(self, features: SparseMatrix) -> PackedRuns:
+        matrix = features.spelled_out()
         codes = self.grid.encode(matrix)
         column, row = np.nonzero(codes > 0)
         gap_column, gap_row = np.nonzero(np.isnan(matrix).T)
@@ -141,69 +146,16 @@ class Binning:
         runs, sizes = np.unique(run, return_counts=True)
         return PackedRuns(len(matrix), rows, runs.astype(np.int32), sizes.astype(np.int32))
 
-
-class BlockCodes:
-    """A packed block, as each fit sees it through its own cuts and medians."""
-
-    def __init__(self, binning: Binning, packed: PackedRuns):
-        self._binning, self._packed = binning, packed
-        self._rows = packed.rows.astype(np.intp)
-        self._bounds = np.cumulative_sum(packed.sizes, include_initial=True)
-
-    def matrix(self, fold: int) -> np.ndarray:
-        """All codes, as `Cuts.encode` gives them."""
-        cuts, (n_patients, _, runs, sizes) = self._binning.cuts[fold], self._packed
-        column, highest_left = (part[self._binning.cut_of_run[fold][runs]] for part in cuts.tests)
+    def codes(self, fold: int, packed: PackedRuns) -> np.ndarray:
+        """A packed block's codes by one fit's cuts and medians, as `Cuts.encode` gives them."""
+        cuts, (n_patients, rows, runs, sizes) = self.cuts[fold], packed
+        column, highest_left = (part[self.cut_of_run[fold][runs]] for part in cuts.tests)
         codes = np.zeros((cuts.width + 1, n_patients), dtype=highest_left.dtype)
-        cells = self._rows + np.repeat(column * n_patients, sizes)
+        cells = rows + np.repeat(column * n_patients, sizes)
         codes.ravel()[cells] = np.repeat(highest_left + 1, sizes)
         codes[-1] = 0
         return codes
 
-    def route(self, fold: int, trees: np.ndarray, depth: int) -> np.ndarray:
-        """`Cuts.route` for a few small trees, which reads only the runs right of their cuts."""
-        binning = self._binning
-        used = np.unique(trees[trees != NO_SPLIT])
-        column = binning.cuts[fold].column[used]
-        gaps = len(binning.grid) + column
-        filled = binning.cut_of_run[fold][gaps]
-        gaps_go_right = (used <= filled) & (filled < len(binning.cuts[fold]))
-        values = binning.run_of_cut[fold][used], binning.grid.first[column + 1]
-        runs = np.array([*values, gaps, gaps + gaps_go_right], self._packed.runs.dtype)
-        spans = self._bounds[np.searchsorted(self._packed.runs, runs.T)].tolist()
-        # The last row answers `NO_SPLIT`.
-        answers = np.zeros((len(used) + 1, self._packed.n_patients), bool)
-        for answer, (start, stop, gaps_start, gaps_stop) in zip(answers, spans):
-            answer[self._rows[start:stop]] = True
-            if gaps_start < gaps_stop:
-                answer[self._rows[gaps_start:gaps_stop]] = True
-        numbered = np.where(trees == NO_SPLIT, NO_SPLIT, np.searchsorted(used, trees))
-        return _route(answers.__getitem__, self._packed.n_patients, numbered, depth)
-
-    def histograms(
-        self, fold: int, amounts: Sequence[np.ndarray], labels: np.ndarray, n_nodes: int
-    ) -> Iterator[np.ndarray]:
-        """Each amount summed by node and highest exceeded cut; a last column has the nodes' totals.
-
-        `labels` gives each patient's node from 1, or 0 to leave the patient out.
-        """
-        cut = self._binning.cut_of_run[fold][self._packed.runs]
-        width, used = len(self._binning.cuts[fold]) + 1, labels > 0
-        if n_nodes == 1 and 4 * used.sum() > len(used):
-            by_entry = (gather(amount * used, self._rows) for amount in amounts)
-            by_run = (np.add.reduceat(amount, self._bounds[:-1]) for amount in by_entry)
-            sums = (np.bincount(cut, amount, width) for amount in by_run)
-        else:
-            entries = np.flatnonzero(gather(used, self._rows))
-            rows = gather(self._rows, entries)
-            cells = gather((labels.astype(np.intp) - 1) * width, rows)
-            cells += np.repeat(cut, np.diff(np.searchsorted(entries, self._bounds)))
-            sums = (np.bincount(cells, gather(a, rows), n_nodes * width) for a in amounts)
-        for amount, table in zip(amounts, sums, strict=True):
-            table = table.astype(float, copy=False).reshape(n_nodes, width)
-            table[:, -1] = np.bincount(labels, amount, n_nodes + 1)[1:]
-            yield table
-
 
 def level_nodes(level: int) -> slice:
     return slice(2**level - 1, 2 ** (level + 1) - 1)

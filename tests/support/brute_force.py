@@ -127,3 +127,29 @@ def survival_tree(patients: pd.DataFrame, values: pd.DataFrame, node: int = 1) -
         for right, rows in values.groupby(values[split[0]] > split[1]):
             nodes |= survival_tree(patients.loc[rows.index], rows, 2 * node + right)
     return nodes
+
+
+def logrank(time: np.ndarray, event: np.ndarray, copies: np.ndarray, sides: np.ndarray):
+    """The statistic of each row of `sides` against the other patients; 0 without variance."""
+    times = np.unique(time[event & (copies > 0)])[:, None]
+    at_risk = (time >= times) * copies.astype(float)
+    n, deaths = at_risk.sum(axis=1), (at_risk * (time == times)) @ event
+    shares = sides @ at_risk.T / n
+    variance = shares * (1 - shares) @ (deaths * (n - deaths) / np.maximum(n - 1, 1))
+    excess = sides @ (copies * event.astype(float)) - shares @ deaths
+    return excess**2 / np.where(variance > 0, variance, np.inf)
+
+
+def cox_gradient(patients: pd.DataFrame, matrix, coefficients) -> np.ndarray:
+    """Of the log partial likelihood, with each risk set on a scale of its own."""
+    (time, event), risks = labels(patients), np.asarray(matrix) @ coefficients
+    at_risk = np.where(time >= time[event, None], risks, -np.inf)
+    shares = np.exp(at_risk - at_risk.max(axis=1, keepdims=True))
+    return (event - (shares / shares.sum(axis=1, keepdims=True)).sum(axis=0)) @ np.asarray(matrix)
+
+
+def lasso_violation(patients: pd.DataFrame, matrix, coefficients, l1: float) -> float:
+    """The length of the steepest slope under both penalties; it bounds the way to the optimum."""
+    slopes = cox_gradient(patients, matrix, coefficients) - coefficients
+    pull = np.where(coefficients == 0, slopes.clip(-l1, l1), l1 * np.sign(coefficients))
+    return np.linalg.norm(slopes - pull)

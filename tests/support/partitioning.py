@@ -3,7 +3,7 @@ from contextlib import contextmanager
 import pytest
 
 from hemarisk import cluster
-from hemarisk.models import blocks, boosting, carriers, cox, exact_boosting, forest
+from hemarisk.models import blocks, boosting, carriers, cox, exact_boosting, forest, likelihood
 from hemarisk.operators import dominance, logrank, lookup, statistics, vocabulary
 from hemarisk.plans import baselines
 
@@ -11,11 +11,13 @@ LIMITS = [
     (cluster, "BROADCAST_ROWS", 0),
     (blocks, "BLOCK_ROWS", 23),
     (blocks, "SLICE_ROWS", 50),
+    (blocks, "ORDERED_FAN_IN", 5),
     (boosting, "PATIENTS_PER_LANE", 50),
     (carriers, "GENES_PER_BATCH", 6),
     (cox, "PRECONDITIONER_CELLS", 10),
     (exact_boosting, "RANGE_ROWS", 60),
     (forest, "MAX_LEAF_COUNTS", 1),
+    (likelihood, "FEATURES_PER_SCAN", 2),
     (dominance, "SLICE_ROWS", 50),
     (logrank, "TASK_ROWS", (50, 100)),
     (lookup, "ROWS_PER_KEY", 10),

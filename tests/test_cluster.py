@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from hemarisk.catalog import JOBS
 from hemarisk.cluster import shared_folder
-from hemarisk.models.sparse import SparseMatrix
 from hemarisk.operators.lookup import look_up
 from hemarisk.operators.statistics import NO_FOLD
 from hemarisk.plans.study import Study
@@ -54,7 +53,7 @@ def test_slices_are_balanced_and_lost_work_is_redone(spark, many_tasks):
             if part.number == 3 and TaskContext.get().attemptNumber() == 0:
                 raise RuntimeError("lost on purpose")
 
-    with training_set(spark, simulate(900)).blocks([NO_FOLD], SparseMatrix.of, 50) as blocks:
+    with training_set(spark, simulate(900)).blocks([NO_FOLD], None, 50) as blocks:
         for _ in range(2):
             [sizes] = blocks.by_slice(blocks.run(count_on_second_attempt), "patients")
             assert sizes.sum() == 900
@@ -62,6 +61,24 @@ def test_slices_are_balanced_and_lost_work_is_redone(spark, many_tasks):
             spark.catalog.clearCache()
 
 
+def test_carried_values_are_rebuilt_after_their_cache_is_lost(spark, many_tasks):
+    def add_times(part):
+        return ({"total": block.carried.get("total", 0) + block.time} for block in part.blocks)
+
+    def sum_carried(part):
+        return (("total", (block.carried["total"].sum(),)) for block in part.blocks)
+
+    patients = simulate(300)
+    with training_set(spark, patients).blocks([NO_FOLD], None, 50) as blocks:
+        for n_updates in range(1, 5):
+            blocks.carry(add_times, durable=n_updates == 2)
+            [total] = blocks.run(sum_carried)["total"]
+            assert total == pytest.approx(n_updates * patients["os_years"].sum())
+            for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+                cached.unpersist(True)
+        assert blocks.n_passes == 4
+
+
 def test_empty_tables_give_complete_reports(spark, tmp_path):
     stated = ["cohort_sanity_report", "variance_filter", "merge_outcome_updates", "ipcw_weights"]
     sizes = {"concordance_ipcw": 7, "leave_center_out_cox": 0, "training_run_report": 5}

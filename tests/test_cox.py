@@ -1,15 +1,18 @@
 import math
+from contextlib import nullcontext
 
 import numpy as np
 import pytest
 
 from hemarisk.cluster import materialize, small_table
 from hemarisk.models.blocks import Block, RiskSets
-from hemarisk.models.cox import CoxRegression
-from hemarisk.models.training import FitError, TrainingSet, fit_one
-from hemarisk.operators.statistics import NO_FOLD
+from hemarisk.models.cox import CoxRegression, LinearModel
+from hemarisk.models.training import FitError, TrainingSet, fit_one, predict
+from hemarisk.operators.statistics import NO_FOLD, Scaling
 from tests.support import brute_force
 from tests.support.cohorts import COVARIATES, simulate, training_set
+from tests.support.compare import frame
+from tests.support.partitioning import tiny_tasks
 
 
 def test_closed_form(spark):
@@ -57,22 +60,22 @@ def test_a_fit_that_stops_early_says_so(spark):
 
 def gradient(patients, matrix, coefficients):
     """Of the objective with penalty 1. Its length bounds the distance to the optimum."""
-    (time, event), risks = brute_force.labels(patients), matrix @ coefficients
-    at_risk = np.where(time >= time[event, None], risks, -np.inf)
-    shares = np.exp(at_risk - at_risk.max(axis=1, keepdims=True))
-    expected = (shares / shares.sum(axis=1, keepdims=True)).sum(axis=0)
-    return (event - expected) @ matrix - coefficients
+    return brute_force.cox_gradient(patients, matrix, coefficients) - coefficients
+
+
+def sparse_training_set(spark, patients, matrix, min_variance=None):
+    vectors = [{int(j) + 1: float(row[j]) for j in np.flatnonzero(row)} for row in matrix]
+    rows = zip(patients["id"], *brute_force.labels(patients), patients["fold"], vectors)
+    schema = "id string, os_years double, os_status boolean, fold int, features map<int, double>"
+    table = materialize(small_table(spark, rows, schema))
+    return TrainingSet.prepare(table, matrix.shape[1], (), min_variance)
 
 
 def test_thousands_of_sparse_collinear_features_reach_the_optimum(spark):
     patients, random = simulate(2500), np.random.default_rng(0)
     genes = random.random((len(patients), 260)) < 0.008
     matrix = np.c_[patients["strong"], np.tile(genes, 20)]
-    vectors = [{int(j) + 1: row[j] for j in np.flatnonzero(row)} for row in matrix]
-    rows = zip(patients["id"], *brute_force.labels(patients), patients["fold"], vectors)
-    schema = "id string, os_years double, os_status boolean, fold int, features map<int, double>"
-    training = TrainingSet.prepare(materialize(small_table(spark, rows, schema)), 5201, (), 0.001)
-    model = fit_one(CoxRegression(), training)
+    model = fit_one(CoxRegression(), sparse_training_set(spark, patients, matrix, 0.001))
     assert model.converged and len(model.coefficients) == 5201
     standardized = (matrix - matrix.mean(axis=0)) / matrix.std(axis=0)
     assert np.linalg.norm(gradient(patients, standardized, model.coefficients)) < 1e-4
@@ -95,3 +98,77 @@ def test_rounding_of_large_hazard_steps_does_not_swamp_a_tiny_one(rounding, floo
     block = Block(np.arange(2), time, np.ones(2, bool), np.zeros(2), np.array([1, 2]), {}, None)
     risk_sets = RiskSets(hazard=steps.sum() * (1 + rounding) + floor, floor=floor)
     np.testing.assert_allclose(risk_sets.cumulative_hazard(block, steps), [1e20, 1e-100 + floor])
+
+
+@pytest.mark.parametrize("outlier", [40.0, 3000.0])
+def test_log_hazards_may_lie_any_distance_apart_in_any_block(spark, many_tasks, outlier):
+    """Thirty early deaths of outliers span several blocks, and others with the lowest risks last."""
+    patients = simulate(400)
+    patients.loc[:29, "strong"] += outlier
+    patients.loc[:29, ["os_years", "os_status"]] = [[-1.0 - i // 2, True] for i in range(30)]
+    patients.loc[30:59, ["strong", "os_years"]] += [-outlier, 50.0]
+    values = patients[["strong", "flag", "noise", "gappy"]].fillna(0)
+    training = training_set(spark, patients.fillna(0), columns=list(values))
+    model = fit_one(CoxRegression(penalty=1e-9, tolerance=1e-5), training)
+    slopes = model.coefficients / model.scaling.scale
+    assert model.converged and np.ptp(values @ slopes) > outlier
+    assert np.abs(brute_force.cox_gradient(patients, values, slopes)).max() < 5e-3
+
+
+@pytest.mark.parametrize("width", [5, 2000])
+def test_a_sum_of_two_features_is_refused_at_any_width(spark, width):
+    patients, random = simulate(12_000).assign(os_status=True), np.random.default_rng(0)
+    matrix = (random.random((len(patients), width)) < np.linspace(0.003, 0.01, width)).astype("i1")
+    regular = CoxRegression(penalty=0, max_iterations=1, tolerance=1e3)
+    assert fit_one(regular, sparse_training_set(spark, patients, matrix)).converged
+    matrix[:, -1] = matrix[:, 0] + matrix[:, width // 5]
+    with pytest.raises(FitError, match="collinear"):
+        fit_one(CoxRegression(penalty=0), sparse_training_set(spark, patients, matrix))
+
+
+def test_a_hundred_thousand_sparse_features_reach_the_optimum(spark):
+    patients, random, width = simulate(3000), np.random.default_rng(0), 100_000
+    columns = np.sort(random.integers(0, width - 100, (3000, 100)), axis=1) + np.arange(100)
+    vectors = ({int(column) + 1: 1.0 for column in row} for row in columns)
+    rows = zip(patients["id"], *brute_force.labels(patients), patients["fold"], vectors)
+    schema = "id string, os_years double, os_status boolean, fold int, features map<int, double>"
+    unscaled = Scaling(np.arange(width) + 1, np.zeros(width), np.zeros(width), np.ones(width))
+    table = materialize(small_table(spark, rows, schema))
+    training = TrainingSet(table, {NO_FOLD: unscaled}, {NO_FOLD: 3000}, statistics=None)
+    model = fit_one(CoxRegression(penalty=100), training)
+    risks = model.coefficients[columns].sum(axis=1)
+    residuals = brute_force.cox_gradient(patients, np.eye(3000), risks)
+    slopes = np.bincount(columns.ravel(), residuals.repeat(100), width) - 100 * model.coefficients
+    assert model.converged and np.linalg.norm(slopes) / 100 < 1e-4
+    scored = frame(predict(model, table), "id")["risk"]
+    np.testing.assert_allclose(scored[patients["id"]], risks, atol=1e-9)
+
+
+@pytest.mark.parametrize("tasks", [nullcontext, tiny_tasks])
+def test_the_lasso_path_meets_the_conditions_of_its_optimum(spark, tasks):
+    patients = simulate(200).assign(copy=lambda rows: rows["flag"])
+    columns = [*COVARIATES, "copy"]
+    matrix = brute_force.standardized(patients[columns], patients[columns])
+    with tasks(spark):
+        path = list(CoxRegression().path(training_set(spark, patients, (), columns), NO_FOLD, 2))
+    steepest = np.abs(brute_force.cox_gradient(patients, matrix, np.zeros(6))).max()
+    assert [l1 for l1, _ in path] == pytest.approx([steepest / 2, steepest / 4])
+    for l1, model in path:
+        assert model.converged and not model.coefficients[[3, 4]].any()
+        assert brute_force.lasso_violation(patients, matrix, model.coefficients, l1) < 1e-4
+    assert path[1][1].coefficients[2] > 0
+
+
+def test_a_linear_model_scores_in_the_jvm_as_it_does_in_numpy(spark):
+    patients = simulate(300).assign(noise=lambda rows: rows["noise"] + 1000)
+    training = training_set(spark, patients).restrict([1, 2, 4, 5])
+    model = LinearModel(training.scalings[NO_FOLD], np.array([0.5, -2.0, 0.3, 1.0]))
+    scored = predict(model, training.patients)
+    assert "Arrow" not in scored._jdf.queryExecution().executedPlan().toString()
+    wanted = model.risks(patients[["strong", "gappy", "noise", "constant"]].to_numpy())
+    np.testing.assert_allclose(frame(scored, "id")["risk"][patients["id"]], wanted, atol=1e-9)
+
+    entries = [(1, 0.1), (2, 1e9), (4, 0.7), (5, 1e-3), (99, 5.0)]
+    listings = zip([entries, entries[::-1], entries[1:4] + entries[:1] + [(3, 0.0)]])
+    same = small_table(spark, listings, "features map<int, double>")
+    assert predict(model, same).distinct().count() == 1
