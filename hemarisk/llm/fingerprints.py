@@ -3,7 +3,8 @@
 Very common terms say little about a document and very rare ones are mostly typos, so a lexicon
 keeps the terms in a band of inverse document frequency. A signature hashes the sorted, distinct
 lexicon terms of a text. One changed term changes it, so further signatures use random subsets of
-the lexicon: the smaller the subset, the larger the edits that its signature survives.
+the lexicon: the smaller the subset, the larger the edits that its signature survives. A last
+signature hashes all terms of the text, which keeps apart short texts that have few in the lexicon.
 """
 
 from __future__ import annotations
@@ -68,7 +69,6 @@ class Lexicon:
 
     terms: DataFrame
     shares: tuple[float, ...] = SHARES
-    min_terms: int = 5
     seed: int = 0
 
     @classmethod
@@ -89,10 +89,10 @@ class Lexicon:
     ) -> DataFrame:
         """Add or replace `output`: an array with one signature of the text per lexicon subset.
 
-        Equal texts get equal fingerprints. A text with fewer than `min_terms` lexicon terms uses
-        all its terms, so that unrelated short texts differ. A subset without any term of the text
-        has the signature `NO_TERMS`, as do all subsets for a null or empty text. Rows and other
-        columns pass through, whatever their ids.
+        The last element signs all the text's terms. Equal texts get equal fingerprints. A subset
+        without any term of the text has the signature `NO_TERMS`; so all signatures of a null text,
+        or of one with only blanks and ASCII punctuation, do. Texts of any length are read whole.
+        Rows and other columns pass through, whatever their ids, and an empty table stays empty.
         """
         if self._broadcast is not None:
             return docs.withColumn(output, self._signer()(text))
@@ -114,16 +114,16 @@ class Lexicon:
 
     def _signer(self):
         """A column function of a text and, unless the lexicon is broadcast, its lexicon terms."""
-        everywhere, min_terms = self._broadcast, self.min_terms
+        everywhere = self._broadcast
         multipliers = np.random.SeedSequence(self.seed).generate_state(len(self.shares), np.uint64)
         limits = np.array([min(int(share * 2**64), 2**64 - 1) for share in self.shares], np.uint64)
 
         def sign(terms: np.ndarray, lexicon: np.ndarray) -> np.ndarray:
+            kept = terms[:0]
             if len(lexicon):
                 kept = terms[lexicon.take(np.searchsorted(lexicon, terms), mode="clip") == terms]
-                terms = kept if len(kept) >= min_terms else terms
-            drawn = (multipliers[:, None] | np.uint64(1)) * terms.view(np.uint64) <= limits[:, None]
-            subsets = (terms[chosen] for chosen in drawn)
+            drawn = (multipliers[:, None] | np.uint64(1)) * kept.view(np.uint64) <= limits[:, None]
+            subsets = [*(kept[chosen] for chosen in drawn), terms]
             hashes = [xxhash.xxh3_64_intdigest(s) if len(s) else NO_TERMS for s in subsets]
             return np.array(hashes, np.uint64)
 

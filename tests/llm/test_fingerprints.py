@@ -1,11 +1,15 @@
 import math
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from hemarisk.llm import jobs
-from hemarisk.llm.fingerprints import NO_TERMS, Lexicon, likeness
+from hemarisk.llm.batches import NOT_IN_TERMS, word_hashes
+from hemarisk.llm.fingerprints import NO_TERMS, SHARES, Lexicon, likeness
 from tests.llm.support import awkward_documents, by_id, documents, prose, stored
 
 TEXTS = [prose(150, seed) for seed in range(200)]
@@ -30,11 +34,35 @@ def test_the_lexicon_is_the_band_of_document_frequencies(lexicon):
     assert Counter(row.n_uses for row in lexicon.terms.collect()) == Counter(in_band().values())
 
 
+def plain_fingerprint(text, band):
+    terms = sorted(set(text.split()))
+    hashes = dict(zip(terms, word_hashes(pa.array(terms), NOT_IN_TERMS)[0].view("i8").tolist()))
+    multipliers = np.random.SeedSequence(0).generate_state(len(SHARES), np.uint64).tolist()
+    subsets = [
+        [h for term, h in hashes.items() if term in band and h * (m | 1) % 2**64 <= share * 2**64]
+        for m, share in zip(multipliers, SHARES)
+    ]
+    signed = [np.sort(subset) for subset in [*subsets, list(hashes.values())]]
+    digests = [xxhash.xxh3_64_intdigest(subset) if len(subset) else 0 for subset in signed]
+    return np.array(digests, "u8").view("i8").tolist()
+
+
+def test_short_and_long_texts_are_signed_by_the_same_subsets(spark, lexicon):
+    band = in_band()
+    texts = [*TEXTS[:5], *(f"{word} {min(band)}" for word in ("the", "of")), "the of", "unheardof"]
+    found = fingerprints(spark, lexicon, texts)
+    assert found == [plain_fingerprint(text, band) for text in texts]
+    assert found[5][:-1] == found[6][:-1] and len(set(map(tuple, found))) == len(texts)
+    n_signed = np.count_nonzero(found[5])
+    pair = likeness(*(F.lit(found[i]).cast("array<bigint>") for i in (5, 6)))
+    assert spark.range(1).select(pair).first()[0] == pytest.approx(1 - 1 / n_signed)
+
+
 def test_order_case_repeats_and_terms_outside_the_band_do_not_matter(spark, lexicon):
     text, extra = TEXTS[0], min(in_band().keys() - set(TEXTS[0].split()))
     same = [", ".join(sorted(text.upper().split())), f"the unheardof {text} " * 1000]
     first, *others, changed = fingerprints(spark, lexicon, [text, *same, f"{same[1]} {extra}"])
-    assert others == [first, first]
+    assert others[0] == first and others[1][:-1] == first[:-1] and others[1][-1] != first[-1]
     assert changed[0] != first[0] and sum(map(int.__eq__, first, changed)) > len(first) / 2
 
 
