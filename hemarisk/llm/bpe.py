@@ -8,12 +8,12 @@ from collections.abc import Mapping
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from hemarisk.llm.batches import bounds_of, flat_bytes, prepare_workers, ranges, text_slices
 from hemarisk.llm.merges import NONE, Merger
+from hemarisk.llm.pieces import Splitter
 from hemarisk.sources import files
 
 # The pieces that merges never cross: contractions, and runs of letters, digits, symbols or spaces.
@@ -29,14 +29,14 @@ class _Codec:
     """What a task needs to turn batches of texts into ids and back."""
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str):
-        self.pattern = regex.compile(pattern)
+        self.splitter = Splitter(pattern)
         self.merger = Merger(ranks)
         self.byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
         by_id = {rank: token for token, rank in ranks.items()}
         self.tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        split = [pa.array(self.pattern.findall(text), pa.binary()) for text in texts.to_pylist()]
+        split = [pa.array(pieces, pa.binary()) for pieces in self.splitter.split(texts)]
         pieces = pa.chunked_array(split, pa.binary()).combine_chunks().dictionary_encode()
         ids, bounds = self._encode_pieces(pieces.dictionary)
         which = pieces.indices.to_numpy()
@@ -73,7 +73,8 @@ class _Codec:
 class BytePairTokenizer:
     """Column functions for one vocabulary, given as ranks by token. There are no special tokens.
 
-    Both work row by row without a shuffle, so other columns and repeated rows are unaffected.
+    Both work row by row without a shuffle, so other columns and repeated rows are unaffected, and
+    an empty table stays empty.
     """
 
     def __init__(

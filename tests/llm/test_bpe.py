@@ -61,6 +61,14 @@ def test_odd_and_long_texts_match_the_library_and_come_back(spark, tokenizer, li
         assert row.decoded == (row.text or "").encode()
 
 
+def test_every_code_point_is_split_as_the_library_splits_it(spark, tokenizer, library):
+    points = [*range(0xD800), *range(0xE000, 0x110000)]
+    texts = ["".join(f"{chr(point)}'s{chr(point)}1" for point in points[i::64]) for i in range(64)]
+    encoded = documents(spark, texts).select(tokenizer.encode("text")).toArrow()[0]
+    for text, ids in zip(texts, encoded, strict=True):
+        assert np.array_equal(ids.values, library.encode_ordinary(text))
+
+
 def test_odd_rows_and_empty_tables_pass_through(spark, tokenizer):
     docs = awkward_documents(spark)
     for rows in (docs, docs.where("text IS NULL"), docs.limit(0)):
