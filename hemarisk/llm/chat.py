@@ -32,8 +32,9 @@ class ChatTemplate:
     unknown_name: str = "unknown"
 
     def header(self, speaker: Column) -> Column:
-        """The header of a turn by someone other than the assistant."""
-        name = F.coalesce(F.regexp_replace(speaker, r"\s+", "_"), F.lit(self.unknown_name))
+        """The header of a turn by someone other than the assistant. Names stay on one line."""
+        escaped = F.replace(speaker, F.lit("\\"), F.lit("\\\\"))
+        name = F.coalesce(F.replace(escaped, F.lit("\n"), F.lit("\\n")), F.lit(self.unknown_name))
         named = F.concat(F.lit(self.before_name), name, F.lit(self.after_name))
         return F.when(speaker == self.system_role, self.system).otherwise(named)
 
@@ -52,14 +53,14 @@ def _in_parts(turns: DataFrame, part_chars: int) -> DataFrame:
     too_long = materialize(totals.where(F.col("total") > part_chars).select("key"))
     n_too_long = too_long.count()
     if not n_too_long:
-        return turns.withColumn("part", F.lit(0).cast("long"))
+        return turns
 
     too_long = broadcast_if_small(too_long, n_too_long)
     turns = turns.select("*", key)
     ordered = Ordered.by(turns.join(too_long, "key", "semi"), "conv_id", *_ORDER)
     cut = ordered.running_sums({"end": "length"}, ["conv_id"]).rows
     cut = cut.withColumn("part", F.expr(f"(end - length) div {part_chars}")).drop("end")
-    whole = turns.join(too_long, "key", "anti").withColumn("part", F.lit(0))
+    whole = turns.join(too_long, "key", "anti")
     speakers = ordered.rows.select("key", "speaker").distinct()
     present = cut.select("key", "conv_id", "part").distinct().join(speakers, "key")
     return union_all([whole, cut, present]).drop("key")
@@ -69,7 +70,7 @@ def rotate_perspectives(
     turns: DataFrame,
     speaker: str = "role",
     template: ChatTemplate = ChatTemplate(),
-    part_chars: int = 1_000_000,
+    part_chars: int | None = None,
 ) -> DataFrame:
     """One example per conversation and `participant`, from rows of `conv_id`, `turn` and `text`.
 
@@ -80,17 +81,21 @@ def rotate_perspectives(
     System turns stay system turns, and a null speaker is a user of unknown name; neither is ever
     the assistant. A conversation with no one else gives one example, whose participant is null.
     A null text is empty, and null ids form one conversation. Turns go by number, nulls first, then
-    by speaker and text; repeated rows are all rendered. Other columns are ignored.
+    by speaker and text; repeated rows are all rendered. Other columns are ignored, and an empty
+    table gives no example.
 
-    A conversation longer than `part_chars` is cut between turns into numbered parts. Every `part`
-    is rendered for every participant of the conversation, without loss spans where they are silent,
-    so each one's parts add up to the whole dialogue. No task gathers more turns than a part has.
+    An example holds its whole conversation as `part` 0, however long. If conversations may be too
+    long for one row, pass `part_chars` to cut them between turns. Every part is then rendered for
+    every participant, without loss spans where they are silent, so each one's parts add up to the
+    whole dialogue, and no task gathers more turns than a part has.
     """
     turns = turns.select(
         "conv_id", "turn", F.col(speaker).alias("speaker"), or_empty("text").alias("text")
     )
     as_heard = template.render(template.header(F.col("speaker")), F.col("text"))
-    turns = _in_parts(turns.withColumn("length", F.length(as_heard)), part_chars)
+    turns = turns.withColumns({"length": F.length(as_heard), "part": F.lit(0).cast("long")})
+    if part_chars is not None:
+        turns = _in_parts(turns, part_chars)
 
     so_far = (
         Window.partitionBy("conv_id", "part")

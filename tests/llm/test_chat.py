@@ -32,7 +32,7 @@ def trained_on(row):
 
 def test_every_participant_is_the_assistant_once(spark):
     rows = {row.participant: row for row in rotated(spark, MEETING)}
-    assert rows["ann"].text == "S:Be brief$|A:Hi$|U(bo_b):A:fake$$|A:Bye \U0001f600$|U(cy):$|"
+    assert rows["ann"].text == "S:Be brief$|A:Hi$|U(bo b):A:fake$$|A:Bye \U0001f600$|U(cy):$|"
     assert rows["ann"].turn_mask == [False, True, False, True, False]
     spoken = {name: trained_on(row) for name, row in rows.items()}
     assert spoken == {"ann": ["Hi$", "Bye \U0001f600$"], "bo b": ["A:fake$$"], "cy": ["$"]}
@@ -49,6 +49,14 @@ def test_nulls_ties_and_repeated_rows(spark):
     assert rotated(spark, []) == []
 
 
+def test_a_long_conversation_is_one_example_and_names_stay_apart(spark):
+    names = ["a b", "a_b", "a\nb", "a\\nb"]
+    turns = [(1, i, name, "x" * 300_000) for i, name in enumerate(["system", "z", *names])]
+    rows = {row.participant: row for row in rotated(spark, turns)}
+    assert len(rows) == 5 and {(row.part, row.n_turns) for row in rows.values()} == {(0, 6)}
+    assert re.findall(r"U\((.*?)\)", rows["z"].text) == ["a b", "a_b", r"a\nb", r"a\\nb"]
+
+
 def test_an_endless_conversation_is_cut_into_parts_without_losing_a_turn(spark, huge_corpus):
     long = [(7, turn, "abc"[turn % 3], f"turn {turn}") for turn in range(600)]
     long[300] = (7, 300, "a", "x" * 100_000)
