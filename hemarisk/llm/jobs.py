@@ -15,7 +15,7 @@ from hemarisk.llm.bpe import BytePairTokenizer
 from hemarisk.llm.infill import FillInMiddle
 from hemarisk.llm.jaccard import JaccardJoin
 from hemarisk.llm.language import LanguageModel
-from hemarisk.llm.licenses import LicenseScanner
+from hemarisk.llm.licenses import LicenseScanner, read_templates, standard_templates
 from hemarisk.llm.toxicity import ToxicityModel
 from hemarisk.operators.ordered import Ordered
 from hemarisk.sources.folder import DataFolder
@@ -91,9 +91,12 @@ def token_round_trip(spark: SparkSession, data_dir: str, ranks: str | None = Non
     )
 
 
-def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
+def chat_perspectives(
+    spark: SparkSession, data_dir: str, part_chars: int | None = None
+) -> DataFrame:
     """Render every conversation once per participant, with that participant as the assistant."""
-    return chat.rotate_perspectives(read_table(spark, data_dir, "conversations"))
+    turns = read_table(spark, data_dir, "conversations")
+    return chat.rotate_perspectives(turns, part_chars=part_chars)
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,9 +105,15 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     return fingerprints.Lexicon.fit(docs).with_fingerprints(docs).drop("text")
 
 
-def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the licenses that each document states, and where."""
-    return LicenseScanner(spark).scan(read_table(spark, data_dir))
+def license_scan(spark: SparkSession, data_dir: str, license_dir: str | None = None) -> DataFrame:
+    """List the licenses that each document states, and where.
+
+    Beside the standard notices, this looks for the full texts in `license_dir`, one per file.
+    """
+    templates = standard_templates(spark)
+    if license_dir:
+        templates = templates.union(read_templates(spark, license_dir))
+    return LicenseScanner(templates).scan(read_table(spark, data_dir))
 
 
 def _in_fold(fold: int, n_folds: int) -> Column:

@@ -14,11 +14,15 @@ CREATIVE_COMMONS = {
 
 # The GNU licenses, with their names and versions as notices give them.
 GNU = {
+    "GPL-1.0": ("General Public License", "1"),
     "GPL-2.0": ("General Public License", "2"),
     "GPL-3.0": ("General Public License", "3"),
+    "LGPL-2.0": ("Library General Public License", "2"),
     "LGPL-2.1": ("Lesser General Public License", "2.1"),
     "LGPL-3.0": ("Lesser General Public License", "3"),
     "AGPL-3.0": ("Affero General Public License", "3"),
+    "GFDL-1.2": ("Free Documentation License", "1.2"),
+    "GFDL-1.3": ("Free Documentation License", "1.3"),
 }
 
 _GNU_NOTICE = "GNU {} as published by the Free Software Foundation, either version {}"
@@ -33,9 +37,8 @@ _BSD_CONDITIONS = (
 )
 
 # Pairs of a license and one of its short notices or opening paragraphs.
-TEMPLATES = (
+NOTICES = (
     ("MIT", "under the MIT License"),
-    ("MIT", "SPDX-License-Identifier: MIT"),
     (
         "MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this"
@@ -45,7 +48,6 @@ TEMPLATES = (
     ),
     ("Apache-2.0", "Apache License, Version 2.0"),
     ("Apache-2.0", "Apache License 2.0"),
-    ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
     ("BSD-2-Clause", _BSD_CONDITIONS),
     (
         "BSD-3-Clause",
@@ -59,6 +61,12 @@ TEMPLATES = (
         " without fee is hereby granted, provided that the above copyright notice and this"
         " permission notice appear in all copies.",
     ),
+    (
+        "Artistic-1.0",
+        "The intent of this document is to state the conditions under which a Package may be"
+        " copied, such that the Copyright Holder maintains some semblance of artistic control",
+    ),
+    ("MPL-1.1", "Mozilla Public License Version 1.1"),
     ("MPL-2.0", "subject to the terms of the Mozilla Public License, v. 2.0"),
     ("MPL-2.0", "Mozilla Public License Version 2.0"),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
@@ -73,3 +81,5 @@ TEMPLATES = (
     ),
     ("All-Rights-Reserved", "All rights reserved."),
 )
+
+TEMPLATES = (*NOTICES, *((name, f"SPDX-License-Identifier: {name}") for name in dict(NOTICES[:-1])))

@@ -5,19 +5,20 @@ window, so every piece that occurs lies within some window. Its Jaccard similari
 then has a known lower bound, from which `band_settings` chooses bands that collide with the wanted
 probability. Short notices get many narrow bands and long ones fewer false alarms (Zhu et al. 2016).
 
-All of it is built-in expressions. Templates come from the caller's memory and are broadcast.
+Colliding windows that lie close together form one stretch, whose containment is a set intersection.
+All of it is built-in expressions, and the templates are a table of any size.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hemarisk.cluster import broadcast_if_small, materialize, small_table
+from hemarisk.cluster import broadcast_if_small, materialize, small_table, spread
 from hemarisk.llm.columns import indexes, let, ngrams, or_empty, row_key
 from hemarisk.llm.license_texts import TEMPLATES
 
@@ -26,7 +27,13 @@ PIECE = 8
 WINDOW = 2 * PIECE
 N_HASHES = 144
 
-MAX_TEMPLATE_SHINGLES = 200_000
+# A bitmap tells at a glance that a shingle is in no template. It has this many bits per shingle,
+# and this many in all at most; a fuller one only lets more windows through.
+BITS_PER_SHINGLE = 1024
+MAX_BITS = 2**24
+
+# Three words that end within a version number.
+VERSION = r" (?:version|v) [0-9]+$|^(?:version|v) [0-9]+ [0-9]+$"
 
 
 class Bands(NamedTuple):
@@ -34,12 +41,6 @@ class Bands(NamedTuple):
     count: int
 
 
-class _Piece(NamedTuple):
-    template: int
-    shingles: list[int]
-    bands: Bands
-
-
 def band_settings(piece_size: int, min_containment: float, recall: float) -> Bands:
     """The widest bands under which a piece collides with a window that holds enough of it."""
     common = math.ceil(min_containment * piece_size)
@@ -51,18 +52,32 @@ def band_settings(piece_size: int, min_containment: float, recall: float) -> Ban
     raise ValueError(f"{N_HASHES} hashes cannot give recall {recall} to {piece_size} shingles")
 
 
-def shingles(text: Column | str) -> Column:
+def shingles(text: Column | str, encode: Callable[..., Column] = F.xxhash64) -> Column:
     """Hashes of all runs of three words, in order; case and punctuation are ignored."""
     words = F.regexp_extract_all(F.lower(or_empty(text)), F.lit(r"[\p{L}\p{N}]+"), 0)
-    return let(words, lambda bound: ngrams(bound, SHINGLE_WORDS, F.xxhash64))
+    return let(words, lambda bound: ngrams(bound, SHINGLE_WORDS, encode))
 
 
 def _part(array: Column, start: Column, length: Column) -> Column:
     return F.transform(indexes(F.least(length, F.size(array) - start)), lambda i: array[start + i])
 
 
-def _literal(values: Iterable[int]) -> str:
-    return ", ".join(f"{value}L" for value in values)
+def _if_version(*words: Column) -> Column:
+    return F.when(F.concat_ws(" ", *words).rlike(VERSION), F.xxhash64(*words))
+
+
+def _bitmap(pieces: DataFrame, n_bits: int) -> Callable[[Column], Column]:
+    """A test that all `shingles` of the pieces pass, and few others."""
+    bits = pieces.select(F.explode("shingles")).select(F.pmod("col", F.lit(n_bits)).alias("bit"))
+    set_words = bits.groupBy(F.expr("bit div 64")).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))"))
+    words = dict.fromkeys(range(n_bits // 64), 0) | dict(set_words.collect())
+    table = F.from_json(F.lit(str(list(words.values()))), "array<bigint>")
+
+    def passes(shingle: Column) -> Column:
+        word = table[F.shiftright(F.pmod(shingle, F.lit(n_bits)), 6).cast("int")]
+        return F.bit_get(word, shingle.bitwiseAND(63).cast("int")) == 1
+
+    return passes
 
 
 def _band_keys(window: Column, settings: Iterable[Bands]) -> Column:
@@ -81,128 +96,147 @@ def _band_keys(window: Column, settings: Iterable[Bands]) -> Column:
     return let(signature, lambda bound: F.concat(*(keys(bound, bands) for bands in settings)))
 
 
+def standard_templates(spark: SparkSession) -> DataFrame:
+    """The usual notices and SPDX lines of common licenses."""
+    return small_table(spark, TEMPLATES, "license string, text string")
+
+
+def read_templates(spark: SparkSession, folder: str) -> DataFrame:
+    """A template per file of a folder; the license is the file's name, less any `.txt`."""
+    name = F.regexp_replace("_metadata.file_name", r"\.txt$", "").alias("license")
+    return spark.read.text(folder, wholetext=True).select(name, F.col("value").alias("text"))
+
+
 class LicenseScanner:
-    """Scans for `templates`, which are pairs of a license and a wording of three words or more.
+    """Scans for `templates`, each a `license` and a `text` of three words or more, however long.
 
-    A template matches where a stretch of text holds `min_containment` of its distinct shingles.
-    If they stand in the template's order, it is retrieved with a probability of at least `recall`.
+    A template matches where a stretch of text holds `min_containment` of its distinct shingles, and
+    as much of those that state its version. If they stand in the template's order, it is retrieved
+    with a probability of at least `recall`.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        templates: Sequence[tuple[str, str]] = TEMPLATES,
-        min_containment: float = 0.8,
-        recall: float = 0.9999,
-    ):
-        self.spark, self.min_containment = spark, min_containment
-        wordings = small_table(spark, templates, "license string, text string")
-        self.templates = wordings.select("license", shingles("text").alias("shingles")).collect()
-        sizes = [len(template.shingles) for template in self.templates]
-        if min(sizes, default=0) == 0 or sum(sizes) > MAX_TEMPLATE_SHINGLES:
-            raise ValueError(f"templates need 3 words each, and {MAX_TEMPLATE_SHINGLES} at most")
-        self.pieces = [
-            _Piece(number, piece, band_settings(len(set(piece)), min_containment, recall))
-            for number, (_, run) in enumerate(self.templates)
-            for piece in (run[: start + PIECE][-PIECE:] for start in range(0, len(run), PIECE))
-        ]
+    def __init__(self, templates: DataFrame, min_containment: float = 0.8, recall: float = 0.9999):
+        self.min_containment = min_containment
+        self._bands = [band_settings(size + 1, min_containment, recall) for size in range(PIECE)]
+        distinct = templates.select("license", "text").distinct()
+        templates = materialize(
+            distinct.withColumn("run", shingles("text")).select(
+                F.xxhash64("license", "text").alias("template"),
+                *("license", "run"),
+                F.array_distinct(F.array_compact(shingles("text", _if_version))).alias("version"),
+                F.ceil(F.size("run") / min_containment).cast("int").alias("reach"),
+            )
+        )
+        fewest, n_shingles = templates.agg(F.min(F.size("run")), F.sum(F.size("run"))).first()
+        if not fewest:
+            raise ValueError("there must be templates, of 3 words or more each")
+        # Eight shingles take about as much memory as one row.
+        self._templates = broadcast_if_small(templates, n_shingles // 8)
+
+        def piece(start: Column) -> Column:
+            start = F.greatest(F.least(start, F.size("run") - PIECE), F.lit(0))
+            return F.array_distinct(_part(F.col("run"), start, F.lit(PIECE)))
+
+        cut = F.explode(F.transform(indexes(F.size("run"), PIECE), piece)).alias("shingles")
+        pieces = spread(materialize(templates.select("template", cut)))
+        n_bits = min(MAX_BITS, BITS_PER_SHINGLE * n_shingles)
+        self._is_known = _bitmap(pieces, n_bits)
+        self._is_of_short_piece = _bitmap(pieces.where(F.size("shingles") < PIECE), n_bits)
+        size, own = F.size("shingles"), F.col("shingles")
+        keys = (F.when(size == n, _band_keys(own, [b])) for n, b in enumerate(self._bands, 1))
+        index = pieces.select("template", F.explode(F.coalesce(*keys)).alias("band"))
+        index = materialize(index.distinct())
+        self._index = broadcast_if_small(index, index.count())
 
     def scan(self, docs: DataFrame) -> DataFrame:
         """One row per row of `docs`: its `doc_id`, sorted `licenses` and all its `matches`.
 
         A match has a `license`, its exact `containment`, the template's `n_shingles`, and the
-        `first_word` and `last_word` that it covers, from 0. Each template is reported at its
-        best place, or the first of equals. Similar wordings can match in one place, so `licenses`
-        leaves out a match that overlaps a more complete or, failing that, a longer one.
+        `first_word` and `last_word` that it covers, from 0. Each template is reported at its best
+        place, or the first of equals. Similar wordings match in one place, and a license may name
+        others. So `licenses` leaves out a match that overlaps a stronger one: one with more of its
+        template's shingles found, less those that are not.
 
         A null or empty text has no match. Whole texts are scanned, however long. Null and repeated
-        ids keep their own rows, and other columns are ignored.
+        ids keep their own rows, other columns are ignored, and an empty table stays empty.
         """
         rows = docs.select(row_key("text").alias("key"), "text")
         found = materialize(self._retrieve(rows))
         # Four candidates take about as much memory as one row.
         n_found = found.agg(F.sum(1 + F.size("candidates") / 4)).first()[0] or 0
-        rows = rows.join(broadcast_if_small(found, n_found), "key", "left")
-        candidates = F.coalesce("candidates", F.array())
-        run = shingles(F.when(F.isnotnull("candidates"), F.col("text")))
-        matches = let(run, lambda bound: self._verify(bound, candidates)).alias("matches")
-        return rows.select("key.doc_id", matches).select(
-            "doc_id", _prevailing(F.col("matches")).alias("licenses"), "matches"
+        matched = materialize(self._verify(rows.join(broadcast_if_small(found, n_found), "key")))
+        matches = F.coalesce("matches", F.array())
+        return rows.select("key").join(matched, "key", "left").select(
+            "key.doc_id", _prevailing(matches).alias("licenses"), matches.alias("matches")
         )
 
     def _retrieve(self, rows: DataFrame) -> DataFrame:
-        """Per document `key`, `candidates`: each a `template` and a colliding window's `start`."""
+        """Per document `key`, `candidates`: each a `template`, and a stretch that may hold it."""
         # Of the settings with equal rows, the one with most bands has the keys of all the others.
-        settings = list({b.rows: b for b in sorted(piece.bands for piece in self.pieces)}.values())
-        keys = F.coalesce(
-            *(
-                F.when(F.col("bands.rows") == bands.rows, _band_keys(F.col("shingles"), [bands]))
-                for bands in settings
-            )
-        )
-        schema = "template int, shingles array<bigint>, bands struct<rows: int, count: int>"
-        index = small_table(self.spark, self.pieces, schema).select(
-            "template", F.explode(F.slice(keys, 1, "bands.count")).alias("band")
-        )
+        settings = {bands.rows: bands for bands in sorted(self._bands)}.values()
         windows = rows.select("key", F.inline(let(shingles("text"), self._windows)))
+        is_far = "coalesce(abs(get(starts, i + {}) - start) > reach + {}, true)"
+        firsts, lasts = (f"filter(starts, (start, i) -> {is_far.format(n, WINDOW)})" for n in (-1, 1))
+        stretch = f"(template, greatest(a - reach, 0) AS start, b + {WINDOW} + reach AS stop)"
         return (
             windows.withColumn("band", F.explode(_band_keys(F.col("window"), settings)))
-            .join(broadcast_if_small(index, sum(p.bands.count for p in self.pieces)), "band")
+            .join(self._index, "band")
+            .groupBy("key", "template")
+            .agg(F.sort_array(F.collect_set("start")).alias("starts"))
+            .join(self._templates.select("template", "reach"), "template")
+            .selectExpr("key", f"zip_with({firsts}, {lasts}, (a, b) -> {stretch}) AS stretches")
             .groupBy("key")
-            .agg(F.collect_set(F.struct("template", "start")).alias("candidates"))
+            .agg(F.flatten(F.collect_list("stretches")).alias("candidates"))
         )
 
     def _windows(self, run: Column) -> Column:
-        """A text's windows, less those that share no shingle with a template and cannot collide."""
-        known = sorted({shingle for template in self.templates for shingle in template.shingles})
-        hits = F.array_compact(F.transform(run, lambda s, i: F.when(s.isin(known), i - i % PIECE)))
-        starts = F.transform(hits, lambda i: F.array(F.greatest(i - PIECE, F.lit(0)), i))
-        return F.transform(
+        """A text's windows, less those with too few known shingles to hold enough of any piece."""
+        hits = F.transform(run, lambda shingle, i: F.when(self._is_known(shingle), i - i % PIECE))
+        starts = F.transform(F.array_compact(hits), lambda i: F.array(F.greatest(i - PIECE, i * 0), i))
+        windows = F.transform(
             F.array_distinct(F.flatten(starts)),
             lambda i: F.struct(i.alias("start"), _part(run, i, F.lit(WINDOW)).alias("window")),
         )
 
-    def _verify(self, run: Column, candidates: Column) -> Column:
-        """The best match of each candidate template that the text around its windows contains."""
-        sets = ", ".join(f"array({_literal(sorted(set(t.shingles)))})" for t in self.templates)
-        sets, names = F.expr(f"array({sets})"), F.lit([t.license for t in self.templates])
-        reaches = F.lit([math.ceil(len(t.shingles) / self.min_containment) for t in self.templates])
-
-        def measure(candidate: Column) -> Column:
-            number = candidate["template"]
-            wanted, reach = sets[number], reaches[number]
-            start = F.greatest(candidate["start"] - reach, F.lit(0))
-            stop = F.least(candidate["start"] + WINDOW + reach, F.size(run))
-            nearby = F.sequence(start, stop - 1)
-            places = F.filter(nearby, lambda i: F.array_contains(wanted, run[i]))
-
-            def describe(found: Column) -> Column:
-                n_common = F.size(F.array_distinct(F.transform(found, lambda i: run[i])))
-                match = F.struct(
-                    names[number].alias("license"),
-                    (n_common / F.size(wanted)).alias("containment"),
-                    F.size(wanted).alias("n_shingles"),
-                    F.array_min(found).alias("first_word"),
-                    (F.array_max(found) + SHINGLE_WORDS - 1).alias("last_word"),
-                )
-                order = number.alias("template"), (-n_common).alias("rank")
-                return F.struct(*order, match.alias("match"))
+        def may_collide(found: Column) -> Column:
+            n_known = F.size(F.filter(found["window"], self._is_known))
+            has_enough = n_known >= math.ceil(self.min_containment * PIECE)
+            return has_enough | F.exists(found["window"], self._is_of_short_piece)
 
-            return let(places, describe)
+        return F.filter(windows, may_collide)
 
-        def best(ranked: Column) -> Column:
-            def wins(entry: Column, i: Column) -> Column:
-                follows = entry["template"].eqNullSafe(F.get(ranked, i - 1)["template"])
-                return ~follows & (entry["match"]["containment"] >= self.min_containment)
+    def _verify(self, rows: DataFrame) -> DataFrame:
+        """Per document `key`, the `matches`: the best of each template that a stretch contains."""
 
-            return F.filter(ranked, wins)["match"]
+        def stretches(run: Column) -> Column:
+            return F.transform(
+                "candidates", lambda c: c.withField("held", _part(run, c.start, c.stop - c.start))
+            )
 
-        return let(F.sort_array(F.transform(candidates, measure)), best)
+        from_end = "array_position(reverse(held), array_intersect(reverse(held), common)[0])"
+        match = (
+            "(license, containment, n_shingles,"
+            " int(start + array_position(held, common[0]) - 1) AS first_word,"
+            f" int(start + size(held) - {from_end} + {SHINGLE_WORDS - 1}) AS last_word)"
+        )
+        return (
+            rows.select("key", F.inline(let(shingles("text"), stretches)))
+            .join(self._templates, "template")
+            .withColumn("common", F.array_intersect("held", "run"))
+            .withColumn("n_shingles", F.size(F.array_distinct("run")))
+            .withColumn("containment", F.size("common") / F.col("n_shingles"))
+            .where(F.col("containment") >= self.min_containment)
+            .where(f"size(array_intersect(version, held)) >= {self.min_containment} * size(version)")
+            .groupBy("key", "template")
+            .agg(F.expr(f"max_by({match}, (containment, -start)) AS match"))
+            .groupBy("key")
+            .agg(F.sort_array(F.collect_list("match")).alias("matches"))
+        )
 
 
 def _prevailing(matches: Column) -> Column:
     def strength(match: Column) -> Column:
-        return F.array(match["containment"], match["n_shingles"])
+        return F.round((2 * match["containment"] - 1) * match["n_shingles"])
 
     def beaten(match: Column) -> Column:
         def beats(other: Column) -> Column:

@@ -6,7 +6,7 @@ import pytest
 
 from hemarisk.llm import jobs, licenses
 from hemarisk.llm.license_texts import TEMPLATES
-from hemarisk.llm.licenses import LicenseScanner, band_settings
+from hemarisk.llm.licenses import LicenseScanner, band_settings, standard_templates
 from tests.llm.support import (
     awkward_documents,
     by_id,
@@ -22,7 +22,7 @@ PERMISSION = next(text for _, text in TEMPLATES if text.startswith("Permission i
 
 @pytest.fixture(scope="module")
 def scanner(spark):
-    return LicenseScanner(spark)
+    return LicenseScanner(standard_templates(spark))
 
 
 def shingle_set(text):
@@ -30,11 +30,20 @@ def shingle_set(text):
     return set(zip(tokens, tokens[1:], tokens[2:]))
 
 
+SHINGLED = [
+    (name, whole, {words for words in whole if re.search(licenses.VERSION, " ".join(words))})
+    for name, whole in ((name, shingle_set(text)) for name, text in TEMPLATES)
+]
+
+
 def contained(text):
     """The license and containment of every template that the whole text holds enough of."""
     present = shingle_set(text)
-    shares = ((name, len(shingle_set(t) & present) / len(shingle_set(t))) for name, t in TEMPLATES)
-    return sorted((name, share) for name, share in shares if share >= 0.8)
+    return sorted(
+        (name, len(whole & present) / len(whole))
+        for name, whole, version in SHINGLED
+        if all(len(wanted & present) >= 0.8 * len(wanted) for wanted in (whole, version))
+    )
 
 
 def found(row):
@@ -73,6 +82,31 @@ def test_edits_are_tolerated_up_to_the_threshold(spark, scanner, huge_corpus):
     assert rows[3].licenses == ["All-Rights-Reserved", "CC-BY-4.0"]
 
 
+def test_a_notice_needs_its_version_and_equal_places_go_to_the_first(spark, scanner):
+    notice = "the GNU General Public License as published by the Free Software Foundation; either"
+    texts = [f"{notice} version {n} of the License" for n in (1, 2, 3, 7)]
+    texts += [f"// SPDX-License-Identifier: {name}" for name in ("GPL-3.0-or-later", "BSD-3-Clause")]
+    texts.append(f"{prose(5, 0)} {PERMISSION} {prose(500, 1)} {PERMISSION}")
+    rows = by_id(scanner.scan(documents(spark, texts)))
+    wanted = [["GPL-1.0"], ["GPL-2.0"], ["GPL-3.0"], [], ["GPL-3.0"], ["BSD-3-Clause"], ["MIT"]]
+    assert [rows[i].licenses for i in range(7)] == wanted
+    assert rows[6].matches[0][3:] == (5, 4 + len(re.findall(r"\w+", PERMISSION)))
+
+
+def test_long_texts_from_a_folder_beat_their_siblings_and_what_they_mention(spark, tmp_path):
+    # Two made-up licenses that differ in one word in a hundred, and that name a real one.
+    first = f"{prose(2500, 1)} or else under the MIT License {prose(2500, 2)}"
+    texts = {"Own-1.0": first, "Own-2.0": edited(first, range(50, 5000, 100))}
+    (tmp_path / "licenses").mkdir()
+    for name, text in texts.items():
+        (tmp_path / "licenses" / f"{name}.txt").write_text(text)
+    copies = [f"{prose(30, 3)} {edited(text, [7, 4000], 'typo')}" for text in texts.values()]
+    documents(spark, [*copies, first[:9000]]).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = by_id(jobs.license_scan(spark, str(tmp_path), str(tmp_path / "licenses")))
+    assert [rows[i].licenses for i in range(3)] == [["Own-1.0"], ["Own-2.0"], []]
+    assert {match.license for match in rows[0].matches} == {"MIT", *texts}
+
+
 def test_odd_rows_each_get_a_result(spark, scanner):
     docs = awkward_documents(spark).replace(prose(60, 1), "All rights reserved", "text")
     docs = docs.replace(prose(60, 3), "under the MIT license", "text")
@@ -85,7 +119,7 @@ def test_odd_rows_each_get_a_result(spark, scanner):
 
 def test_a_template_needs_a_shingle(spark):
     with pytest.raises(ValueError, match="3 words"):
-        LicenseScanner(spark, [("MIT", "MIT License")])
+        LicenseScanner(spark.sql("SELECT 'MIT' AS license, 'MIT License' AS text"))
 
 
 def test_job_is_native_and_matches_brute_force(spark, corpus_dir):
