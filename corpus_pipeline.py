@@ -2,7 +2,8 @@
 
 Each stage's output is written as Parquet and read back as the next one's input, so a lost executor
 costs only part of one stage. All stages but the last keep the columns that they are given, extra
-ones included, and every stage turns an empty table into an empty table.
+ones included. Every stage reads whole texts of any length, and turns an empty table into an empty
+one.
 """
 
 from __future__ import annotations
@@ -13,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemarisk.llm import boilerplate, jobs, mixing, quality
-from hemarisk.llm.columns import WORD
 from hemarisk.llm.jaccard import JaccardJoin
 from hemarisk.sources.store import Store
 
@@ -26,8 +26,9 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take lines that five or more sources carry out of all but the first document that has them.
 
-    Sparing the first keeps one copy of a widely mirrored text. A document that loses all its words
-    goes, and `n_chars` follows a changed text. Untouched rows stay as they are, even blank ones.
+    Sparing the first keeps one copy of a widely mirrored text. A changed document is judged by the
+    quality rules again and goes if only a stub is left; `n_chars` follows its text. Untouched rows
+    stay as they are, even blank ones.
     """
     n_removed = f"n_removed_{uuid.uuid4().hex}"
     cleaned = boilerplate.remove_boilerplate(docs, keep_first=True, count_as=n_removed)
@@ -35,7 +36,8 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     if "n_chars" in docs.columns:
         n_chars = F.when(changed, F.length("text")).otherwise(F.col("n_chars"))
         cleaned = cleaned.withColumn("n_chars", n_chars)
-    return cleaned.where(~changed | F.col("text").rlike(WORD)).drop(n_removed)
+    is_good = F.size(quality.assess(F.when(changed, F.col("text")))["broken_rules"]) == 0
+    return cleaned.where(~changed | is_good).drop(n_removed)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

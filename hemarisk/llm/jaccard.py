@@ -83,6 +83,7 @@ class JaccardJoin:
     fewer words is one shingle. A null or blank text has none and links with nothing. A similarity
     right at the threshold links. Repeated rows are copies of each other. Rows with a null id link
     like any other, but never name a component. Columns other than `doc_id` and `text` are ignored.
+    Texts of any length are compared whole, and an empty table gives empty results.
     """
 
     docs: DataFrame

@@ -125,7 +125,8 @@ def plan_mix(
     `weights` has a `source` and a `weight`; see `source_targets`. Null is a source like any other.
     A document without words is never taken. Draws depend only on the seed and a row's id, source
     and text, so reruns agree; equal ranks go by id. Every repeated row counts. An empty table gives
-    an empty plan. A source of any size is ranked across many tasks.
+    an empty plan. A source of any size is ranked across many tasks. A text of any length is taken
+    whole or not at all.
     """
     targets = source_targets(sizes, weights, total_share, max_copies)
     length_class = F.floor(CLASSES_PER_DOUBLING * F.log2(F.col("size") + 1))

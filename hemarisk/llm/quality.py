@@ -150,5 +150,6 @@ def keep_good(
     """The rows whose `text` breaks no rule, with all their columns unchanged.
 
     Each row is judged alone: repeated rows share their fate, and other columns may hold anything.
+    An empty table stays empty.
     """
     return docs.where(F.size(assess("text", rules, stop_words)["broken_rules"]) == 0)

@@ -3,7 +3,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from hemarisk.llm import jobs
+from hemarisk.llm import jobs, quality
 from hemarisk.sources.store import Store
 from tests.llm.support import awkward_documents, documents, edited, prose
 
@@ -41,3 +41,13 @@ def test_stages_take_odd_rows_and_empty_tables(spark, name, stage):
     assert result.collect()
     assert result.columns == docs.columns or stage is corpus_pipeline.encode_tokens
     assert stage(spark, docs.limit(0), "unused").collect() == []
+
+
+def test_no_stub_outlives_its_shared_lines_and_a_very_long_text_stays_whole(spark):
+    shared, long = prose(60, 0), prose(150_000, 1)
+    texts = [f"{shared}\n{own}" for own in [prose(30, 2), prose(30, 3), "Read more", "", "OK", long]]
+    docs = documents(spark, texts, [f"site{i}" for i in range(len(texts))])
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = stage(spark, docs, "unused")
+    assert sorted(row[:2] for row in docs.collect()) == [(0, texts[0]), (1, prose(30, 3)), (5, long)]
+    assert quality.keep_good(docs).count() == 3
