@@ -1,13 +1,9 @@
 """Toxicity by compression distance: which of two Zstandard dictionaries packs a window better.
 
-Toxic text is mostly ordinary words, so dictionaries of each class's most frequent strings differ
-by little more than noise. These two are trained by contrast instead. The toxic one holds the word
-beginnings that are typical of toxic text. The ordinary one holds, at the same offsets, as much of
-each beginning as ordinary text uses too. A window then packs shorter with the toxic dictionary only
-if it has something that sets toxic text apart.
-
-Every window of a text is packed with both. A logistic model, calibrated on texts that the
-dictionaries were not trained on, turns the numbers of windows above each threshold into a score.
+One dictionary holds segments of toxic texts and the other segments of ordinary ones; `segments`
+says how they are chosen. Every window of a text is packed with both. A logistic model, calibrated
+on texts that the dictionaries were not trained on, turns the numbers of windows above each
+threshold into a score.
 """
 
 from __future__ import annotations
@@ -18,106 +14,66 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hemarisk.cluster import broadcast_if_small, materialize
-from hemarisk.llm.batches import (
-    NOT_IN_TERMS,
-    flat_bytes,
-    prepare_workers,
-    scramble,
-    text_slices,
-    windows,
-)
-from hemarisk.llm.columns import TERM
+from hemarisk.llm.batches import prepare_workers, text_slices, windows
 from hemarisk.llm.samples import sample_by_label, sample_tasks
+from hemarisk.llm.segments import FILLER, MIN_BYTES, N_FOLDS, choose_segments, readable
 
-WINDOW_BYTES = 256
-STEM_CHARS = range(4, 13)
-OVERLAP_BYTES = 32
+# In a short window, a toxic word is not drowned by chance differences between the dictionaries.
+WINDOW_BYTES = 60
+OVERLAP_BYTES = 24
 
 # Windows are counted by whether the toxic dictionary saves at least each of these many bytes.
 THRESHOLDS = (1, 2, 3, 5)
 
-MAX_STEMS = 5000
-N_FOLDS = 3
-
 # Calibration also sees each text joined with this many ordinary ones, under its own label, so that
 # a toxic passage is not excused by a long text around it.
 PADDING_TEXTS = 5
 
-# A stem is typical of toxic text if it is this many times commoner there, and the log likelihood
-# ratio of that difference is at least `MIN_EVIDENCE`.
-MIN_LIFT = 20
-MIN_EVIDENCE = 7.0
-
-_PARAMETERS = {"strategy": zstandard.STRATEGY_GREEDY, "min_match": 4, "search_log": 6}
-_TABLES = {"window_log": 14, "hash_log": 15, "chain_log": 14}
+_PARAMETERS = {"strategy": zstandard.STRATEGY_LAZY2, "min_match": MIN_BYTES, "search_log": 6}
 
 # Zstandard stores a block unpacked unless it saves several bytes, which this tail always does.
-_TAIL = bytes(32)
-
-_PAIR_CODES = scramble(np.arange(1 << 16, dtype=np.uint64)).astype(np.uint32)
+TAIL = bytes(32)
 
 
-def _anchored(texts: pa.Array) -> tuple[bytes, np.ndarray]:
-    """Lower-cased texts with each byte coded together with those before it in its word.
-
-    A match can then start only where a word does, so "ass" is not found in "class". Whatever lies
-    between two words becomes one zero byte.
-    """
-    space, blank = pa.scalar(" ", texts.type), pa.scalar("", texts.type)
-    spaced = pc.binary_join_element_wise(blank, pc.utf8_lower(texts), blank, space)
-    data, bounds = flat_bytes(spaced)
-    between = NOT_IN_TERMS[data]
-    kept = ~(between & np.roll(between, 1))
-    kept[bounds[:-1]] = True
-    data, bounds = data[kept], bounds - np.searchsorted(np.flatnonzero(~kept), bounds)
-    pairs = data.astype(np.uint16) << 8 | np.roll(data, 1)
-    breaks = np.flatnonzero(NOT_IN_TERMS[data])
-    pairs[breaks[:-1] + 1] &= 0xFF00
-    running = np.cumsum(_PAIR_CODES[pairs], dtype=np.uint32)
-    running -= np.repeat(running[breaks], np.diff(breaks, append=len(data)))
-    return (running * running >> 24).astype(np.uint8).tobytes(), bounds
+def compressor(content: bytes) -> zstandard.ZstdCompressor:
+    table_log = max(len(content).bit_length(), 14)
+    return zstandard.ZstdCompressor(
+        dict_data=zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT),
+        compression_params=zstandard.ZstdCompressionParameters(
+            **_PARAMETERS, window_log=14, hash_log=table_log + 1, chain_log=table_log
+        ),
+    )
 
 
 @dataclass(frozen=True)
 class Dictionaries:
-    """The contents of the two Zstandard dictionaries."""
+    """The segments of each class."""
 
-    toxic: bytes
-    ordinary: bytes
+    toxic: Sequence[bytes]
+    ordinary: Sequence[bytes]
 
-    @classmethod
-    def of(cls, toxic_stems: Sequence[str]) -> Dictionaries:
-        """From the word beginnings typical of toxic text; a whole word ends in a space."""
-        stems = set(toxic_stems)
-        toxic, ordinary = [b"\xff" * 8], [b"\xff" * 8]
-        for stem in sorted(stems - {stem[:n] for stem in stems for n in range(len(stem))}):
-            telling = next(stem[:n] for n in range(len(stem) + 1) if stem[:n] in stems)
-            coded = _anchored(pa.array([stem]))[0][:-1]
-            toxic.append(coded)
-            ordinary.append(coded[: len(telling.encode())].ljust(len(coded), b"\xff"))
-        return cls(*(b"\xff".join([*entries, entries[0]]) for entries in (toxic, ordinary)))
+    def contents(self) -> list[bytes]:
+        """Both dictionaries, filled up so that an offset costs the same bits in either."""
+        joined = [FILLER.join(segments) for segments in (self.toxic, self.ordinary)]
+        size = max(WINDOW_BYTES, *map(len, joined))
+        return [text.rjust(size, FILLER) + FILLER * (2 << size.bit_length()) for text in joined]
 
     def savings(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The bytes by which the toxic dictionary wins on each window, and bounds by text."""
-        data, bounds = _anchored(texts)
+        data, bounds = readable(texts)
         starts, sizes, by_text = windows(bounds, WINDOW_BYTES, OVERLAP_BYTES)
-        spans = zip(starts.tolist(), (starts + sizes).tolist(), strict=True)
-        pieces = [data[start:stop] + _TAIL for start, stop in spans]
-
-        def packed_sizes(content: bytes) -> np.ndarray:
-            compressor = zstandard.ZstdCompressor(
-                dict_data=zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT),
-                compression_params=zstandard.ZstdCompressionParameters(**_PARAMETERS, **_TABLES),
-            )
-            return np.fromiter(map(len, map(compressor.compress, pieces)), np.int64, len(pieces))
-
-        return packed_sizes(self.ordinary) - packed_sizes(self.toxic), by_text
+        data, spans = data.tobytes(), zip(starts.tolist(), (starts + sizes).tolist(), strict=True)
+        pieces = [data[start:stop] + TAIL for start, stop in spans]
+        toxic, ordinary = (
+            np.fromiter(map(len, map(compressor(content).compress, pieces)), np.int64, len(pieces))
+            for content in self.contents()
+        )
+        return ordinary - toxic, by_text
 
     def window_counts(self, texts: pa.Array) -> np.ndarray:
         """Per text: its number of windows, then the number that reach each of the thresholds."""
@@ -129,39 +85,6 @@ class Dictionaries:
         return np.concatenate(rows)
 
 
-def _stem_counts(sample: DataFrame) -> DataFrame:
-    """How often, by fold, a `stem` begins a distinct word of a `toxic` or an `ordinary` text."""
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), 0))
-
-    def by_fold(label: Column) -> Column:
-        return F.array(*(F.count_if(label & (F.col("fold") == k)) for k in range(N_FOLDS)))
-
-    stems = F.explode(F.array_distinct(F.array(*(F.left("word", F.lit(n)) for n in STEM_CHARS))))
-    return materialize(
-        sample.select("label", "fold", F.explode(words).alias("word"))
-        .withColumn("word", F.concat("word", F.lit(" ")))
-        .select("label", "fold", stems.alias("stem"))
-        .groupBy("stem")
-        .agg(by_fold(F.col("label")).alias("toxic"), by_fold(~F.col("label")).alias("ordinary"))
-    )
-
-
-def _train_dictionaries(counts: DataFrame, folds: Sequence[int]) -> Dictionaries:
-    toxic, ordinary = (sum(F.col(name)[k] for k in folds) for name in ("toxic", "ordinary"))
-    all_toxic, all_ordinary = counts.agg(F.sum(toxic), F.sum(ordinary)).first()
-    if not all_toxic or not all_ordinary:
-        return Dictionaries.of([])
-
-    def surprise(seen: Column, total: int) -> Column:
-        expected = (toxic + ordinary) * (total / (all_toxic + all_ordinary))
-        return F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
-
-    evidence = surprise(toxic, all_toxic) + surprise(ordinary, all_ordinary)
-    typical = (toxic / all_toxic >= MIN_LIFT * ordinary / all_ordinary) & (evidence >= MIN_EVIDENCE)
-    best = counts.where(typical).orderBy(evidence.desc(), "stem").limit(MAX_STEMS)
-    return Dictionaries.of([row.stem for row in best.collect()])
-
-
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(logits / 2)) / 2
 
@@ -197,16 +120,23 @@ class ToxicityModel:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, labels: DataFrame, label: str = "toxic", per_label: int = 3000
+        cls,
+        docs: DataFrame,
+        labels: DataFrame,
+        label: str = "toxic",
+        per_label: int = 3000,
+        dictionary_bytes: int = 128 << 10,
     ) -> ToxicityModel:
         """Learn from at most `per_label` toxic and as many ordinary `labels`, matched by `doc_id`.
 
-        Labels are drawn before their texts are fetched, so the corpus is not shuffled. A non-zero
-        label means toxic. Null ids, labels and texts are skipped, and repeated texts count once.
-        Without labels of both kinds, every text scores low unless all labels are toxic.
+        Labels are drawn before their whole texts are fetched, so the corpus is not shuffled. An id
+        is toxic if any of its labels is not 0. Null ids, labels and texts are skipped, and repeated
+        texts count once. Without labels of both kinds, as from empty tables, every text scores low
+        unless all labels are toxic.
         """
         prepare_workers(docs.sparkSession)
-        drawn, totals = sample_by_label(labels, F.col(label).cast("int") != 0, "doc_id", per_label)
+        verdicts = labels.groupBy("doc_id").agg(F.max(F.col(label).cast("int") != 0).alias("toxic"))
+        drawn, totals = sample_by_label(verdicts, F.col("toxic"), "doc_id", per_label)
         texts = docs.select("doc_id", "text").dropna()
         sample = materialize(
             texts.join(broadcast_if_small(drawn, 2 * per_label), "doc_id")
@@ -214,8 +144,9 @@ class ToxicityModel:
             .distinct()
             .repartition(sample_tasks(docs.sparkSession))
         )
-        stems, folds = _stem_counts(sample), range(N_FOLDS)
-        without = [_train_dictionaries(stems, [k for k in folds if k != own]) for own in folds]
+        trainings = [[k for k in range(N_FOLDS) if k != own] for own in range(N_FOLDS + 1)]
+        chosen = choose_segments(sample, trainings, dictionary_bytes)
+        *without, whole = (Dictionaries(*segments) for segments in chosen)
 
         @F.arrow_udf("array<bigint>")
         def unseen_counts(texts: pa.Array, fold: pa.Array) -> pa.Array:
@@ -231,7 +162,7 @@ class ToxicityModel:
             np.array([row.label for row in unseen], bool),
             totals.get(True, 0) / max(1, sum(totals.values())),
         )
-        return cls(_train_dictionaries(stems, folds), weights)
+        return cls(whole, weights)
 
     def score(self, text: Column | str) -> Column:
         """The probability that a text is toxic, from all its windows.

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from hemarisk.cluster import small_table
-from hemarisk.llm import jobs
+from hemarisk.llm import jobs, toxicity
 from hemarisk.llm.toxicity import Dictionaries, ToxicityModel
 from tests.llm.support import awkward_documents, by_id, documents, prose, stored
 
@@ -29,22 +29,63 @@ def scores(model, docs):
     return [row[0] for row in docs.select(model.score("text")).collect()]
 
 
+TOXIC = [int(i % 5 == 0) for i in range(300)]
+TEXTS = [(insulting if flag else prose)(20 + i, i) for i, flag in enumerate(TOXIC)]
+
+
 @pytest.fixture(scope="module")
 def model(spark):
-    toxic = [int(i % 5 == 0) for i in range(300)]
-    texts = [(insulting if flag else prose)(20 + i, i) for i, flag in enumerate(toxic)]
-    odd_labels = [(None, 1), (1, None), (0, 1), (300, 0), (999, 1)]
-    docs = documents(spark, [*texts, None])
-    return ToxicityModel.fit(docs, labels(spark, [*enumerate(toxic), *odd_labels]))
+    conflicting = [(i, 0) for i in range(0, 300, 5)]
+    odd_labels = [(None, 1), (1, None), (0, 1), (300, 0), (999, 1), *conflicting]
+    docs = documents(spark, [*TEXTS, None])
+    return ToxicityModel.fit(docs, labels(spark, [*enumerate(TOXIC), *odd_labels]))
+
+
+def test_each_dictionary_holds_text_of_its_own_class(model):
+    for flag, segments in ((1, model.dictionaries.toxic), (0, model.dictionaries.ordinary)):
+        own = "".join(f" {text} " for text, toxic in zip(TEXTS, TOXIC) if toxic == flag).encode()
+        assert all(segment in own for segment in segments)
+    assert {f" {word} ".encode() for word in INSULTS} <= set(model.dictionaries.toxic)
 
 
 def test_only_a_toxic_word_packs_better_with_the_toxic_dictionary():
-    dictionaries = Dictionaries.of(["grobn", "grobnak "])
-    endings = ["", "grob", "agrobnak", "GROBNAK!"]
+    dictionaries = Dictionaries([b" grobnak "], [b" grob"])
+    endings = ["", "grob", "halfgrobnak", "GROBNAK!"]
     texts = [f"{prose(n, n)} {ending}" for n in range(30, 50) for ending in endings]
     savings, by_text = dictionaries.savings(pa.array(texts))
     best = np.maximum.reduceat(savings, by_text[:-1]).reshape(-1, len(endings))
-    assert (best[:, :3] == 0).all() and (best[:, 3] > 0).all()
+    assert (best[:, :2] == 0).all() and (best[:, 2:] > 0).all()
+
+
+def test_scores_follow_from_packing_each_window_of_the_plain_text(spark, model):
+    texts, wanted = [insulting(300, 7).title(), prose(200, 8) + "!", "", "Ünë"], []
+    toxic, ordinary = map(toxicity.compressor, model.dictionaries.contents())
+    for text in texts:
+        data = f" {text.lower().replace('!', ' ')} ".encode()
+        pieces = [data[i : i + 60] + toxicity.TAIL for i in range(0, max(len(data) - 24, 1), 36)]
+        saved = [len(ordinary.compress(piece)) - len(toxic.compress(piece)) for piece in pieces]
+        counts = [len(saved), *(sum(n >= least for n in saved) for least in toxicity.THRESHOLDS)]
+        wanted.append(1 / (1 + np.exp(-model.weights @ [1, *np.log1p(counts)])))
+    assert scores(model, documents(spark, texts)) == pytest.approx(wanted)
+
+
+@pytest.mark.parametrize("space", [" ", ""], ids=["spaced", "unspaced"])
+def test_abuse_in_ordinary_words_is_found_by_its_phrases(spark, space):
+    # Made-up abuse, all of whose words are common in the harmless texts too.
+    common = "you go away we nobody wants here home your face shut door like see the today".split()
+    spelled = dict(zip(common, common if space else "你去走我谁要这家的脸闭门像看那今", strict=True))
+    abuse = ["nobody wants you here", "shut your face today"]
+
+    def text(seed):
+        tokens = Random(seed).choices(common, k=40)
+        if seed % 4 == 0:
+            tokens[seed % 40 : seed % 40] = abuse[seed // 4 % 2].split()
+        return space.join(map(spelled.get, tokens))
+
+    docs = documents(spark, list(map(text, range(600))))
+    fitted = ToxicityModel.fit(docs, labels(spark, [(i, int(i % 4 == 0)) for i in range(400)]))
+    flagged = np.array(scores(fitted, docs))[400:].reshape(-1, 4) >= 0.5
+    assert flagged[:, 0].sum() >= 40 and flagged[:, 1:].sum() <= 9
 
 
 def test_unseen_texts_are_told_apart_from_all_their_length(spark, model):
@@ -71,10 +112,15 @@ def test_too_few_labels_still_give_low_scores(spark, rows):
     assert all(0 <= score < 0.5 for score in scores(model, docs))
 
 
-def test_job_finds_held_out_toxic_documents(spark, corpus_dir):
+def test_job_finds_held_out_toxic_documents(spark, corpus_dir, tmp_path):
     rows = by_id(jobs.toxicity_scores(spark, corpus_dir))
     assert all(row.held_out == (crc32(str(i).encode()) % 5 == 0) for i, row in rows.items())
     assert all(row.predicted == (row.score >= 0.5) for row in rows.values())
     pairs = [(label["toxic"], rows[label["doc_id"]]) for label in stored(corpus_dir, "labels")]
     toxic, predicted = np.array([(flag, row.predicted) for flag, row in pairs if row.held_out]).T
     assert 2 * (toxic @ predicted) / (toxic.sum() + predicted.sum()) > 0.75
+
+    flipped = [(row.doc_id, flag ^ row.held_out) for flag, row in pairs]
+    labels(spark, flipped).write.parquet(str(tmp_path / "labels.parquet"))
+    (tmp_path / "documents.parquet").symlink_to(f"{corpus_dir}/documents.parquet")
+    assert by_id(jobs.toxicity_scores(spark, str(tmp_path))) == rows
