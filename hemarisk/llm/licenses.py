@@ -69,8 +69,8 @@ def _if_version(*words: Column) -> Column:
 def _bitmap(pieces: DataFrame, n_bits: int) -> Callable[[Column], Column]:
     """A test that all `shingles` of the pieces pass, and few others."""
     bits = pieces.select(F.explode("shingles")).select(F.pmod("col", F.lit(n_bits)).alias("bit"))
-    set_words = bits.groupBy(F.expr("bit div 64")).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))"))
-    words = dict.fromkeys(range(n_bits // 64), 0) | dict(set_words.collect())
+    used = bits.groupBy(F.expr("bit div 64")).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))"))
+    words = dict.fromkeys(range(n_bits // 64), 0) | dict(used.collect())
     table = F.from_json(F.lit(str(list(words.values()))), "array<bigint>")
 
     def passes(shingle: Column) -> Column:
@@ -175,8 +175,10 @@ class LicenseScanner:
         # Of the settings with equal rows, the one with most bands has the keys of all the others.
         settings = {bands.rows: bands for bands in sorted(self._bands)}.values()
         windows = rows.select("key", F.inline(let(shingles("text"), self._windows)))
-        is_far = "coalesce(abs(get(starts, i + {}) - start) > reach + {}, true)"
-        firsts, lasts = (f"filter(starts, (start, i) -> {is_far.format(n, WINDOW)})" for n in (-1, 1))
+        firsts, lasts = (
+            f"filter(starts, (s, i) -> nvl(abs(get(starts, i + {n}) - s) > reach + {WINDOW}, true))"
+            for n in (-1, 1)
+        )
         stretch = f"(template, greatest(a - reach, 0) AS start, b + {WINDOW} + reach AS stop)"
         return (
             windows.withColumn("band", F.explode(_band_keys(F.col("window"), settings)))
@@ -192,7 +194,8 @@ class LicenseScanner:
     def _windows(self, run: Column) -> Column:
         """A text's windows, less those with too few known shingles to hold enough of any piece."""
         hits = F.transform(run, lambda shingle, i: F.when(self._is_known(shingle), i - i % PIECE))
-        starts = F.transform(F.array_compact(hits), lambda i: F.array(F.greatest(i - PIECE, i * 0), i))
+        hits = F.array_compact(hits)
+        starts = F.transform(hits, lambda i: F.array(F.greatest(i - PIECE, F.lit(0)), i))
         windows = F.transform(
             F.array_distinct(F.flatten(starts)),
             lambda i: F.struct(i.alias("start"), _part(run, i, F.lit(WINDOW)).alias("window")),
@@ -226,7 +229,8 @@ class LicenseScanner:
             .withColumn("n_shingles", F.size(F.array_distinct("run")))
             .withColumn("containment", F.size("common") / F.col("n_shingles"))
             .where(F.col("containment") >= self.min_containment)
-            .where(f"size(array_intersect(version, held)) >= {self.min_containment} * size(version)")
+            .withColumn("n_version", F.size(F.array_intersect("version", "common")))
+            .where(F.col("n_version") >= self.min_containment * F.size("version"))
             .groupBy("key", "template")
             .agg(F.expr(f"max_by({match}, (containment, -start)) AS match"))
             .groupBy("key")

@@ -50,7 +50,7 @@ def _pinned_classes() -> dict[str, str]:
 
 
 class Splitter:
-    """Finds all matches of a pattern. It can be sent to workers, which adapt it to their package."""
+    """Finds all matches of a pattern. Each worker that is sent one adapts it to its package."""
 
     def __init__(self, pattern: str):
         self._pattern, self._classes = regex.compile(pattern), _pinned_classes()

@@ -37,7 +37,7 @@ _PAIRS = "word string, n bigint, other string, other_n bigint"
 
 
 def letter_runs(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
-    """A row of `doc_id` and `word` for every maximal run of enough letters, with A-Z lower-cased."""
+    """A row of `doc_id` and `word` per maximal run of enough letters, with A-Z lower-cased."""
     runs = F.regexp_extract_all("text", F.lit(f"{LETTER}{{{max(min_length, 1)},}}"), 0)
     # The outer form keeps Spark from searching each text a second time, to filter out empty lists.
     found = docs.select("doc_id", F.explode_outer(runs).alias("word")).where("word IS NOT NULL")

@@ -85,7 +85,7 @@ def test_edits_are_tolerated_up_to_the_threshold(spark, scanner, huge_corpus):
 def test_a_notice_needs_its_version_and_equal_places_go_to_the_first(spark, scanner):
     notice = "the GNU General Public License as published by the Free Software Foundation; either"
     texts = [f"{notice} version {n} of the License" for n in (1, 2, 3, 7)]
-    texts += [f"// SPDX-License-Identifier: {name}" for name in ("GPL-3.0-or-later", "BSD-3-Clause")]
+    texts += [f"# SPDX-License-Identifier: {name}" for name in ("GPL-3.0-or-later", "BSD-3-Clause")]
     texts.append(f"{prose(5, 0)} {PERMISSION} {prose(500, 1)} {PERMISSION}")
     rows = by_id(scanner.scan(documents(spark, texts)))
     wanted = [["GPL-1.0"], ["GPL-2.0"], ["GPL-3.0"], [], ["GPL-3.0"], ["BSD-3-Clause"], ["MIT"]]

@@ -44,10 +44,10 @@ def test_stages_take_odd_rows_and_empty_tables(spark, name, stage):
 
 
 def test_no_stub_outlives_its_shared_lines_and_a_very_long_text_stays_whole(spark):
-    shared, long = prose(60, 0), prose(150_000, 1)
-    texts = [f"{shared}\n{own}" for own in [prose(30, 2), prose(30, 3), "Read more", "", "OK", long]]
+    shared, short, long = prose(60, 0), prose(30, 3), prose(150_000, 1)
+    texts = [f"{shared}\n{own}" for own in [prose(30, 2), short, "Read more", "", "OK", long]]
     docs = documents(spark, texts, [f"site{i}" for i in range(len(texts))])
     for _, stage in corpus_pipeline.STAGES[:3]:
         docs = stage(spark, docs, "unused")
-    assert sorted(row[:2] for row in docs.collect()) == [(0, texts[0]), (1, prose(30, 3)), (5, long)]
+    assert sorted(row[:2] for row in docs.collect()) == [(0, texts[0]), (1, short), (5, long)]
     assert quality.keep_good(docs).count() == 3

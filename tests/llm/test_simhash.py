@@ -30,8 +30,8 @@ def all_pairs_result(texts):
     while ((least := np.where(distances <= 2, components, ids.max()).min(1)) != components).any():
         components = least
     classes = np.where(distances == 0, ids, ids.max()).min(axis=1)
-    columns = [f"{value:016x}" for value in prints], components, classes, (distances <= 2).sum(1) - 1
-    return dict(zip(ids, zip(*columns)))
+    hexed, n_links = [f"{value:016x}" for value in prints], (distances <= 2).sum(axis=1) - 1
+    return dict(zip(ids, zip(hexed, components, classes, n_links)))
 
 
 def result(components):
@@ -53,9 +53,9 @@ def test_a_crowd_of_near_copies_and_a_long_text_match_all_pairs(spark, many_task
     assert any(component != own_class for _, component, own_class, _ in wanted.values())
 
 
-@pytest.mark.parametrize("max_distance, most_visitors", [(0, 64), (1, 64), (2, 64), (2, 3), (3, 64)])
-def test_no_link_is_lost_in_any_grid(spark, monkeypatch, max_distance, most_visitors):
-    monkeypatch.setattr(simhash, "CELL_VISITORS", most_visitors)
+@pytest.mark.parametrize("max_distance, visitors", [(0, 64), (1, 64), (2, 64), (2, 3), (3, 64)])
+def test_no_link_is_lost_in_any_grid(spark, monkeypatch, max_distance, visitors):
+    monkeypatch.setattr(simhash, "CELL_VISITORS", visitors)
     random, prints = Random(0), set()
     for center in (0, 2**64 - 1, 2**63, random.getrandbits(64)):
         flips = ([*random.sample([0, 1, 2, 3, 31, 32, 60, 61, 62, 63], 3)] for _ in range(40))
