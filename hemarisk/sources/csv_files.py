@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 from collections import defaultdict
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -14,19 +15,16 @@ from hemarisk.cluster import union_all
 from hemarisk.functions.numbers import DECIMAL_PATTERN
 from hemarisk.functions.text import null_if_missing
 from hemarisk.sources import files
+from hemarisk.sources.csv_records import read_records
 from hemarisk.sources.schemas import Field, require_columns
 from hemarisk.sources.store import CSV_OPTIONS, CsvExport
 
 HEADER_BYTES = 2**16
 INFINITY_PATTERN = r"\A *[+-]?(?i:inf|infinity) *\z"
 
-_OPTIONS = {
-    **CSV_OPTIONS,
-    "lineSep": "\n",
-    "enforceSchema": False,
-    # The default is NUL, which the parser would then drop from quoted text.
-    "charToEscapeQuoteEscaping": "\uffff",
-}
+# By default an escape's own escape is NUL, which the parser would then drop from quoted text.
+_OPTIONS = {name: str(value) for name, value in CSV_OPTIONS.items() if name != "header"}
+_OPTIONS["charToEscapeQuoteEscaping"] = "\uffff"
 
 
 def _typed(text: Column, field: Field) -> Column:
@@ -38,56 +36,47 @@ def _typed(text: Column, field: Field) -> Column:
     return F.when(text.rlike(f"{DECIMAL_PATTERN}|{INFINITY_PATTERN}"), text.try_cast("double"))
 
 
-def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
-    """The files under a path that are not empty, grouped by their exact first line."""
+def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The files under a path that are not empty, by their first line that is not blank."""
 
-    def first_line(file: str) -> bytes:
-        return files.read_bytes(spark, file, HEADER_BYTES).lstrip(b"\n").partition(b"\n")[0]
+    def first_line(file: str) -> str:
+        head = files.read_bytes(spark, file, HEADER_BYTES).decode("utf-8-sig", "replace")
+        return head.lstrip("\r\n").partition("\n")[0].removesuffix("\r")
 
     names, groups = sorted(map(unquote, spark.read.text(path).inputFiles())), defaultdict(list)
     with ThreadPoolExecutor() as pool:
         for name, line in zip(names, pool.map(first_line, names), strict=True):
             groups[line].append(name)
-    groups.pop(b"", None)
-    return list(groups.values()) if len(groups) > 1 else [[path]]
+    groups.pop("", None)
+    return groups if len(groups) > 1 else {next(iter(groups), ""): [path]}
 
 
 def _read_alike(
-    spark: SparkSession, paths: list[str], fields: Sequence[Field], multiline: bool
+    spark: SparkSession, header: str, paths: list[str], fields: Sequence[Field]
 ) -> DataFrame:
-    """Files with the same header.
-
-    Left to detect CRLF line ends, Spark would also rewrite them inside quoted fields. So records
-    always end at LF here, and the last cell of each then loses a final CR.
-    """
-    text = spark.read.options(**_OPTIONS, multiLine=multiline).csv(paths)
-    headers = [header.removesuffix("\r").upper() for header in text.columns]
-    text = text.toDF(*(f"column{index}" for index in range(len(headers))))
-    columns = {}
+    """Files with the same header."""
+    headers, columns = next(csv.reader([header.upper()])), {}
     for field in fields:
         spellings = (field.header, field.name.upper())
-        index = next((i for i, header in enumerate(headers) if header in spellings), None)
+        index = next((i for i, name in enumerate(headers) if name in spellings), None)
         if index is not None:
-            is_last = F.coalesce(F.lit(None), *text.columns[index + 1 :]).isNull()
-            trimmed = F.left(text[index], F.length(text[index]) - 1)
-            cell = F.when(text[index].endswith("\r") & is_last, trimmed).otherwise(text[index])
-            columns[field.name] = _typed(cell, field).alias(field.name)
+            columns[field.name] = _typed(F.col(f"column{index}"), field).alias(field.name)
     require_columns(columns, fields, paths[0])
-    return text.where(F.concat_ws(",", *text.columns) != "\r").select(*columns.values())
+    schema = ", ".join(f"column{index} string" for index in range(len(headers)))
+    # Spreading an array of one keeps Spark from parsing a record again for each of its cells.
+    cells = F.inline(F.array(F.from_csv("record", schema, _OPTIONS)))
+    return read_records(spark, paths).select(cells).select(*columns.values())
 
 
-def read_csv(
-    spark: SparkSession, path: str, fields: Sequence[Field], multiline: bool = True
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, fields: Sequence[Field]) -> DataFrame:
     """Read a CSV file, or a folder of files that each have a header, into the declared fields.
 
     Headers are matched by name in either case and any order. Optional columns that all files lack
     are left out, unreadable numbers become null and text keeps its padding. Each record may end in
-    LF or CRLF. Quoted fields may span lines, which gives each file to one task; for input without
-    such fields, `multiline=False` lets many tasks share a large file.
+    LF or CRLF. Quoted fields may hold line ends too; many tasks still share a large file.
     """
-    groups = _files_by_header(spark, path)
-    return union_all(_read_alike(spark, paths, fields, multiline) for paths in groups)
+    groups = _files_by_header(spark, path).items()
+    return union_all(_read_alike(spark, header, paths, fields) for header, paths in groups)
 
 
 def write_scores(scores: DataFrame, column: str, export: CsvExport, header: str) -> None:

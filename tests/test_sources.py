@@ -1,8 +1,11 @@
 import shutil
+from itertools import batched
 from math import inf
+from random import Random
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql.functions import spark_partition_id
 
 from hemarisk.cluster import small_table
 from hemarisk.operators.upserts import merge_newer
@@ -58,6 +61,7 @@ def test_what_is_missing_is_named(spark, export, tmp_path):
 def test_any_text_survives_csv(spark, tmp_path, line_end):
     texts = ['"', '""a', "a,b", " a ", "\ta\t", "a\nb", "a\r\nb", "a\rb", "\\", 'a\\"']
     texts += ["#a", "a\0b", "é", " ", "x" * 100_000]
+    texts += ["46,XX\r", "\r", "NA\r", "\n", "\r\n", "ID"]
     quoted = ['"' + text.replace('"', '""') + '"' for text in texts]
     lines = ["ID,GENE", *(f"{text},{text}" for text in quoted)]
     (tmp_path / "m.csv").write_bytes(line_end.join(lines).encode())
@@ -65,22 +69,42 @@ def test_any_text_survives_csv(spark, tmp_path, line_end):
     assert rows == list(zip(texts, texts))
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_line_ends_and_headers_may_differ_by_record_and_by_file(spark, tmp_path, multiline):
+def test_line_ends_and_headers_may_differ_by_record_and_by_file(spark, tmp_path):
     (tmp_path / "1.csv").write_bytes(b'ID,GENE,VAF\na,G,0.1\nb,G,0.2\r\n\r\nc,"G"\r\n')
     (tmp_path / "2.csv").write_bytes(b'ID,GENE,VAF\r\nd,G,"0.3"\r\ne,G,0.4\n')
     (tmp_path / "3.csv").write_bytes(b"VAF,ID,GENE\r\n0.5,f,G\r\n")
     (tmp_path / "4.csv").touch()
-    rows = sorted(read_csv(spark, str(tmp_path), MOLECULAR, multiline).collect())
+    rows = sorted(read_csv(spark, str(tmp_path), MOLECULAR).collect())
     assert rows == list(zip("abcdef", "GGGGGG", [0.1, 0.2, None, 0.3, 0.4, 0.5]))
 
 
-def test_a_large_file_without_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path):
-    lines = (f'P{i},"{"G," * 50}",0.5\r\n' for i in range(100_000))
+@pytest.mark.parametrize("gene", ["G," * 50, "G,\r\n" * 25], ids=["one line", "many lines"])
+def test_a_large_file_is_read_by_many_tasks(spark, tmp_path, gene):
+    lines = (f'P{i},"{gene}",0.5\r\n' for i in range(100_000))
     (tmp_path / "m.csv").write_bytes(("ID,GENE,VAF\r\n" + "".join(lines)).encode())
-    rows = read_csv(spark, str(tmp_path / "m.csv"), MOLECULAR, multiline=False)
-    assert rows.rdd.getNumPartitions() > 2
-    assert rows.groupBy("gene", "vaf").count().collect() == [("G," * 50, 0.5, 100_000)]
+    rows = read_csv(spark, str(tmp_path / "m.csv"), MOLECULAR)
+    counts = rows.groupBy("gene", "vaf", spark_partition_id()).count().collect()
+    assert {row[:2] for row in counts} == {(gene, 0.5)}
+    assert sum(row[3] for row in counts) == 100_000 and max(row[3] for row in counts) < 50_000
+
+
+@pytest.mark.parametrize("range_bytes", [97, 1500])
+def test_records_survive_wherever_ranges_and_batches_end(spark, tmp_path, many_tasks, range_bytes):
+    # Deliberately awkward made-up cells, and quotes that open nothing in the middle of a field.
+    random = Random(range_bytes)
+    cells = ["".join(random.choices('a"",\n\n\r ', k=random.choice([1, 3, 9]))) for _ in range(200)]
+    cells[50], cells[51] = "long\n" * 120, "ID,GENE\n\n"
+    quoted = ('"' + cell.replace('"', '""') + '"' for cell in cells)
+    records = list(map(",".join, batched(quoted, 2)))
+    records[70:70] = ['5" nail,x', "ID,GENE", "", 'y,6""" nail']
+    (tmp_path / "m.csv").write_bytes(("\n" * 150 + "ID,GENE\n" + "\r\n".join(records)).encode())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", range_bytes)
+    try:
+        rows = read_csv(spark, str(tmp_path / "m.csv"), MOLECULAR)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    odd = [('5" nail', "x"), ("ID", "GENE"), ("y", '6""" nail')]
+    assert sorted(rows.collect()) == sorted([*batched(cells, 2), *odd])
 
 
 def test_rejected_lines_are_kept_with_their_reason(spark, awkward_dir, tmp_path):
