@@ -15,6 +15,7 @@ from hemarisk.plans import (
     features,
     ingest,
     preprocessing,
+    refitting,
     survival,
     training,
     trees,
@@ -34,6 +35,7 @@ MODULES = (
     cox,
     trees,
     training,
+    refitting,
     experiments,
     arrivals,
     mutations,

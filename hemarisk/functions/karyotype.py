@@ -88,6 +88,18 @@ def karyotype_tokens(karyotype: Column) -> Column:
     )
 
 
+def is_lost(chromosome: Column, tokens: Column) -> Column:
+    """Whether `karyotype_tokens` show the loss of a chromosome, or a deletion on either arm."""
+    name = F.lower(strip_space(chromosome))
+
+    def shows_loss(token: Column) -> Column:
+        whole = (F.concat(F.lit(kind), name) for kind in ("mono_", "loss_", "del_"))
+        short, long = (F.concat(F.lit("del_"), name, F.lit(arm)) for arm in "pq")
+        return token.isin(*whole) | token.startswith(short) | token.startswith(long)
+
+    return F.coalesce(F.exists(tokens, shows_loss), F.lit(False))
+
+
 def clone_count(karyotype: Column) -> Column:
     """The pieces between slashes, empty ones included."""
     return F.coalesce(F.regexp_count(karyotype, F.lit("/")) + 1, F.lit(0))

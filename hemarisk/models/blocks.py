@@ -13,6 +13,7 @@ row placed there carries the time's death counts, which lets a tie of any size s
 from __future__ import annotations
 
 import gc
+import math
 import pickle
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field

@@ -126,7 +126,9 @@ class CoxRegression:
                 replace(self, l1=l1)._iterate(blocks, groups, points, fits)
                 yield l1, fits.complete().models[fold]
 
-    def _iterate(self, blocks: Blocks, groups: Groups, points: dict[int, Point], fits: Fits) -> None:
+    def _iterate(
+        self, blocks: Blocks, groups: Groups, points: dict[int, Point], fits: Fits
+    ) -> None:
         """Take Newton steps until every fit has added a model or an error to `fits`."""
         for iteration in itertools.count(1):
             self._take_best_steps(blocks, points)
@@ -157,10 +159,11 @@ class CoxRegression:
 
     def _take_best_steps(self, blocks: Blocks, points: dict[int, Point]) -> None:
         for fold, objective in likelihood.try_steps(blocks, points).items():
-            sizes = np.abs(points[fold].coefficients + np.outer(STEP_LENGTHS, points[fold].direction))
+            point = points[fold]
+            sizes = np.abs(point.coefficients + np.outer(STEP_LENGTHS, point.direction))
             objective = objective - (sizes * (self.l1 + self.penalty * sizes / 2)).sum(axis=1)
             objective[0] += 1e-12 * abs(objective[0])
-            points[fold].move(np.nan_to_num(objective, nan=-np.inf).argmax())
+            point.move(np.nan_to_num(objective, nan=-np.inf).argmax())
 
     def _find_directions(
         self, blocks: Blocks, groups: Groups, points: dict[int, Point], errors: dict[int, str]

@@ -101,12 +101,14 @@ def _try_blocks(points: dict[int, Point], part: Slice) -> Iterator[dict]:
     passed, found = {fold: point.later[part.number] for fold, point in points.items()}, []
     for block in part.blocks:
         for fold, point in points.items():
-            log_hazards, (deaths, counts) = point.log_hazards(block, fold), _death_times(block, fold)
+            log_hazards = point.log_hazards(block, fold)
+            deaths, counts = _death_times(block, fold)
             running = _running_logs(passed[fold], log_hazards)
             passed[fold], died = running[-1], (block.fold != fold) & block.event
             likelihood = log_hazards[died].sum(axis=0) - deaths @ running[counts]
             found.append((likelihood, _log_sum(np.log(deaths)[:, None] - running[counts])))
-    likelihoods, hazards = np.moveaxis(np.reshape(found, (-1, len(points), 2, len(STEP_LENGTHS))), 2, 0)
+    by_block = (-1, len(points), len(STEP_LENGTHS))
+    likelihoods, hazards = (np.reshape(sums, by_block) for sums in zip(*found, strict=True))
     for by_fold in zip(likelihoods, hazards, _after_each(hazards), strict=True):
         yield dict(zip(points, map(_Tried, *by_fold), strict=True))
 
@@ -152,11 +154,12 @@ class _Visit:
         self.passed = np.exp(log_passed - self.log_totals)
         self.beyond = np.exp(point.later[number] - self.log_totals)
         self._bands = list(self._on_common_scales())
-        earlier = np.logaddexp(point.earlier[number], block.carried[fold].earlier_hazard[point.step])
+        within_slice = block.carried[fold].earlier_hazard[point.step]
+        earlier = np.logaddexp(point.earlier[number], within_slice)
         self.expected = self.shared_out(self.deaths) + np.exp(self._logs + earlier)
 
     def _on_common_scales(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """By band: factors by patient and by time, whose product is the one's share at the other."""
+        """By band: factors by patient and by time, whose products are the patients' shares."""
         band = self.log_totals // _BAND
         for own in band == np.unique(band)[:, None]:
             scale = self.log_totals[own][-1]
@@ -297,7 +300,7 @@ def _sum_products(points: dict[int, Point], vectors: dict, size: int, part: Slic
         products[fold] += total(visit.expected * slopes - visit.shared_out(weights))
         products[fold] -= (weights @ visit.passed) * before[:-1]
         at_end, mixed = (
-            np.append(total(visit.shared_out(w)) + (w @ visit.passed) * before[:-1], w @ mean_slopes)
+            np.r_[total(visit.shared_out(w)) + (w @ visit.passed) * before[:-1], w @ mean_slopes]
             for w in (visit.deaths == 0, visit.deaths * visit.beyond)
         )
         links[fold] = links[fold].extended(visit, at_end, mixed)

@@ -123,10 +123,11 @@ class NewtonSystem:
         vector all that the matrix does not map to 0. If something remains, its Rayleigh quotient
         falls to the smallest eigenvalue.
         """
-        start = np.random.default_rng(0).normal(size=len(self._free)) * self._free / self._sizes[:-1]
+        sizes = self._sizes[:-1]
+        start = np.random.default_rng(0).normal(size=len(sizes)) * self._free / sizes
 
         def is_gone(taken: np.ndarray, image: np.ndarray, *_: object) -> bool:
-            length = np.linalg.norm((start - taken) * self._sizes[:-1])
+            length = np.linalg.norm((start - taken) * sizes)
             if length >= 1e-4 and (start - taken) @ image < SINGULAR * length**2:
                 raise _no_single_optimum()
             return length < 1e-4
@@ -137,10 +138,10 @@ class NewtonSystem:
     def step(self, tolerance: float) -> Solver[np.ndarray]:
         """The way to the model's maximum."""
 
-        def is_done(step: np.ndarray, residual: np.ndarray, change: np.ndarray, left: float) -> bool:
+        def is_done(step: np.ndarray, residual: np.ndarray, more: np.ndarray, left: float) -> bool:
             # A step small enough to end the fit is solved in full; a penalty bounds its error.
             bound = np.linalg.norm(residual) / self._penalty if self._penalty > 0 else 0
-            is_exact = np.abs(change).max() < tolerance**2 and bound < tolerance / 10
+            is_exact = np.abs(more).max() < tolerance**2 and bound < tolerance / 10
             return is_exact or (left <= RESIDUAL_SHARE and np.abs(step).max() >= tolerance)
 
         return self._conjugate_gradients(self._gradient, is_done)

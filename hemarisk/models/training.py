@@ -35,7 +35,7 @@ class TrainingSet:
 
     A fit is named by the fold that it holds out, and trains on all other patients. `scalings` and
     `sizes` give each fit's preprocessing and number of patients. Trees take their candidate
-    thresholds from the `statistics`. A learner spreads a small cohort over `core_share` of the cores.
+    thresholds from the `statistics`. A small cohort's passes use up to `core_share` of the cores.
     """
 
     patients: DataFrame
@@ -51,10 +51,11 @@ class TrainingSet:
         width: int,
         folds: Sequence[int] = (),
         min_variance: float | None = None,
+        is_filled: bool = False,
     ) -> TrainingSet:
         """Learn each fit's preprocessing. `min_variance` drops features once, over all patients."""
         statistics = FeatureStatistics(patients, width)
-        scalings = statistics.scalings(sorted({NO_FOLD, *folds}))
+        scalings = statistics.scalings(sorted({NO_FOLD, *folds}), is_filled)
         if min_variance is not None:
             kept = scalings[NO_FOLD].variance > min_variance
             scalings = {fold: scaling.select(kept) for fold, scaling in scalings.items()}

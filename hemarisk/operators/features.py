@@ -103,8 +103,10 @@ class FeatureLayout:
         """The `features` of every patient in the clinical table."""
         return self.build_from_terms(clinical, patient_terms(clinical, mutations))
 
-    def build_from_terms(self, clinical: DataFrame, terms: DataFrame) -> DataFrame:
-        """Like `build`, for a cohort whose `patient_terms` are already at hand."""
+    def build_from_terms(
+        self, clinical: DataFrame, terms: DataFrame, keep: Sequence[str] = ("id",)
+    ) -> DataFrame:
+        """Like `build`, from `patient_terms` that are at hand, and with the columns to `keep`."""
         offset, n_genes = self.offsets["gene_cnt"], self.vocabulary.sizes["gene"]
         is_gene = f"found.key - {offset} BETWEEN 1 AND {n_genes}"
         return (
@@ -113,7 +115,7 @@ class FeatureLayout:
             .withColumn("carried", F.expr(f"filter(counted, found -> {is_gene})"))
             .withColumn("genes", F.expr(f"transform(carried.key, key -> key - {offset})"))
             .withColumn("pairs", self.vocabulary.pair_positions("genes"))
-            .select("id", self._vector)
+            .select(*keep, self._vector)
         )
 
     def _gather_terms(self, terms: DataFrame) -> DataFrame:

@@ -161,12 +161,14 @@ class FeatureStatistics:
     def n_patients(self, held_out: int = NO_FOLD) -> int:
         return int(self._fold_sizes[np.arange(len(self._fold_sizes)) != held_out].sum())
 
-    def scalings(self, held_out: Sequence[int]) -> dict[int, Scaling]:
+    def scalings(self, held_out: Sequence[int], is_filled: bool = False) -> dict[int, Scaling]:
         """For each held-out fold, the scaling learned from the patients of the other folds.
 
-        A feature without any value has median 0.
+        A feature without any value has median 0. If the data `is_filled` already, medians will
+        never be used, and the scans that make them exact are skipped.
         """
-        middles = self._zoom(self._locate_middles(held_out))
+        middles = self._locate_middles(held_out)
+        middles = middles if is_filled else self._zoom(middles)
         return {fold: self._scaling(fold, middles[middles["fold"] == fold]) for fold in held_out}
 
     def thresholds(

@@ -20,6 +20,7 @@ from hemarisk.operators.features import (
     with_names,
     with_zeros,
 )
+from hemarisk.operators.hits import gene_hits
 from hemarisk.operators.vocabulary import Thresholds, Vocabulary
 from hemarisk.plans.ingest import delivered_cohort
 from hemarisk.plans.study import Study
@@ -61,6 +62,12 @@ def mutation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def multi_hit_genes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find each patient's genes that are hit twice: by two variants, or by one and a loss."""
+    data = DataFolder(spark, data_dir)
+    return for_both_cohorts(lambda cohort: gene_hits(data.clinical(cohort), data.mutations(cohort)))
+
+
 def _pivot(study: Study, kind: str, values: Mapping[str, Column]) -> DataFrame:
     """Arrays with an element per training term of one kind, for the patients of both cohorts."""
     known = study.vocabulary_of_kind(kind)

@@ -102,7 +102,7 @@ def test_rounding_of_large_hazard_steps_does_not_swamp_a_tiny_one(rounding, floo
 
 @pytest.mark.parametrize("outlier", [40.0, 3000.0])
 def test_log_hazards_may_lie_any_distance_apart_in_any_block(spark, many_tasks, outlier):
-    """Thirty early deaths of outliers span several blocks, and others with the lowest risks last."""
+    """Thirty outliers die first and span several blocks, and thirty opposite ones last longest."""
     patients = simulate(400)
     patients.loc[:29, "strong"] += outlier
     patients.loc[:29, ["os_years", "os_status"]] = [[-1.0 - i // 2, True] for i in range(30)]

@@ -24,7 +24,7 @@ def thresholds(spark, features, folds=(NO_FOLD,), **options):
 
 def test_shifting_or_scaling_a_feature_divides_the_patients_in_the_same_ways(spark, many_tasks):
     changes = {"": lambda x: x, "_shifted": lambda x: x + 1000, "_scaled": lambda x: x / 2**70}
-    features = {name + c: change(x) for name, x in FEATURES.items() for c, change in changes.items()}
+    features = {name + end: changes[end](FEATURES[name]) for name in FEATURES for end in changes}
     found = thresholds(spark, features, (NO_FOLD, 0, 2))
     assert len(found) == 27 and len(found[NO_FOLD, "uniform_shifted"]) == 31
     for (fold, name), cuts in found.items():
@@ -51,7 +51,10 @@ def test_zero_is_a_threshold_on_request_and_rounding_noise_never(spark):
 
 @pytest.mark.parametrize(
     "learner",
-    [WeightedTimeRegression(n_trees=1, feature_share=1), SurvivalForest(1, 1, features_per_split=2)],
+    [
+        WeightedTimeRegression(n_trees=1, feature_share=1),
+        SurvivalForest(n_trees=1, max_depth=1, features_per_split=2),
+    ],
 )
 def test_a_cut_far_from_zero_is_found(spark, learner):
     narrow = FEATURES["uniform"] + 1000
