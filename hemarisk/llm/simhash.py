@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from hemarisk.cluster import materialize, materialize_wide, union_all
+from hemarisk.cluster import materialize, materialize_wide, shuffle_width, union_all
 from hemarisk.llm.batches import prepare_workers
 from hemarisk.llm.columns import row_key
 from hemarisk.llm.components import connected_components
@@ -86,6 +86,8 @@ def _visits(points: DataFrame, segment_bits: int, radius: int) -> DataFrame:
     shifts = range(0, BITS, segment_bits)
     moves = ", ".join(["(0, 0)", *(f"({shift}, {step})" for shift in shifts for step in (-1, 1))])
     count = f"(shiftrightunsigned(cell, shift) & {(1 << segment_bits) - 1})"
+    # Visits are dozens of times the size of the points, so they need more tasks than those have.
+    points = points.repartition(shuffle_width(points.sparkSession), "fingerprint")
     visits = points.withColumn("cell", embedding(F.col("fingerprint"), segment_bits))
     for earlier_steps in range(radius):
         visits = (
