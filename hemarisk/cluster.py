@@ -11,7 +11,7 @@ import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from functools import reduce
 from pathlib import Path
 from typing import TypeVar
@@ -130,6 +130,15 @@ def concurrently(
         yield from (future.result() for future in running)
 
 
+def in_background(spark: SparkSession, work: Callable[[], Result]) -> Future[Result]:
+    """Start a chain of Spark jobs whose result is needed only later."""
+    pool = ThreadPoolExecutor(max_workers=1)
+    try:
+        return pool.submit(inheritable_thread_target(spark)(work))
+    finally:
+        pool.shutdown(wait=False)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """The results of independent steps, run `concurrently`."""
     return list(concurrently(spark, lambda step: step(), steps))

@@ -95,6 +95,10 @@ class Study:
         genes = self.terms().where("kind = 'gene'").selectExpr("id", "term AS gene")
         return fit_vocabulary(self.terms(), self.thresholds, genes)
 
+    def vocabulary_alone(self) -> Vocabulary:
+        """The `vocabulary` for a job that builds no features, and so need not store the terms."""
+        return fit_vocabulary(self._find_terms("train"), self.thresholds, self._mutations("train"))
+
     @cached_property
     def layout(self) -> FeatureLayout:
         return FeatureLayout(self.vocabulary)

@@ -27,7 +27,7 @@ def fit_vocabulary(
 ) -> DataFrame:
     """Learn and save which genes, effects, tokens, gene pairs and chromosomes become features."""
     store = Store(spark, output_dir)
-    Study(spark, data_dir, thresholds).vocabulary.save(store)
+    Study(spark, data_dir, thresholds).vocabulary_alone().save(store)
     return Vocabulary.load(store).terms
 
 
