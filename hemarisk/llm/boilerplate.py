@@ -77,7 +77,8 @@ def remove_boilerplate(
     The column `count_as` is added, or replaced, and counts the removed lines; others pass through.
     Null and empty texts are unchanged, and a text that loses every line becomes empty. A null site
     adds to no line's spread, but its documents are cleaned too. Repeated rows stay repeated. A row
-    with a null id is never the first.
+    with a null id is never the first. Texts of any length are read whole, and an empty table stays
+    empty.
     """
     lines = materialize_wide(_lines(docs, site))
     found = look_up(lines, _widespread(lines, min_sites, sketch_bits), ["line"], salt_by="key")

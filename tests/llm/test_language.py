@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hemarisk.llm import jobs
+from hemarisk.llm import jobs, language
 from hemarisk.llm.language import LanguageModel, presence
 from hemarisk.llm.samples import sample_by_label
 from tests.llm.support import awkward_documents, by_id, documents, prose, stored
@@ -37,6 +37,29 @@ def test_the_kernel_counts_shared_ngrams():
     np.testing.assert_allclose(vectors @ vectors.T, wanted, atol=1e-6)
 
 
+def test_scores_are_those_of_kernel_ridge_regression_on_the_landmarks(spark, monkeypatch):
+    langs = list(SYLLABLES) * 5
+    texts = [prose(12, seed, SYLLABLES[lang]) for seed, lang in enumerate(langs * 2)]
+    examples, unseen, landmarks = texts[:15], texts[15:], texts[:7]
+    monkeypatch.setattr(language, "_choose_landmarks", lambda *_: landmarks)
+    fitted = LanguageModel.fit(documents(spark, examples, langs=langs), ridge=0.5)
+
+    def kernel(passages):
+        vectors = presence([*passages, *landmarks])[1].astype(float)
+        return vectors[: len(passages)] @ vectors[len(passages) :].T
+
+    pairs = [(p, lang) for t, lang in zip(examples, langs) for p in language._training_passages(t)]
+    inputs = kernel([passage for passage, _ in pairs])
+    targets = [[lang == name for name in SYLLABLES] for _, lang in pairs]
+    penalty = 0.5 * (kernel(landmarks) + 1e-3 * np.eye(7))
+    scores = kernel(unseen) @ np.linalg.solve(inputs.T @ inputs + penalty, inputs.T @ targets)
+    found = predicted(fitted, documents(spark, unseen))
+    assert [row.lang for row in found] == [langs[best] for best in scores.argmax(axis=1)]
+    np.testing.assert_allclose([row.score for row in found], scores.max(axis=1), atol=1e-5)
+    tied = LanguageModel(["aa", "bb"], np.ones((len(fitted.weights), 2)))
+    assert {row.lang for row in predicted(tied, documents(spark, unseen))} == {"aa"}
+
+
 def test_unseen_texts_are_identified_from_all_their_length(spark, model):
     sizes = (5, 50, 5000)
     texts = [prose(n, 1000 + n, SYLLABLES[lang]).upper() for lang in SYLLABLES for n in sizes]
