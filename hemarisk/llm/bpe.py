@@ -121,3 +121,15 @@ class BytePairTokenizer:
             return codec.value.decode(ids)
 
         return bpe_decode(ids)
+
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of a text's `ids` and the bytes `decoded` from them, from one Python worker."""
+        codec = self._codec
+
+        @F.arrow_udf("ids array<int>, decoded binary")
+        def bpe_encode_and_decode(texts: pa.Array) -> pa.Array:
+            encoded = (codec.value.encode(part) for _, part in text_slices(texts, SLICE_BYTES))
+            both = ({"ids": ids, "decoded": codec.value.decode(ids)} for ids in encoded)
+            return pa.concat_arrays([pa.record_batch(part).to_struct_array() for part in both])
+
+        return bpe_encode_and_decode(text)

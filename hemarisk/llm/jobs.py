@@ -81,13 +81,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str, ranks: str | None = None) -> DataFrame:
     """Encode every document and decode it again, giving digests of the ids and of the bytes."""
-    tokenizer = load_tokenizer(spark, ranks)
-    encoded = read_table(spark, data_dir).select("doc_id", tokenizer.encode("text").alias("ids"))
+    both = load_tokenizer(spark, ranks).round_trip("text").alias("both")
+    encoded = read_table(spark, data_dir).select("doc_id", both).select("doc_id", "both.*")
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
