@@ -1,3 +1,8 @@
 """Survival analytics for blood-cancer cohorts on Apache Spark."""
 
-__version__ = "0.2.0"
+import os
+
+__version__ = "0.3.0"
+
+# Spark does the parallel work. NumPy's own threads would only spin against its tasks.
+os.environ.setdefault("OPENBLAS_NUM_THREADS", "1")

@@ -23,7 +23,7 @@ from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark import RDD, StorageLevel, TaskContext
 from pyspark.serializers import CPickleSerializer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +45,9 @@ ORDERED_FAN_IN = 16
 # Two passes that sum the same hazard steps may differ by this share of the total.
 _ROUNDING = 1e-11
 
+# The job property by which `Blocks.rerun` tells its tasks what to do.
+_MESSAGE = "hemarisk.message"
+
 Sums = tuple[np.ndarray, ...]
 
 
@@ -243,6 +246,10 @@ def _scan(task: Task, merge: Callable, n_lanes: int, records: Iterator) -> Itera
             yield (key, part.number), tuple(map(_narrowed, parts))
 
 
+def _with_message(task: Callable[[Any, Slice], Iterable], part: Slice) -> Iterable:
+    return task(pickle.loads(bytes.fromhex(TaskContext.get().getLocalProperty(_MESSAGE))), part)
+
+
 def _carry(update: Callable[[Slice], Iterable[dict]], n_lanes: int, records: Iterator) -> Iterable:
     return update(part) if (part := _open_slice(records, n_lanes)) else ()
 
@@ -274,6 +281,7 @@ class Blocks:
         self._source = records
         # The last is current; the others are needed until a pass has computed it.
         self._carried: list[RDD] = []
+        self._prepared: dict[Callable, RDD] = {}
 
     def __enter__(self) -> Blocks:
         self.records.persist(StorageLevel.MEMORY_AND_DISK_DESER)
@@ -282,6 +290,7 @@ class Blocks:
     def __exit__(self, *error: object) -> None:
         for cached in (self.records, *self._carried):
             cached.unpersist()
+        self.records.context.setLocalProperty(_MESSAGE, None)
 
     @classmethod
     def pack(
@@ -344,6 +353,19 @@ class Blocks:
         sums = sums.map(lambda pair: (pair[0][0], pair[1])).reduceByKey(_add, min(n_tasks, 1024))
         return dict(self._collect(sums.map(partial(_finished, finish))))
 
+    def rerun(self, task: Callable[[Any, Slice], Iterable], message: Any) -> dict[Hashable, Sums]:
+        """`run` for a task that serves many passes, and is given a small message in each.
+
+        Setting a job up takes a quarter of a short pass. So with few slices the same dataset is
+        collected again, and the message travels as a property of the job.
+        """
+        if self.n_slices > MAX_COLLECTED:
+            return self.run(partial(task, message))
+        if task not in self._prepared:
+            self._prepared[task] = self._sums(partial(_with_message, task), _add)
+        self.records.context.setLocalProperty(_MESSAGE, pickle.dumps(message).hex())
+        return _add_up((key, parts) for (key, _), parts in self._collect(self._prepared[task]))
+
     def run_in_order(
         self, task: Task, merge: Callable[[Sums, Sums], Sums], finish: Finish
     ) -> dict[Hashable, Sums]:
@@ -391,4 +413,4 @@ class Blocks:
         if durable:
             carried.checkpoint()
         self._carried.append(carried)
-        self._source = self.records.zip(carried).map(_attach)
+        self._source, self._prepared = self.records.zip(carried).map(_attach), {}

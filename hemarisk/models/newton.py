@@ -92,9 +92,11 @@ class NewtonSystem:
 
     def _conjugate_gradients(self, residual: np.ndarray, is_done: Callable) -> Solver[np.ndarray]:
         """`is_done` sees the solution, its residual, the next correction and the share left."""
+        if self._is_whole:
+            return np.linalg.solve(self._blocks[0][0], residual)
         inverses = [np.linalg.inv(blocks) for blocks in self._blocks]
         smoothed = self._apply(inverses, residual)
-        if self._is_whole or not smoothed.any():
+        if not smoothed.any():
             return smoothed
         solution, conjugate, energy = np.zeros_like(residual), smoothed, residual @ smoothed
         first_energy = energy

@@ -15,7 +15,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hemarisk.cluster import ship_package
+from hemarisk.cluster import in_background, ship_package
 from hemarisk.functions.vectors import rebatched, to_matrix
 from hemarisk.models.blocks import Blocks
 from hemarisk.operators.statistics import NO_FOLD, FeatureStatistics, Scaling
@@ -52,10 +52,16 @@ class TrainingSet:
         folds: Sequence[int] = (),
         min_variance: float | None = None,
         is_filled: bool = False,
+        max_bins: int | None = None,
     ) -> TrainingSet:
-        """Learn each fit's preprocessing. `min_variance` drops features once, over all patients."""
-        statistics = FeatureStatistics(patients, width)
-        scalings = statistics.scalings(sorted({NO_FOLD, *folds}), is_filled)
+        """Learn each fit's preprocessing. `min_variance` drops features once, over all patients.
+
+        If trees of `max_bins` are going to be fitted, their thresholds are learned meanwhile.
+        """
+        statistics, held_out = FeatureStatistics(patients, width), sorted({NO_FOLD, *folds})
+        if max_bins:
+            in_background(patients.sparkSession, lambda: statistics.thresholds(held_out, max_bins))
+        scalings = statistics.scalings(held_out, is_filled)
         if min_variance is not None:
             kept = scalings[NO_FOLD].variance > min_variance
             scalings = {fold: scaling.select(kept) for fold, scaling in scalings.items()}

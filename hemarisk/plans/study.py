@@ -113,10 +113,12 @@ class Study:
         features, folded = side_by_side(self.spark, self.features, lambda: split(labelled))
         return materialize_wide(folded.join(features, "id"))
 
-    def training_set(self, split: Split = one_fold, folds: Sequence[int] = ()) -> TrainingSet:
+    def training_set(
+        self, split: Split = one_fold, folds: Sequence[int] = (), max_bins: int | None = None
+    ) -> TrainingSet:
         """All features but the near-constant ones, prepared for the fits that hold out `folds`."""
-        patients = self.labelled_features(split)
-        return TrainingSet.prepare(patients, self.layout.width, folds, MIN_VARIANCE)
+        patients, width = self.labelled_features(split), self.layout.width
+        return TrainingSet.prepare(patients, width, folds, MIN_VARIANCE, max_bins=max_bins)
 
 
 def with_vector(patients: DataFrame, columns: Sequence[str]) -> DataFrame:
