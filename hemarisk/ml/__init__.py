@@ -4,7 +4,7 @@ They chain with each other and with any other stage in a `Pipeline`, take part i
 are saved and loaded with it. Between stages, `features` is the library's sparse vector.
 """
 
-from hemarisk.ml.base import NotFittedError
+from hemarisk.ml.base import NotFittedError, SavedPipeline
 from hemarisk.ml.features import FeatureBuilder, FeatureBuilderModel, cohort_rows
 from hemarisk.ml.preprocessing import (
     MedianImputer,
@@ -25,6 +25,7 @@ __all__ = [
     "NotFittedError",
     "RiskEstimator",
     "RiskEstimatorModel",
+    "SavedPipeline",
     "Standardizer",
     "StandardizerModel",
     "VarianceFilter",

@@ -35,14 +35,14 @@ class TrainingSet:
 
     A fit is named by the fold that it holds out, and trains on all other patients. `scalings` and
     `sizes` give each fit's preprocessing and number of patients. Trees take their candidate
-    thresholds from the `statistics`. A small cohort's passes use up to `core_share` of the cores.
+    thresholds from the `statistics`. If the set `is_shared`, several learners work on it at once.
     """
 
     patients: DataFrame
     scalings: dict[int, Scaling]
     sizes: dict[int, int]
     statistics: FeatureStatistics
-    core_share: float = 1.0
+    is_shared: bool = False
 
     @classmethod
     def prepare(
@@ -83,9 +83,10 @@ class TrainingSet:
         fewest_rows: int,
         most_lanes: int = 1,
         dense_width: int | None = None,
+        core_share: float = 1.0,
     ) -> Blocks:
         """The patients packed for the passes of the fits that hold out `folds`."""
-        sizes = fewest_rows, most_lanes, dense_width, self.core_share
+        sizes = fewest_rows, most_lanes, dense_width, core_share
         return Blocks.pack(self.patients, self.n_patients, self.positions, folds, encode, *sizes)
 
     def restrict(self, positions: Sequence[int]) -> TrainingSet:

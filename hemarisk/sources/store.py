@@ -15,7 +15,6 @@ from collections.abc import Callable, Sequence
 from functools import cached_property
 from typing import Any, NamedTuple
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -175,20 +174,6 @@ class Document(Output):
         return files.read_bytes(self.spark, f"{self.paths()[-1]}/{self.file_name}").decode()
 
 
-class SavedPipeline(Output):
-    """A fitted `pyspark.ml` pipeline."""
-
-    def replace(self, model: PipelineModel) -> None:
-        def write(path: str) -> None:
-            model.write().session(self.spark).save(f"{path}/pipeline")
-            files.write_bytes(self.spark, f"{path}/_SUCCESS", b"")
-
-        self._publish(write)
-
-    def read(self) -> PipelineModel:
-        return PipelineModel.read().session(self.spark).load(f"{self.paths()[-1]}/pipeline")
-
-
 class Store:
     """The output folder of a job; without a folder, a new one under the shared folder."""
 
@@ -211,9 +196,6 @@ class Store:
     def csv(self, name: str) -> CsvExport:
         return CsvExport(self.spark, self.path(name))
 
-    def pipeline(self, name: str) -> SavedPipeline:
-        return SavedPipeline(self.spark, self.path(name))
-
     def document(self, name: str, extension: str = "json") -> Document:
         return Document(self.spark, self.path(name), f"{name}.{extension}")
 
