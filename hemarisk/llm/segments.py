@@ -1,9 +1,10 @@
 """Choosing the segments of text that fill each class's compression dictionary.
 
 Toxic text is mostly ordinary words, so each class's most frequent segments are nearly the same.
-They are chosen by contrast instead. Both dictionaries get the segments that are typical of their
-class, be they words, their beginnings or phrases. The ordinary one also gets the stretches of
-ordinary text that look like part of a toxic segment, so that a mere likeness wins nothing.
+They are chosen by contrast instead. The toxic dictionary gets the segments that are typical of
+toxic text, be they words, their beginnings or phrases. The ordinary one gets the stretches of
+ordinary text that the toxic one would pack well, so that a mere likeness wins nothing. Any further
+ordinary text would let the harmless words of a window outweigh an insult among them.
 
 Segments are counted as in a suffix array: the text after every word start is sorted, range by
 range, and equal beginnings are then neighbours.
@@ -22,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hemarisk.cluster import materialize
+from hemarisk.cluster import materialize_wide
 from hemarisk.llm.batches import NOT_IN_TERMS, flat_bytes, text_slices
 from hemarisk.llm.samples import sample_tasks
 
@@ -33,7 +34,7 @@ N_FOLDS = 3
 MIN_BYTES = 4
 MAX_BYTES = 32
 
-# A segment is typical of a class if it is this many times commoner there, the log likelihood ratio
+# A segment is typical if it is this many times commoner in toxic text, the log likelihood ratio
 # of that difference is at least `MIN_EVIDENCE`, and it has `MIN_USES` uses over two folds or more.
 MIN_LIFT = 20
 MIN_EVIDENCE = 7.0
@@ -72,7 +73,15 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _count_beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Uses by label and fold. Rare segments go, unless they may go on in a neighbouring batch."""
+    """Uses by label and fold; those of the empty segment are the totals.
+
+    Rare segments are left out, unless they may go on in a neighbouring batch.
+    """
+
+    def rows(segments: Sequence[bytes], uses: np.ndarray) -> pa.RecordBatch:
+        counts = {f"n{kind}": n for kind, n in enumerate(uses.T)}
+        return pa.record_batch({"segment": pa.array(segments, pa.binary())} | counts)
+
     for batch in filter(len, batches):
         contexts = np.array(batch["context"].to_pylist(), f"S{MAX_BYTES}")
         table = contexts.view(np.uint8).reshape(-1, MAX_BYTES)
@@ -80,22 +89,22 @@ def _count_beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         kind = N_FOLDS * batch["label"].to_numpy(zero_copy_only=False) + batch["fold"].to_numpy()
         is_kind = kind[:, None] == np.arange(2 * N_FOLDS)
         passed = np.cumulative_sum(is_kind, axis=0, include_initial=True)
+        yield rows([b""], passed[-1:])
         for size in range(MIN_BYTES + 1, MAX_BYTES + 1):
             bounds = np.r_[0, np.flatnonzero(n_shared < size) + 1, len(table)]
             wanted = np.diff(bounds) >= MIN_USES
             wanted[[0, -1]] = True
             runs = np.flatnonzero(wanted & (table[bounds[:-1], size - 1] > 0))
-            segments = pa.array(contexts[bounds[runs]].astype(f"S{size}"), pa.binary())
-            uses = (passed[bounds[runs + 1]] - passed[bounds[runs]]).T
-            yield pa.record_batch({"segment": segments} | {f"n{k}": n for k, n in enumerate(uses)})
+            firsts, stops = bounds[runs], bounds[runs + 1]
+            yield rows(contexts[firsts].astype(f"S{size}"), passed[stops] - passed[firsts])
 
 
-def _typical(counts: DataFrame, totals: dict, toxic: bool, folds: Sequence[int]) -> DataFrame:
-    """The segments that some folds show to be typical of a class, and their uses; best first."""
-    labels = (toxic, not toxic)
-    uses, other_uses = ([F.col(f"n{N_FOLDS * label + k}") for k in folds] for label in labels)
+def _typical(counts: DataFrame, totals: Sequence[int], folds: Sequence[int]) -> DataFrame:
+    """The segments that some folds show to be typical of toxic text, and their uses; best first."""
+    kinds = [[N_FOLDS * label + fold for fold in folds] for label in (True, False)]
+    uses, other_uses = ([F.col(f"n{kind}") for kind in of_class] for of_class in kinds)
     own, other = sum(uses), sum(other_uses)
-    n_own, n_other = (max(1, sum(totals.get((label, k), 0) for k in folds)) for label in labels)
+    n_own, n_other = (max(1, sum(totals[kind] for kind in of_class)) for of_class in kinds)
 
     def surprise(seen: Column, total: int) -> Column:
         expected = (own + other) * (total / (n_own + n_other))
@@ -175,30 +184,30 @@ def choose_segments(
     The stored sample has a `text`, its `fold` and a `label` that is true if it is toxic. A use of a
     segment is a distinct way in which text goes on from it, so copies and refrains count once.
     """
-    contexts = materialize(
+    contexts = (
         sample.mapInArrow(_contexts, "label boolean, fold bigint, context binary")
-        .repartitionByRange(sample_tasks(sample.sparkSession), "context")
         .groupBy("context", "label")
         .agg(F.min("fold").alias("fold"))
+        .repartitionByRange(sample_tasks(sample.sparkSession), "context")
         .sortWithinPartitions("context")
     )
-    totals = {row[:2]: row[2] for row in contexts.groupBy("label", "fold").count().collect()}
     names = [f"n{kind}" for kind in range(2 * N_FOLDS)]
-    counts = materialize(
+    counts = materialize_wide(
         contexts.mapInArrow(_count_beginnings, f"segment binary, {' long, '.join(names)} long")
         .groupBy("segment")
         .agg(*(F.sum(name).alias(name) for name in names))
     )
+    totals = counts.where("length(segment) = 0").select(names).first() or [0] * len(names)
 
-    def best(toxic: bool, folds: Sequence[int]) -> set[bytes]:
-        rows = _typical(counts, totals, toxic, folds).limit(n_bytes // MIN_BYTES).collect()
+    def best(folds: Sequence[int]) -> set[bytes]:
+        rows = _typical(counts, totals, folds).limit(n_bytes // MIN_BYTES).collect()
         uses = {bytes(row.segment): row.uses for row in rows}
         return set(_fitting(_without_chance_neighbours(uses), n_bytes))
 
-    toxic = [best(True, folds) for folds in trainings]
+    toxic = list(map(best, trainings))
     search = partial(_find_look_alikes, list(zip(trainings, toxic, strict=True)))
     found = sample.where("NOT label").mapInArrow(search, "search long, part binary")
     seen = found.distinct().collect()
-    for number, folds in enumerate(trainings):
+    for number, typical in enumerate(toxic):
         look_alikes = _longest({bytes(row.part) for row in seen if row.search == number})
-        yield _longest(toxic[number]), _fitting(look_alikes + _longest(best(False, folds)), n_bytes)
+        yield _longest(typical), _fitting(look_alikes, n_bytes)
