@@ -15,6 +15,7 @@ from __future__ import annotations
 import gc
 import math
 import pickle
+import uuid
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import cache, partial, reduce
@@ -45,9 +46,6 @@ ORDERED_FAN_IN = 16
 # Two passes that sum the same hazard steps may differ by this share of the total.
 _ROUNDING = 1e-11
 
-# The job property by which `Blocks.rerun` tells its tasks what to do.
-_MESSAGE = "hemarisk.message"
-
 Sums = tuple[np.ndarray, ...]
 
 
@@ -246,8 +244,8 @@ def _scan(task: Task, merge: Callable, n_lanes: int, records: Iterator) -> Itera
             yield (key, part.number), tuple(map(_narrowed, parts))
 
 
-def _with_message(task: Callable[[Any, Slice], Iterable], part: Slice) -> Iterable:
-    return task(pickle.loads(bytes.fromhex(TaskContext.get().getLocalProperty(_MESSAGE))), part)
+def _with_message(task: Callable[[Any, Slice], Iterable], name: str, part: Slice) -> Iterable:
+    return task(pickle.loads(bytes.fromhex(TaskContext.get().getLocalProperty(name))), part)
 
 
 def _carry(update: Callable[[Slice], Iterable[dict]], n_lanes: int, records: Iterator) -> Iterable:
@@ -282,6 +280,8 @@ class Blocks:
         # The last is current; the others are needed until a pass has computed it.
         self._carried: list[RDD] = []
         self._prepared: dict[Callable, RDD] = {}
+        # Threads may share their job properties, so each fit has one of its own.
+        self._message_name = f"hemarisk.message.{uuid.uuid4().hex}"
 
     def __enter__(self) -> Blocks:
         self.records.persist(StorageLevel.MEMORY_AND_DISK_DESER)
@@ -290,7 +290,7 @@ class Blocks:
     def __exit__(self, *error: object) -> None:
         for cached in (self.records, *self._carried):
             cached.unpersist()
-        self.records.context.setLocalProperty(_MESSAGE, None)
+        self.records.context.setLocalProperty(self._message_name, None)
 
     @classmethod
     def pack(
@@ -362,8 +362,9 @@ class Blocks:
         if self.n_slices > MAX_COLLECTED:
             return self.run(partial(task, message))
         if task not in self._prepared:
-            self._prepared[task] = self._sums(partial(_with_message, task), _add)
-        self.records.context.setLocalProperty(_MESSAGE, pickle.dumps(message).hex())
+            with_message = partial(_with_message, task, self._message_name)
+            self._prepared[task] = self._sums(with_message, _add)
+        self.records.context.setLocalProperty(self._message_name, pickle.dumps(message).hex())
         return _add_up((key, parts) for (key, _), parts in self._collect(self._prepared[task]))
 
     def run_in_order(
