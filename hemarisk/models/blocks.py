@@ -55,7 +55,8 @@ class Block:
 
     For each of the `death_times` that close in the block, `n_at_risk` counts the block's patients
     before the closing and `deaths` holds, by fit, the deaths of the whole cohort at that time.
-    `copies` has a row per patient if the table says how often each tree's sample draws them.
+    `copies` has a row per patient if the table says how often each tree's sample draws them, and
+    `carried` is what the fit keeps for the block; see `Blocks.carry`.
     """
 
     hashes: np.ndarray
