@@ -22,14 +22,30 @@ from hemarisk.sources.store import CSV_OPTIONS, CsvExport
 HEADER_BYTES = 2**16
 INFINITY_PATTERN = r"\A *[+-]?(?i:inf|infinity) *\z"
 
+# Spark's parser keeps one character for itself, so text that has it is escaped on its way through.
+_RESERVED = "\uffff"
+_ESCAPES = [("\ufffe", "\ufffe0"), (_RESERVED, "\ufffe1")]
+
 # By default an escape's own escape is NUL, which the parser would then drop from quoted text.
 _OPTIONS = {name: str(value) for name, value in CSV_OPTIONS.items() if name != "header"}
-_OPTIONS["charToEscapeQuoteEscaping"] = "\uffff"
+_OPTIONS["charToEscapeQuoteEscaping"] = _RESERVED
+
+
+def _escaped(text: Column) -> Column:
+    for plain, escaped in _ESCAPES:
+        text = F.replace(text, F.lit(plain), F.lit(escaped))
+    return text
+
+
+def _unescaped(text: Column) -> Column:
+    for plain, escaped in reversed(_ESCAPES):
+        text = F.replace(text, F.lit(escaped), F.lit(plain))
+    return text
 
 
 def _typed(text: Column, field: Field) -> Column:
     if field.type == "string":
-        return null_if_missing(text)
+        return _unescaped(null_if_missing(text))
     if field.type == "bigint":
         # Tools that keep gaps as NaN write whole numbers with a fraction, as in "1234.0".
         return F.regexp_replace(text, r"\.0* *\z", "").try_cast("bigint")
@@ -64,7 +80,7 @@ def _read_alike(
     require_columns(columns, fields, paths[0])
     schema = ", ".join(f"column{index} string" for index in range(len(headers)))
     # Spreading an array of one keeps Spark from parsing a record again for each of its cells.
-    cells = F.inline(F.array(F.from_csv("record", schema, _OPTIONS)))
+    cells = F.inline(F.array(F.from_csv(_escaped(F.col("record")), schema, _OPTIONS)))
     return read_records(spark, paths).select(cells).select(*columns.values())
 
 

@@ -61,7 +61,7 @@ def test_what_is_missing_is_named(spark, export, tmp_path):
 def test_any_text_survives_csv(spark, tmp_path, line_end):
     texts = ['"', '""a', "a,b", " a ", "\ta\t", "a\nb", "a\r\nb", "a\rb", "\\", 'a\\"']
     texts += ["#a", "a\0b", "é", " ", "x" * 100_000]
-    texts += ["46,XX\r", "\r", "NA\r", "\n", "\r\n", "ID"]
+    texts += ["46,XX\r", "\r", "NA\r", "\n", "\r\n", "ID", "a\uffff", "\ufffe1\ufffe0"]
     quoted = ['"' + text.replace('"', '""') + '"' for text in texts]
     lines = ["ID,GENE", *(f"{text},{text}" for text in quoted)]
     (tmp_path / "m.csv").write_bytes(line_end.join(lines).encode())
