@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hemarisk.cluster import materialize
+from hemarisk.cluster import materialize, materialize_wide
 from hemarisk.operators.lookup import look_up
 
 
@@ -34,10 +34,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the logarithm of a component's size, and no task holds a component or a node's neighbours.
     """
     downward = ("greatest(node, other) AS node", "least(node, other) AS other")
-    edges = materialize(edges.where("node != other").selectExpr(*downward).distinct())
+    # A checkpoint keeps its estimated size, whose digits multiply with every self-join until
+    # planning stalls. A written table starts from its true size.
+    edges = materialize_wide(edges.where("node != other").selectExpr(*downward).distinct())
     while not _are_stars(edges):
         larger = _with_least(_both_ways(edges)).where("other > node")
         edges = materialize(larger.selectExpr("other AS node", "least AS other").distinct())
         ends = _with_least(edges).selectExpr("explode(array(node, other)) AS end", "least")
-        edges = materialize(ends.where("end != least").toDF("node", "other").distinct())
+        edges = materialize_wide(ends.where("end != least").toDF("node", "other").distinct())
     return edges.withColumnRenamed("other", "root")
