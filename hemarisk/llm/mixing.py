@@ -150,12 +150,26 @@ def plan_mix(
     )
 
 
+def _extra_copies(rows: DataFrame) -> DataFrame:
+    """The first `n_extra` rows of each key, in an order that depends only on what they hold."""
+    order = {"content": F.xxhash64(F.to_json("row")), "number": F.monotonically_increasing_id()}
+    ordered = Ordered.by(materialize(rows.withColumns(order)), "key", *order)
+    return ordered.numbered("place", ["key"]).where("place <= n_extra")
+
+
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Each row, with all its columns, as often as the plan takes it.
 
-    Rows equal in id, source and text cannot be told apart, so each gets the most that one of them
-    has in the plan.
+    Rows equal in id, source and text share the copies planned for them as evenly as they can, so
+    the mix has exactly the planned size however often a row is repeated.
     """
-    taken = plan.where("copies > 0").groupBy("key").agg(F.max("copies").cast("int").alias("n"))
-    rows = docs.select(F.struct("*").alias("row"), row_key("source", "text").alias("key"))
-    return rows.join(taken, "key").select(F.inline(F.array_repeat("row", F.col("n"))))
+    taken = materialize(
+        plan.groupBy("key")
+        .agg(F.expr("sum(copies) div count(*) AS n"), F.expr("sum(copies) % count(*) AS n_extra"))
+        .where("n + n_extra > 0")
+    )
+    keyed = docs.select(F.struct("*").alias("row"), row_key("source", "text").alias("key"))
+    rows, uneven = keyed.join(taken, "key").select("row", "n"), taken.where("n_extra > 0")
+    if not uneven.isEmpty():
+        rows = rows.union(_extra_copies(keyed.join(uneven, "key")).select("row", F.lit(1)))
+    return rows.select(F.inline(F.array_repeat("row", F.col("n").cast("int"))))
