@@ -11,8 +11,9 @@ The join has four steps:
    without the pairs being listed. A crowded home is cut into tiles of bounded size.
 4. A tile filters its group pairs, expands them into their members and verifies those.
 
-Shuffles grow with the documents and not with the pairs, except that n tiles' worth of different
-near copies need n * n / 2 tiles. Shingles are compared by 64-bit hashes.
+Shuffles grow with the documents and not with the pairs. Listing or counting the links of n parts'
+worth of different near copies takes n * n / 2 tiles, but their components need only about 2 * n;
+see `crowds`. Shingles are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hemarisk.cluster import broadcast_if_small, materialize, materialize_wide
-from hemarisk.llm import tiles
+from hemarisk.llm import crowds, tiles
 from hemarisk.llm.batches import hash_lists, text_slices
 from hemarisk.llm.columns import row_key
 from hemarisk.llm.components import connected_components
@@ -40,10 +41,6 @@ from hemarisk.operators.lookup import look_up
 # as much within their prefixes (Wang, Li and Feng 2012), which one borrowed passage seldom gives.
 EXTRA_PERCENT = 5
 
-# Each side of a tile holds about this many sets or shingles, whichever is reached first.
-PART_SETS = 256
-PART_SHINGLES = 250_000
-
 
 def _describe(rows: DataFrame, levels: Broadcast, n_words: int, percent: int, whole: bool):
     """By `key`: each set's `digest`, `size` and `prefix`, and if `whole` all its `shingles`.
@@ -75,6 +72,18 @@ def _describe(rows: DataFrame, levels: Broadcast, n_words: int, percent: int, wh
     return rows.mapInArrow(describe, schema + (", shingles array<bigint>" if whole else ""))
 
 
+def _rooted(summaries: DataFrame) -> DataFrame:
+    """Each set of some link summaries once, with its `n_links` and its component's `root`."""
+    links = materialize(summaries)
+    roots = connected_components(links.selectExpr("digest AS node", "leader AS other"))
+    return materialize_wide(
+        links.groupBy("digest", "class_id")
+        .agg(F.sum("n_links").alias("n_links"))
+        .join(roots.withColumnRenamed("node", "digest"), "digest", "left")
+        .withColumn("root", F.coalesce("root", "digest"))
+    )
+
+
 @dataclass
 class JaccardJoin:
     """Links between the documents whose sets of `n_words`-word shingles are `percent` % alike.
@@ -94,22 +103,23 @@ class JaccardJoin:
         if self.n_words < 1 or not 0 < self.percent <= 100:
             raise ValueError("shingles need a word, and the threshold must be 1 to 100 percent")
 
-    def components(self) -> DataFrame:
+    def components(self, count_links: bool = True) -> DataFrame:
         """One row per document: `n_shingles`, `component_id`, `n_links` and `class_id`.
 
         The component is named by the smallest id that links lead to, and the class by the smallest
         id with the very same set. `n_links` counts the other rows that the document links with.
+        Without `count_links` it is left out, which spares comparing all pairs of a crowd.
         """
-        return self._assigned().drop("key")
+        return self._assigned(count_links).drop("key")
 
     def pairs(self) -> DataFrame:
         """Every link between two different sets, by `class_id`, with its `jaccard` similarity."""
-        return tiles.linked_pairs(self._tiles, self.percent)
+        return tiles.linked_pairs(self._all_tiles, self.percent)
 
     def deduplicated(self) -> DataFrame:
         """The rows, with all their columns, that name their component; repeated ones stay once."""
         verdicts = materialize(
-            self._assigned()
+            self._assigned(count_links=False)
             .groupBy("key")
             .agg(F.expr("any(doc_id <=> component_id) AS stays"), F.count("*").alias("n_rows"))
             .where("NOT stays OR n_rows > 1")
@@ -211,16 +221,15 @@ class JaccardJoin:
         )
 
     @cached_property
-    def _tiles(self) -> DataFrame:
-        """The sets that have candidates, with all their shingles, once per tile they belong to."""
-        guests = materialize(self._sets.join(self._visits(), "group"))
-        load = F.sum(F.greatest(F.col("size") / PART_SHINGLES, F.lit(1 / PART_SETS)))
-        parts = guests.groupBy("host").agg(
-            F.least(F.ceil(load), F.count("*")).alias("n_parts"), F.count("*").alias("n_uses")
-        )
-        stay = F.struct("host", "n_parts", F.expr("host = home AS at_home"))
+    def _guests(self) -> DataFrame:
+        """The sets that have candidates, once for each `host` that they visit."""
+        return materialize(self._sets.join(self._visits(), "group"))
+
+    def _tiles(self, guests: DataFrame) -> DataFrame:
+        """The guests with all their shingles, once per tile that has an `open` side."""
+        stay = F.struct("host", "part", "n_partners", F.expr("host = home AS at_home"))
         routes = materialize(
-            look_up(guests, materialize(parts.where("n_uses > 1")), ["host"], salt_by="digest")
+            crowds.seated(guests)
             .groupBy("key", "group", "class_id", "copies")
             .agg(F.collect_list(stay).alias("stays"))
         )
@@ -231,16 +240,28 @@ class JaccardJoin:
         return tiles.deal(sets.select("*", "key.*", F.inline("key.stays")).drop("key", "stays"))
 
     @cached_property
-    def _related(self) -> DataFrame:
+    def _all_tiles(self) -> DataFrame:
+        return self._tiles(self._guests.withColumn("open", F.lit(True)))
+
+    @cached_property
+    def _counted(self) -> DataFrame:
+        """Each linked set with its `root` and `n_links`, from all candidate pairs."""
+        return _rooted(tiles.link_summaries(self._all_tiles, self.percent))
+
+    @cached_property
+    def _connected(self) -> DataFrame:
+        """Each linked set with its `root`, without comparing a crowd's connected sets again."""
+        crowded = crowds.crowded_hosts(self._guests)
+        if crowded.isEmpty():
+            return self._counted
+        led = self._tiles(crowds.with_leaders_open(self._guests, crowded))
+        known = _rooted(tiles.link_summaries(led, self.percent))
+        rest = self._tiles(crowds.with_outsiders_open(self._guests, crowded, known))
+        more = tiles.link_summaries(rest, self.percent)
+        return _rooted(more.unionByName(known.withColumnRenamed("root", "leader")))
+
+    def _related(self, linked: DataFrame) -> DataFrame:
         """Each set with a copy or a link: its `class_id`, `component_id` and `n_links`."""
-        links = materialize(tiles.link_summaries(self._tiles, self.percent))
-        roots = connected_components(links.selectExpr("digest AS node", "leader AS other"))
-        linked = materialize(
-            links.groupBy("digest", "class_id")
-            .agg(F.sum("n_links").alias("n_links"))
-            .join(roots.withColumnRenamed("node", "digest"), "digest", "left")
-            .withColumn("root", F.coalesce("root", "digest"))
-        )
         names = linked.groupBy("root").agg(
             F.min("class_id").alias("component_id"), F.count("*").alias("n_uses")
         )
@@ -257,9 +278,10 @@ class JaccardJoin:
             )
         )
 
-    def _assigned(self) -> DataFrame:
+    def _assigned(self, count_links: bool) -> DataFrame:
         rows = self._described.select("key", "digest", "size")
-        return look_up(rows, self._related, ["digest"], salt_by="key", how="left").selectExpr(
+        related = self._related(self._counted if count_links else self._connected)
+        assigned = look_up(rows, related, ["digest"], salt_by="key", how="left").selectExpr(
             "key.doc_id",
             "size AS n_shingles",
             "coalesce(component_id, key.doc_id) AS component_id",
@@ -267,3 +289,4 @@ class JaccardJoin:
             "coalesce(class_id, key.doc_id) AS class_id",
             "key",
         )
+        return assigned if count_links else assigned.drop("n_links")

@@ -71,6 +71,11 @@ def boilerplate_removal(spark: SparkSession, data_dir: str, min_sites: int = 5)
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that are linked by five-word shingle sets at least 80% alike."""
+    return JaccardJoin(read_table(spark, data_dir)).components(count_links=False)
+
+
+def near_duplicate_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group near duplicates and count each document's links, which compares all of a crowd."""
     return JaccardJoin(read_table(spark, data_dir)).components()
 
 

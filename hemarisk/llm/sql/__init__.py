@@ -2,7 +2,9 @@
 
 from pathlib import Path
 
+from hemarisk.plans import sql
+
 
 def definition(job: str) -> str:
     """One self-contained query over the input tables."""
-    return (Path(__file__).parent / f"{job}.sql").read_text(encoding="utf-8")
+    return sql.definition(job, [Path(__file__).parent])

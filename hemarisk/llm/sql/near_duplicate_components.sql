@@ -1,27 +1,2 @@
-WITH RECURSIVE split AS (
-    SELECT doc_id, regexp_extract_all(
-        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
-    ) AS words FROM documents
-), shingles AS (
-    SELECT DISTINCT doc_id, unnest(list_transform(
-        range(1, greatest(len(words) - 3, 2)), lambda i: array_to_string(words[i:i + 4], ' ')
-    )) AS shingle FROM split WHERE len(words) > 0
-), sizes AS (
-    SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
-), common AS (
-    SELECT a.doc_id, b.doc_id AS other, count(*) AS n
-    FROM shingles a JOIN shingles b ON a.shingle = b.shingle AND a.doc_id != b.doc_id GROUP BY ALL
-), links AS (
-    SELECT c.doc_id, c.other, c.n = a.n AND c.n = b.n AS same_set
-    FROM common c JOIN sizes a ON a.doc_id = c.doc_id JOIN sizes b ON b.doc_id = c.other
-    WHERE 100 * c.n >= 80 * (a.n + b.n - c.n)
-), reached(doc_id, other) AS (
-    SELECT doc_id, doc_id FROM documents
-    UNION SELECT r.doc_id, l.other FROM reached r JOIN links l ON l.doc_id = r.other
-), components AS (
-    SELECT doc_id, min(other) AS component_id FROM reached GROUP BY doc_id
-)
-SELECT doc_id, n AS n_shingles, component_id, count(other) AS n_links,
-       least(doc_id, min(other) FILTER (same_set)) AS class_id
-FROM sizes JOIN components USING (doc_id) LEFT JOIN links USING (doc_id)
-GROUP BY doc_id, n, component_id
+-- uses: near_duplicate_links
+SELECT doc_id, n_shingles, component_id, class_id FROM near_duplicate_links

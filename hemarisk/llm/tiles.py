@@ -1,6 +1,6 @@
 """The verifying step of the Jaccard join, on tiles of bounded size.
 
-The sets at a host are hashed into parts, and every two parts make a tile that one task examines.
+The sets at a host are hashed into parts, and two parts make a tile that one task examines.
 """
 
 from __future__ import annotations
@@ -19,11 +19,10 @@ _TILE = ("host", "low_part", "high_part")
 
 
 def deal(sets: DataFrame) -> DataFrame:
-    """Each set once per tile of its `host` that its part belongs to, given the host's `n_parts`."""
-    parts = sets.withColumn("part", F.pmod(F.xxhash64("digest"), F.col("n_parts")))
-    paired = parts.withColumn("other", F.explode(F.expr("sequence(0, n_parts - 1)")))
+    """Each set once per tile that its `part` makes with the first `n_partners` of its `host`."""
+    paired = sets.withColumn("other", F.explode(F.expr("sequence(0, n_partners - 1)")))
     ends = {"low_part": F.least("part", "other"), "high_part": F.greatest("part", "other")}
-    return paired.withColumns(ends).drop("other", "n_parts")
+    return paired.withColumns(ends).drop("other", "n_partners")
 
 
 def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:

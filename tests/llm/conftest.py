@@ -1,6 +1,6 @@
 import pytest
 
-from hemarisk.llm import fingerprints, jaccard, shingles
+from hemarisk.llm import crowds, fingerprints, shingles
 
 
 @pytest.fixture(scope="session")
@@ -12,5 +12,5 @@ def corpus_dir(tables) -> str:
 def huge_corpus(many_tasks, monkeypatch):
     """Lower every size limit, so that a few rows take the paths of a huge corpus."""
     monkeypatch.setattr(fingerprints, "BROADCAST_TERMS", -1)
-    monkeypatch.setattr(jaccard, "PART_SETS", 16)
+    monkeypatch.setattr(crowds, "PART_SETS", 16)
     monkeypatch.setattr(shingles, "POPULAR_DOCUMENTS", 30)

@@ -6,7 +6,7 @@ from random import Random
 import pytest
 
 from hemarisk.cluster import small_table
-from hemarisk.llm import jobs, sql
+from hemarisk.llm import crowds, jobs, shingles, sql, tiles
 from hemarisk.llm.components import connected_components
 from hemarisk.llm.jaccard import JaccardJoin
 from tests.llm.support import ODD_TEXTS, awkward_documents, by_id, documents, edited, prose, words
@@ -86,6 +86,53 @@ def test_sets_with_one_prefix_and_no_other_relative_are_compared(spark, request,
     assert sorted(row.doc_id for row in join.deduplicated().collect()) == sorted(set(names))
 
 
+@pytest.fixture
+def tile_rows(monkeypatch):
+    """Make a few dozen sets a crowd, and record how many rows each step deals to its tiles."""
+    monkeypatch.setattr(crowds, "PART_SETS", 8)
+    monkeypatch.setattr(shingles, "POPULAR_DOCUMENTS", 30)
+    counts, deal = [], tiles.deal
+
+    def counted(sets):
+        counts.append(deal(sets).count())
+        return deal(sets)
+
+    monkeypatch.setattr(tiles, "deal", counted)
+    return counts
+
+
+@pytest.mark.parametrize("huge", [False, True])
+def test_components_without_counts_lose_no_link_of_a_crowd(spark, request, tile_rows, huge):
+    if huge:
+        request.getfixturevalue("many_tasks")
+    # Beside the crowd: a second one, and tails that each hang on one member of the first.
+    base = prose(120, 0)
+    cousin = edited(base, [10, 40, 70, 100], "cousin")
+    texts = crowded_corpus() + [edited(cousin, [i], "second") for i in range(50)]
+    for i in range(10):
+        texts += [edited(base, range(5 + i, 5 + i + 12 * n, 6), f"tail{i}_") for n in (1, 2, 3)]
+    sets = [shingle_set(text, 5) for text in texts]
+    names = smallest_reachable(len(sets), all_links(sets, 80))
+    classes = [sets.index(own) if own else i for i, own in enumerate(sets)]
+
+    join = JaccardJoin(documents(spark, texts).repartition(3))
+    wanted = [(i, len(sets[i]), names[i], classes[i]) for i in range(len(sets))]
+    assert sorted(join.components(count_links=False).collect()) == wanted
+    assert sorted(row.doc_id for row in join.deduplicated().collect()) == sorted(set(names))
+    assert len(tile_rows) == 2 and all(tile_rows)
+
+
+def test_doubling_a_crowd_about_doubles_its_tile_rows(spark, tile_rows):
+    totals = []
+    for n in (300, 600):
+        texts = [edited(prose(200, 0), [i % 200], f"v{i}_") for i in range(n)]
+        found = JaccardJoin(documents(spark, texts)).components(count_links=False).collect()
+        assert [row.component_id for row in found] == [0] * n
+        totals.append(sum(tile_rows))
+        tile_rows.clear()
+    assert totals[1] < 2.6 * totals[0] and totals[1] < 4 * 600
+
+
 def test_long_texts_are_compared_to_their_ends(spark):
     head = prose(60_000, 0)
     texts = [f"{head} {prose(n, seed)}" for n, seed in ((5000, 1), (5000, 2), (20_000, 3))]
@@ -111,10 +158,13 @@ def test_an_empty_table_has_no_rows(spark):
 def test_components_of_a_long_path_and_a_star(spark, many_tasks):
     path = Random(0).sample(range(60), 60)
     edges = [*zip(path, path[1:]), *((500, leaf) for leaf in range(100, 200)), (7, 7)]
-    roots = dict(connected_components(small_table(spark, edges, "node int, other int")).collect())
+    found = connected_components(small_table(spark, edges, "node int, other int"))
+    assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10**6
+    roots = dict(found.collect())
     assert roots == dict.fromkeys(range(1, 60), 0) | dict.fromkeys([*range(101, 200), 500], 100)
 
 
-def test_job_matches_its_definition(spark, corpus_dir):
-    wanted = run_sql(sql.definition("near_duplicate_components"), corpus_dir)
-    assert_same_rows(jobs.near_duplicate_components(spark, corpus_dir).toArrow(), wanted)
+@pytest.mark.parametrize("job", [jobs.near_duplicate_components, jobs.near_duplicate_links])
+def test_job_matches_its_definition(spark, corpus_dir, job):
+    wanted = run_sql(sql.definition(job.__name__), corpus_dir)
+    assert_same_rows(job(spark, corpus_dir).toArrow(), wanted)
