@@ -16,7 +16,7 @@ from hemarisk.functions.labs import LAB_FEATURES, lab_features
 from hemarisk.functions.numbers import zero_if_undefined
 from hemarisk.functions.vectors import dense_array
 from hemarisk.operators.mutations import SUMMARY_FEATURES, summary_aggregates, summary_features
-from hemarisk.operators.terms import patient_terms
+from hemarisk.operators.terms import patient_terms, token_terms
 from hemarisk.operators.vocabulary import Thresholds, Vocabulary, fit_vocabulary
 from hemarisk.sources.store import Store
 
@@ -107,11 +107,30 @@ class FeatureLayout:
         self, clinical: DataFrame, terms: DataFrame, keep: Sequence[str] = ("id",)
     ) -> DataFrame:
         """Like `build`, from `patient_terms` that are at hand, and with the columns to `keep`."""
+        return self._assemble(clinical.join(self._gather_terms(terms), "id", "left"), keep)
+
+    def build_from_summaries(self, patients: DataFrame) -> DataFrame:
+        """Like `build`, from clinical rows with their mutations' totals and `counted` terms."""
+        tokens = self.vocabulary.locate(token_terms(patients))
+        tokens = tokens.withColumn("key", self.counting_position).groupBy("id")
+        tokens = tokens.agg(F.expr("collect_list((key, 1D AS n_rows, 0D AS vaf)) AS tokens"))
+        counted = F.expr("concat(counted, coalesce(tokens, array()))")
+        return self._assemble(patients.join(tokens, "id", "left").withColumn("counted", counted))
+
+    @property
+    def counting_position(self) -> Column:
+        """For a term located in the vocabulary, the position of the feature for its rows."""
+        offset = " ".join(
+            f"WHEN '{TERM_FAMILIES[family][0]}' THEN {self.offsets[family]}"
+            for family in ("token", "gene_cnt", "effect", "chromosome")
+        )
+        return F.expr(f"position + CASE kind {offset} END")
+
+    def _assemble(self, gathered: DataFrame, keep: Sequence[str] = ("id",)) -> DataFrame:
         offset, n_genes = self.offsets["gene_cnt"], self.vocabulary.sizes["gene"]
         is_gene = f"found.key - {offset} BETWEEN 1 AND {n_genes}"
         return (
-            clinical.join(self._gather_terms(terms), "id", "left")
-            .withColumn("counted", F.expr("coalesce(counted, array())"))
+            gathered.withColumn("counted", F.expr("coalesce(counted, array())"))
             .withColumn("carried", F.expr(f"filter(counted, found -> {is_gene})"))
             .withColumn("genes", F.expr(f"transform(carried.key, key -> key - {offset})"))
             .withColumn("pairs", self.vocabulary.pair_positions("genes"))
@@ -123,12 +142,8 @@ class FeatureLayout:
 
         Only vocabulary terms are gathered, so a patient's list is never longer than the vector.
         """
-        offset = " ".join(
-            f"WHEN '{TERM_FAMILIES[family][0]}' THEN {self.offsets[family]}"
-            for family in ("token", "gene_cnt", "effect", "chromosome")
-        )
         entry = F.struct(
-            F.expr(f"position + CASE kind {offset} END AS key"),
+            self.counting_position.alias("key"),
             F.expr("double(coalesce(n_rows, 1)) AS n_rows"),
             zero_if_undefined(F.col("max_vaf")).alias("vaf"),
         )

@@ -74,15 +74,9 @@ def mutation_terms(
     )
     if TOTAL not in kinds:
         return terms
-    return summarized_terms(mutations, [TOTAL]).unionByName(terms, allowMissingColumns=True)
-
-
-def summarized_terms(
-    mutations: DataFrame, kinds: Sequence[str] = (TOTAL, *MUTATION_KINDS)
-) -> DataFrame:
-    """`mutation_terms` with all statistics in every row, by the one aggregation a stream allows."""
-    by_term = term_mentions(mutations, kinds).groupBy("id", "kind", "term")
-    return by_term.agg(F.count("*").alias("n_rows"), *vaf_statistics())
+    by_id = term_mentions(mutations, [TOTAL]).groupBy("id", "kind", "term")
+    totals = by_id.agg(F.count("*").alias("n_rows"), *vaf_statistics())
+    return totals.unionByName(terms, allowMissingColumns=True)
 
 
 @cache

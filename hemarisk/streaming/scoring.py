@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from hemarisk.cluster import broadcast_if_small, materialize, spread
 from hemarisk.models.training import predict
 from hemarisk.operators.features import FeatureLayout, with_names, with_zeros, without_zeros
-from hemarisk.operators.terms import TOTAL, mutation_terms, summarized_terms, with_tokens
+from hemarisk.operators.terms import mutation_terms, with_tokens
 from hemarisk.operators.vocabulary import Vocabulary
 from hemarisk.plans.cox import saved_scorer
 from hemarisk.plans.study import Study
 from hemarisk.sources.schemas import CLINICAL, schema_of
 from hemarisk.sources.store import Store
+from hemarisk.streaming.histories import changed_histories, history_features
 from hemarisk.streaming.runner import mutation_stream, run_batches, table_stream
 
 
@@ -54,29 +55,27 @@ def stream_risk_scoring(
 ) -> DataFrame:
     """Rescore test patients whenever new mutations arrive for them.
 
-    Uses the model saved in `model_dir`. Without that argument, a proportional hazards model is
-    first fitted on the training cohort and saved with the output.
+    The first run copies the model saved in `model_dir` to the output. Without that argument, it
+    fits a proportional hazards model on the training cohort. Later runs keep that model, because
+    the patients' histories are counted by its vocabulary; another one needs a new output folder.
     """
     study, store = Study(spark, data_dir), Store(spark, output_dir).child("risk_stream")
-    scorer = saved_scorer(study, store, model_dir)
-    patients = study.data.clinical("test")
-    terms = store.keyed_table("terms", ["id", "kind", "term"])
-    scores = store.keyed_table("scores")
+    if model_dir and not store.child("cox").document("model").exists():
+        saved_scorer(study, store, model_dir).save(store.child("cox"))
+    scorer = saved_scorer(study, store, None)
+    patients, scores = study.data.clinical("test"), store.keyed_table("scores")
 
     def score(features: DataFrame) -> DataFrame:
         burden = f"bigint(features[{scorer.layout.offsets['summary'] + 1}]) AS n_mutations"
         return predict(scorer.model, features.selectExpr("id", burden, "features"))
 
-    def rescore(changed_terms: DataFrame, label: str) -> None:
-        terms.upsert(changed_terms, label)
-        ids = changed_terms.where(f"kind = '{TOTAL}'").select("id")
-        ids = broadcast_if_small(ids, ids.count())
-        changed = materialize(patients.join(ids, "id", "left_semi"))
-        known = with_tokens(terms.read(only=ids), changed)
-        scores.upsert(score(scorer.layout.build_from_terms(changed, known)), label)
+    def rescore(histories: DataFrame, label: str) -> None:
+        ids = broadcast_if_small(histories.select("id"), histories.count())
+        changed = materialize(patients.join(ids, "id", "left_semi").join(histories, "id"))
+        scores.upsert(score(history_features(changed, scorer.layout)), label)
 
     if not scores.exists():
         scores.replace(score(scorer.layout.build(patients, None)))
-    stream = summarized_terms(mutation_stream(spark, data_dir, "test"))
+    stream = changed_histories(mutation_stream(spark, data_dir, "test"), scorer.layout)
     run_batches(stream, store, "scores", rescore)
     return scores.read()

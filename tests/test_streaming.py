@@ -1,5 +1,6 @@
 """Streams end in the same state whatever their batches, restarts and interruptions."""
 
+import math
 import shutil
 from pathlib import Path
 
@@ -9,10 +10,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from hemarisk.catalog import JOBS
+from hemarisk.cluster import small_table
 from hemarisk.models.persistence import Scorer
+from hemarisk.operators.features import FeatureLayout, nonzero_values
 from hemarisk.operators.mutations import with_mutation_burden
 from hemarisk.sources.folder import DataFolder
 from hemarisk.sources.store import Output, Store
+from hemarisk.streaming.histories import changed_histories, history_features
+from hemarisk.streaming.runner import run_batches, table_stream
 from tests.support.compare import assert_same_rows, expected
 
 STREAMED = {
@@ -78,3 +83,29 @@ def test_streams_match_their_batch_jobs_without_the_chromosome_column(spark, awk
     assert_same_rows(streamed.select(columns).toArrow(), fitted.select(columns).toArrow())
     scores = JOBS["stream_risk_scoring"](spark, data, tmp_path / "output").toArrow()
     assert_same_rows(scores, batch_scores(spark, data, tmp_path / "output"))
+    saved = str(tmp_path / "output/risk_stream/cox")
+    assert_same_rows(JOBS["stream_risk_scoring"](spark, data, model_dir=saved).toArrow(), scores)
+
+
+def test_a_batch_gives_the_whole_histories_of_its_own_patients(spark, awkward_dir, tmp_path):
+    data, schema = DataFolder(spark, awkward_dir), "id string, gene string, vaf double"
+    layout, clinical = FeatureLayout.fit(data.clinical(), data.mutations()), data.clinical("test")
+    gene = layout.vocabulary.of_kind("gene").first().term
+    fractions = [(0.3, 0.5), (0.1, 0.1), (None, math.nan), (None, -1.0), (0.2, None)]
+    fractions += [(math.inf, 0.2), (math.inf, -math.inf), (-math.inf, -math.inf)]
+    quiet, busy, *ids = (row.id for row in clinical.orderBy("id").head(len(fractions) + 2))
+    deliveries = [[(key, gene, vaf) for key, vaf in zip(ids, own)] for own in zip(*fractions)]
+    deliveries[0] += [(quiet, gene, 0.4), *((busy, f"new{i}", i / 900) for i in range(600))]
+    deliveries[1] += [(busy, f"new{i}", i / 900) for i in range(300, 900)]
+
+    path, batches = str(tmp_path / "arrived.parquet"), []
+    for rows in deliveries:
+        small_table(spark, rows, schema).write.parquet(path, mode="append")
+        stream = changed_histories(table_stream(spark, tmp_path, "arrived", schema), layout)
+        run_batches(stream, Store(spark, tmp_path), "test", lambda rows, _: batches.append(rows))
+    sizes = dict(batches[-1].selectExpr("id", "size(tallies)").collect())
+    assert sizes == dict.fromkeys(ids, 3) | {busy: 2}
+    changed = clinical.join(batches[-1], "id")
+    wanted = layout.build(changed.drop("tallies"), spark.read.parquet(path))
+    found = history_features(changed, layout)
+    assert_same_rows(nonzero_values(found).toArrow(), nonzero_values(wanted).toArrow())
