@@ -1,9 +1,15 @@
-"""One proportional hazards model per gene, with carrying the gene as its only feature."""
+"""One proportional hazards model per gene, with carrying the gene as its only feature.
+
+The cost of a pass follows the carriers, not genes times death times. Only the few genes that are
+common in a risk set are summed time by time.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -16,6 +22,12 @@ from hemarisk.operators.statistics import NO_FOLD
 GENES_PER_BATCH = 1024
 TOLERANCE = 1e-9
 
+# Risk sets of one band differ in size by at most this ratio, and a rare gene has at most this share
+# of them. Each term of its series is then under an eighth of the last, so these many leave nothing.
+BAND_RATIO = 1.25
+RARE_SHARE = 1 / 16
+SERIES_TERMS = 18
+
 _SCHEMA = "position int, n_carriers bigint, n_deaths bigint, hazard_ratio double, std_error double"
 
 
@@ -26,18 +38,80 @@ def _count_carriers(part: Slice) -> Iterator:
         yield ("counts", part.number), (carried.n_rows, carried.column_lengths, deaths)
 
 
+class _Band(NamedTuple):
+    """Consecutive death times, latest first, and some genes with their hazard `ratios`.
+
+    Each gene has `carriers` at risk before the band. For each further one, `genes` and `times` say
+    what they carry and when they join the risk set, sorted by gene and then by time.
+    """
+
+    at_risk: np.ndarray
+    deaths: np.ndarray
+    ratios: np.ndarray
+    carriers: np.ndarray
+    genes: np.ndarray
+    times: np.ndarray
+
+    def of_genes(self, chosen: np.ndarray) -> _Band:
+        own = chosen[self.genes]
+        return self._replace(
+            ratios=self.ratios[chosen],
+            carriers=self.carriers[chosen],
+            genes=(np.cumsum(chosen) - 1)[self.genes[own]],
+            times=self.times[own],
+        )
+
+    def sums_by_time(self) -> np.ndarray:
+        """Per gene, the mean and variance of the deaths that its carriers should have had."""
+        joining = np.zeros((len(self.deaths), len(self.ratios)))
+        np.add.at(joining, (self.times, self.genes), 1)
+        carrying = self.carriers + joining.cumsum(axis=0)
+        share = carrying * self.ratios / (self.at_risk[:, None] - carrying + carrying * self.ratios)
+        return np.array([self.deaths @ share, self.deaths @ (share * (1 - share))])
+
+    def sums_by_stretch(self) -> np.ndarray:
+        """The same for rare genes, with a term per stretch of times in which no carrier joins.
+
+        There the carriers' share is a geometric series in how far the risk set is below the band's
+        middle size. All genes take the sums of its powers from one table.
+        """
+        width, middle = len(self.ratios), (self.at_risk[0] + self.at_risk[-1]) / 2
+        powers = np.vander(1 - self.at_risk / middle, SERIES_TERMS, increasing=True)
+        running = np.cumulative_sum(self.deaths[:, None] * powers, axis=0, include_initial=True)
+
+        firsts = np.searchsorted(self.genes, np.arange(width + 1))
+        genes = np.insert(self.genes, firsts[:-1], np.arange(width))
+        starts = np.insert(self.times, firsts[:-1], 0)
+        stops = np.insert(self.times, firsts[1:], len(self.deaths))
+        carrying = self.carriers[genes] + np.arange(len(genes)) - firsts[genes] - genes
+        hazard = carrying * self.ratios[genes]
+        total = middle - carrying + hazard
+        terms = running[stops] - running[starts]
+        terms *= np.vander(middle / total, SERIES_TERMS, increasing=True)
+        shares = hazard / total * terms.sum(axis=1)
+        squares = (hazard / total) ** 2 * (terms @ np.arange(1, SERIES_TERMS + 1))
+        return np.array([np.bincount(genes, sums, width) for sums in (shares, shares - squares)])
+
+
 def _sum_expected(later: tuple[np.ndarray, ...], coefficients: np.ndarray, part: Slice) -> Iterator:
-    """Per gene, the mean and variance of the deaths that its carriers should have had."""
     patients, carriers = RiskSets(later[0][part.number]), later[1][part.number]
+    ratios, sums = np.exp(coefficients), np.zeros((2, len(coefficients)))
     for block in part.blocks:
-        carried, n_cells = block.features, (len(block.n_at_risk) + 1) * len(carriers)
-        first_time = np.searchsorted(block.n_at_risk, carried.rows, side="right")
-        joining = np.bincount(first_time * len(carriers) + carried.columns, minlength=n_cells)
-        carrying = carriers + joining.reshape(-1, len(carriers)).cumsum(axis=0)
-        carriers, hazard = carrying[-1], carrying[:-1] * np.exp(coefficients)
-        others = patients.totals(block, np.ones(carried.n_rows))[:, None] - carrying[:-1]
-        share, deaths = hazard / (others + hazard), block.deaths[NO_FOLD]
-        yield "expected", (deaths @ share, deaths @ (share * (1 - share)))
+        carried, deaths = block.features, block.deaths[NO_FOLD]
+        at_risk = patients.totals(block, np.ones(carried.n_rows))
+        genes, times = carried.columns, np.searchsorted(block.n_at_risk, carried.rows, side="right")
+        _, starts = np.unique(np.log(at_risk) // np.log(BAND_RATIO), return_index=True)
+        before = carriers
+        for start, stop in pairwise([*starts, len(deaths)]):
+            own, span = (times >= start) & (times < stop), slice(start, stop)
+            joining = genes[own], times[own] - start
+            band = _Band(at_risk[span], deaths[span], ratios, before, *joining)
+            before = before + np.bincount(band.genes, minlength=len(ratios))
+            rare = before <= RARE_SHARE * at_risk[start]
+            sums[:, rare] += band.of_genes(rare).sums_by_stretch()
+            sums[:, ~rare] += band.of_genes(~rare).sums_by_time()
+        carriers = carriers + carried.column_lengths
+    yield "expected", tuple(sums)
 
 
 def _fit_batch(blocks: Blocks, penalty: float) -> tuple[np.ndarray, ...]:
