@@ -15,10 +15,9 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hemarisk.cluster import materialize
 from hemarisk.functions.vectors import by_position
 from hemarisk.models import likelihood
 from hemarisk.models.blocks import Blocks
@@ -35,8 +34,8 @@ log = logging.getLogger(__name__)
 PRECONDITIONER_CELLS = 2**21
 GROUP_FEATURES = 16
 
-# A common shift of the log hazards, by at most this much, keeps extreme ones within range.
-_LOG_HEADROOM = 300.0
+# The hazards at one time are summed relative to the nearest multiple of this logarithm.
+_LOG_STEP = 400
 
 
 @dataclass(frozen=True)
@@ -201,29 +200,33 @@ class CoxRegression:
 
 
 def baseline_hazard(scored: DataFrame) -> DataFrame:
-    """Breslow's `cumulative_hazard` at risk 0, per death time of the scored training patients."""
-    scored = materialize(scored)
-    highest = scored.agg(F.max("risk")).first()[0] or 0
-    shift = min(max(highest - _LOG_HEADROOM, 0.0), _LOG_HEADROOM)
-    times = scored.groupBy("os_years").agg(
-        F.expr("count_if(os_status) AS deaths"), F.expr(f"sum(exp(risk - {shift}D)) AS hazard")
+    """Breslow's `cumulative_hazard` at risk 0, per death time of the scored training patients.
+
+    It is summed as its logarithm, `log_hazard`, which stays right however extreme the risks are.
+    """
+    scale = F.expr(f"rint(risk / {_LOG_STEP}) * {_LOG_STEP} AS scale")
+    scaled = scored.select("os_years", "os_status", "risk", scale).groupBy("os_years", "scale")
+    sums = scaled.agg(F.expr("count_if(os_status) AS n"), F.expr("sum(exp(risk - scale)) AS total"))
+    top = F.max("scale").over(Window.partitionBy("os_years"))
+    times = sums.withColumn("top", top).groupBy("os_years", "top").agg(
+        F.expr("sum(n) AS deaths"), F.expr("sum(total * exp(scale - top)) AS total")
     )
     return (
         Ordered.by(times, "os_years")
-        .running_sums({"at_risk": "hazard"}, reverse=True)
-        .running_sums({"cumulative_hazard": f"try_divide(deaths, at_risk) / exp({shift}D)"})
+        .running_log_sum("log_at_risk", "top + ln(total)", reverse=True)
+        .running_log_sum("log_hazard", "ln(deaths) - log_at_risk")
         .rows.where("deaths > 0")
-        .select("os_years", "cumulative_hazard")
+        .selectExpr("os_years", "exp(log_hazard) AS cumulative_hazard", "log_hazard")
     )
 
 
 def death_probabilities(scored: DataFrame, baseline: DataFrame, years: Sequence[int]) -> DataFrame:
     """Each scored patient's chance of dying within each of the years."""
-    reached = (f"max(if(os_years <= {year}, cumulative_hazard, 0))" for year in years)
-    hazards = [hazard or 0.0 for hazard in baseline.selectExpr(*reached).collect()[0]]
-    horizons = F.explode(F.map_from_arrays(F.lit(list(years)), F.lit(hazards)))
-    return scored.select("id", "risk", horizons.alias("horizon_years", "hazard")).selectExpr(
+    reached = (f"max(if(os_years <= {year}, log_hazard, NULL))" for year in years)
+    logs = F.lit(list(baseline.selectExpr(*reached).collect()[0])).cast("array<double>")
+    horizons = F.explode(F.map_from_arrays(F.lit(list(years)), logs))
+    return scored.select("id", "risk", horizons.alias("horizon_years", "log_hazard")).selectExpr(
         "id",
         "horizon_years",
-        "if(hazard > 0, -expm1(-hazard * exp(risk)), 0D) AS death_probability",
+        "if(log_hazard IS NULL, 0D, -expm1(-exp(log_hazard + risk))) AS death_probability",
     )

@@ -6,9 +6,11 @@ first; a window then runs inside each range and starts from the total of the ran
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -82,6 +84,31 @@ class Ordered:
             .where(F.isnotnull(f"_carry.{next(iter(totals))}"))
         )
 
+    def running_log_sum(self, name: str, logs: str, reverse: bool = False) -> Ordered:
+        """Like `running_sums`, with one SQL expression's terms and their sums as logarithms.
+
+        Terms may lie any distance apart. Nulls add nothing, and an empty sum is minus infinity.
+        """
+
+        def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = [-np.inf]
+            for batch in batches:
+                sums = np.logaddexp.accumulate(np.r_[sums[-1], batch[name].to_numpy()])
+                yield batch.set_column(batch.column_names.index(name), name, pa.array(sums[1:]))
+
+        rows = self.ranged.withColumn(name, F.expr(f"coalesce(double({logs}), double('-inf'))"))
+        rows = rows.repartitionById(self.n_ranges, "_range")
+        rows = rows.sortWithinPartitions(*map(F.desc if reverse else F.asc, self.order))
+        rows = materialize(rows.mapInArrow(accumulate, rows.schema))
+        totals = dict(rows.groupBy("_range").agg(F.max(name)).collect())
+        step = -1 if reverse else 1
+        in_turn = [totals.get(number, -np.inf) for number in range(self.n_ranges)[::step]]
+        carries = np.logaddexp.accumulate([-np.inf, *in_turn[:-1]])[::step]
+        carry = F.get(F.lit(carries), "_range")
+        high, low = F.greatest(name, carry), F.least(name, carry)
+        total = F.when(low > -np.inf, high + F.log1p(F.exp(low - high))).otherwise(high)
+        return replace(self, ranged=rows.withColumn(name, total), placed=False)
+
     def numbered(self, name: str, within: Sequence[str] = ()) -> DataFrame:
         """The rows with their place in the order, counted from 1."""
         return self.running_sums({name: "1"}, within).rows

@@ -2,11 +2,13 @@ import math
 from contextlib import nullcontext
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from hemarisk.cluster import materialize, small_table
 from hemarisk.models.blocks import Block, RiskSets
-from hemarisk.models.cox import CoxRegression, LinearModel
+from hemarisk.models.carriers import carrier_hazard_ratios
+from hemarisk.models.cox import CoxRegression, LinearModel, baseline_hazard, death_probabilities
 from hemarisk.models.training import FitError, TrainingSet, fit_one, predict
 from hemarisk.operators.statistics import NO_FOLD, Scaling
 from tests.support import brute_force
@@ -172,3 +174,37 @@ def test_a_linear_model_scores_in_the_jvm_as_it_does_in_numpy(spark):
     listings = zip([entries, entries[::-1], entries[1:4] + entries[:1] + [(3, 0.0)]])
     same = small_table(spark, listings, "features map<int, double>")
     assert predict(model, same).distinct().count() == 1
+
+
+def test_death_probabilities_hold_for_risks_any_distance_apart(spark, many_tasks):
+    random = np.random.default_rng(0)
+    time, event = random.integers(10, 80, 300) / 10, random.random(300) < 0.6
+    risk = random.normal(size=300) + np.select([time < 2.5, time > 5.5], [3000, -2000], 200)
+    rows = zip(map(str, range(300)), time, event, risk)
+    scored = small_table(spark, rows, "id string, os_years double, os_status boolean, risk double")
+    found = death_probabilities(scored, baseline_hazard(scored), range(8))
+    found = frame(found.selectExpr("int(id) AS id", "* EXCEPT (id)"), "id", "horizon_years")
+
+    steps = -np.array([np.logaddexp.reduce(risk[time >= own]) for own in time[event]])
+    logs = [np.logaddexp.reduce(steps[time[event] <= year]) for year in range(8)]
+    wanted = -np.expm1(-np.exp(np.add.outer(risk, logs).clip(max=100)))
+    assert 0 < wanted[risk.argmax(), 2] < 1 and 0 < wanted[risk.argmin(), 7] < 1
+    np.testing.assert_allclose(found["death_probability"], wanted.ravel(), rtol=1e-9)
+
+
+@pytest.mark.parametrize("n_times", [3, 900])
+def test_rare_and_common_genes_match_their_own_fits(spark, monkeypatch, n_times):
+    monkeypatch.setattr("hemarisk.models.blocks.BLOCK_ROWS", 400)
+    random = np.random.default_rng(1)
+    carries = random.random((1500, 8)) < [0, 0.002, 0.02, 0.03, 0.06, 0.1, 0.95, 1]
+    time = random.exponential(np.exp(-carries.astype(int) @ [0, 1, 4, -3, 0.5, 0, -2, 0]))
+    time, event = time.argsort().argsort() * n_times // 1500, random.random(1500) < 0.6
+    vectors = ([(int(gene) + 1, 1.0) for gene in np.flatnonzero(own)] for own in carries)
+    rows = zip(map(str, range(1500)), map(float, time), event, vectors)
+    schema = "id string, os_years double, os_status boolean, features map<int, double>"
+    found = frame(carrier_hazard_ratios(small_table(spark, rows, schema), 8), "position")
+    patients = pd.DataFrame({"os_years": time, "os_status": event})
+    for flags, (_, row) in zip(carries.T, found.iterrows(), strict=True):
+        [coefficient], [[information]] = brute_force.cox(patients, flags[:, None], 1.0)
+        wanted = [np.exp(coefficient), information**-0.5]
+        np.testing.assert_allclose(row[["hazard_ratio", "std_error"]], wanted, rtol=1e-8)
