@@ -15,9 +15,10 @@ LEVELS = 2**16
 _POISSON = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(12)])
 
 
-def _levels(hashes: np.ndarray, seed: tuple[int, ...], n_samples: int) -> np.ndarray:
+def _levels(hashes: np.ndarray, seed: tuple[int, ...], samples: range) -> np.ndarray:
     """Uniform integers below `LEVELS` by multiply-shift hashing, one row per sample."""
-    multipliers = np.random.SeedSequence(seed).generate_state(n_samples, np.uint64) | np.uint64(1)
+    states = np.random.SeedSequence(seed).generate_state(samples.stop, np.uint64)
+    multipliers = states[samples.start :] | np.uint64(1)
     return ((multipliers[:, None] * hashes.view(np.uint64)) >> np.uint64(48)).view(np.int64)
 
 
@@ -28,16 +29,18 @@ def _poisson_table() -> np.ndarray:
 
 def subsample(hashes: np.ndarray, seed: tuple[int, ...], share: float) -> np.ndarray:
     """Which patients, given by their 64-bit key hashes, fall in a sample of the given share."""
-    return _levels(hashes, seed, 1)[0] < share * LEVELS
+    return _levels(hashes, seed, range(1))[0] < share * LEVELS
 
 
-def bootstrap_counts(hashes: np.ndarray, seed: tuple[int, ...], n_samples: int) -> np.ndarray:
-    """How often each patient is drawn into each resample.
+def bootstrap_counts(
+    hashes: np.ndarray, seed: tuple[int, ...], n_samples: int, first: int = 0
+) -> np.ndarray:
+    """How often each patient is drawn into each of `n_samples` resamples, from the `first` on.
 
     Independent Poisson(1) counts are the usual stand-in for drawing with replacement when no task
     sees all patients (Oza and Russell 2001).
     """
-    return _poisson_table()[_levels(hashes, seed, n_samples)]
+    return _poisson_table()[_levels(hashes, seed, range(first, first + n_samples))]
 
 
 def auditable_bootstrap_counts(seed: int, n_samples: int) -> Column:

@@ -28,6 +28,8 @@ from hemarisk.operators.splits import SEED
 TIE_TOLERANCE = 1e-8
 
 RESAMPLES = 200
+# A task holds the counts of this many resamples at a time.
+RESAMPLES_PER_BAND = 25
 
 # Pairs in which the survivor's risk is lower, pairs in which it is lower or tied, and all pairs.
 _SUMS = ("lower", "lower_or_tied", "comparable")
@@ -70,8 +72,9 @@ def _plain_and_weighted(rows: pa.Table) -> list[Points]:
     return _points(rows, rows["risk"].to_numpy(), once, weights)
 
 
-def _resampled(seed: int, resamples: int, rows: pa.Table) -> list[Points]:
-    drawn = bootstrap_counts(rows["hash"].to_numpy(), (seed,), resamples).T.astype(float, order="C")
+def _resampled(seed: int, first: int, resamples: int, rows: pa.Table) -> list[Points]:
+    counts = bootstrap_counts(rows["hash"].to_numpy(), (seed,), resamples, first)
+    drawn = counts.T.astype(np.int32, order="C")
     return _points(rows, rows["risk"].to_numpy(), drawn, drawn * rows["weight"].to_numpy()[:, None])
 
 
@@ -154,9 +157,12 @@ def bootstrap_concordance(
         broadcast_if_small(exact.select("_group", "method"), exact.count()), "_group"
     ).withColumn("weight", F.expr("if(method = 'ipcw', weight, 1D)"))
     rows = _pair_rows(weighted, *by).where("risk IS NOT NULL")
-    to_points = partial(_resampled, seed, resamples)
+    bands = {
+        first: partial(_resampled, seed, first, min(RESAMPLES_PER_BAND, resamples - first))
+        for first in range(0, resamples, RESAMPLES_PER_BAND)
+    }
     errors = (
-        pair_sums(rows, by, _ORDER, to_points, _SUMS, row_cost=1 + resamples // 10)
+        pair_sums(rows, by, _ORDER, bands, _SUMS, row_cost=1 + RESAMPLES_PER_BAND // 8)
         .groupBy(F.struct(*by).alias("_group"))
         .agg(F.expr(f"stddev_samp({_INDEX}) AS std_error"))
     )

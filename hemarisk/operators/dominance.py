@@ -7,12 +7,14 @@ risk as y, that is a death and the patients who outlived it with a lower risk.
 points onto one x, where they cannot pair again, and merges those that now coincide. The same is
 done along y, and so on in turn. Two such steps leave about (rows / slice size)² points, so even a
 huge group soon fits one task. Each step costs one shuffle and O(n log n) work.
+
+Many channels are taken in *bands* of a few, so a task's memory does not grow with their number.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -32,6 +34,9 @@ from hemarisk.functions.vectors import gather, to_lists
 SLICE_ROWS = 100_000
 SLICE_GROWTH = 4
 
+# So many rows of amounts are added up at a time, to stay in the processor's cache.
+_CACHED_ROWS = 2048
+
 # A whole double as a decimal. A direct cast would round it to 17 digits.
 _WHOLE = (
     "cast(floor(total / 4294967296) AS decimal(27)) * 4294967296"
@@ -47,7 +52,8 @@ class Points(NamedTuple):
     amount: np.ndarray
 
     def where(self, wanted: np.ndarray) -> Points:
-        return Points(self.x[wanted], self.y[wanted], self.amount[wanted])
+        wanted = np.flatnonzero(wanted) if wanted.dtype == bool else wanted
+        return Points(*(part.take(wanted, axis=0) for part in self))
 
     def merged(self) -> Points:
         """One point per location, with the amounts added up."""
@@ -62,6 +68,16 @@ class Points(NamedTuple):
 ToPoints = Callable[[pa.Table], list[Points]]
 
 
+def _running(amount: np.ndarray) -> np.ndarray:
+    """The sums of the first 0, 1, 2, ... rows, in the amounts' own type, which must hold them."""
+    running = np.zeros((len(amount) + 1, amount.shape[1]), amount.dtype)
+    for start in range(0, len(amount), _CACHED_ROWS):
+        stretch = running[start : start + _CACHED_ROWS + 1]
+        stretch[1:] = amount[start : start + _CACHED_ROWS]
+        np.cumsum(stretch, axis=0, dtype=amount.dtype, out=stretch)
+    return running
+
+
 def _descend(
     rank: np.ndarray, amount: np.ndarray, end: np.ndarray, limit: np.ndarray
 ) -> np.ndarray:
@@ -71,13 +87,13 @@ def _descend(
     masses a run on either side. A position follows its limit's bit, and collects the amounts in
     front whenever that is 1. Two positions then differ by the amounts between them below the limit.
     """
-    totals = np.zeros((len(end), amount.shape[1]))
+    totals = np.zeros((len(end), amount.shape[1]), amount.dtype)
     for bit in reversed(range(int(rank.max(initial=0)).bit_length())):
         high = rank & (1 << bit) > 0
         lows_before = np.cumulative_sum(~high, include_initial=True)
         order = np.argsort(high, kind="stable")
         rank, amount = gather(rank, order), gather(amount, order, axis=0)
-        running = np.cumulative_sum(amount[: lows_before[-1]], axis=0, include_initial=True)
+        running = _running(amount[: lows_before[-1]])
         lows, above = gather(lows_before, end), (limit >> bit) & 1
         totals += gather(running, lows * above, axis=0)
         end = lows + above * (lows_before[-1] + end - 2 * lows)
@@ -89,8 +105,7 @@ def dominated_mass(masses: Points, x: np.ndarray, y: np.ndarray) -> np.ndarray:
     masses = masses.where(np.argsort(-masses.x, kind="stable"))
     levels, rank = np.unique(masses.y, return_inverse=True)
     end, limit = np.searchsorted(-masses.x, -x), np.searchsorted(levels, y)
-    running = np.cumulative_sum(masses.amount, axis=0, include_initial=True)
-    totals = gather(running, end * (limit == len(levels)), axis=0)
+    totals = gather(_running(masses.amount), end * (limit == len(levels)), axis=0)
 
     partly = np.flatnonzero((0 < limit) & (limit < len(levels)))
     limit, every_limit = limit[partly], np.arange(len(levels))
@@ -167,67 +182,80 @@ def _collapse(points: list[Points]) -> tuple[list[Points], list[Points]]:
 
 
 def _sum_slices(
-    by: Sequence[str], to_points: ToPoints, whole: bool, batches: Iterator[pa.RecordBatch]
+    by: Sequence[str], bands: Mapping[int, ToPoints], whole: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Emit each slice's sums, as rows with NaN coordinates, and the points that it passes on."""
     nowhere = np.full(2, np.nan)
     for rows in _groups(batches, by):
-        points = to_points(rows)
-        (masses, *queries), passed_on = (points, []) if whole else _collapse(points)
-        sums = [Points(nowhere, nowhere, total) for total in _exact_pair_sum(masses, queries)]
-        for role, (x, y, amount) in [*enumerate(sums, 1), *enumerate(passed_on)]:
-            columns = {name: pa.repeat(rows[name][0], len(x)) for name in by}
-            columns["role"] = np.full(len(x), role, dtype=np.int32)
-            yield pa.record_batch(columns | {"x": x, "y": y, "amount": to_lists(amount)})
+        for band, to_points in bands.items():
+            points = to_points(rows)
+            (masses, *queries), passed_on = (points, []) if whole else _collapse(points)
+            sums = [Points(nowhere, nowhere, total) for total in _exact_pair_sum(masses, queries)]
+            for role, (x, y, amount) in [*enumerate(sums, 1), *enumerate(passed_on)]:
+                columns = {name: pa.repeat(rows[name][0], len(x)) for name in by}
+                columns.setdefault("band", np.full(len(x), band, dtype=np.int32))
+                columns |= {"role": np.full(len(x), role, dtype=np.int32), "x": x, "y": y}
+                yield pa.record_batch(columns | {"amount": to_lists(np.asarray(amount, float))})
+
+
+def slice_sizes(n_rows: int, row_cost: int = 1) -> tuple[int, int]:
+    """The fewest and the most rows in a slice of a group.
+
+    Slices must outgrow the square root of the group for the merged points to be fewer.
+    """
+    rows, root = SLICE_ROWS // row_cost, math.isqrt(n_rows)
+    return max(rows, 24 * root), max(SLICE_GROWTH * rows, 48 * root)
 
 
 def pair_sums(
     rows: DataFrame,
     by: Sequence[str],
     order: Sequence[str],
-    to_points: ToPoints,
+    to_points: ToPoints | Mapping[int, ToPoints],
     sums: Sequence[str],
     row_cost: int = 1,
 ) -> DataFrame:
     """Per group and `channel`, the `pair_sum` of each set of queries, named by `sums`.
 
     `rows` is read more than once. `order` must sort rows by the x of their points and then break
-    ties, so that slices stay small. `row_cost` shrinks the slices for rows with many channels.
+    ties, so that slices stay small. `to_points` may be one function per band, by its first channel.
+    `row_cost` shrinks the slices for bands of many channels.
     For amounts that are counts, `whole_<name>` has the first channel's sum as an exact decimal.
     """
     spark = rows.sparkSession
     ship_package(spark)
     keys = "".join(f"{name} {kind}, " for name, kind in rows.select(*by).dtypes)
-    schema = f"{keys}role int, x double, y double, amount array<double>"
-    partial_sums = []
+    schema = f"{keys}band int, role int, x double, y double, amount array<double>"
+    bands = to_points if isinstance(to_points, Mapping) else {0: to_points}
+    group, partial_sums = list(by), []
     while True:
-        sizes = rows.groupBy(*by).count().agg(F.count("*"), F.sum("count"), F.max("count"))
+        sizes = rows.groupBy(*group).count().agg(F.count("*"), F.sum("count"), F.max("count"))
         n_groups, n_rows, largest = (size or 0 for size in sizes.collect()[0])
-        # Slices must outgrow the square root of the group for the merged points to be fewer.
-        slice_rows = max(SLICE_ROWS // row_cost, 24 * math.isqrt(largest))
-        n_tasks = task_count(spark, n_rows, slice_rows, SLICE_GROWTH * slice_rows)
+        slice_rows, most_rows = slice_sizes(largest, row_cost)
+        n_tasks = task_count(spark, n_rows, slice_rows, most_rows)
         whole = largest <= slice_rows or n_tasks == 1
         if whole:
-            n_tasks = task_count(spark, n_rows, slice_rows // 20 + 1, SLICE_GROWTH * slice_rows)
-            slices = rows.repartition(max(1, min(n_tasks, n_groups)), *by)
+            n_tasks = task_count(spark, n_rows, slice_rows // 20 + 1, most_rows)
+            slices = rows.repartition(max(1, min(n_tasks, n_groups)), *group)
         else:
-            slices = rows.repartitionByRange(n_tasks, *by, *order)
-        slices = slices.sortWithinPartitions(*by) if by else slices
-        result = slices.mapInArrow(partial(_sum_slices, by, to_points, whole), schema)
+            slices = rows.repartitionByRange(n_tasks, *group, *order)
+        slices = slices.sortWithinPartitions(*group) if group else slices
+        result = slices.mapInArrow(partial(_sum_slices, group, bands, whole), schema)
         if whole:
             partial_sums.append(result)
             break
         result = materialize(result)
         partial_sums.append(result.where("isnan(x)"))
         rows, order = result.where("NOT isnan(x)"), ("x", "y")
-        to_points = partial(_stored_points, len(sums))
+        group, bands = [*by, "band"], {0: partial(_stored_points, len(sums))}
 
     totals = [F.expr(f"sum(if(role = {i}, total, 0D)) AS {name}") for i, name in enumerate(sums, 1)]
     whole = "sum(if(role = {} AND channel = 0, {}, 0)) AS whole_{}"
     totals += [F.expr(whole.format(i, _WHOLE, name)) for i, name in enumerate(sums, 1)]
     return (
         union_all(partial_sums)
-        .select(*by, "role", F.posexplode("amount").alias("channel", "total"))
+        .select(*by, "band", "role", F.posexplode("amount").alias("channel", "total"))
+        .withColumn("channel", F.expr("band + channel"))
         .groupBy(*by, "channel")
         .agg(*totals)
     )

@@ -1,9 +1,13 @@
+import tracemalloc
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from hemarisk.operators import dominance
 from hemarisk.operators.approximate import concordance_bounds
 from hemarisk.operators.concordance import bootstrap_concordance, concordance, evaluate_risk
 from hemarisk.operators.curves import censoring_weights
@@ -100,6 +104,27 @@ def test_bootstrap_error_matches_resampling_with_replacement(spark, many_tasks):
     assert score.std_error == pytest.approx((totals[0] / totals[1]).std(), rel=0.15)
 
 
+def test_a_task_never_holds_all_resamples_at_once(spark, monkeypatch):
+    n, resamples, sum_slices = 2500, 810, dominance._sum_slices
+    patients = to_spark(spark, weighted(n).assign(name="strong", risk=lambda rows: rows["strong"]))
+    with monkeypatch.context() as patch:
+        patch.setattr("hemarisk.operators.concordance.RESAMPLES_PER_BAND", resamples, raising=False)
+        at_once = bootstrap_concordance(patients, ["name"], resamples).first()
+
+    def watched(*arguments):
+        pa.array(np.zeros(1))
+        tracemalloc.start()
+        yield from sum_slices(*arguments)
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        if peak > 8 * n * resamples:
+            raise MemoryError(f"a task took {peak} bytes")
+
+    monkeypatch.setattr(dominance, "_sum_slices", watched)
+    score = bootstrap_concordance(patients, ["name"], resamples).first()
+    assert score.std_error == pytest.approx(at_once.std_error, rel=1e-9)
+
+
 @pytest.mark.parametrize("max_width", [0.005, 0.0])
 def test_bounds_enclose_the_exact_index(spark, max_width):
     patients = weighted(2000)
