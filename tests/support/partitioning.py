@@ -4,7 +4,7 @@ import pytest
 
 from hemarisk import cluster
 from hemarisk.models import blocks, boosting, carriers, cox, exact_boosting, forest, likelihood
-from hemarisk.operators import dominance, logrank, lookup, statistics, vocabulary
+from hemarisk.operators import dominance, logrank, lookup, statistics, thresholds, vocabulary
 from hemarisk.plans import baselines
 
 LIMITS = [
@@ -12,6 +12,7 @@ LIMITS = [
     (blocks, "BLOCK_ROWS", 23),
     (blocks, "SLICE_ROWS", 50),
     (blocks, "ORDERED_FAN_IN", 5),
+    (blocks, "MAX_RECOLLECTED", blocks.MAX_COLLECTED),
     (boosting, "PATIENTS_PER_LANE", 50),
     (carriers, "GENES_PER_BATCH", 6),
     (cox, "PRECONDITIONER_CELLS", 10),
@@ -22,6 +23,8 @@ LIMITS = [
     (logrank, "TASK_ROWS", (50, 100)),
     (lookup, "ROWS_PER_KEY", 10),
     (statistics, "ZOOM_BUCKETS", 4),
+    (thresholds, "BATCH_ROWS", 90),
+    (thresholds, "RANGE_VALUES", 70),
     (vocabulary, "MAX_COLLECTED_TERMS", 3),
     (baselines, "CENTERS_PER_BATCH", 3),
 ]

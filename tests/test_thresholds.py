@@ -6,6 +6,8 @@ from hemarisk.models.forest import SurvivalForest
 from hemarisk.models.training import fit_one
 from hemarisk.operators.statistics import NO_FOLD
 from tests.support.cohorts import simulate, training_set
+from tests.support.costs import shuffled_rows
+from tests.support.partitioning import tiny_tasks
 
 RANDOM = np.random.default_rng(3)
 # Multiples of a power of two, so that shifting them rounds nothing.
@@ -62,3 +64,15 @@ def test_a_cut_far_from_zero_is_found(spark, learner):
     patients = simulate(900).assign(narrow=narrow, os_years=years)
     model = fit_one(learner, training_set(spark, patients, columns=["noise", "narrow"]))
     assert model.splits()[0][2:4] == (2, pytest.approx(1005, abs=0.35))
+
+
+def test_values_are_not_shuffled_row_by_row_and_ranges_change_nothing(spark):
+    values = np.random.default_rng(0).normal(size=(20, 900))
+    features = FEATURES | {f"x{i}": own for i, own in enumerate(values)}
+    patients = simulate(900, n_folds=3).assign(**features)
+    statistics = training_set(spark, patients, (), [*features]).statistics
+    found, n_rows = shuffled_rows(spark, lambda: statistics.thresholds((NO_FOLD, 1), 32))
+    assert n_rows < values.size / 10
+    with tiny_tasks(spark):
+        in_ranges = statistics.thresholds((1, NO_FOLD), 32)
+    assert list(map(list, found["thresholds"])) == list(map(list, in_ranges["thresholds"]))
