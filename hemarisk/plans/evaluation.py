@@ -15,9 +15,9 @@ from hemarisk.operators.concordance import (
     bootstrap_concordance,
     concordance,
     evaluate_risk,
-    sparse_concordance,
 )
 from hemarisk.operators.curves import HORIZON_YEARS, censoring_weights
+from hemarisk.operators.feature_concordance import sparse_concordance
 from hemarisk.operators.ordered import mean_ranks
 from hemarisk.operators.outcomes import LABEL
 from hemarisk.operators.splits import SEED, holdout_split
