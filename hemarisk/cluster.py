@@ -27,6 +27,9 @@ from hemarisk.sources import files
 
 BROADCAST_ROWS = 200_000
 
+# Vectors repeat the same few values in long runs, which Snappy shrinks at most about 20 times.
+PARQUET_CODEC = "zstd"
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -63,7 +66,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 def materialize_wide(rows: DataFrame) -> DataFrame:
     """`materialize` as Parquet: slower to start, but several times smaller for wide rows."""
     path = new_folder(rows.sparkSession, "table")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=PARQUET_CODEC)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

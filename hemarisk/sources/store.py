@@ -12,14 +12,14 @@ import logging
 import re
 import uuid
 from collections.abc import Callable, Sequence
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hemarisk.cluster import new_folder, small_table
+from hemarisk.cluster import PARQUET_CODEC, new_folder, small_table
 from hemarisk.sources import files
 
 log = logging.getLogger(__name__)
@@ -50,6 +50,10 @@ def _writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
 
 
+def _as_parquet(rows: DataFrame) -> Callable[[str], None]:
+    return partial(_writer(rows).parquet, compression=PARQUET_CODEC)
+
+
 class Output:
     """A folder of finished writes, each either a full version or a change to the one before."""
 
@@ -92,12 +96,12 @@ class Table(Output):
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Store the rows as the new content, and return them as read from storage."""
-        self._publish(_writer(rows).parquet)
+        self._publish(_as_parquet(rows))
         return self.read(rows.schema)
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add rows, unless rows with this label have been added before."""
-        self._publish(_writer(rows).parquet, label)
+        self._publish(_as_parquet(rows), label)
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         return self.spark.read.load(self.paths(), "parquet", schema)
@@ -146,7 +150,7 @@ class KeyedTable(Output):
 
     def _write(self, rows: DataFrame, label: str) -> None:
         rows = rows.withColumns({"_part": F.lit(self._next_number()), "_bucket": self._bucket})
-        self._publish(_writer(rows.sortWithinPartitions("_bucket")).parquet, label)
+        self._publish(_as_parquet(rows.sortWithinPartitions("_bucket")), label)
 
 
 class CsvExport(Output):
