@@ -106,12 +106,17 @@ def _bin(value: str, quartiles: str, n_bins: int) -> str:
     return f"floor(atan(({value} - {quartiles}[1]) / {spread}) / pi() * {n_bins})"
 
 
-def concordance_bounds(scored: DataFrame, max_width: float = MAX_BOUND_WIDTH) -> DataFrame:
+def concordance_bounds(
+    scored: DataFrame, max_width: float = MAX_BOUND_WIDTH, by_time: DataFrame | None = None
+) -> DataFrame:
     """Per `feature`, bounds that are certain to enclose the headline concordance of its `risk`.
 
     Patients are reduced before the shuffle to a grid of time and risk cells, whose fixed size lets
     one task finish a feature. Features whose bounds come out too wide are counted exactly.
     `scored` is read up to three times.
+
+    A task with patients of all times meets each cell only about once. Given the same rows
+    `by_time`, each task fills a few time bins, and the shuffle hardly outgrows the grid.
     """
     ship_package(scored.sparkSession)
     scored = scored.where("risk IS NOT NULL")
@@ -133,7 +138,8 @@ def concordance_bounds(scored: DataFrame, max_width: float = MAX_BOUND_WIDTH) ->
         "risk_high": "max(risk)",
     }
     bounds = materialize(
-        scored.join(broadcast_if_small(quartiles, n_features), "feature")
+        (scored if by_time is None else by_time.where("risk IS NOT NULL"))
+        .join(broadcast_if_small(quartiles, n_features), "feature")
         .groupBy("feature", "os_status", *map(F.expr, bins))
         .agg(*(F.expr(total).alias(name) for name, total in totals.items()))
         .select("feature", "os_status", *totals)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hemarisk.cluster import materialize, small_table, spread
+from hemarisk.cluster import materialize, shuffle_width, small_table, spread
 from hemarisk.functions.labs import LAB_FEATURES, LABS, finite_labs, lab_features
 from hemarisk.operators.approximate import MAX_BOUND_WIDTH, concordance_bounds
 from hemarisk.operators.concordance import (
@@ -97,8 +97,14 @@ def approx_concordance(
     """Bound the concordance of every lab feature from a coarse grid of times and risks."""
     study = Study(spark, data_dir)
     weighted = materialize(censoring_weights(study.labelled(*LABS), study.labelled()))
-    features = spread(weighted).select("id", *LABEL, "weight", *lab_features())
-    bounds = concordance_bounds(_as_risks(features, LAB_FEATURES, "feature"), max_width)
+    by_time = weighted.repartitionByRange(shuffle_width(spark), "os_years", "id")
+
+    def risks(patients: DataFrame) -> DataFrame:
+        features = patients.select("id", *LABEL, "weight", *lab_features())
+        return _as_risks(features, LAB_FEATURES, "feature")
+
+    ordered = risks(by_time.sortWithinPartitions("os_years"))
+    bounds = concordance_bounds(risks(spread(weighted)), max_width, ordered)
     columns = ("cindex_estimate", "cindex_low", "cindex_high")
     return _one_row_each(bounds, "feature", LAB_FEATURES, *columns)
 
