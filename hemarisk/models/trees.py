@@ -22,6 +22,9 @@ MAX_BINS = 32
 MAX_DEPTH = 12
 NO_SPLIT = -1
 
+# Below so many levels, looking up each patient's own node costs less than testing all nodes.
+_NARROW_LEVELS = 4
+
 
 @dataclass(frozen=True)
 class Cuts:
@@ -66,13 +69,25 @@ class Cuts:
         def goes_right(cuts: np.ndarray) -> np.ndarray:
             return codes[column[cuts]] > highest_left[cuts][..., None]
 
-        return route_by(goes_right, codes.shape[1], trees, depth)
+        n_patients, top = codes.shape[1], min(depth, _NARROW_LEVELS)
+        nodes = route_by(goes_right, n_patients, trees, top)
+        if depth == top or not n_patients:
+            return nodes
+        patients = np.arange(n_patients)
+        for tree, reached in zip(trees, nodes, strict=True):
+            node = reached.astype(np.intp)
+            for level in range(top, depth):
+                cuts = tree[level_nodes(level)]
+                cells = gather(column[cuts] * n_patients, node) + patients
+                node += node + (gather(codes, cells) > gather(highest_left[cuts], node))
+            reached[:] = node
+        return nodes
 
 
 def route_by(goes_right: Callable, n_patients: int, trees: np.ndarray, depth: int) -> np.ndarray:
     """Test all nodes of a level on whole rows of bytes, and let the path pick among the answers.
 
-    That is several times faster than looking up each patient's node.
+    On narrow levels, that is several times faster than looking up each patient's node.
     """
     nodes = np.zeros((len(trees), n_patients), dtype=np.uint16)
     batch = max(1, 2**20 // (max(n_patients, 1) << depth))
