@@ -207,6 +207,15 @@ def slice_sizes(n_rows: int, row_cost: int = 1) -> tuple[int, int]:
     return max(rows, 24 * root), max(SLICE_GROWTH * rows, 48 * root)
 
 
+def _task_sizes(n_rows: int, row_cost: int) -> tuple[int, int]:
+    """`slice_sizes`, but beyond `SLICE_ROWS` only as far as the square root of the group demands.
+
+    A row becomes several points, each with a dozen indexes however few channels it has.
+    """
+    fewest, most = slice_sizes(n_rows, row_cost)
+    return fewest, min(most, slice_sizes(n_rows, SLICE_GROWTH)[1])
+
+
 def pair_sums(
     rows: DataFrame,
     by: Sequence[str],
@@ -231,7 +240,7 @@ def pair_sums(
     while True:
         sizes = rows.groupBy(*group).count().agg(F.count("*"), F.sum("count"), F.max("count"))
         n_groups, n_rows, largest = (size or 0 for size in sizes.collect()[0])
-        slice_rows, most_rows = slice_sizes(largest, row_cost)
+        slice_rows, most_rows = _task_sizes(largest, row_cost)
         n_tasks = task_count(spark, n_rows, slice_rows, most_rows)
         whole = largest <= slice_rows or n_tasks == 1
         if whole:
