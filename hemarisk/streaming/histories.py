@@ -11,6 +11,7 @@ import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -31,6 +32,8 @@ _TALLY = (
     "key int, n_rows bigint, n_measured bigint, n_clonal bigint,"
     " total double, squares double, lowest double, highest double"
 )
+# Every column is converted anew for each patient, so a tally reaches the state as one value.
+_PACKED = np.dtype("<i4, <i8, <i8, <i8, <f8, <f8, <f8, <f8")
 
 
 class Tally(NamedTuple):
@@ -80,7 +83,9 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lowest=sums["vaf_min"].fill_null(math.inf),
             highest=sums["vaf_max"].fill_null(-math.inf),
         )
-        yield from pa.table({"id": sums["id"], **columns._asdict()}).to_batches()
+        packed = np.rec.fromarrays([column.to_numpy() for column in columns], _PACKED)
+        tallies = pa.array(np.frombuffer(packed, f"V{_PACKED.itemsize}").tolist(), pa.binary())
+        yield from pa.table({"id": sums["id"], "tally": tallies}).to_batches()
 
 
 def _remember(
@@ -88,7 +93,7 @@ def _remember(
 ) -> Iterator[pd.DataFrame]:
     history = {tally[0]: Tally(*tally) for tally in (state.get[0] if state.exists else ())}
     for rows in arrived:
-        for tally in map(Tally, *(rows[name].tolist() for name in Tally._fields)):
+        for tally in map(Tally._make, np.frombuffer(b"".join(rows["tally"]), _PACKED).tolist()):
             history[tally.key] = history[tally.key].merged(tally) if tally.key in history else tally
     state.update((list(map(tuple, history.values())),))
     yield pd.DataFrame({"id": patient, "tallies": [list(map(Tally._asdict, history.values()))]})
@@ -107,7 +112,7 @@ def _keyed_mentions(mutations: DataFrame, layout: FeatureLayout) -> DataFrame:
 def changed_histories(mutations: DataFrame, layout: FeatureLayout) -> DataFrame:
     """A stream with the `tallies` of all mutations so far, for each id that has new ones."""
     ship_package(mutations.sparkSession)
-    tallies = _keyed_mentions(mutations, layout).mapInArrow(_tally, f"id string, {_TALLY}")
+    tallies = _keyed_mentions(mutations, layout).mapInArrow(_tally, "id string, tally binary")
     history = f"tallies array<struct<{_TALLY}>>"
     return tallies.groupBy("id").applyInPandasWithState(
         _remember, f"id string, {history}", history, "update", GroupStateTimeout.NoTimeout
