@@ -19,6 +19,7 @@ from hemarisk.operators.features import (
     pivot_terms,
     with_names,
     with_zeros,
+    without_zeros,
 )
 from hemarisk.operators.hits import gene_hits
 from hemarisk.operators.vocabulary import Thresholds, Vocabulary
@@ -142,14 +143,13 @@ def train_test_features(
     layout = study.layout
 
     def build(cohort: str) -> DataFrame:
-        table = materialize_wide(study.features(cohort))
-        store.table(f"features_{cohort}").replace(with_zeros(table, layout.width))
-        return table
+        table = with_zeros(study.features(cohort), layout.width)
+        return store.table(f"features_{cohort}").replace(table)
 
     train, test, _ = side_by_side(
         spark, lambda: build("train"), lambda: build("test"), lambda: layout.save(store)
     )
-    return with_names(nonzero_values(for_both_cohorts({"train": train, "test": test}.get)), layout)
+    return with_names(without_zeros(for_both_cohorts({"train": train, "test": test}.get)), layout)
 
 
 def named_feature_table(
