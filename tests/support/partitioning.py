@@ -13,6 +13,7 @@ LIMITS = [
     (blocks, "SLICE_ROWS", 50),
     (blocks, "ORDERED_FAN_IN", 5),
     (blocks, "MAX_RECOLLECTED", blocks.MAX_COLLECTED),
+    (boosting, "BLOCK_STRETCH", 1),
     (boosting, "PATIENTS_PER_LANE", 50),
     (carriers, "GENES_PER_BATCH", 6),
     (cox, "PRECONDITIONER_CELLS", 10),
