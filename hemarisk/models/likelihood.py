@@ -34,13 +34,20 @@ _NOBODY = -1e300
 # Risk sets whose logarithms lie in one band of this width are summed on a common scale.
 _BAND = 200.0
 
+# Death times may share one mean while the logarithms of their risk sets lie this close. That pays
+# in a block with at most so many pools, and at least so many times in each on average.
+_POOL_WIDTH = 0.1
+_MAX_POOLS = 8
+_TIMES_PER_POOL = 16
+
 
 @dataclass
 class Point:
     """One fit's coefficients, and the direction in which it looks for better ones.
 
     `later` and `earlier` are logarithms by slice, as of the last `step`: the summed hazards of the
-    later slices, and the baseline hazard of the earlier ones.
+    later slices, and the baseline hazard of the earlier ones. If the fit `pools_times`, its
+    information is a close upper bound. The gradient is still exact, and so is the optimum.
     """
 
     scaling: Scaling
@@ -49,6 +56,7 @@ class Point:
     step: int = 0
     later: np.ndarray | None = None
     earlier: np.ndarray | None = None
+    pools_times: bool = False
 
     def log_hazards(self, block: Block, fold: int, lengths: np.ndarray) -> np.ndarray:
         """Each patient's log hazard after each of the step lengths; minus infinity if held out."""
@@ -187,6 +195,21 @@ class _Visit:
         parts = (leading_sums(own, self._counts).T * scale for own, scale in self._bands)
         return reduce(np.add, parts).T
 
+    def pool_times(self) -> np.ndarray | None:
+        """Merge the times with nearly the same risk set, if that leaves only a few.
+
+        `deaths`, `passed` and `beyond` then go by pool. Returns each pool's weights by time.
+        """
+        pool = (self.log_totals - self.log_totals[0]) // _POOL_WIDTH
+        pools = np.unique(pool[:-1])
+        if not 0 < len(pools) <= min(_MAX_POOLS, len(pool) // _TIMES_PER_POOL):
+            return None
+        deaths = self.deaths * (pool == pools[:, None])
+        weights = np.vstack([deaths / deaths.sum(axis=1, keepdims=True), self.deaths == 0])
+        self.deaths = np.append(deaths.sum(axis=1), 0)
+        self.passed, self.beyond = weights @ self.passed, weights @ self.beyond
+        return weights
+
     def shared_out(self, amounts: np.ndarray) -> np.ndarray:
         """Each patient's shares of an amount per time."""
         total = np.zeros(len(self._logs))
@@ -266,7 +289,10 @@ def _sum_derivatives(points: dict[int, Point], groups: Groups, part: Slice) -> I
         if groups.rare.size:
             scaling = points[fold].scaling.select(groups.common)
             common = Standardized(block.features.select(groups.common), scaling)
-        means = visit.means(common.leading_sums)
+        if points[fold].pools_times and (pools := visit.pool_times()) is not None:
+            means = np.array([common.weighted_sum(visit.shared_out(pool)) for pool in pools])
+        else:
+            means = visit.means(common.leading_sums)
         means += np.outer(links[fold].mean, visit.passed).T
         mixed = (visit.deaths * visit.beyond) @ means
         links[fold] = links[fold].extended(visit, means[-1].copy(), mixed)
